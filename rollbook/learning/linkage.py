@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import card_number, lower_case
-from rollbook.learning.logistic import fit_and_score
+from rollbook.learning.logistic import fit_logistic
 from rollbook.matching.students import MAX_HOLDERS
 from rollbook.model import STUDENTS
 from rollbook.operators.columns import union_all
@@ -108,6 +108,6 @@ def learn_matches(students: DataFrame, threshold: float = 0.5) -> DataFrame:
         .join(profiles.toDF("code_b", "b", "card_b"), "code_b")
         .select("code_a", "code_b", F.expr("card_a = card_b AS label"), *map(_agreement, _DETAILS))
     )
-    scored = fit_and_score(compared.where("label IS NOT NULL"), compared, _DETAILS)
-    matches = scored.where(F.col("probability") > threshold)
-    return matches.selectExpr("code_a", "code_b", "probability AS score")
+    score = fit_logistic(compared.where("label IS NOT NULL"), _DETAILS)
+    scored = compared.select("code_a", "code_b", score.alias("score"))
+    return scored.where(F.col("score") > threshold)

@@ -5,42 +5,53 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.sql import identifier, literal
 from rollbook.sources.scratch import materialize_observed
 
-_HASHED_FEATURES = 1 << 13
+# The size of the model: only so many of the most frequent categories get a weight of their own.
+_MAX_WEIGHTS = 1000
 
 
-def fit_and_score(
-    examples: DataFrame, rows: DataFrame, features: Sequence[str], penalty: float = 1.0
-) -> DataFrame:
-    """Learn the boolean `label` of `examples`, and add its `probability` to `rows`.
+def _category(feature: str) -> str:
+    return f"'{feature}:' || coalesce('=' || {identifier(feature)}, '')"
+
+
+def fit_logistic(examples: DataFrame, features: Sequence[str], penalty: float = 1.0) -> Column:
+    """Learn the boolean `label` of the examples, and return its probability as an expression.
 
     Every value of a feature, null included, is a category. Equal examples are counted first, so the
     many passes of the fit read one weighted row per combination of values. The ridge `penalty`
-    counts for less as examples grow. Without both labels, all rows get the smoothed base rate.
+    counts for less as examples grow. Without both labels, the result is the smoothed base rate.
     """
-    names = [f"_{feature}" for feature in features]
-    categories = {f"_{name}": F.expr(f"coalesce('=' || {name}, 'null')") for name in features}
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=names, outputCol="features")
-
+    categories = F.expr(f"array({', '.join(map(_category, features))}) AS categories")
     counted, seen = materialize_observed(
-        examples.withColumns(categories).groupBy(*names, F.expr("int(label) AS label")).count(),
+        examples.groupBy(categories, F.expr("int(label) AS label")).count(),
         {
             "all": F.expr("coalesce(sum(count), 0)"),
             "positive": F.expr("coalesce(sum(count * label), 0)"),
         },
     )
     if seen["positive"] in (0, seen["all"]):
-        return rows.withColumn("probability", F.lit((seen["positive"] + 1) / (seen["all"] + 2)))
-
-    learner = LogisticRegression(
-        weightCol="count", regParam=penalty / seen["all"], maxIter=50, tol=1e-5
-    )
-    model = learner.fit(hasher.transform(counted))
-    scored = model.transform(hasher.transform(rows.withColumns(categories)))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+        return F.lit((seen["positive"] + 1) / (seen["all"] + 2))
+
+    frequencies = counted.select(F.explode("categories"), "count").groupBy("col").sum()
+    frequent = frequencies.orderBy(F.desc("sum(count)"), "col").take(_MAX_WEIGHTS)
+    vocabulary = [category for category, _ in frequent]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "categories", "features")
+    learner = LogisticRegression(weightCol="count", regParam=penalty / seen["all"], tol=1e-5)
+    model = learner.fit(encoder.transform(counted))
+
+    terms = [f"{model.intercept}D"]
+    for feature in features:
+        weights = [
+            f"{literal(category)}, {weight}D"
+            for category, weight in zip(vocabulary, model.coefficients.toArray())
+            if category.startswith(f"{feature}:")
+        ]
+        if weights:
+            terms.append(f"coalesce(map({', '.join(weights)})[{_category(feature)}], 0)")
+    return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.learning.logistic import fit_logistic
 from rollbook.model import STUDENTS
-from rollbook.learning.logistic import fit_and_score
 from rollbook.reports.careers import dated_enrolments
 from rollbook.sources.scratch import materialize
 
@@ -46,5 +46,6 @@ def predict_reenrolment(enrolments: DataFrame, students: DataFrame, year: int) -
         .selectExpr(key, "start_year", "label", *(f"{v} AS {k}" for k, v in _FEATURES.items()))
     )
     is_past = F.col("start_year") < year
-    scored = fit_and_score(examples.where(is_past), examples.where(~is_past), list(_FEATURES), 50)
-    return scored.selectExpr(key, "probability", "label AS reenrolled")
+    probability = fit_logistic(examples.where(is_past), list(_FEATURES), penalty=10)
+    scores = probability.alias("probability"), F.col("label").alias("reenrolled")
+    return examples.where(~is_past).select(key, *scores)

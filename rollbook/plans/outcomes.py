@@ -182,7 +182,10 @@ def outcome_of_every_row(sheet: DataFrame, outcomes: Mapping[TableSpec, DataFram
 
 
 def load_report(outcomes: Mapping[TableSpec, DataFrame], by: Sequence[str] = ()) -> DataFrame:
-    """The number of sheet rows `n` per entity and outcome; it adds up to each sheet's size."""
+    """The number of sheet rows `n` per entity and outcome; it adds up to each sheet's size.
+
+    `by` splits the counts by columns that were the `scope` of the outcomes.
+    """
 
     def counts(table: TableSpec, rows: DataFrame) -> DataFrame:
         own = F.expr("struct(outcome, 1L AS n)")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.model import (
@@ -17,16 +17,13 @@ from rollbook.model import (
     STUDENTS,
     TABLES,
     YEARS,
-    TableSpec,
 )
 from rollbook.operators.columns import clean_cells, union_all
 from rollbook.operators.constraints import (
     ACCEPTED,
     DATA,
     FK,
-    MISSING_KEY,
     OTHER,
-    SUPERSEDED,
     UQ,
     gate_all_or_nothing,
     has_outcome,
@@ -75,23 +72,25 @@ def classify_enrolment_rows(sheet: DataFrame, stored: Tables) -> DataFrame:
 def error_summary(sheet: DataFrame, stored: Tables) -> DataFrame:
     """Student errors and enrolment outcomes per file, and in total under a null `src_file`."""
     outcomes = assess_enrolment_sheet(sheet, stored)
-    report = load_report({t: outcomes[t.name] for t in (STUDENTS, ENROLMENTS)}, by=["src_file"])
-    charged = report.withColumn("src_file", F.expr("explode(array(src_file, NULL))"))
+    facts = union_all(
+        [
+            sheet.selectExpr("src_file", "true AS is_row"),
+            outcomes[STUDENTS.name].selectExpr("src_file", "outcome AS student_outcome"),
+            outcomes[ENROLMENTS.name].select("src_file", "outcome"),
+        ]
+    )
+    charged = facts.withColumn("src_file", F.expr("explode(array(src_file, NULL))"))
     empty_total = sheet.sparkSession.sql("SELECT string(NULL) AS src_file")
-
-    def rows_of(table: TableSpec, *counted: str) -> Column:
-        matches = (F.col("entity") == table.name) & (has_outcome(*counted) if counted else True)
-        return F.sum(F.when(matches, F.col("n")).otherwise(0))
-
+    errors = (FK, UQ, DATA, OTHER)
     return (
         union_all([charged, empty_total])
         .groupBy("src_file")
         .agg(
-            rows_of(ENROLMENTS).alias("sheet_rows"),
-            rows_of(STUDENTS, DATA).alias("student_errors"),
-            rows_of(ENROLMENTS, ACCEPTED).alias("accepted"),
-            *(rows_of(ENROLMENTS, kind).alias(f"errors_{kind}") for kind in (FK, UQ, DATA, OTHER)),
-            rows_of(ENROLMENTS, MISSING_KEY, SUPERSEDED).alias("skipped"),
+            F.count("is_row").alias("sheet_rows"),
+            F.count_if(F.col("student_outcome") == DATA).alias("student_errors"),
+            F.count_if(has_outcome(ACCEPTED)).alias("accepted"),
+            *(F.count_if(has_outcome(error)).alias(f"errors_{error}") for error in errors),
+            (F.count("is_row") - F.count_if(has_outcome(ACCEPTED, *errors))).alias("skipped"),
         )
     )
 
