@@ -45,10 +45,15 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 EARLIEST_DAY, LATEST_DAY = "1677-09-22", "2262-04-11"
 
 _INTEGER = r"^([+-]?\d+)(?:\.\d*)?\z"
-_DAY_AND_TIME = (
-    r"^(\d\d?([/.-])\d\d?\2(?:\d{4}|\d\d)|\d{4}-\d\d?-\d\d?)"
-    r"(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?)?\z"
+
+# Groups 1-3, 4-7 and 8-10. A date can only be month-first if its second number is no month.
+_DAY_LAYOUTS = (
+    r"(\d\d?)/(1[3-9]|[23]\d)/(\d{4}|\d\d)",
+    r"(\d\d?)([/.-])(\d\d?)\5(\d{4}|\d\d)",
+    r"(\d{4})-(\d\d?)-(\d\d?)",
 )
+_YEAR_MONTH_DAY = "$3$7$8-$1$6$9-$2$4$10"
+_TIME = r"[ T]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?"
 
 
 def _without_markers(sql: str, markers: Sequence[str]) -> str:
@@ -132,13 +137,13 @@ def parse_date_dayfirst(name: str) -> Column:
     Reads d/m/y, d-m-y, d.m.y and y-m-d, and m/d/y only where d/m/y is no real day. Two-digit
     years from 69 are in the 1900s and the others in the 2000s.
     """
-    text = f"regexp_extract({identifier(name)}, r'{_DAY_AND_TIME}', 1)"
+    date_or_anything = rf"(?s)^(?:(?:{'|'.join(_DAY_LAYOUTS)})(?:{_TIME})?\z|.*)"
+    text = f"regexp_replace({identifier(name)}, r'{date_or_anything}', '{_YEAR_MONTH_DAY}')"
     for century, years in (("19", r"69|[7-9]\d"), ("20", r"\d\d")):
-        text = rf"regexp_replace({text}, r'^(\d\d?\D\d\d?\D)({years})\z', r'$1\{century}$2')"
-    day_first = rf"regexp_replace({text}, r'^(\d\d?)\D(\d\d?)\D(\d+)\z', '$3-$2-$1')"
-    month_first = rf"regexp_replace({text}, r'^(\d\d?)/(\d\d?)/(\d+)\z', '$3-$1-$2')"
-    day = f"coalesce(try_cast({day_first} AS date), try_cast({month_first} AS date))"
-    return F.expr(f"if({day} BETWEEN DATE '{EARLIEST_DAY}' AND DATE '{LATEST_DAY}', {day}, NULL)")
+        text = f"regexp_replace({text}, r'^({years})-', '{century}$0')"
+    day = f"try_cast({text} AS date)"
+    in_range = f"{day} >= DATE '{EARLIEST_DAY}' AND {day} <= DATE '{LATEST_DAY}'"
+    return F.expr(f"if({in_range}, {day}, NULL)")
 
 
 def convert_cell(name: str, column_type: str) -> Column:

@@ -20,7 +20,7 @@ from rollbook.sources.scratch import materialize, materialize_counted
 
 BLOCK_SIZE = 40
 
-# The details that count as evidence, from the most to the least stable over a person's life.
+# The details that count as evidence.
 _DETAILS = (
     "naissance_lieu",
     "bacc_annee",
@@ -45,6 +45,8 @@ _BLOCKS = (
     ("prenoms", "naissance_lieu", "bacc_annee"),
     ("naissance_date", "naissance_lieu", "bacc_annee"),
 )
+# The details by which a crowded block is split, step by step.
+_REFINEMENTS = (("naissance_lieu", "bacc_annee", "bacc_serie"), ("nom", "prenoms"), _DETAILS)
 
 _CODE = STUDENTS.key
 
@@ -63,7 +65,7 @@ def _profiles(students: DataFrame) -> DataFrame:
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
-    """The pairs that share a block; a crowded block is split by one more detail until it is small.
+    """The pairs that share a block; a crowded block is split by further details until it is small.
 
     A crowd that is alike in every single detail is a form's default values, not a person.
     """
@@ -76,13 +78,13 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     members = members.where("block IS NOT NULL")
 
     settled = []
-    for detail in (*_DETAILS, None):
+    for names in (*_REFINEMENTS, ()):
         sizes = members.groupBy("block").count()
         crowded, n_crowded = materialize_counted(sizes.where(F.col("count") > BLOCK_SIZE))
         settled.append(lookup(members.select("block", _CODE), crowded, "block", "anti"))
-        if not (n_crowded and detail):
+        if not (n_crowded and names):
             break
-        finer = F.xxhash64("block", F.lit(detail), f"details.{detail}")
+        finer = F.xxhash64("block", *(f"details.{name}" for name in names))
         members = materialize(lookup(members, crowded, "block", "semi").withColumn("block", finer))
 
     small = union_all(settled)

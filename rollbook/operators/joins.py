@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import identifier, literals
+from rollbook.operators.sizing import is_small
 from rollbook.session import shuffle_partitions
 
 # The most frequent keys of a sample are spread over all tasks. Any other key then holds less than
@@ -17,14 +17,6 @@ _HOT_KEYS = 256
 _SAMPLE_SHARE = 0.01
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark sizes a frame, from the files behind it, within its broadcast threshold."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    threshold = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
     sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_SHARE, seed=0)
     repeated = sample.groupBy("key_hash").count().where("count > 1")

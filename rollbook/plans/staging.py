@@ -8,8 +8,9 @@ from operator import or_
 from pyspark.sql import DataFrame
 
 from rollbook.functions.cells import is_bad_integer
-from rollbook.model import INTEGER, SheetSpec
+from rollbook.model import INTEGER, POSITION, SheetSpec
 from rollbook.operators.columns import clean_cells, convert_cells
+from rollbook.operators.sizing import spread
 from rollbook.sources.warehouse import Warehouse
 
 
@@ -24,5 +25,5 @@ def prepare_sheet(rows: DataFrame, sheet: SheetSpec) -> DataFrame:
 def stage_sheet(rows: DataFrame, sheet: SheetSpec, target: Warehouse) -> DataFrame:
     """Write the prepared sheet as the table `staged_<kind>`, and return that table."""
     name = f"staged_{sheet.kind}"
-    target.write_tables({name: prepare_sheet(rows.drop("received_at"), sheet)})
+    target.write_tables({name: prepare_sheet(spread(rows.drop("received_at"), POSITION), sheet)})
     return target[name]

@@ -10,6 +10,7 @@ from rollbook.model import ENROLMENTS, POSITION, STRUCTURE_SHEET, STUDENT_DETAIL
 from rollbook.operators.columns import clean_cells, cleaned_entity, convert_cells, drop_null_keys
 from rollbook.operators.joins import lookup
 from rollbook.operators.ordered import with_sequence
+from rollbook.operators.sizing import spread
 from rollbook.sources.scratch import materialize
 
 _POSITION = ", ".join(POSITION)
@@ -22,7 +23,7 @@ def student_value_conflicts(sheet: DataFrame) -> DataFrame:
     to count their distinct values.
     """
     key, names = STUDENTS.key, [column.name for column in STUDENT_DETAILS]
-    typed = convert_cells(cleaned_entity(sheet, STUDENTS), STUDENT_DETAILS)
+    typed = convert_cells(cleaned_entity(spread(sheet, POSITION), STUDENTS), STUDENT_DETAILS)
     texts = typed.selectExpr(*POSITION, key, *(f"string({name}) AS {name}" for name in names))
     rows = drop_null_keys(materialize(texts), [key])
 
@@ -42,8 +43,8 @@ def student_value_conflicts(sheet: DataFrame) -> DataFrame:
     conflicts = materialize(cells.where("nvl2(latest_value, NOT latest_value <=> kept_value, false)"))
 
     wanted = conflicts.groupBy(key).agg(F.expr("bit_or(shiftleft(1L, cell)) AS wanted"))
-    spread = f"posexplode(array({', '.join(names)})) AS (cell, text)"
-    values = lookup(rows, wanted, key, "inner").selectExpr(key, "wanted", spread)
+    each_cell = f"posexplode(array({', '.join(names)})) AS (cell, text)"
+    values = lookup(rows, wanted, key, "inner").selectExpr(key, "wanted", each_cell)
     counts = (
         values.where("getbit(wanted, cell) = 1")
         .groupBy(key, "cell")

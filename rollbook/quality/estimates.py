@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import constant_rows
-from rollbook.model import ENROLMENT_SHEET
+from rollbook.model import ENROLMENT_SHEET, POSITION
 from rollbook.operators.columns import clean_cells, drop_null_keys
+from rollbook.operators.sizing import spread
 from rollbook.quality.profile import cell_values
 
 # 2^14 registers give a standard error of 0.8%.
@@ -51,7 +52,7 @@ def estimate_headcounts(sheet: DataFrame) -> DataFrame:
 def estimate_profile(sheet: DataFrame) -> DataFrame:
     """Per column, its number of values, about how many are distinct, and quantiles of length."""
     spec, quantiles = ENROLMENT_SHEET, {"length_p50": 0.5, "length_p95": 0.95, "length_p99": 0.99}
-    values = clean_cells(cell_values(sheet, spec, spec.cells), ["cell_value"])
+    values = clean_cells(cell_values(spread(sheet, POSITION), spec, spec.cells), ["cell_value"])
     lengths = F.percentile_approx(F.length("cell_value"), list(quantiles.values()), 5000)
     found = values.groupBy("column_name").agg(
         F.count("cell_value").alias("n_values"),

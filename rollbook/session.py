@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One import generates over 200 classes, and streams and backfills use them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.model import SHEETS, TABLES, SheetSpec, TableSpec
+from rollbook.operators.sizing import spread
 from rollbook.sources.drop_folder import unpack_archive
 from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.sheets import read_sheets
@@ -50,7 +51,8 @@ class Dataset:
 
     def workbooks(self) -> DataFrame:
         """The archive of delivered workbooks, one row per file."""
-        return self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self.path("workbooks"))
+        archive = self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self.path("workbooks"))
+        return spread(archive, ["src_file"])
 
     def drop_folder(self) -> str:
         """Unpack the archived workbooks into a new drop folder in scratch space."""

@@ -17,7 +17,6 @@ def small_session() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{java_options} -Duser.language=tr",
