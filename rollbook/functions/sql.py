@@ -28,7 +28,7 @@ def literals(values: Iterable[str | int | None]) -> str:
     return ", ".join(map(literal, values))
 
 
-def constant_rows(spark: SparkSession, names: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
+def constant_rows(spark: SparkSession, names: Sequence[str], rows: Iterable[Iterable]) -> DataFrame:
     """A few labels as a DataFrame, so that a report can list items that no row mentions."""
     values = ", ".join(f"({literals(row)})" for row in rows)
     return spark.sql(f"VALUES {values}").toDF(*names)

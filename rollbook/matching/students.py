@@ -10,6 +10,7 @@ from rollbook.model import STUDENTS
 from rollbook.operators.graphs import connected_components
 from rollbook.operators.joins import lookup
 from rollbook.operators.similarity import edit_distance_pairs
+from rollbook.sources.scratch import materialize
 
 # A card or mailbox that more students hold is a placeholder, such as a row of zeros.
 MAX_HOLDERS = 10
@@ -22,11 +23,10 @@ def similar_students(students: DataFrame, max_edits: int = 2) -> DataFrame:
     born = "naissance_date"
     full_name = lower_case(F.concat("nom", F.lit(" "), "prenoms"))
     named = students.select(_CODE, born, full_name.alias("text")).dropna()
-    pairs = (
-        edit_distance_pairs(named, max_edits, block=[born])
-        .join(named.toDF("left_code", born, "left_text"), [born, "left_text"])
-        .join(named.toDF("right_code", born, "right_text"), [born, "right_text"])
-    )
+    names = materialize(edit_distance_pairs(named, max_edits, block=[born]))
+    lefts, rights = (named.toDF(f"{side}_code", born, f"{side}_text") for side in ("left", "right"))
+    pairs = lookup(lefts, names, [born, "left_text"], "inner")
+    pairs = lookup(pairs, rights, [born, "right_text"], "inner")
     return pairs.where("distance > 0 OR left_code < right_code").selectExpr(
         "least(left_code, right_code) AS code_a",
         "greatest(left_code, right_code) AS code_b",

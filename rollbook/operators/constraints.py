@@ -16,6 +16,7 @@ from rollbook.functions.sql import identifier, literal, literals
 from rollbook.model import INTEGER, POSITION, ColumnSpec
 from rollbook.operators.columns import drop_null_keys, union_all
 from rollbook.operators.joins import lookup
+from rollbook.operators.sizing import is_small
 
 ACCEPTED = "accepted"
 
@@ -76,7 +77,8 @@ def check_foreign_keys(
     for link, keys in parent_keys.items():
         found = f"_found_{link}"
         timed = as_of in keys.columns
-        keys = keys.selectExpr(f"{keys.columns[0]} AS {link}", f"{as_of if timed else 0} AS {found}")
+        marker = as_of if timed else "true"
+        keys = keys.selectExpr(f"{keys.columns[0]} AS {link}", f"{marker} AS {found}")
         checked = lookup(checked, keys, link, keys_from=rows)
         absent = f"({found} IS NULL OR {found} > {as_of})" if timed else f"{found} IS NULL"
         faults.append(_name_if(f"{link} IS NOT NULL AND {absent}", link))
@@ -126,6 +128,9 @@ def check_unique(
     if scope:
         asked = claims.select(group).distinct()
         held = lookup(asked, held.groupBy(*unique).agg(*holders), unique, "inner")
+    elif is_small(claims):
+        # A small delivery to a large table then costs a scan of the table, not a shuffle.
+        held = held.join(F.broadcast(claims.select(group)), group, "semi")
 
     contested = (
         union_all([claims, held])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,16 +12,20 @@ from rollbook.functions.sql import identifier, literals
 from rollbook.operators.sizing import is_small
 from rollbook.session import shuffle_partitions
 
-# The most frequent keys of a sample are spread over all tasks. Any other key then holds less than
-# 1/256 of the rows, and adaptive execution splits whatever is still too large.
+# The most frequent keys of a sample are cut into parts so small that hashing deals them out evenly.
+# Any other key holds less than 1/256 of the rows; adaptive execution splits what is too large.
 _HOT_KEYS = 256
+_PARTS_PER_TASK = 64
 _SAMPLE_SHARE = 0.01
 
 
-def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
+def _parts_per_key(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """For the hash of each key that is too frequent for one task, how many parts to cut it into."""
     sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_SHARE, seed=0)
-    repeated = sample.groupBy("key_hash").count().where("count > 1")
-    return [row.key_hash for row in repeated.orderBy(F.desc("count")).take(_HOT_KEYS)]
+    repeated = sample.rollup("key_hash").count().where("count > 1")
+    counts = dict(repeated.orderBy(F.desc("count"), "key_hash").take(_HOT_KEYS + 1))
+    part = counts.pop(None, 0) / (_PARTS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    return {key: math.ceil(count / part) for key, count in counts.items() if count > part}
 
 
 def lookup(
@@ -35,8 +40,8 @@ def lookup(
 
     The result is that of `rows.join(table, on, how)` for an inner, left, semi or anti join. A
     small table is broadcast. Beyond that size the frequent keys are salted: their rows are dealt
-    out to all tasks by a hash of the whole row, so `rows` should hold an identifying column, and
-    their table rows are copied to each task. A sample finds these keys; it steers where rows go,
+    out to many parts by a hash of the whole row, so `rows` should hold an identifying column, and
+    their table rows are copied to each part. A sample finds these keys; it steers where rows go,
     never which rows come out. `keys_from` is a cheaper frame with the same keys to sample instead.
     """
     if how not in ("inner", "left", "semi", "anti"):
@@ -47,11 +52,12 @@ def lookup(
 
     key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
     source = rows if keys_from is None else keys_from
-    hot = [] if is_small(source) else _hot_hashes(source, key_hash)
+    hot = {} if is_small(source) else _parts_per_key(source, key_hash)
     if not hot:
         return rows.join(table, keys, how)
 
-    ways = f"if({key_hash} IN ({literals(hot)}), {shuffle_partitions(rows.sparkSession)}, 1)"
+    parts = f"map({', '.join(map(literals, hot.items()))})[{key_hash}]"
+    ways = f"if({key_hash} IN ({literals(hot)}), {parts}, 1)"
     dealt = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64(*), {ways}))"))
     copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, {ways} - 1))"))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

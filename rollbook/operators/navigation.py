@@ -59,7 +59,8 @@ def collect_children(
     """
     linked = children.where(F.col(link).isNotNull()).groupBy(F.col(link).alias(key))
     lists = linked.agg(F.sort_array(F.collect_list(element)).alias("children"))
-    return parents.join(lists, key, "left").withColumn("children", F.coalesce("children", F.array()))
+    families = parents.join(lists, key, "left")
+    return families.withColumn("children", F.coalesce("children", F.array()))
 
 
 def paged_children(

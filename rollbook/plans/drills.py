@@ -59,14 +59,14 @@ class Interrupted(Exception):
 
 
 class InterruptedWarehouse(Warehouse):
-    """Stops its job at the worst moment: a table's files are written but not yet committed."""
+    """Stops its job at the worst moment: a table's new files are written but not committed."""
 
     def __init__(self, spark: SparkSession, root: str, table: str, after_commits: int = 0):
         super().__init__(spark, root)
         self._table, self._commits_left = table, after_commits
 
     def commit(self, replace: Mapping[str, Version] | None = None, **others: Mapping) -> None:
-        if self._table in {**(replace or {}), **others.get("append", {})}:
+        if self._table in self and self._table in (replace or {}):
             if not self._commits_left:
                 raise Interrupted(f"stopped before committing {self._table}")
             self._commits_left -= 1

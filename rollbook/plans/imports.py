@@ -86,7 +86,7 @@ class _Run:
         )
 
     def _assess(self, table: TableSpec, unit: Sequence[TableSpec]) -> Version:
-        # A parent inside the unit needs no check: the same sheet row supplies it, or the unit fails.
+        # A parent inside the unit needs no check: the same row supplies it, or the unit fails.
         outside = [link.parent for link in table.links if TABLES[link.parent] not in unit]
         parents = {name: self.target[name] for name in outside}
         sheet, stored = self.sheets[table.sheet.kind], self.target[table.name]

@@ -215,7 +215,8 @@ def rejects_of(table: TableSpec, outcomes: DataFrame) -> DataFrame:
     kind = f"CASE outcome WHEN '{DATA}' THEN 'ck' WHEN '{OTHER}' THEN 'nn' ELSE outcome END"
     constraint = f"{kind} || '_{table.name}_' || get(fault_columns, 0)"
     details = [
-        f"if(outcome = '{outcome}' AND array_contains(fault_columns, '{column.name}'), {text}, NULL)"
+        f"CASE WHEN outcome = '{outcome}' AND array_contains(fault_columns, '{column.name}') "
+        f"THEN {text} END"
         for column in table.fed
         for outcome, text in _fault_messages(table, column).items()
     ]

@@ -40,7 +40,8 @@ def student_value_conflicts(sheet: DataFrame) -> DataFrame:
         "latest.text AS latest_value",
         *(f"latest.{name}" for name in POSITION),
     )
-    conflicts = materialize(cells.where("nvl2(latest_value, NOT latest_value <=> kept_value, false)"))
+    differs = "latest_value IS NOT NULL AND latest_value IS DISTINCT FROM kept_value"
+    conflicts = materialize(cells.where(differs))
 
     wanted = conflicts.groupBy(key).agg(F.expr("bit_or(shiftleft(1L, cell)) AS wanted"))
     each_cell = f"posexplode(array({', '.join(names)})) AS (cell, text)"

@@ -11,12 +11,13 @@ from rollbook.functions.sql import constant_rows
 from rollbook.model import ENROLMENT_SHEET, POSITION
 from rollbook.operators.columns import clean_cells, drop_null_keys
 from rollbook.operators.sizing import spread
+from rollbook.operators.totals import with_grand_total
 from rollbook.quality.profile import cell_values
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
 
-# The sketches of all scan tasks are merged in so many groups first, so that no task merges them all.
+# The sketches of the scan tasks are merged in so many groups first, so that no task gets them all.
 _MERGE_GROUPS = 256
 
 KEY_CELLS = ("code_inscription", "code_etudiant", "id_parcours", "cin", "mail")
@@ -32,10 +33,6 @@ def _merge_group() -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
 
 
-def _distinct_estimate() -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg("distinct"))
-
-
 def estimate_headcounts(sheet: DataFrame) -> DataFrame:
     """Rows and estimated distinct students per year and level, with totals shown as nulls."""
     groups = ["annee_universitaire", "niveau"]
@@ -44,15 +41,19 @@ def estimate_headcounts(sheet: DataFrame) -> DataFrame:
     sketches = rows.groupBy(*groups, _merge_group()).agg(
         F.count("*").alias("n_rows"), _distinct_sketch("code_etudiant")
     )
-    return sketches.cube(*groups).agg(
-        F.sum("n_rows").alias("n_rows"), _distinct_estimate().alias("students")
+    counts = sketches.cube(*groups).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("students"),
     )
+    return with_grand_total(counts, ["n_rows", "students"])
 
 
 def estimate_profile(sheet: DataFrame) -> DataFrame:
     """Per column, its number of values, about how many are distinct, and quantiles of length."""
     spec, quantiles = ENROLMENT_SHEET, {"length_p50": 0.5, "length_p95": 0.95, "length_p99": 0.99}
-    values = clean_cells(cell_values(spread(sheet, POSITION), spec, spec.cells), ["cell_value"])
+    # Quantile summaries cannot be merged in steps, so their number is kept to a few per core.
+    rows = spread(sheet, POSITION).coalesce(4 * sheet.sparkSession.sparkContext.defaultParallelism)
+    values = clean_cells(cell_values(rows, spec, spec.cells), ["cell_value"])
     lengths = F.percentile_approx(F.length("cell_value"), list(quantiles.values()), 5000)
     found = values.groupBy("column_name").agg(
         F.count("cell_value").alias("n_values"),

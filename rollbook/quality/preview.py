@@ -29,6 +29,7 @@ from rollbook.operators.constraints import (
     has_outcome,
 )
 from rollbook.operators.joins import changed_rows, lookup
+from rollbook.operators.totals import with_grand_total
 from rollbook.plans.outcomes import (
     accepted_rows,
     assess,
@@ -58,7 +59,7 @@ def gate_structure_files(sheet: DataFrame, institutions: DataFrame) -> DataFrame
 
 
 def classify_enrolment_rows(sheet: DataFrame, stored: Tables) -> DataFrame:
-    """For every row, the outcomes of its year, student and enrolment, and the enrolment's faults."""
+    """For every row, the outcomes of its year, student and enrolment, and the latter's faults."""
     outcomes = {TABLES[name]: rows for name, rows in assess_enrolment_sheet(sheet, stored).items()}
     return outcome_of_every_row(sheet, outcomes).selectExpr(
         *POSITION,
@@ -79,20 +80,15 @@ def error_summary(sheet: DataFrame, stored: Tables) -> DataFrame:
             outcomes[ENROLMENTS.name].select("src_file", "outcome"),
         ]
     )
-    charged = facts.withColumn("src_file", F.expr("explode(array(src_file, NULL))"))
-    empty_total = sheet.sparkSession.sql("SELECT string(NULL) AS src_file")
     errors = (FK, UQ, DATA, OTHER)
-    return (
-        union_all([charged, empty_total])
-        .groupBy("src_file")
-        .agg(
-            F.count("is_row").alias("sheet_rows"),
-            F.count_if(F.col("student_outcome") == DATA).alias("student_errors"),
-            F.count_if(has_outcome(ACCEPTED)).alias("accepted"),
-            *(F.count_if(has_outcome(error)).alias(f"errors_{error}") for error in errors),
-            (F.count("is_row") - F.count_if(has_outcome(ACCEPTED, *errors))).alias("skipped"),
-        )
+    summary = facts.rollup("src_file").agg(
+        F.count("is_row").alias("sheet_rows"),
+        F.count_if(F.col("student_outcome") == DATA).alias("student_errors"),
+        F.count_if(has_outcome(ACCEPTED)).alias("accepted"),
+        *(F.count_if(has_outcome(error)).alias(f"errors_{error}") for error in errors),
+        (F.count("is_row") - F.count_if(has_outcome(ACCEPTED, *errors))).alias("skipped"),
     )
+    return with_grand_total(summary, summary.columns[1:])
 
 
 def unique_conflicts(sheet: DataFrame, stored: Tables) -> DataFrame:
@@ -125,7 +121,8 @@ def student_change_set(sheet: DataFrame, students: DataFrame) -> DataFrame:
     """Every stored student value that loading the sheet would fill, erase or replace."""
     incoming = accepted_rows(STUDENTS, screen_first_rows(STUDENTS, sheet))
     updated = changed_rows(students, incoming, STUDENTS.key).where("before IS NOT NULL")
-    cells = [f"'{c.name}', string(before.{c.name}), string(after.{c.name})" for c in STUDENT_DETAILS]
+    names = [column.name for column in STUDENT_DETAILS]
+    cells = [f"'{name}', string(before.{name}), string(after.{name})" for name in names]
     stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, old_value, new_value)"
     change = "nvl2(old_value, nvl2(new_value, 'replaced', 'erased'), 'filled')"
     differing = updated.selectExpr(STUDENTS.key, stacked).where("NOT old_value <=> new_value")

@@ -24,13 +24,13 @@ from rollbook.operators.dedup import first_occurrences
 def cell_values(
     rows: DataFrame, sheet: SheetSpec, cells: Iterable[str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per cell: the columns in `keep`, the cell's raw `column_name` and its `cell_value`."""
+    """One row per cell: the columns in `keep`, its raw `column_name` and its `cell_value`."""
     named = [F.col(cell).alias(sheet.raw_name(cell)) for cell in cells]
     return rows.unpivot(list(keep), named, "column_name", "cell_value")
 
 
 def profile_columns(sheets: Mapping[str, DataFrame]) -> DataFrame:
-    """Per sheet column, how many cells are null, markers, blank, padded or plain, and the widest."""
+    """Per column, how many cells are null, markers, blank, padded or plain, and the widest."""
     cells, labels = [], []
     for kind, rows in sheets.items():
         sheet = SHEETS[kind]
@@ -75,7 +75,7 @@ def diagnose_overflow(sheets: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def unreadable_values(sheets: Mapping[str, DataFrame]) -> DataFrame:
-    """The distinct date and integer texts that cannot be read, each with its count and first row."""
+    """The distinct date and integer texts that cannot be read, with their count and first row."""
     found = []
     for kind, rows in sheets.items():
         for column_type, label in ((DATE, "date"), (INTEGER, "integer")):

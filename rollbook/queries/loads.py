@@ -92,7 +92,7 @@ def load_students_file_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_by_arrival_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Import each year's deliveries in turn, and list the enrolments with the year that set them."""
+    """Import each year's deliveries in turn, and list each enrolment with the year that set it."""
     data = Dataset(spark, folder)
     target = data.trial_warehouse()
     loads = backlog.backfill_by_arrival_year(data.sheet(ENROLMENT_SHEET), target)

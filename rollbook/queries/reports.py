@@ -10,7 +10,7 @@ from rollbook.sources.dataset import Dataset
 
 
 def enrolment_details(spark: SparkSession, folder: str) -> DataFrame:
-    """Flatten each enrolment with its student, year, track, subject, field, faculty, institution."""
+    """Flatten each enrolment with its student, its year and everything above its track."""
     data = Dataset(spark, folder)
     student = ("nom", "prenoms", "sexe", "naissance_date")
     subject = ("label_parcours", "id_mention", "label_mention", "domaine_code", "label_domaine")

@@ -58,15 +58,15 @@ def with_source_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the workbooks that use each spelling of a header, with the column name that it gives."""
+    """Count the workbooks that use each spelling of a header, with the column name it gives."""
     files = workbooks.decode_workbooks(Dataset(spark, folder).workbooks()).where("part = 0")
-    headers = files.selectExpr("sheet_kind", "explode(array_distinct(map_values(header))) AS header")
+    headers = files.withColumn("header", F.explode(F.array_distinct(F.map_values("header"))))
     counts = headers.groupBy("sheet_kind", "header").agg(F.count("*").alias("n_files"))
     return counts.withColumn("column_name", header_name("header"))
 
 
 def conform_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the usable workbooks and rows in which an optional column is absent and reads as null."""
+    """Count the usable workbooks and rows in which an absent optional column reads as null."""
     report = workbooks.header_report(workbooks.decode_workbooks(Dataset(spark, folder).workbooks()))
     absent = report.where("status = 'ok'").withColumn("column_name", F.explode("absent_optional"))
     counts = F.count("*").alias("n_files"), F.sum("data_rows").alias("n_rows")
@@ -276,7 +276,7 @@ def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_all(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all three sheets into the existing tables, with no set-up, and count the tables' rows."""
+    """Load all three sheets into existing tables, with no set-up, and count the tables' rows."""
     data = Dataset(spark, folder)
     target = data.trial_warehouse()
     imports.load_all(data.sheets(), target)

@@ -26,7 +26,8 @@ def dated_enrolments(enrolments: DataFrame) -> DataFrame:
 
 def level_transitions(enrolments: DataFrame) -> DataFrame:
     """Students per year, level and level in the next year, which is null for those absent then."""
-    levels = dated_enrolments(enrolments).select(_STUDENT, "start_year", "niveau").dropna().distinct()
+    dated = dated_enrolments(enrolments)
+    levels = dated.select(_STUDENT, "start_year", "niveau").dropna().distinct()
     following = levels.selectExpr(_STUDENT, "start_year - 1 AS start_year", "niveau AS to_niveau")
     return (
         levels.withColumnRenamed("niveau", "from_niveau")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import start_year
 from rollbook.model import ENROLMENTS, STUDENTS
-from rollbook.operators.columns import union_all
+from rollbook.operators.totals import with_grand_total
 from rollbook.reports.listings import with_details
 from rollbook.sources.dataset import Tables
 
@@ -26,10 +26,8 @@ def headcount_rollup(stored: Tables) -> DataFrame:
             F.count_distinct(STUDENTS.key).alias("students"),
         )
     )
-    # A rollup of no rows would lack even the grand total.
-    nothing = counts.sparkSession.sql("SELECT 0 AS depth, 0L AS enrolments, 0L AS students")
-    sums = (F.sum(name).alias(name) for name in ("enrolments", "students"))
-    return union_all([counts, nothing]).groupBy("depth", *path).agg(*sums)
+    measures = ["enrolments", "students"]
+    return with_grand_total(counts.select("depth", *path, *measures), measures, depth=0)
 
 
 def student_mix_by_field(stored: Tables) -> DataFrame:

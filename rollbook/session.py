@@ -18,6 +18,11 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One import generates over 200 classes, and streams and backfills use them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state has a row per student, which is more than the executors' heaps should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

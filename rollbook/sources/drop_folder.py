@@ -66,7 +66,8 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     empty = spark.range(1, numPartitions=1).mapInArrow(
         partial(_list_empty_files, root=root), "path string, modificationTime timestamp"
     )
-    return _labelled(files.where("length > 0").unionByName(empty, allowMissingColumns=True), root)
+    filled = files.where("length > 0").drop("length")
+    return _labelled(filled.unionByName(empty.withColumn("content", F.lit(b""))), root)
 
 
 def watch_drop_folder(

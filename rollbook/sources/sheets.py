@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +20,16 @@ from rollbook.operators.columns import (
 from rollbook.session import in_parallel
 
 
-def raw_schema(sheet: SheetSpec) -> StructType:
-    """The declared schema of a raw table; enrolment rows also say when their file arrived."""
+def _schema(cells: Iterable[str], has_arrival: bool) -> StructType:
     fields = [StructField("src_file", StringType()), StructField("src_row", LongType())]
-    if sheet == ENROLMENT_SHEET:
+    if has_arrival:
         fields.append(StructField("received_at", TimestampNTZType()))
-    cells = [StructField(sheet.raw_name(cell), StringType()) for cell in sheet.cells]
-    return StructType(fields + cells)
+    return StructType(fields + [StructField(cell, StringType()) for cell in cells])
+
+
+def raw_schema(sheet: SheetSpec) -> StructType:
+    """The declared schema of a raw table; enrolment rows also say when their file arrived."""
+    return _schema(map(sheet.raw_name, sheet.cells), has_arrival=sheet == ENROLMENT_SHEET)
 
 
 def with_source_order(scan: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def with_source_order(scan: DataFrame) -> DataFrame:
 
 
 def conform_sheet(rows: DataFrame, sheet: SheetSpec) -> DataFrame:
-    """Rows in the layout that all jobs expect: position, any `received_at`, then the raw cells.
+    """Rows in a sheet's declared schema: position, any `received_at`, then the raw cells.
 
     Headers may vary in case, spacing and order and may use aliases. Typed cells become text, absent
     optional cells are null and other columns are dropped. Raises `HeaderError` for a bad header.
@@ -50,14 +53,16 @@ def conform_sheet(rows: DataFrame, sheet: SheetSpec) -> DataFrame:
         for column in rows.schema
         if column.name in sheet.cells and column.dataType != StringType()
     }
-    arrival = ["received_at"] if "received_at" in rows.columns else []
-    position = ["string(src_file) AS src_file", "bigint(src_row) AS src_row"]
-    return rows.withColumns(typed).selectExpr(*position, *arrival, *sheet.cells)
+    return rows.withColumns(typed).to(_schema(sheet.cells, "received_at" in rows.columns))
 
 
 def read_sheets(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
-    """Read Parquet sheets by kind; one `HeaderError` lists the header faults of all of them."""
-    scans = in_parallel(spark, *(partial(spark.read.parquet, path) for path in paths.values()))
+    """Read Parquet sheets by kind; one `HeaderError` lists the header faults of all of them.
+
+    The headers of all files count, so an optional column that only some of them have is not lost.
+    """
+    reads = (partial(spark.read.parquet, path, mergeSchema=True) for path in paths.values())
+    scans = in_parallel(spark, *reads)
     sheets, faults = {}, []
     for kind, scan in zip(paths, scans):
         try:

@@ -99,10 +99,6 @@ class Warehouse:
         writes = [partial(self.stage, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, in_parallel(self.spark, *writes)))
 
-    def stage_empty(self, name: str, schema: StructType) -> Version:
-        """A version without rows."""
-        return Version([self._root.new_folder(f"{name}/v-")], schema.jsonValue())
-
     def stage_existing(self, path: str, schema: StructType) -> Version:
         """A version made of Parquet data that lies elsewhere; it is never copied or changed."""
         return Version([Folder(self.spark, path).path], schema.jsonValue())
@@ -130,6 +126,16 @@ class Warehouse:
             self._replaced_in |= dict.fromkeys(_folders(self._tables) - _folders(tables), number)
             self._number, self._tables, self._progress = number, tables, progress
 
+    def create_if_absent(self, schemas: Mapping[str, StructType]) -> None:
+        """Create, without rows, those of the named tables that do not exist yet."""
+        self.commit(
+            {
+                name: Version([self._root.new_folder(f"{name}/v-")], schema.jsonValue())
+                for name, schema in schemas.items()
+                if name not in self
+            }
+        )
+
     def write_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, all or none; the new rows may be derived from the old."""
         self.commit(self.stage_all(tables))

@@ -17,6 +17,14 @@ from rollbook.streaming.runner import start_job
 LANDED_ENROLMENTS = "landed_enrolments"
 
 
+def _landed_and_refused(parts: DataFrame) -> dict[str, DataFrame]:
+    rows = prepare_sheet(sheet_rows(parts, ENROLMENT_SHEET, ["received_at"]), ENROLMENT_SHEET)
+    return {
+        LANDED_ENROLMENTS: rows.drop("has_bad_integer"),
+        REFUSED_WORKBOOKS: refused_workbooks(parts),
+    }
+
+
 def stream_intake(files: DataFrame, target: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each enrolment workbook's cleaned, typed rows to `landed_enrolments`, exactly once.
 
@@ -24,11 +32,9 @@ def stream_intake(files: DataFrame, target: Warehouse, every: str | None = None)
     """
 
     def stage_batch(batch: DataFrame) -> dict[str, Version]:
-        parts = materialize(batch)
-        rows = prepare_sheet(sheet_rows(parts, ENROLMENT_SHEET, ["received_at"]), ENROLMENT_SHEET)
-        landed, refused = rows.drop("has_bad_integer"), refused_workbooks(parts)
-        return target.stage_all({LANDED_ENROLMENTS: landed, REFUSED_WORKBOOKS: refused})
+        return target.stage_all(_landed_and_refused(materialize(batch)))
 
     parts = decode_workbooks(files.where(F.col("sheet_kind") == ENROLMENT_SHEET.kind))
-    appended = [LANDED_ENROLMENTS, REFUSED_WORKBOOKS]
-    return start_job("intake", parts, target, stage_batch, appended=appended, every=every)
+    schemas = {name: rows.schema for name, rows in _landed_and_refused(parts).items()}
+    target.create_if_absent(schemas)
+    return start_job("intake", parts, target, stage_batch, appended=schemas, every=every)

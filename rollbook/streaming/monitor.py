@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from rollbook.model import ENROLMENTS, TRACKS
 from rollbook.operators.constraints import ACCEPTED, DATA, FK, MISSING_KEY, has_outcome
@@ -33,12 +34,14 @@ def daily_quality(sheet: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def stream_quality(rows: DataFrame, target: Warehouse, every: str | None = None) -> StreamingQuery:
     """Add each batch's counts to the table `daily_quality`; a late row counts for its own day."""
+    columns = ("n_rows", *_COUNTED)
+    counts = (StructField(name, LongType()) for name in columns)
+    schema = StructType([StructField("received_day", DateType()), *counts])
+    target.create_if_absent({DAILY_QUALITY: schema})
 
     def stage_batch(batch: DataFrame) -> dict[str, Version]:
-        days = daily_quality(batch, target[TRACKS.name])
-        if DAILY_QUALITY in target:
-            sums = (F.sum(name).alias(name) for name in ("n_rows", *_COUNTED))
-            days = target[DAILY_QUALITY].unionByName(days).groupBy("received_day").agg(*sums)
-        return target.stage_all({DAILY_QUALITY: days})
+        days = target[DAILY_QUALITY].unionByName(daily_quality(batch, target[TRACKS.name]))
+        sums = (F.sum(name).alias(name) for name in columns)
+        return target.stage_all({DAILY_QUALITY: days.groupBy("received_day").agg(*sums)})
 
     return start_job("quality", rows, target, stage_batch, every=every)

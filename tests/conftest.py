@@ -32,6 +32,11 @@ def tangled_data(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("tangled"), tangled_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def make_data(tmp_path_factory):
     """Write lists of rows as a dataset folder; tables that are not given are empty."""

@@ -42,11 +42,10 @@ def day(text: str | None) -> date | None:
 
 
 def fits(table: TableSpec, row: dict) -> bool:
-    return not any(
-        integer(row[c.cell]) is None if c.type == INTEGER else c.limit and len(row[c.cell]) > c.limit
-        for c in table.fed
-        if row[c.cell] is not None
-    )
+    filled = [(column, row[column.cell]) for column in table.fed if row[column.cell] is not None]
+    too_long = any(column.limit and len(text) > column.limit for column, text in filled)
+    unreadable = any(column.type == INTEGER and integer(text) is None for column, text in filled)
+    return not (too_long or unreadable)
 
 
 def seat(row: dict) -> tuple:
@@ -57,7 +56,8 @@ class Registry:
     """The tables of a dataset in memory, with its enrolment sheet cleaned and in source order."""
 
     def __init__(self, folder: str):
-        raw = sorted(read_rows(folder, "raw_enrolments"), key=lambda r: (r["src_file"], r["src_row"]))
+        raw = read_rows(folder, "raw_enrolments")
+        raw.sort(key=lambda row: (row["src_file"], row["src_row"]))
         cells = {cell: ENROLMENT_SHEET.raw_name(cell) for cell in ENROLMENT_SHEET.cells}
         self.sheet = [row | {cell: clean(row[name]) for cell, name in cells.items()} for row in raw]
         self.tracks = {row["id_parcours"] for row in read_rows(folder, "parcours")}
@@ -98,7 +98,8 @@ class Registry:
 
     def listing(self, extra) -> list[tuple]:
         """Each enrolment's six values, followed by those of `extra(row)`."""
-        return [(*(r[name] for name in ENROLMENTS.names), *extra(r)) for r in self.enrolments.values()]
+        rows = self.enrolments.values()
+        return [(*(row[name] for name in ENROLMENTS.names), *extra(row)) for row in rows]
 
 
 def in_row_order(folder: str) -> list[tuple]:

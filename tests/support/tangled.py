@@ -8,8 +8,8 @@ from datetime import date, datetime
 
 from rollbook.model import DATE, INTEGER, STUDENT_DETAILS
 
-BLANKS = [None, "", "N/A", "null", " NA ", " ", " \t"]
-TEXTS = ["a", "A", "é", "é", "a b", "​z", "😀", "～", "l'eau", "a\\b", "x,y", "7"]
+BLANKS = [None, "", "N/A", "null", " NA ", " ", "\u00a0\t"]
+TEXTS = ["a", "A", "é", "e\u0301", "a b", "\u200bz", "😀", "～", "l'eau", "a\\b", "x,y", "7"]
 DATES = [
     *("03/04/2001", "3-4-01", "2001-04-03T7:05", "04/25/2001", "3.4.98 10:00:00.5", "1/1/69"),
     *("31/02/2001", "01/01/1500", "vers 1998", "04-25-2001", "3/4-2001", "22/09/1677"),
@@ -37,7 +37,8 @@ def tangled_tables(seed: int, faulty_structure: bool = False) -> dict[str, list[
             return draw.choice(BLANKS)
         if limit and chance > 0.97:
             return " " + "😀" * (limit + draw.randint(0, 1))
-        return draw.choice(["", "", "", " ", "　"]) + draw.choice(values) + draw.choice(["", "\n"])
+        padding = draw.choice(["", "", "", " ", "　"])
+        return padding + draw.choice(values) + draw.choice(["", "\n"])
 
     def placed(sheet_rows, prefix, n_files):
         files = [f"{prefix}{name}.xlsx" for name in ("B", "a", "～", "😀", "é 1", "z")[:n_files]]
@@ -90,23 +91,25 @@ def tangled_tables(seed: int, faulty_structure: bool = False) -> dict[str, list[
             "code_inscription": cell(codes + ["I0"] * 30, blank=0.03, limit=50),
             "code_etudiant": cell(students + ["E0", "E1"] * 25, blank=0.03, limit=50),
             "annee_universitaire": cell(YEARS + YEARS[:1] * 12, blank=0.03, limit=9),
-            "id_parcours_caractere": cell(tracks + ["P0", "P1"] * 6 + ["PP1"], blank=0.03, limit=50),
+            "id_parcours_caractere": cell(tracks + ["P0", "P1"] * 6 + ["PP1"], 0.03, limit=50),
             "niveau": cell(LEVELS, blank=0.03, limit=20),
             "formation": cell(TEXTS[:2], limit=20),
             **{c.name: cell(values.get(c.type, TEXTS), limit=c.limit) for c in STUDENT_DETAILS},
         }
 
+    cards = [f"{n}{gap}1" for n in range(14) for gap in ("", "-", " ")]
     days = [date(2001, 4, 3), date(1998, 4, 3)]
     details = {c.name: {DATE: days, INTEGER: [2019, 7]}.get(c.type, TEXTS) for c in STUDENT_DETAILS}
     details |= {
         "nom": NAMES,
         "prenoms": ["A", "a", "b"],
         "sexe": ["F", "féminin", "M", "m", "?", ""],
-        "cin": [f"{n}{gap}1" for n in range(14) for gap in ("", "-", " ")] + ["000"] * 40 + ["néant"],
+        "cin": cards + ["000"] * 40 + ["néant"],
         "mail": [f"{name}{n}@test.example" for n in range(20) for name in "Éé"] + ["aucun"] * 10,
     }
+    first_institutions = [institution_row(key, faulty_structure) for key in institutions]
     tables = {
-        "raw_institutions": placed([institution_row(k, faulty_structure) for k in institutions], "0", 2)
+        "raw_institutions": placed(first_institutions, "0", 2)
         + placed([institution_row(draw.choice(institutions), True) for _ in range(24)], "1", 6),
         "raw_structure": placed([structure_row(faulty_structure) for _ in range(90)], "0", 3)
         + placed([structure_row(True) for _ in range(20)], "1", 6),

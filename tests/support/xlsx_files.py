@@ -19,14 +19,17 @@ def _relationships(*links: tuple[str, str]) -> str:
 
 
 def xlsx_of_xml(
-    rows: str, shared: Sequence[str] = (), formats: Sequence[int | str] = (0,), from_1904: bool = False
+    rows: str,
+    shared: Sequence[str] = (),
+    formats: Sequence[int | str] = (0,),
+    from_1904: bool = False,
 ) -> bytes:
     """A workbook whose first tab has the given row XML; its first file is a decoy second tab.
 
     Style `n` has the built-in id or the custom code `formats[n]`.
     """
     custom = {164 + n: code for n, code in enumerate(formats) if isinstance(code, str)}
-    codes = "".join(f'<numFmt numFmtId="{n}" formatCode={quoteattr(c)}/>' for n, c in custom.items())
+    codes = "".join(f'<numFmt numFmtId="{n}" formatCode={quoteattr(custom[n])}/>' for n in custom)
     ids = (164 + n if isinstance(code, str) else code for n, code in enumerate(formats))
     styles = "".join(f'<xf numFmtId="{number}"/>' for number in ids)
     strings = "".join(f"<si>{item}</si>" for item in shared)

@@ -71,7 +71,8 @@ def test_one_more_import_changes_neither_a_stable_table_nor_its_rejects(spark, t
 
 def test_backfill_goes_on_with_the_first_unfinished_year(spark, tangled_data):
     data = Dataset(spark, tangled_data)
-    sheet, whole, root = data.sheet(ENROLMENT_SHEET), data.trial_warehouse(), data.trial_warehouse().root
+    sheet = data.sheet(ENROLMENT_SHEET)
+    whole, root = data.trial_warehouse(), data.trial_warehouse().root
     expected = bag(backlog.backfill_by_arrival_year(sheet, whole))
     with pytest.raises(Interrupted):
         stopping = InterruptedWarehouse(spark, root, "inscriptions", after_commits=1)
