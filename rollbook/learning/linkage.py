@@ -18,7 +18,8 @@ from rollbook.operators.columns import union_all
 from rollbook.operators.joins import lookup
 from rollbook.sources.scratch import materialize, materialize_counted
 
-BLOCK_SIZE = 40
+# The most students compared with one another; one person has no more codes than that.
+BLOCK_SIZE = MAX_HOLDERS
 
 # The details that count as evidence.
 _DETAILS = (
@@ -67,7 +68,8 @@ def _profiles(students: DataFrame) -> DataFrame:
 def _candidates(profiles: DataFrame) -> DataFrame:
     """The pairs that share a block; a crowded block is split by further details until it is small.
 
-    A crowd that is alike in every single detail is a form's default values, not a person.
+    A crowd that is alike in every detail cannot be split. All its pairs would score the same, so
+    each member is paired with its least code only, which still links them all.
     """
     blocks = []
     for number, names in enumerate(_BLOCKS):
@@ -87,8 +89,12 @@ def _candidates(profiles: DataFrame) -> DataFrame:
         finer = F.xxhash64("block", *(f"details.{name}" for name in names))
         members = materialize(lookup(members, crowded, "block", "semi").withColumn("block", finer))
 
-    small = union_all(settled)
+    small = union_all(settled).hint("merge")
     pairs = small.toDF("block", "code_a").join(small.toDF("block", "code_b"), "block")
+    if n_crowded:
+        alike = lookup(members.select("block", _CODE), crowded, "block", "semi")
+        least = alike.groupBy("block").agg(F.min(_CODE).alias("code_a"))
+        pairs = pairs.unionByName(lookup(alike.toDF("block", "code_b"), least, "block"))
     return pairs.where("code_a < code_b").select("code_a", "code_b").distinct()
 
 

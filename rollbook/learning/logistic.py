@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -17,7 +17,19 @@ _MAX_WEIGHTS = 1000
 
 
 def _category(feature: str) -> str:
-    return f"'{feature}:' || coalesce('=' || {identifier(feature)}, '')"
+    """SQL for `feature=value`, or for the feature's bare name where it is null."""
+    return f"concat_ws('=', {literal(feature)}, string({identifier(feature)}))"
+
+
+def _weight_of(feature: str, weights: Mapping[str, float]) -> str:
+    """SQL for the weight of a row's category of one feature."""
+    value, prefix = f"string({identifier(feature)})", f"{feature}="
+    cases = " ".join(
+        f"WHEN {value} = {literal(category.removeprefix(prefix))} THEN {weight}D"
+        for category, weight in weights.items()
+        if category.startswith(prefix)
+    )
+    return f"CASE WHEN {value} IS NULL THEN {weights.get(feature, 0)}D {cases} ELSE 0 END"
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], penalty: float = 1.0) -> Column:
@@ -45,13 +57,6 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], penalty: float =
     learner = LogisticRegression(weightCol="count", regParam=penalty / seen["all"], tol=1e-5)
     model = learner.fit(encoder.transform(counted))
 
-    terms = [f"{model.intercept}D"]
-    for feature in features:
-        weights = [
-            f"{literal(category)}, {weight}D"
-            for category, weight in zip(vocabulary, model.coefficients.toArray())
-            if category.startswith(f"{feature}:")
-        ]
-        if weights:
-            terms.append(f"coalesce(map({', '.join(weights)})[{_category(feature)}], 0)")
+    weights = dict(zip(vocabulary, model.coefficients.toArray()))
+    terms = [f"{model.intercept}D", *(_weight_of(feature, weights) for feature in features)]
     return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")

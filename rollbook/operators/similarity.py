@@ -48,9 +48,10 @@ def _split(entries: DataFrame, block: Sequence[str], max_edits: int) -> DataFram
     )
 
 
-def _near(
+def _candidates(
     left: DataFrame, right: DataFrame, block: Sequence[str], max_edits: int, least_growth: int
 ) -> DataFrame:
+    """Pairs that include all near ones whose right text is longer by at least `least_growth`."""
     sizes = f"explode(sequence(length(text) - {max_edits}, length(text) - ({least_growth})))"
     sides = [
         left.selectExpr(*block, "text", "true AS is_left", "length(text) AS size"),
@@ -81,9 +82,13 @@ def _near(
     small = union_all(settled)
     lefts = small.where("is_left").selectExpr("bucket", *block, "text AS left_text")
     rights = small.where("NOT is_left").selectExpr("bucket", *block, "text AS right_text")
+    # Spark's size estimate ignores that entries multiply, so it must not choose a broadcast.
+    return lefts.hint("merge").join(rights, ["bucket", *block]).drop("bucket")
+
+
+def _verified(candidates: DataFrame, max_edits: int) -> DataFrame:
     distance = F.levenshtein("left_text", "right_text", max_edits)
-    met = lefts.join(rights, ["bucket", *block]).drop("bucket")
-    return met.withColumn("distance", distance).where("distance >= 0")
+    return candidates.withColumn("distance", distance).where("distance >= 0").distinct()
 
 
 def _distinct_texts(rows: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -100,13 +105,14 @@ def edit_distance_join(
     Returns the `block` columns, `left_text`, `right_text` and the exact `distance`.
     """
     left, right = _distinct_texts(left, block), _distinct_texts(right, block)
-    return _near(left, right, block, max_edits, least_growth=-max_edits).distinct()
+    candidates = _candidates(left, right, block, max_edits, least_growth=-max_edits)
+    return _verified(candidates, max_edits)
 
 
 def edit_distance_pairs(rows: DataFrame, max_edits: int, block: Sequence[str] = ()) -> DataFrame:
     """`edit_distance_join` of a frame with itself, each pair once and each text with itself."""
     texts = _distinct_texts(rows, block)
-    pairs = _near(texts, texts, block, max_edits, least_growth=0)
+    candidates = _candidates(texts, texts, block, max_edits, least_growth=0)
     in_order = "length(left_text) < length(right_text) OR left_text < right_text"
     same = texts.selectExpr(*block, "text AS left_text", "text AS right_text", "0 AS distance")
-    return pairs.where(in_order).distinct().unionByName(same)
+    return _verified(candidates.where(in_order), max_edits).unionByName(same)

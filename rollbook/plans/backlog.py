@@ -11,13 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.model import ENROLMENTS, SEAT, STUDENTS, TRACKS, YEARS, TableSpec
-from rollbook.operators.constraints import ACCEPTED, check_unique, has_outcome
+from rollbook.model import ENROLMENTS, POSITION, SEAT, STUDENTS, TRACKS, YEARS, TableSpec
+from rollbook.operators.columns import clean_cells, project_entity, union_all
+from rollbook.operators.constraints import ACCEPTED, check_unique, has_outcome, quarantine_rows
 from rollbook.operators.dedup import dedup_last, distinct_values
 from rollbook.operators.joins import lookup
-from rollbook.plans.imports import REJECTS, log_tables
+from rollbook.plans.imports import LOAD_REPORT, REJECTS
 from rollbook.plans.outcomes import (
     checked_rows,
+    load_report,
     merged_table,
     reject_log,
     screen_first_rows,
@@ -39,14 +41,26 @@ def load_students_file_by_file(sheet: DataFrame, target: Warehouse) -> DataFrame
     Each import overwrites a student whole, so the last file that accepts the student decides.
     Returns the students with that file (`loaded_from`) and the number that accept them (`n_loads`).
     """
-    outcomes = materialize(screen_first_rows(STUDENTS, sheet, scope=["src_file"]))
+    outcomes = screen_first_rows(STUDENTS, sheet, scope=["src_file"], keep_values=False)
+    outcomes = materialize(outcomes)
+    accepted, rejected = quarantine_rows(outcomes)
     arrivals = sheet.groupBy("src_file").agg(F.min("received_at").alias("arrived"))
-    loads = lookup(outcomes.where(has_outcome(ACCEPTED)).drop("n_others"), arrivals, "src_file")
-    latest = materialize(dedup_last(loads, [STUDENTS.key], order=["arrived", "src_file"]))
-    students = merged_table(STUDENTS, target[STUDENTS.name], latest)
-    target.write_tables({STUDENTS.name: students} | log_tables({STUDENTS: outcomes}))
-
-    origins = latest.selectExpr(STUDENTS.key, "src_file AS loaded_from", "n_others + 1 AS n_loads")
+    loads = lookup(accepted.drop("n_others"), arrivals, "src_file")
+    latest = dedup_last(loads, [STUDENTS.key], order=["arrived", "src_file"])
+
+    # The wide cells are fetched last, and only the rows that win or are rejected are cleaned.
+    cells = project_entity(sheet, STUDENTS).drop(STUDENTS.key)
+    deciding = union_all([latest, rejected]).join(cells, list(POSITION))
+    deciding = materialize(clean_cells(deciding, STUDENTS.names[1:]))
+    target.write_tables(
+        {
+            STUDENTS.name: merged_table(STUDENTS, target[STUDENTS.name], deciding),
+            REJECTS: reject_log({STUDENTS: deciding}),
+            LOAD_REPORT: load_report({STUDENTS: outcomes}),
+        }
+    )
+    winners, _ = quarantine_rows(deciding)
+    origins = winners.selectExpr(STUDENTS.key, "src_file AS loaded_from", "n_others + 1 AS n_loads")
     return target[STUDENTS.name].join(origins, STUDENTS.key, "left").fillna(0, ["n_loads"])
 
 

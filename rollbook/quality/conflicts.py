@@ -1,15 +1,14 @@
-"""What the first-row and last-row rules throw away when the rows of one key disagree."""
+"""What the first-row rule throws away when the rows of one key disagree."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import literals
-from rollbook.model import ENROLMENTS, POSITION, STRUCTURE_SHEET, STUDENT_DETAILS, STUDENTS
+from rollbook.model import POSITION, STRUCTURE_SHEET, STUDENT_DETAILS, STUDENTS
 from rollbook.operators.columns import clean_cells, cleaned_entity, convert_cells, drop_null_keys
 from rollbook.operators.joins import lookup
-from rollbook.operators.ordered import with_sequence
 from rollbook.operators.sizing import spread
 from rollbook.sources.scratch import materialize
 
@@ -74,46 +73,3 @@ def structure_parent_conflicts(sheet: DataFrame) -> DataFrame:
     named = drop_null_keys(claims, ["parent_key"])
     disputed = lookup(named, children.where("n_parents > 1"), child, "inner")
     return disputed.selectExpr(*child, "parent_key", "n_rows", "first = kept AS is_kept")
-
-
-def enrolment_versions(sheet: DataFrame) -> DataFrame:
-    """Number the successive versions of each enrolment code; equal rows in a run are one version.
-
-    Runs are found within slices of the ordered rows and then joined up across slices, so the
-    history of a placeholder code is never held by one task.
-    """
-    key = ENROLMENTS.key
-    complete = drop_null_keys(cleaned_entity(sheet, ENROLMENTS), [key, *ENROLMENTS.needed])
-    rows = complete.select(key, *POSITION, F.struct(*ENROLMENTS.names[1:]).alias("content"))
-    rows = with_sequence(rows, [key, *POSITION])
-
-    in_slice = Window.partitionBy(key, "slice").orderBy("seq")
-    starts_run = ~F.col("content").eqNullSafe(F.lag("content").over(in_slice))
-    rows = materialize(rows.withColumn("run", F.sum(starts_run.cast("int")).over(in_slice)))
-
-    slices = rows.groupBy(key, "slice").agg(
-        F.max("run").alias("n_runs"),
-        F.min_by("content", "seq").alias("opening"),
-        F.max_by("content", "seq").alias("closing"),
-    )
-    across = Window.partitionBy(key).orderBy("slice")
-    goes_on = F.col("opening").eqNullSafe(F.lag("closing").over(across))
-    offsets = slices.withColumn("added", F.col("n_runs") - goes_on.cast("int")).select(
-        key,
-        "slice",
-        (F.sum("added").over(across) - F.col("n_runs")).alias("offset"),
-        F.sum("added").over(Window.partitionBy(key)).alias("n_versions"),
-    )
-    versions = (
-        rows.join(offsets, [key, "slice"])
-        .groupBy(key, F.expr("int(offset + run) AS version"), "n_versions")
-        .agg(F.min(F.struct(*POSITION, "content")).alias("first"), F.count("*").alias("n_rows"))
-    )
-    return versions.selectExpr(
-        key,
-        "first.content.*",
-        "version",
-        *(f"first.{name}" for name in POSITION),
-        "n_rows",
-        "version = n_versions AS is_last",
-    )

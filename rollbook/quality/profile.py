@@ -74,16 +74,23 @@ def diagnose_overflow(sheets: Mapping[str, DataFrame]) -> DataFrame:
     return cells.where("actual_length > max_length")
 
 
+def _unreadable_cells(values: DataFrame, column_type: str) -> DataFrame:
+    read = convert_cell("cell_value", column_type).isNotNull()
+    # As a filter, this would be pushed down and clean and parse each cell several times over.
+    unless_read = F.expr("explode(if(is_read OR cell_value IS NULL, NULL, array(cell_value)))")
+    cleaned = clean_cells(values, ["cell_value"]).withColumn("is_read", read)
+    return cleaned.withColumn("cell_value", unless_read)
+
+
 def unreadable_values(sheets: Mapping[str, DataFrame]) -> DataFrame:
     """The distinct date and integer texts that cannot be read, with their count and first row."""
     found = []
     for kind, rows in sheets.items():
+        sheet = SHEETS[kind]
         for column_type, label in ((DATE, "date"), (INTEGER, "integer")):
-            sheet = SHEETS[kind]
             cells = [cell for cell, column in sheet.targets.items() if column.type == column_type]
             if cells:
-                values = clean_cells(cell_values(rows, sheet, cells, POSITION), ["cell_value"])
-                lost = values.dropna().where(convert_cell("cell_value", column_type).isNull())
+                lost = _unreadable_cells(cell_values(rows, sheet, cells, POSITION), column_type)
                 found.append(lost.withColumn("kind", F.lit(label)))
     return first_occurrences(union_all(found), ["column_name", "cell_value", "kind"])
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.model import ENROLMENT_SHEET, INSTITUTION_SHEET, STRUCTURE_SHEET
 from rollbook.plans.exports import export_enrolment_changes
-from rollbook.quality import conflicts, estimates, keys, preview, profile
+from rollbook.quality import conflicts, estimates, history, keys, preview, profile
 from rollbook.sources.dataset import Dataset
 
 
@@ -81,7 +81,7 @@ def structure_parent_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrolment_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the history that the last-row rule overwrites: each version of each enrolment code."""
-    return conflicts.enrolment_versions(Dataset(spark, folder).sheet(ENROLMENT_SHEET))
+    return history.enrolment_versions(Dataset(spark, folder).sheet(ENROLMENT_SHEET))
 
 
 def gate_institution_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,6 @@ from rollbook.model import (
     ENROLMENT_SHEET,
     ENROLMENTS,
     INSTITUTION_SHEET,
-    INSTITUTIONS,
     INTEGER,
     POSITION,
     SEAT,
@@ -67,7 +66,8 @@ def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Count the usable workbooks and rows in which an absent optional column reads as null."""
-    report = workbooks.header_report(workbooks.decode_workbooks(Dataset(spark, folder).workbooks()))
+    parts = workbooks.decode_workbooks(Dataset(spark, folder).workbooks())
+    report = materialize(workbooks.header_report(parts))
     absent = report.where("status = 'ok'").withColumn("column_name", F.explode("absent_optional"))
     counts = F.count("*").alias("n_files"), F.sum("data_rows").alias("n_rows")
     return absent.groupBy("column_name").agg(*counts)
@@ -146,9 +146,9 @@ def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    """Name, for each institution row, the required values that it lacks."""
-    rows = columns.cleaned_entity(Dataset(spark, folder).sheet(INSTITUTION_SHEET), INSTITUTIONS)
-    return constraints.check_not_null(rows, INSTITUTIONS.not_null)
+    """Name, for each enrolment row, the required values that it lacks."""
+    rows = columns.cleaned_entity(_enrolment_sheet(spark, folder), ENROLMENTS)
+    return constraints.check_not_null(rows, [_CODE, *SEAT]).select(*POSITION, "null_columns")
 
 
 def check_types(spark: SparkSession, folder: str) -> DataFrame:

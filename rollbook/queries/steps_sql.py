@@ -90,9 +90,9 @@ DISTINCT_VALUES = statement(
 )
 
 CHECK_NOT_NULL = statement(
-    """SELECT *, concat_ws(',', if(nom IS NULL, 'nom', NULL),
-        if(type_institution IS NULL, 'type_institution', NULL)) AS null_columns
-    FROM institutions_rows"""
+    outcomes("new", ENROLMENTS),
+    """SELECT src_file, src_row, coalesce(array_to_string(absent, ','), '') AS null_columns
+    FROM new_inscriptions_checked""",
 )
 
 CHECK_TYPES = statement(

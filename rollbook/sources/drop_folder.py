@@ -21,6 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.session import shuffle_partitions
 from rollbook.sources.files import Folder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,7 +38,8 @@ def _labelled(files: DataFrame, root: str) -> DataFrame:
     digits, iso = r"(....)(..)(..)T(..)(..)(..)", "$1-$2-$3 $4:$5:$6."
     stated = F.regexp_replace(F.regexp_extract("path", _STAMP, 1), digits, iso)
     modified = F.col("modificationTime").cast("timestamp_ntz")
-    return files.select(
+    # Spark would start a task, and with it a Python decoder, for every few dozen small files.
+    return files.coalesce(shuffle_partitions(files.sparkSession)).select(
         F.coalesce(decoded, path).alias("src_file"),
         F.when(F.size(kind_and_path) > 1, F.try_url_decode(kind_and_path[0])).alias("sheet_kind"),
         F.coalesce(stated.try_cast("timestamp_ntz"), modified).alias("received_at"),

@@ -29,22 +29,6 @@ _PART_FIELDS = """
 """
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Replace each file's `content` by one or more parts; an unreadable file has an `error`."""
-    labels = files.drop("content").schema.toNullable()
-    schema = StructType([*labels, *StructType.fromDDL(_PART_FIELDS)])
-    large_types = files.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes")
-    arrow_schema = to_arrow_schema(schema, prefers_large_types=large_types == "true")
-    return files.mapInArrow(partial(xlsx.decode_files, schema=arrow_schema), schema)
-
-
-def workbook_cells(parts: DataFrame) -> DataFrame:
-    """One row per cell with text, header included, with its sheet row and column."""
-    header = "named_struct('sheet_row', 1, 'cells', header)"
-    rows = parts.selectExpr("src_file", f"inline(if(part = 0, array({header}) || rows, rows))")
-    return rows.selectExpr("src_file", "sheet_row", "explode(cells) AS (sheet_column, cell_text)")
-
-
 def _by_kind(names: Callable[[SheetSpec], Sequence[str]]) -> Column:
     cases = (f"WHEN {literal(k)} THEN array({literals(names(s))})" for k, s in SHEETS.items())
     return F.expr(f"CASE sheet_kind {' '.join(cases)} ELSE array() END")
@@ -75,11 +59,30 @@ def _with_header_checks(parts: DataFrame) -> DataFrame:
     )
 
 
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Replace each file's `content` by one or more parts, with the `status` of its header.
+
+    Write the parts down before filtering on that status or reading them more than once.
+    """
+    labels = files.drop("content").schema.toNullable()
+    schema = StructType([*labels, *StructType.fromDDL(_PART_FIELDS)])
+    large_types = files.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes")
+    arrow_schema = to_arrow_schema(schema, prefers_large_types=large_types == "true")
+    parts = files.mapInArrow(partial(xlsx.decode_files, schema=arrow_schema), schema)
+    return _with_header_checks(parts)
+
+
+def workbook_cells(parts: DataFrame) -> DataFrame:
+    """One row per cell with text, header included, with its sheet row and column."""
+    header = "named_struct('sheet_row', 1, 'cells', header)"
+    rows = parts.selectExpr("src_file", f"inline(if(part = 0, array({header}) || rows, rows))")
+    return rows.selectExpr("src_file", "sheet_row", "explode(cells) AS (sheet_column, cell_text)")
+
+
 def header_report(parts: DataFrame) -> DataFrame:
     """One row per file: whether it is readable and has the headers that its kind needs."""
     lists = ["missing", "repeated", "absent_optional", "ignored"]
-    checked = _with_header_checks(parts.where("part = 0"))
-    return checked.select("src_file", "sheet_kind", "status", *lists, "data_rows")
+    return parts.where("part = 0").select("src_file", "sheet_kind", "status", *lists, "data_rows")
 
 
 def refused_workbooks(parts: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def refused_workbooks(parts: DataFrame) -> DataFrame:
         for kind in ("missing", "repeated")
     )
     reason = f"concat_ws('; ', error, {', '.join(faults)}) AS reason"
-    refused = _with_header_checks(parts.where("part = 0")).where("status != 'ok'")
+    refused = parts.where("part = 0 AND status != 'ok'")
     return refused.selectExpr("src_file", "sheet_kind", "status", reason)
 
 
@@ -100,8 +103,7 @@ def sheet_rows(parts: DataFrame, sheet: SheetSpec, keep: Sequence[str] = ()) ->
         headers = dict.fromkeys([sheet.raw_name(cell), cell])
         return f"coalesce({', '.join(f'columns[{literal(name)}]' for name in headers)})"
 
-    of_kind = parts.where(F.col("sheet_kind") == sheet.kind)
-    usable = _with_header_checks(of_kind).where("status = 'ok'")
+    usable = parts.where(f"sheet_kind = {literal(sheet.kind)} AND status = 'ok'")
     labels = ["src_file", *keep]
     layout = f"array({', '.join(map(column_of, sheet.cells))}) AS layout"
     cells = (f"cells[layout[{index}]] AS {cell}" for index, cell in enumerate(sheet.cells))

@@ -75,6 +75,15 @@ def test_matches_on_held_out_cards(spark, large_data, monkeypatch, block_size):
     assert all(a < b and 0 <= score <= 1 for a, b, score in matches)
 
 
+def test_a_crowd_of_identical_records_is_linked_without_listing_all_its_pairs(spark, medium_data):
+    students = Dataset(spark, medium_data)["etudiants"]
+    codes = F.expr("explode(transform(sequence(100, 599), n -> 'COPY' || n))")
+    copies = students.dropna().limit(1).withColumn("code_etudiant", codes)
+    matches = linkage.learn_matches(students.unionByName(copies.withColumn("nom", F.lit("ALIKE"))))
+    linked = matches.where("code_a LIKE 'COPY%' AND code_b LIKE 'COPY%'").collect()
+    assert {row[:2] for row in linked} == {("COPY100", f"COPY{n}") for n in range(101, 600)}
+
+
 @pytest.mark.parametrize("data", ["tangled_data", "empty_data"])
 @pytest.mark.parametrize(
     "query",
