@@ -15,7 +15,7 @@ _FEATURES = {
     "level": "level",
     "study_mode": "study_mode",
     "diploma_series": "bacc_serie",
-    "age": "nvl2(age, greatest(16, least(age, 24 + (age - 24) DIV 4, 28)), NULL)",
+    "age_band": "width_bucket(age, 16, 36, 10)",
     "seniority": "least(earlier_years, 8)",
     "repeats_level": "level = previous_level",
 }

@@ -109,48 +109,56 @@ def check_primary_key(rows: DataFrame, key: str) -> DataFrame:
     return counts.where(F.col(key).isNull() | (F.col("n_rows") > 1))
 
 
-def check_unique(
-    rows: DataFrame, stored: DataFrame, key: str, unique: Sequence[str], scope: Sequence[str] = ()
+def _contested_values(
+    claims: DataFrame, stored: DataFrame, key: str, unique: Sequence[str], scope: Sequence[str]
 ) -> DataFrame:
-    """Refuse accepted rows, one per key, whose `unique` values belong to another key.
+    """The claimed values that more than one key claims or holds.
 
-    Stored values stay reserved for their stored key throughout a load, even if that key moves.
-    Other values go to the earliest row. Values with a null never clash, and rows of different
-    `scope` never meet. A refused row gets the outcome `uq`, the other key as `holder`, and
-    "stored" or "sheet" as `holder_source`. `rows` is read twice, so pass a written table.
+    Each comes with the key of its `earliest` claim, and with its least and greatest stored holders
+    `low` and `high`, which are null if it is not stored.
     """
     group = [*scope, *unique]
-    claims = drop_null_keys(rows.where(has_outcome(ACCEPTED)), unique).selectExpr(
-        *group, f"struct({', '.join(POSITION)}, {key} AS key) AS claim"
-    )
     held = drop_null_keys(stored, unique).selectExpr(*unique, f"{key} AS low", f"{key} AS high")
     holders = [F.expr("min(low) AS low"), F.expr("max(high) AS high")]
+    asked = claims.select(group)
     if scope:
-        asked = claims.select(group).distinct()
-        held = lookup(asked, held.groupBy(*unique).agg(*holders), unique, "inner")
-    elif is_small(claims):
+        held = lookup(asked.distinct(), held.groupBy(*unique).agg(*holders), unique, "inner")
+    elif is_small(asked):
         # A small delivery to a large table then costs a scan of the table, not a shuffle.
-        held = held.join(F.broadcast(claims.select(group)), group, "semi")
+        held = held.join(F.broadcast(asked), group, "semi")
 
-    contested = (
-        union_all([claims, held])
+    placed = claims.selectExpr(*group, f"struct({', '.join(POSITION)}, {key} AS key) AS claim")
+    return (
+        union_all([placed, held])
         .groupBy(group)
         .agg(*holders, F.expr("min(claim).key AS earliest"), F.expr("count(claim) AS n_claims"))
         .where("n_claims > 1 OR low != earliest OR high != earliest")
         .drop("n_claims")
     )
-    holder = F.expr(
-        f"CASE WHEN outcome != {literal(ACCEPTED)} THEN NULL WHEN low != {key} THEN low "
-        f"ELSE nullif(coalesce(high, earliest), {key}) END"
-    )
+
+
+def check_unique(
+    rows: DataFrame, stored: DataFrame, key: str, unique: Sequence[str], scope: Sequence[str] = ()
+) -> DataFrame:
+    """Refuse accepted rows, one per key, whose `unique` values belong to another key.
+
+    Stored values stay reserved for their stored key throughout a load, even if that key moves.
+    Other values go to the earliest row. Values with a null never clash, and rows of different
+    `scope` never meet. A refused row gets the outcome `uq`, the other key as `holder`, and
+    "stored" or "sheet" as `holder_source`. `rows` is read twice, so pass a written table.
+    """
+    claims = drop_null_keys(rows.where(has_outcome(ACCEPTED)), unique)
+    contested = _contested_values(claims, stored, key, unique, scope)
+    other_key = F.expr(f"if(low != {key}, low, nullif(coalesce(high, earliest), {key}))")
+    is_refused = F.col("holder").isNotNull()
     refusal = {
-        "outcome": f"nvl2(holder, {literal(UQ)}, outcome)",
-        "holder_source": "nvl2(holder, nvl2(low, 'stored', 'sheet'), NULL)",
+        "outcome": F.when(is_refused, UQ).otherwise(F.col("outcome")),
+        "holder_source": F.when(is_refused, F.expr("if(low IS NULL, 'sheet', 'stored')")),
     }
     return (
-        lookup(rows, contested, group)
-        .withColumn("holder", holder)
-        .withColumns({name: F.expr(sql) for name, sql in refusal.items()})
+        lookup(rows, contested, [*scope, *unique])
+        .withColumn("holder", F.when(has_outcome(ACCEPTED), other_key))
+        .withColumns(refusal)
         .select(*rows.columns, "holder", "holder_source")
     )
 

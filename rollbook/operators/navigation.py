@@ -7,9 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.model import TABLES, TableSpec
+from rollbook.model import TABLES, Tables, TableSpec
 from rollbook.operators.joins import lookup
-from rollbook.sources.dataset import Tables
 
 
 def _lineage(table: TableSpec) -> set[str]:
@@ -35,6 +34,7 @@ def lookup_parents(
         reached = [name for name, (owner, _) in sources.items() if owner in _lineage(parent)]
         if not reached:
             continue
+        # On the way, new columns carry an underscore so as not to clash with the parent's own.
         own = {name: sources[name][1] for name in reached if sources[name][0] == parent.name}
         further = {f"_{name}": wanted[name] for name in reached if name not in own}
         parent_rows = tables[parent.name].selectExpr(

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import constant_rows
-from rollbook.model import ENROLMENTS, TABLES
+from rollbook.model import ENROLMENTS, TABLES, Tables
 from rollbook.operators.columns import union_all
 from rollbook.plans.imports import Sheets, load_all
-from rollbook.sources.dataset import Tables
 from rollbook.sources.warehouse import Version, Warehouse
 
 
@@ -87,6 +86,6 @@ def restart_drill(spark: SparkSession, sheets: Sheets, root: str) -> DataFrame:
     return history.where("final IS DISTINCT FROM stored").selectExpr(
         "entity",
         "record_key",
-        "nvl2(stored, 'updated', 'inserted') AS change",
+        "if(stored IS NULL, 'inserted', 'updated') AS change",
         "if(stopped <=> final, 1, 2) AS written_in",
     )

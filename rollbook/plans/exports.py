@@ -8,11 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.model import ENROLMENTS, STRUCTURE_SHEET, TRACKS, YEARS
+from rollbook.model import ENROLMENTS, STRUCTURE_SHEET, TRACKS, YEARS, Tables
 from rollbook.operators.joins import changed_rows, lookup
 from rollbook.operators.navigation import lookup_parents
 from rollbook.plans.outcomes import accepted_rows, assess_enrolment_sheet
-from rollbook.sources.dataset import Tables
 from rollbook.sources.warehouse import Warehouse
 
 
@@ -57,8 +56,8 @@ def export_enrolment_changes(sheet: DataFrame, stored: Tables, target: Warehouse
     outcomes = assess_enrolment_sheet(sheet, stored)[ENROLMENTS.name]
     incoming = accepted_rows(ENROLMENTS, outcomes)
     images = changed_rows(stored[ENROLMENTS.name], incoming, ENROLMENTS.key).selectExpr(
-        "explode(nvl2(before, map('update_before', before, 'update_after', after), "
-        "map('insert', after))) AS (change, image)"
+        "explode(if(before IS NULL, map('insert', after), "
+        "map('update_before', before, 'update_after', after))) AS (change, image)"
     )
     target.write_tables({"enrolment_changes": images.select("change", "image.*")})
     return target["enrolment_changes"]

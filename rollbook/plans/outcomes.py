@@ -24,6 +24,7 @@ from rollbook.model import (
     TRACKS,
     YEARS,
     ColumnSpec,
+    Tables,
     TableSpec,
 )
 from rollbook.operators.columns import clean_cells, convert_cells, project_entity, union_all
@@ -47,7 +48,6 @@ from rollbook.operators.constraints import (
 from rollbook.operators.dedup import dedup_first, dedup_last
 from rollbook.operators.joins import upsert
 from rollbook.session import in_parallel
-from rollbook.sources.dataset import Tables
 from rollbook.sources.scratch import materialize
 
 Parents = Mapping[str, DataFrame]

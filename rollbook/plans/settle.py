@@ -25,30 +25,39 @@ from rollbook.sources.warehouse import Warehouse
 _CODE = ENROLMENTS.key
 
 
+def _heirs(offers: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each seat that is asked for, with the only code that can ever get it."""
+    seat = F.struct(*SEAT)
+    placed = offers.join(holders.select(_CODE, seat.alias("held")), _CODE, "left")
+    moves = (~F.col("held").eqNullSafe(seat)).alias("moves")
+    askers = placed.select(*SEAT, moves, *POSITION, F.col(_CODE).alias("heir"))
+    return dedup_first(askers, SEAT, order=["moves", *POSITION]).select(*SEAT, "heir")
+
+
+def _accepting_runs(heirs: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each heir's code with the run that accepts it, which is null if its seat is never vacated."""
+    in_the_way = lookup(holders, heirs, SEAT, "inner").where(f"{_CODE} != heir")
+    waits = materialize(in_the_way.selectExpr(f"{_CODE} AS node", "heir AS next"))
+    # A holder can only go if it is itself the heir of another seat.
+    blocking = waits.join(heirs.selectExpr("heir AS node", "true AS can_go"), "node", "left")
+    blocked = waits.selectExpr("next AS node", "true AS can_go")
+    nodes = union_all([blocking, blocked]).groupBy("node")
+    forest = materialize(nodes.agg(F.max("next").alias("next"), F.max("can_go").alias("can_go")))
+
+    delayed = turns(forest).selectExpr("node AS heir", "turn", "true AS has_waited")
+    return heirs.join(delayed, "heir", "left").selectExpr(
+        f"heir AS {_CODE}", "int(if(has_waited, turn, 1)) AS accepted_in"
+    )
+
+
 def _settled_outcomes(sheet: DataFrame, stored: DataFrame, parents: Parents) -> DataFrame:
     screened = materialize(screen_last_rows(ENROLMENTS, checked_rows(ENROLMENTS, sheet), parents))
-    offers = screened.where(has_outcome(ACCEPTED)).select(_CODE, *SEAT, *POSITION)
+    offers = screened.where(has_outcome(ACCEPTED))
     holders = drop_null_keys(stored.select(_CODE, *SEAT), SEAT)
-
-    held = holders.select(_CODE, F.struct(*SEAT).alias("held"))
-    moves = ~F.col("held").eqNullSafe(F.struct(*SEAT))
-    offers = offers.join(held, _CODE, "left").withColumn("moves", moves).drop("held")
-    heirs = dedup_first(offers, SEAT, order=["moves", *POSITION])
-    heirs = materialize(heirs.selectExpr(*SEAT, f"{_CODE} AS heir"))
-
-    waits = materialize(lookup(holders, heirs, SEAT, "inner").where(f"{_CODE} != heir").drop(*SEAT))
-    leaving = heirs.selectExpr("heir AS node", "true AS can_go")
-    in_the_way = waits.selectExpr(f"{_CODE} AS node", "heir AS next").join(leaving, "node", "left")
-    nodes = union_all([in_the_way, waits.selectExpr("heir AS node", "true AS can_go")])
-    nodes = nodes.groupBy("node").agg(F.max("next").alias("next"), F.max("can_go").alias("can_go"))
-    delayed = turns(materialize(nodes)).selectExpr("node AS heir", "turn", "true AS waited")
-
-    runs = heirs.join(delayed, "heir", "left").selectExpr(
-        f"heir AS {_CODE}", "int(nvl2(waited, turn, 1)) AS accepted_in"
-    )
-    offered = screened.where(has_outcome(ACCEPTED)).join(runs, _CODE, "left")
-    offered = offered.withColumn("outcome", F.expr(f"nvl2(accepted_in, outcome, '{UQ}')"))
-    return union_all([offered, screened.where(~has_outcome(ACCEPTED))])
+    runs = _accepting_runs(materialize(_heirs(offers, holders)), holders)
+    outcome = F.when(F.col("accepted_in").isNull(), UQ).otherwise(ACCEPTED)
+    settled = offers.join(runs, _CODE, "left").withColumn("outcome", outcome)
+    return union_all([settled, screened.where(~has_outcome(ACCEPTED))])
 
 
 def reload_until_stable(sheet: DataFrame, target: Warehouse) -> DataFrame:

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.cells import clean_cell
 from rollbook.functions.sql import constant_rows
-from rollbook.model import POSITION, TABLES, TableSpec
+from rollbook.model import POSITION, TABLES, Tables, TableSpec
 from rollbook.operators.columns import cleaned_entity, union_all
-from rollbook.sources.dataset import Tables
 
 
 def repeated_keys(sheets: Mapping[str, DataFrame]) -> DataFrame:

@@ -17,6 +17,7 @@ from rollbook.model import (
     STUDENTS,
     TABLES,
     YEARS,
+    Tables,
 )
 from rollbook.operators.columns import clean_cells, union_all
 from rollbook.operators.constraints import (
@@ -38,7 +39,6 @@ from rollbook.plans.outcomes import (
     outcome_of_every_row,
     screen_first_rows,
 )
-from rollbook.sources.dataset import Tables
 from rollbook.sources.scratch import materialize
 
 
@@ -124,6 +124,6 @@ def student_change_set(sheet: DataFrame, students: DataFrame) -> DataFrame:
     names = [column.name for column in STUDENT_DETAILS]
     cells = [f"'{name}', string(before.{name}), string(after.{name})" for name in names]
     stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, old_value, new_value)"
-    change = "nvl2(old_value, nvl2(new_value, 'replaced', 'erased'), 'filled')"
+    change = "if(old_value IS NULL, 'filled', if(new_value IS NULL, 'erased', 'replaced'))"
     differing = updated.selectExpr(STUDENTS.key, stacked).where("NOT old_value <=> new_value")
     return differing.withColumn("change", F.expr(change))

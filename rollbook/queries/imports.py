@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from rollbook.model import (
 from rollbook.operators.constraints import quarantine_rows
 from rollbook.plans import drills, imports, tables
 from rollbook.reports.listings import structure_listing, with_details
-from rollbook.sources.database import embedded_database
+from rollbook.sources.database import Database, embedded_database
 from rollbook.sources.dataset import Dataset
 from rollbook.sources.scratch import materialize, scratch_folder
 
@@ -94,14 +97,20 @@ def import_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return drills.restart_drill(spark, data.sheets(), data.trial_warehouse().root)
 
 
-def import_into_database(spark: SparkSession, folder: str) -> DataFrame:
-    """Deliver a first load twice to an in-process database, and read its students back.
+def import_into_database(
+    spark: SparkSession,
+    folder: str,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Deliver a first load twice to a database that enforces the keys, and read its students back.
 
-    That database exists only in a local session. On a cluster, pass a URL to `Database` instead.
+    Without a JDBC `url` this uses a database inside the process, which needs a local session.
     """
     paths = Dataset(spark, folder).sheet_paths()
     target = imports.import_sheets(spark, paths, scratch_folder(spark))
-    with embedded_database(spark) as database:
+    opened = nullcontext(Database(spark, url, properties)) if url else embedded_database(spark)
+    with opened as database:
         database.deliver(target)
         database.deliver(target)
         students, enrolments = (database.read(t, target[t.name]) for t in (STUDENTS, ENROLMENTS))

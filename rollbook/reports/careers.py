@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import start_year
-from rollbook.model import ENROLMENTS, STUDENTS
+from rollbook.model import ENROLMENTS, STUDENTS, Tables
 from rollbook.operators.columns import drop_null_keys
 from rollbook.reports.listings import with_details
-from rollbook.sources.dataset import Tables
 
 _STUDENT = STUDENTS.key
 

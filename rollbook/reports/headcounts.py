@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import start_year
-from rollbook.model import ENROLMENTS, STUDENTS
+from rollbook.model import ENROLMENTS, STUDENTS, Tables
 from rollbook.operators.totals import with_grand_total
 from rollbook.reports.listings import with_details
-from rollbook.sources.dataset import Tables
 
 
 def headcount_rollup(stored: Tables) -> DataFrame:

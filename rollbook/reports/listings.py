@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.model import ENROLMENTS, STRUCTURE_SHEET, STUDENTS, TABLES
+from rollbook.model import ENROLMENTS, STRUCTURE_SHEET, STUDENTS, TABLES, Tables
 from rollbook.operators.columns import union_all
 from rollbook.operators.navigation import collect_children, lookup_parents
-from rollbook.sources.dataset import Tables
 
 # Everything that can be shown next to an enrolment, and the stored column that it comes from.
 ENROLMENT_DETAILS = {

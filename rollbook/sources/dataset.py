@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +16,6 @@ from rollbook.sources.warehouse import Warehouse
 ARCHIVE_SCHEMA = "src_file string, sheet_kind string, received_at timestamp_ntz, content binary"
 
 
-class Tables(Protocol):
-    """Anything that gives stored tables by name: a dict, a `Warehouse` or a `Dataset`."""
-
-    def __getitem__(self, name: str) -> DataFrame: ...
-
-
 class Dataset:
     """Read-only access to a dataset folder."""
 
