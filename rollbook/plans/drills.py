@@ -13,6 +13,7 @@ from rollbook.functions.sql import constant_rows
 from rollbook.model import ENROLMENTS, TABLES, Tables
 from rollbook.operators.columns import union_all
 from rollbook.plans.imports import Sheets, load_all
+from rollbook.plans.tables import create_tables
 from rollbook.sources.warehouse import Version, Warehouse
 
 
@@ -38,6 +39,7 @@ def row_history(states: Mapping[str, Tables]) -> DataFrame:
 def rerun_drill(spark: SparkSession, sheets: Sheets, root: str) -> DataFrame:
     """Import the same sheets twice, and count each table's rows and changes after each run."""
     states = {"stored": Warehouse(spark, root)}
+    create_tables(states["stored"])
     for run in ("first", "second"):
         states[run] = Warehouse(spark, root)
         load_all(sheets, states[run])
@@ -78,6 +80,7 @@ def restart_drill(spark: SparkSession, sheets: Sheets, root: str) -> DataFrame:
     Returns every row that was inserted or updated, and the attempt in which readers first saw it.
     """
     stored, run_id = Warehouse(spark, root), uuid.uuid4().hex
+    create_tables(stored)
     with suppress(Interrupted):
         load_all(sheets, InterruptedWarehouse(spark, root, ENROLMENTS.name), run_id)
     stopped, final = Warehouse(spark, root), Warehouse(spark, root)

@@ -60,22 +60,26 @@ def _list_empty_files(_: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.Rec
             yield pa.record_batch({"path": [root + name], "modificationTime": modified})
 
 
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The XLSX files of no bytes, which Spark's scan passes over but which must be reported."""
+    root = Folder(spark, folder).path
+    listed = spark.range(1, numPartitions=1).mapInArrow(
+        partial(_list_empty_files, root=root), "path string, modificationTime timestamp"
+    )
+    return _labelled(listed.withColumn("content", F.lit(b"")), root)
+
+
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per XLSX file under a folder: `src_file`, `sheet_kind`, `received_at`, `content`."""
     root = Folder(spark, folder).path
     files = spark.read.format("binaryFile").options(**_OPTIONS).load(root)
-    # Spark's scan passes over files of no bytes, which must still be reported as unreadable.
-    empty = spark.range(1, numPartitions=1).mapInArrow(
-        partial(_list_empty_files, root=root), "path string, modificationTime timestamp"
-    )
-    filled = files.where("length > 0").drop("length")
-    return _labelled(filled.unionByName(empty.withColumn("content", F.lit(b""))), root)
+    return _labelled(files.where("length > 0"), root).unionByName(empty_files(spark, root))
 
 
 def watch_drop_folder(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """`read_drop_folder` as a stream; files must appear whole, and empty ones are not seen."""
+    """`read_drop_folder` as a stream, without the `empty_files`; files must appear whole."""
     root = Folder(spark, folder).path
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_OPTIONS)
     if max_files_per_batch:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.model import ENROLMENT_SHEET
 from rollbook.plans.imports import REFUSED_WORKBOOKS
 from rollbook.plans.staging import prepare_sheet
+from rollbook.sources.drop_folder import empty_files, watch_drop_folder
 from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Version, Warehouse
 from rollbook.sources.workbooks import decode_workbooks, refused_workbooks, sheet_rows
@@ -25,16 +26,25 @@ def _landed_and_refused(parts: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def stream_intake(files: DataFrame, target: Warehouse, every: str | None = None) -> StreamingQuery:
+def stream_intake(
+    drop_folder: str,
+    target: Warehouse,
+    every: str | None = None,
+    max_files_per_batch: int | None = None,
+) -> StreamingQuery:
     """Append each enrolment workbook's cleaned, typed rows to `landed_enrolments`, exactly once.
 
     Unreadable files and files with a bad header go to `refused_workbooks` with the reason.
     """
+    is_enrolments = F.col("sheet_kind") == ENROLMENT_SHEET.kind
 
     def stage_batch(batch: DataFrame) -> dict[str, Version]:
-        return target.stage_all(_landed_and_refused(materialize(batch)))
-
-    parts = decode_workbooks(files.where(F.col("sheet_kind") == ENROLMENT_SHEET.kind))
-    schemas = {name: rows.schema for name, rows in _landed_and_refused(parts).items()}
-    target.create_if_absent(schemas)
-    return start_job("intake", parts, target, stage_batch, appended=schemas, every=every)
+        empty = empty_files(target.spark, drop_folder).where(is_enrolments)
+        unreported = empty.join(target[REFUSED_WORKBOOKS], "src_file", "anti")
+        parts = materialize(decode_workbooks(batch.unionByName(unreported)))
+        return target.stage_all(_landed_and_refused(parts))
+
+    files = watch_drop_folder(target.spark, drop_folder, max_files_per_batch).where(is_enrolments)
+    tables = _landed_and_refused(decode_workbooks(files))
+    target.create_if_absent({name: rows.schema for name, rows in tables.items()})
+    return start_job("intake", files, target, stage_batch, appended=tables, every=every)

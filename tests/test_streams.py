@@ -9,13 +9,21 @@ from pyspark.errors import StreamingQueryException
 
 from rollbook.model import ENROLMENT_SHEET, STUDENTS
 from rollbook.plans.drills import Interrupted, InterruptedWarehouse
-from rollbook.plans.imports import LOAD_REPORT, REJECTS, load_enrolments, load_table
+from rollbook.plans.imports import (
+    LOAD_REPORT,
+    REFUSED_WORKBOOKS,
+    REJECTS,
+    load_enrolments,
+    load_table,
+)
 from rollbook.sources.dataset import Dataset
 from rollbook.sources.sheets import read_sheets, stream_sheet
 from rollbook.sources.warehouse import Warehouse
+from rollbook.streaming.intake import LANDED_ENROLMENTS, stream_intake
 from rollbook.streaming.loads import stream_import, stream_students
 from rollbook.streaming.monitor import DAILY_QUALITY, daily_quality, stream_quality
 from tests.support.tables import SCHEMAS, bag, rows, sheet
+from tests.support.xlsx_files import xlsx_of_texts
 
 CELLS = "code_inscription code_etudiant niveau bacc_annee"
 SHARED = {"annee_universitaire": "2024-2025", "id_parcours_caractere": "P"}
@@ -120,3 +128,22 @@ def test_late_rows_reject_and_admit_students_across_crashes(spark, data, tmp_pat
     at_once = data.trial_warehouse()
     load_table(STUDENTS, rows_so_far(spark, tmp_path), at_once)
     assert bag(target[REJECTS]) == bag(at_once[REJECTS])
+
+
+def test_each_workbook_is_landed_or_refused_once_across_a_crash(spark, tmp_path):
+    drop, root = tmp_path / "drop", str(tmp_path / "target")
+    (drop / "enrolments").mkdir(parents=True)
+    good = xlsx_of_texts([ENROLMENT_SHEET.required, ["I1"]])
+    waves = [{"a": good, "empty": b"", "text": b"a;b"}, {"b": good}, {"also empty": b""}]
+    for number, wave in enumerate(waves):
+        for name, content in wave.items():
+            (drop / "enrolments" / f"{name}.xlsx").write_bytes(content)
+        if number == 0:
+            with pytest.raises(StreamingQueryException, match="Interrupted"):
+                stream_intake(str(drop), CrashingAfterCommit(spark, root)).awaitTermination()
+        stream_intake(str(drop), Warehouse(spark, root)).awaitTermination()
+
+    target = Warehouse(spark, root)
+    landed, refused = (target[name].collect() for name in (LANDED_ENROLMENTS, REFUSED_WORKBOOKS))
+    assert sorted(row.src_file for row in landed) == ["a.xlsx", "b.xlsx"]
+    assert sorted(row.src_file for row in refused) == ["also empty.xlsx", "empty.xlsx", "text.xlsx"]
