@@ -25,6 +25,11 @@ def student_dossiers(spark: SparkSession, folder: str) -> DataFrame:
     return listings.student_dossiers(Dataset(spark, folder))
 
 
+def student_dossier_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each student's enrolments in pages, so that a placeholder code needs no giant list."""
+    return listings.student_dossier_pages(Dataset(spark, folder))
+
+
 def structure_children(spark: SparkSession, folder: str) -> DataFrame:
     """List the children of every institution, faculty, field and subject, childless ones too."""
     return listings.structure_children(Dataset(spark, folder))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.model import ENROLMENTS, STRUCTURE_SHEET, STUDENTS, TABLES, Tables
 from rollbook.operators.columns import union_all
-from rollbook.operators.navigation import collect_children, lookup_parents
+from rollbook.operators.navigation import collect_children, lookup_parents, paged_children
 
 # Everything that can be shown next to an enrolment, and the stored column that it comes from.
 ENROLMENT_DETAILS = {
@@ -54,13 +57,22 @@ def structure_listing(stored: Tables) -> DataFrame:
     return union_all(listings)
 
 
-def student_dossiers(stored: Tables) -> DataFrame:
-    """Each student with the list of all their enrolments, in order of code."""
+def _dossiers(stored: Tables, gather: Callable[..., DataFrame]) -> DataFrame:
     key = STUDENTS.key
     students = stored[STUDENTS.name].select(key, "nom", "prenoms")
     enrolment = F.struct(*(name for name in ENROLMENTS.names if name != key))
-    dossiers = collect_children(students, key, stored[ENROLMENTS.name], key, enrolment)
-    return dossiers.withColumnRenamed("children", "enrolments")
+    dossiers = gather(students, key, stored[ENROLMENTS.name], key, enrolment)
+    return dossiers.withColumnsRenamed({"children": "enrolments", "n_children": "n_enrolments"})
+
+
+def student_dossiers(stored: Tables) -> DataFrame:
+    """Each student with the list of all their enrolments, in order of code."""
+    return _dossiers(stored, collect_children)
+
+
+def student_dossier_pages(stored: Tables, page_size: int = 1000) -> DataFrame:
+    """`student_dossiers` with a long list spread over several rows, which no task has to gather."""
+    return _dossiers(stored, partial(paged_children, page_size=page_size))
 
 
 def structure_children(stored: Tables) -> DataFrame:
