@@ -49,10 +49,10 @@ def arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 
 
-def chunks(*columns: pa.Array) -> Iterator[slice]:
-    """Cut rows into runs with a bounded amount of text; no text is ever split."""
+def chunks(*columns: pa.Array, n_bytes: int = _CHUNK_BYTES) -> Iterator[slice]:
+    """Cut rows into runs with about `n_bytes` of text; no text is ever split."""
     sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy() for texts in columns)
-    chunk = np.cumsum(sizes + _CHUNK_BYTES_PER_ROW, dtype=np.int64) // _CHUNK_BYTES
+    chunk = np.cumsum(sizes + _CHUNK_BYTES_PER_ROW, dtype=np.int64) // n_bytes
     cuts = [*np.flatnonzero(np.diff(chunk, prepend=-1)).tolist(), len(chunk)]
     return (slice(start, end) for start, end in pairwise(cuts))
 
@@ -95,3 +95,15 @@ def count_keys(docs: DataFrame, keys_of: Callable[[pa.Array], Ragged]) -> DataFr
 
     tallies = id_and_text(docs).select("text").mapInArrow(tally, "key bigint, n bigint")
     return tallies.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def frequent_keys(counts: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows of `counts`: those from the lowest power of two that allows it."""
+    magnitude = F.length(F.bin("n"))
+    n_taken, too_rare = 0, 0
+    for n_bits, n_keys in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
+        n_taken += n_keys
+        if n_taken > limit:
+            too_rare = n_bits
+            break
+    return counts.where(magnitude > too_rare)
