@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
+import os
 import warnings
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.functions.sql import constant_rows
 from rollbook.llm import pseudonyms, url_filter, weak_supervision
+from rollbook.llm.decontamination import find_leaks
+from rollbook.llm.licenses import scan_licenses
+from rollbook.llm.likelihood import score_texts
+from rollbook.llm.near_duplicates import near_duplicate_groups
+from rollbook.llm.packing import pack_pieces
+from rollbook.llm.ppm import train_ppm
+from rollbook.llm.repeated_passages import find_repeated_passages
+from rollbook.llm.tokens import token_pieces
+from rollbook.llm.toxicity import fit_toxicity, score_toxicity
+from rollbook.llm.unigrams import train_unigrams
+from rollbook.session import in_parallel
 
 SECRET_SETTING = "spark.rollbook.pseudonyms.secret"
+TOKENIZER_FILE = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT = 0
 URL_RULES = (
     ("com", "/", "allow"),
     ("example.com", "/en/", "block"),
@@ -34,12 +51,77 @@ def pseudonym_key(spark: SparkSession) -> bytes:
     return (secret or _TRIAL_SECRET).encode()
 
 
+def training_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The token pieces of `docs` under `TOKENIZER_FILE`, by default from `$TOKENIZER_DIR`."""
+    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """A stable split by id; a null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's log10 probability under word counts and under PPM, with a seventh held out."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, 7)
+    training = docs.where(~held_out)
+    words, ppm = in_parallel(spark, partial(train_unigrams, training), partial(train_ppm, training))
+    return score_texts(docs, {"words": words, "ppm": ppm}).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("words_n_events").alias("n_tokens"),
+        F.col("words_n_known").alias("n_known"),
+        F.lit(words.n_tokens).cast("bigint").alias("train_tokens"),
+        F.col("words_log10_prob").alias("base_score"),
+        F.col("ppm_log10_prob").alias("score"),
+        F.expr("-ppm_log10_prob * log2(10) / ppm_n_events AS bits_per_byte"),
+    )
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by `URL_RULES`, or else by the rules on its aliases."""
     rules = constant_rows(spark, ["host", "path", "verdict"], URL_RULES)
     return url_filter.judge_urls(read_table(spark, folder, "pages"), rules)
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and its place."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts that share 85% of their three-word shingles."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), width=3, percent=85)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's toxicity, with a fifth held out; clean labels only serve to give the prior."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, 5)
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    (prior,) = labels.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 3)").first()
+    model = fit_toxicity(docs.where(~held_out), labels.where("toxic = 1"), prior)
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document states, and their strictest terms."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that repeats from an earlier document, with its source."""
+    return find_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    pieces = training_pieces(read_table(spark, folder, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every text with pseudonyms for its personal values, and where they are."""
     return pseudonyms.pseudonym_report(read_table(spark, folder, "documents"), pseudonym_key(spark))
