@@ -78,7 +78,8 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     probes = with_block_keys(windows, radius)
 
     n_scans, margin = n_rows // _INDEX_ROWS_PER_SCAN + 1, "(n_words div 10 + 1)"
-    parts = (index.where(f"pmod(block_key, {n_scans}) = {scan}") for scan in range(n_scans))
+    part_of = F.pmod(F.xxhash64("item", "item_start"), F.lit(n_scans))
+    parts = (index.where(part_of == scan) for scan in range(n_scans))
     near = union_all(probes.join(F.broadcast(part), "block_key") for part in parts)
     near = near.where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
     begin = f"int(greatest(start - item_start - {margin}, 0))"

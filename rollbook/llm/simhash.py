@@ -13,6 +13,8 @@ from itertools import batched, pairwise
 import numpy as np
 from pyspark.sql import DataFrame
 
+from rollbook.functions.sql import literals
+
 _EVERY_NIBBLE = 0x1111111111111111
 _EVERY_BYTE = 0x0101010101010101
 # Counts stay clear of the sign bit: at most 7 in a nibble, and less than 128 in a byte.
@@ -32,40 +34,50 @@ def _run_counts(run: Sequence[int], lane: int) -> str:
     return _bits(in_nibbles, lane // 4 * 4, 0x0F * _EVERY_BYTE)
 
 
-def _majority(sizes: Sequence[int]) -> str:
-    """The fingerprint of the last of `sizes`, from the counts that each size adds."""
-    bias = ((1 << _MAJORITY_BIT) - (sizes[-1] // 2 + 1)) * _EVERY_BYTE
-    counts = (" + ".join(f"counts_{size}_{lane}" for size in sizes) for lane in range(8))
-    return " | ".join(
-        f"shiftleft({_bits(f'{count} + {bias}L', _MAJORITY_BIT, _EVERY_BYTE)}, {lane})"
-        for lane, count in enumerate(counts)
+def _added_counts(sizes: Sequence[int]) -> list[str]:
+    """For each size and lane, the counts of the features that the size before it lacks."""
+    return [
+        " + ".join(_run_counts(run, lane) for run in batched(range(low, size), _FEATURES_PER_RUN))
+        + f" AS added_{size}_{lane}"
+        for low, size in pairwise([0, *sizes])
+        for lane in range(8)
+    ]
+
+
+def _total_counts(sizes: Sequence[int]) -> str:
+    totals = (
+        " + ".join(f"added_{smaller}_{lane}" for smaller in sizes if smaller <= size)
+        for size in sizes
+        for lane in range(8)
     )
+    return f"array({', '.join(totals)}) AS counts"
+
+
+def _majority() -> str:
+    """Raise each count so far that a majority carries into one bit, and gather these bits."""
+    bias = f"({(1 << _MAJORITY_BIT) - 1} - shiftright(size, 1)) * {_EVERY_BYTE}L"
+    raised = (f"coalesce(get(counts, 8 * step + {lane}), 0L) + {bias}" for lane in range(8))
+    bits = (_bits(count, _MAJORITY_BIT, _EVERY_BYTE) for count in raised)
+    return " | ".join(f"shiftleft({bit}, {lane})" for lane, bit in enumerate(bits))
 
 
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int = 1) -> DataFrame:
     """Replace the array `features` by one row per window: `start`, `size` and `fingerprint`.
 
-    Windows of each size begin at every multiple of `stride` from which they fit.
+    Windows of each size begin at every multiple of `stride` from which they fit. The majority is
+    taken once the sizes are rows, which keeps the generated method small enough for the JIT.
     """
     sizes, carried = sorted(sizes), [name for name in rows.columns if name != "features"]
     if not 1 <= sizes[0] <= sizes[-1] <= MAX_SIZE:
         raise ValueError(f"window sizes must be between 1 and {MAX_SIZE}")
-    counts = [
-        " + ".join(_run_counts(run, lane) for run in batched(range(low, size), _FEATURES_PER_RUN))
-        + f" AS counts_{size}_{lane}"
-        for low, size in pairwise([0, *sizes])
-        for lane in range(8)
-    ]
-    fingerprints = ", ".join(_majority(sizes[:n]) for n in range(1, len(sizes) + 1))
     starts = f"sequence(0, greatest(size(features) - {sizes[0]}, 0), {stride})"
-    size = f"array({', '.join(map(str, sizes))})[step] AS size"
     return (
         rows.selectExpr("*", f"explode({starts}) AS start")
-        .selectExpr(*carried, "start", "size(features) - start AS room", *counts)
-        .selectExpr(*carried, "start", "room", f"posexplode(array({fingerprints})) AS (step, bits)")
-        .selectExpr(*carried, "start", "room", size, "bits AS fingerprint")
+        .selectExpr(*carried, "start", "size(features) - start AS room", *_added_counts(sizes))
+        .selectExpr(*carried, "start", "room", _total_counts(sizes))
+        .selectExpr("*", f"posexplode(array({literals(sizes)})) AS (step, size)")
         .where("size <= room")
-        .drop("room")
+        .selectExpr(*carried, "start", "size", f"{_majority()} AS fingerprint")
     )
 
 
