@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,5 +48,6 @@ def in_parallel(spark: SparkSession, *calls: Callable[[], T]) -> list[T]:
     if len(calls) < 2:
         return [call() for call in calls]
     with ThreadPoolExecutor(len(calls)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        in_thread = (inheritable_thread_target(spark)(call) for call in calls)
+        futures = [pool.submit(copy_context().run, call) for call in in_thread]
     return [future.result() for future in futures]

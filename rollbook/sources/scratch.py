@@ -7,7 +7,9 @@ gives the planner its true size.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 
 from rollbook.sources.files import Folder
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -28,9 +32,26 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that all executors see and that lasts until the application ends."""
+    """Make a new, empty folder that all executors see.
+
+    It lasts until the end of the enclosing `scratch_scope`, or else of the application.
+    """
+    scope = _SCOPE.get()
+    root = Folder(spark, scope or _checkpoint_root(spark))
+    return root.path_of(root.new_folder("rollbook-", until_exit=scope is None))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables of a block when it ends; its results must be written elsewhere."""
     root = Folder(spark, _checkpoint_root(spark))
-    return root.path_of(root.new_folder("rollbook-", until_exit=True))
+    name = root.new_folder("rollbook-")
+    entered = _SCOPE.set(root.path_of(name))
+    try:
+        yield
+    finally:
+        _SCOPE.reset(entered)
+        root.remove_if_made_here(name)
 
 
 def write_observed(
@@ -66,3 +87,12 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, also returning the number of rows."""
     rows, observed = materialize_observed(rows, {"rows": F.count("*")})
     return rows, observed["rows"]
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and free all scratch tables that it took to get there."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        rows = build()
+        write_observed(rows, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
