@@ -15,7 +15,7 @@ from rollbook.functions.cells import is_bad_integer, is_too_long
 from rollbook.functions.sql import identifier, literal, literals
 from rollbook.model import INTEGER, POSITION, ColumnSpec
 from rollbook.operators.columns import drop_null_keys, union_all
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import hot_keys, lookup
 from rollbook.operators.sizing import is_small
 
 ACCEPTED = "accepted"
@@ -73,15 +73,20 @@ def check_foreign_keys(
     `parent_keys` maps each link to a frame whose first column holds the parent's distinct keys.
     If `as_of` names a column of both sides, a key counts only from its own value of it onward.
     """
-    checked, faults = rows, []
+    parents, faults = {}, []
     for link, keys in parent_keys.items():
         found = f"_found_{link}"
         timed = as_of in keys.columns
         marker = as_of if timed else "true"
-        keys = keys.selectExpr(f"{keys.columns[0]} AS {link}", f"{marker} AS {found}")
-        checked = lookup(checked, keys, link, keys_from=rows)
+        parents[link] = keys.selectExpr(f"{keys.columns[0]} AS {link}", f"{marker} AS {found}")
         absent = f"({found} IS NULL OR {found} > {as_of})" if timed else f"{found} IS NULL"
         faults.append(_name_if(f"{link} IS NOT NULL AND {absent}", link))
+
+    shuffled = [link for link, keys in parents.items() if not is_small(keys)]
+    hot = dict(zip(shuffled, hot_keys(rows, [[link] for link in shuffled])))
+    checked = rows
+    for link, keys in parents.items():
+        checked = lookup(checked, keys, link, hot=hot.get(link))
     return checked.select(*rows.columns, F.concat_ws(",", *faults).alias(into))
 
 

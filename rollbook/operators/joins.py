@@ -18,14 +18,28 @@ _HOT_KEYS = 256
 _PARTS_PER_TASK = 64
 _SAMPLE_SHARE = 0.01
 
+# For the hash of each frequent key, the number of parts to cut it into.
+HotKeys = dict[int, int]
 
-def _parts_per_key(rows: DataFrame, key_hash: str) -> dict[int, int]:
-    """For the hash of each key that is too frequent for one task, how many parts to cut it into."""
-    sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(_SAMPLE_SHARE, seed=0)
-    repeated = sample.rollup("key_hash").count().where("count > 1")
-    counts = dict(repeated.orderBy(F.desc("count"), "key_hash").take(_HOT_KEYS + 1))
-    part = counts.pop(None, 0) / (_PARTS_PER_TASK * shuffle_partitions(rows.sparkSession))
-    return {key: math.ceil(count / part) for key, count in counts.items() if count > part}
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(identifier, keys))})"
+
+
+def hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys]:
+    """The keys that are too frequent for one task, for several joins from one sample of the rows."""
+    found: list[dict] = [{} for _ in key_sets]
+    if not key_sets or is_small(rows):
+        return found
+    hashes = rows.selectExpr(f"array({', '.join(map(_key_hash, key_sets))}) AS hashes")
+    sample = hashes.sample(_SAMPLE_SHARE, seed=0).selectExpr("posexplode(hashes) AS (number, hash)")
+    repeated = sample.rollup("number", "hash").count().where("count > 1 AND number IS NOT NULL")
+    frequent = repeated.orderBy(F.desc("count"), "hash").take(len(key_sets) * (_HOT_KEYS + 1))
+    for number, key, count in frequent:
+        found[number][key] = count
+    n_parts = _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    part = max(counts.pop(None, 0) for counts in found) / n_parts
+    return [{key: math.ceil(n / part) for key, n in counts.items() if n > part} for counts in found]
 
 
 def lookup(
@@ -35,6 +49,7 @@ def lookup(
     how: str = "left",
     *,
     keys_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows`, where one key may dominate, to a `table` that has few rows per key.
 
@@ -42,7 +57,8 @@ def lookup(
     small table is broadcast. Beyond that size the frequent keys are salted: their rows are dealt
     out to many parts by a hash of the whole row, so `rows` should hold an identifying column, and
     their table rows are copied to each part. A sample finds these keys; it steers where rows go,
-    never which rows come out. `keys_from` is a cheaper frame with the same keys to sample instead.
+    never which rows come out. `keys_from` is a cheaper frame with the same keys to sample instead,
+    and `hot` the result of a sample that was already taken.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -50,12 +66,12 @@ def lookup(
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
-    source = rows if keys_from is None else keys_from
-    hot = {} if is_small(source) else _parts_per_key(source, key_hash)
+    if hot is None:
+        (hot,) = hot_keys(rows if keys_from is None else keys_from, [keys])
     if not hot:
         return rows.join(table, keys, how)
 
+    key_hash = _key_hash(keys)
     parts = f"map({', '.join(map(literals, hot.items()))})[{key_hash}]"
     ways = f"if({key_hash} IN ({literals(hot)}), {parts}, 1)"
     dealt = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64(*), {ways}))"))
@@ -77,11 +93,22 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return untouched.unionByName(incoming).select(stored.columns)
 
 
+def _side_by_side(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    row = f"struct({', '.join(map(identifier, before.columns))})"
+    old, new = before.selectExpr(key, f"{row} AS before"), after.selectExpr(key, f"{row} AS after")
+    return new.join(old, key, "left")
+
+
 def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """The keys that are new or altered in `after`, with their `before` and `after` rows as structs.
 
     `before` is null for a new key. Two nulls count as equal.
     """
-    row = f"struct({', '.join(map(identifier, before.columns))})"
-    old, new = before.selectExpr(key, f"{row} AS before"), after.selectExpr(key, f"{row} AS after")
-    return new.join(old, key, "left").where("before IS DISTINCT FROM after")
+    return _side_by_side(before, after, key).where("before IS DISTINCT FROM after")
+
+
+def with_change(before: DataFrame, after: DataFrame, key: str, into: str = "change") -> DataFrame:
+    """All rows of `after`, each marked as `inserted`, `updated` or `unchanged`."""
+    change = "CASE WHEN before IS NULL THEN 'inserted' WHEN before <=> after THEN 'unchanged' END"
+    compared = _side_by_side(before, after, key)
+    return compared.selectExpr("after.*", f"coalesce({change}, 'updated') AS {into}")
