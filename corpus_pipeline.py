@@ -7,6 +7,8 @@ repeated rows is stated by the operator that each stage calls.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.llm.decontamination import drop_contaminated
@@ -15,7 +17,7 @@ from rollbook.llm.packing import pack_pieces
 from rollbook.llm.pseudonyms import pseudonymise
 from rollbook.llm.queries import SEQUENCE_TOKENS, pseudonym_key, read_table, training_pieces
 from rollbook.llm.weak_supervision import drop_low_quality, fit_label_model
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize_alone
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +55,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table in `sf_dir`."""
+    """Apply all stages to the `documents` table in `sf_dir`, freeing each one's scratch space."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
