@@ -67,7 +67,7 @@ def _index(items: DataFrame, sizes: list[int], radius: int) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """`doc_id`, `item`, `first_word` and the `passage` there, a tenth wider on both sides.
+    """`doc_id`, `item`, Hamming `distance`, `first_word` and the `passage`, a tenth wider each way.
 
     An index too large for one broadcast is cut into parts, and the corpus is scanned for each.
     """
@@ -81,14 +81,17 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     part_of = F.pmod(F.xxhash64("item", "item_start"), F.lit(n_scans))
     parts = (index.where(part_of == scan) for scan in range(n_scans))
     near = union_all(probes.join(F.broadcast(part), "block_key") for part in parts)
-    near = near.where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
+    near = near.withColumn("distance", F.expr("bit_count(fingerprint ^ item_fingerprint)"))
     begin = f"int(greatest(start - item_start - {margin}, 0))"
-    return near.selectExpr(
+    passages = near.where(F.col("distance") <= radius).selectExpr(
         "doc_id",
         "item",
+        "distance",
         "greatest(start - item_start, 0) AS first_word",
         f"slice(words, {begin} + 1, int(n_words + 2 * {margin})) AS passage",
-    ).distinct()
+    )
+    distinct = passages.groupBy("doc_id", "item", "first_word", "passage")
+    return distinct.agg(F.min("distance").alias("distance"))
 
 
 def _weighted_shingles(items: DataFrame, n_items: int) -> DataFrame:
@@ -115,7 +118,7 @@ def find_leaks(
     weights = _weighted_shingles(items, n_items)
     totals = materialize(weights.groupBy("item", "item_id").agg(F.sum("weight").alias("total")))
 
-    place = ["doc_id", "item", "first_word"]
+    place = ["doc_id", "item", "first_word", "distance"]
     candidates = materialize(_candidates(docs, items, radius))
     shingles = candidates.selectExpr(*place, "xxhash64(passage) AS wording", "passage")
     shingles = shingles.selectExpr(*place, "wording", _shingles("passage"))
@@ -126,7 +129,7 @@ def find_leaks(
         scored.where(F.col("similarity") >= similarity)
         .groupBy("doc_id", "item_id")
         .agg(
-            F.expr("min_by(first_word, (-similarity, first_word)) AS first_word"),
+            F.expr("min_by(first_word, (-similarity, distance, first_word)) AS first_word"),
             F.max("similarity").alias("similarity"),
         )
     )
