@@ -74,7 +74,8 @@ def _cues(docs: DataFrame, positives: DataFrame, limit: int) -> np.ndarray:
     expected = n_holders * n_positives / max(docs.count(), 1)
     surprise = (observed * np.log(observed / expected) - observed + expected) * (observed > expected)
     best = np.argsort(-surprise, kind="stable")[:limit]
-    return terms[best[surprise[best] > np.log(len(terms) + 1)]]
+    # Chance gives a term so much surprise with a probability of about a tenth of `exp(-surprise)`.
+    return terms[best[surprise[best] > np.log(len(terms) / 10 + 1)]]
 
 
 def _examples(docs: DataFrame, cues: np.ndarray) -> Ragged:
