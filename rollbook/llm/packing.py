@@ -65,7 +65,8 @@ def _exchange_round(bins: Sequence[Bin], capacity: int) -> bool:
     for taker, fill in enumerate(fills.tolist()):
         if fills[taker] == capacity:
             continue
-        best_gain, best = 0, None
+        # Nothing is gained from a bin that counts as full, so that is how one is left out.
+        fills[taker], best_gain, best = capacity, 0, None
         for returned in offers[taker]:
             fitting = slice(first_from[returned + 1], first_from[returned + capacity - fill + 1])
             if fitting.start == fitting.stop:
@@ -78,8 +79,9 @@ def _exchange_round(bins: Sequence[Bin], capacity: int) -> bool:
             returned, taken, giver = best
             _hand_over(offers[giver][taken], underfull[giver], underfull[taker])
             _hand_over(offers[taker][returned], underfull[taker], underfull[giver])
-            # Their offers are stale now, and nothing is gained from a bin that counts as full.
-            fills[[taker, giver]] = capacity
+            fills[giver] = capacity
+        else:
+            fills[taker] = fill
     return bool((fills == capacity).any())
 
 
