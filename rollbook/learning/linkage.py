@@ -1,8 +1,10 @@
 """Learn to recognise one person under two student codes, without looking at the identity card.
 
-Shared cards only supply the training labels. Candidates are students who agree on one of several
-combinations of details, so that a fault in any one detail does not hide a pair. A logistic
-regression then weighs which details agree, nearly agree, differ or are absent.
+Shared cards only supply the training labels. Students whose details are all equal share a *profile*,
+which is compared and scored once. Candidates are profiles that agree on one of several selective
+combinations of details, so that faults in a few details do not hide a pair; whether two are
+compared depends on those two alone. A logistic regression then weighs which details agree, nearly
+agree, differ or are absent.
 """
 
 from __future__ import annotations
@@ -14,12 +16,8 @@ from rollbook.functions.text import card_number, lower_case
 from rollbook.learning.logistic import fit_logistic
 from rollbook.matching.students import MAX_HOLDERS
 from rollbook.model import STUDENTS
-from rollbook.operators.columns import union_all
 from rollbook.operators.joins import lookup
-from rollbook.sources.scratch import materialize, materialize_counted
-
-# The most students compared with one another; one person has no more codes than that.
-BLOCK_SIZE = MAX_HOLDERS
+from rollbook.sources.scratch import materialize
 
 # The details that count as evidence.
 _DETAILS = (
@@ -37,23 +35,25 @@ _DETAILS = (
     "adresse",
 )
 _SPELLED = ("nom", "prenoms", "naissance_date")
+# No detail forms a block alone, since any one of them may be a placeholder that thousands share.
 _BLOCKS = (
-    ("mail",),
-    ("nom", "prenoms"),
+    ("mail", "nom"),
+    ("mail", "prenoms"),
+    ("mail", "naissance_date"),
     ("nom", "naissance_date"),
     ("prenoms", "naissance_date"),
-    ("nom", "naissance_lieu", "bacc_annee"),
-    ("prenoms", "naissance_lieu", "bacc_annee"),
-    ("naissance_date", "naissance_lieu", "bacc_annee"),
+    ("nom", "prenoms", "naissance_lieu"),
+    ("nom", "prenoms", "bacc_annee"),
+    ("nom", "naissance_lieu", "bacc_annee", "bacc_serie"),
+    ("prenoms", "naissance_lieu", "bacc_annee", "bacc_serie"),
+    ("naissance_date", "naissance_lieu", "bacc_annee", "bacc_serie"),
 )
-# The details by which a crowded block is split, step by step.
-_REFINEMENTS = (("naissance_lieu", "bacc_annee", "bacc_serie"), ("nom", "prenoms"), _DETAILS)
 
 _CODE = STUDENTS.key
 
 
-def _profiles(students: DataFrame) -> DataFrame:
-    """Each student's details in lower case, and their `card` if it may be trained on.
+def _described(students: DataFrame) -> DataFrame:
+    """Each student's `details` in lower case, their `profile`, and a `card` that may be trained on.
 
     Cards that end in an odd digit are held out, so that they can measure the model.
     """
@@ -62,40 +62,35 @@ def _profiles(students: DataFrame) -> DataFrame:
     rows = students.select(_CODE, details.alias("details"), card_number().alias("card"))
     placeholders = rows.groupBy("card").count().where(F.col("count") > MAX_HOLDERS)
     usable = "if(count IS NULL AND card RLIKE '[02468]$', card, NULL) AS card"
-    return materialize(lookup(rows, placeholders, "card").selectExpr(_CODE, "details", usable))
+    profile = "unhex(md5(to_json(details))) AS profile"
+    described = lookup(rows, placeholders, "card").selectExpr(_CODE, "details", profile, usable)
+    return materialize(described)
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
-    """The pairs that share a block; a crowded block is split by further details until it is small.
+    """The pairs of profiles that share a block, a profile with itself included.
 
-    A crowd that is alike in every detail cannot be split. All its pairs would score the same, so
-    each member is paired with its least code only, which still links them all.
+    The join is salted, which spreads the comparisons of a large block over many tasks.
     """
     blocks = []
     for number, names in enumerate(_BLOCKS):
         values = [f"details.{name}" for name in names]
         complete = " AND ".join(f"{value} IS NOT NULL" for value in values)
         blocks.append(f"if({complete}, xxhash64({number}, {', '.join(values)}), NULL)")
-    members = profiles.selectExpr(_CODE, "details", f"explode(array({', '.join(blocks)})) AS block")
-    members = members.where("block IS NOT NULL")
-
-    settled = []
-    for names in (*_REFINEMENTS, ()):
-        sizes = members.groupBy("block").count()
-        crowded, n_crowded = materialize_counted(sizes.where(F.col("count") > BLOCK_SIZE))
-        settled.append(lookup(members.select("block", _CODE), crowded, "block", "anti"))
-        if not (n_crowded and names):
-            break
-        finer = F.xxhash64("block", *(f"details.{name}" for name in names))
-        members = materialize(lookup(members, crowded, "block", "semi").withColumn("block", finer))
-
-    small = union_all(settled).hint("merge")
-    pairs = small.toDF("block", "code_a").join(small.toDF("block", "code_b"), "block")
-    if n_crowded:
-        alike = lookup(members.select("block", _CODE), crowded, "block", "semi")
-        least = alike.groupBy("block").agg(F.min(_CODE).alias("code_a"))
-        pairs = pairs.unionByName(lookup(alike.toDF("block", "code_b"), least, "block"))
-    return pairs.where("code_a < code_b").select("code_a", "code_b").distinct()
+    members = profiles.selectExpr("profile", f"explode(array({', '.join(blocks)})) AS block")
+    members = materialize(members.where("block IS NOT NULL"))
+    left, right = members.toDF("profile_a", "block"), members.toDF("profile_b", "block")
+    pairs = lookup(left, right, "block", "inner").where("profile_a <= profile_b")
+    return pairs.drop("block").distinct()
+
+
+def _student_pairs(profile_pairs: DataFrame, students: DataFrame) -> DataFrame:
+    """Each pair of students, with `code_` and `card_` `a` and `b`, that has a pair of profiles."""
+    members = students.select("profile", _CODE, "card")
+    left, right = (members.toDF(f"profile_{s}", f"code_{s}", f"card_{s}") for s in "ab")
+    halves = materialize(lookup(left, profile_pairs, "profile_a", "inner"))
+    pairs = lookup(halves, right, "profile_b", "inner")
+    return pairs.where("profile_a < profile_b OR code_a < code_b")
 
 
 def _agreement(name: str) -> Column:
@@ -109,13 +104,19 @@ def _agreement(name: str) -> Column:
 
 def learn_matches(students: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The pairs of students whose learned `score` of being one person is above a threshold."""
-    profiles = _profiles(students)
+    described = _described(students)
+    profiles = materialize(described.groupBy("profile", "details").count())
     compared = materialize(
         _candidates(profiles)
-        .join(profiles.toDF("code_a", "a", "card_a"), "code_a")
-        .join(profiles.toDF("code_b", "b", "card_b"), "code_b")
-        .select("code_a", "code_b", F.expr("card_a = card_b AS label"), *map(_agreement, _DETAILS))
+        .join(profiles.toDF("profile_a", "a", "n_students"), "profile_a")
+        .where("profile_a < profile_b OR n_students > 1")
+        .join(profiles.drop("count").toDF("profile_b", "b"), "profile_b")
+        .select("profile_a", "profile_b", *map(_agreement, _DETAILS))
+    )
+    examples = _student_pairs(compared, described.where("card IS NOT NULL"))
+    score = fit_logistic(examples.withColumn("label", F.expr("card_a = card_b")), _DETAILS)
+    scored = compared.select("profile_a", "profile_b", score.alias("score"))
+    matches = materialize(scored.where(F.col("score") > threshold))
+    return _student_pairs(matches, described).selectExpr(
+        "least(code_a, code_b) AS code_a", "greatest(code_a, code_b) AS code_b", "score"
     )
-    score = fit_logistic(compared.where("label IS NOT NULL"), _DETAILS)
-    scored = compared.select("code_a", "code_b", score.alias("score"))
-    return scored.where(F.col("score") > threshold)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -12,34 +13,24 @@ from pyspark.sql import functions as F
 from rollbook.functions.sql import identifier, literal
 from rollbook.sources.scratch import materialize_observed
 
-# The size of the model: only so many of the most frequent categories get a weight of their own.
-_MAX_WEIGHTS = 1000
 
+def _slot(feature: str, n_weights: int) -> str:
+    """SQL for the number of the weight that a row's value of a feature has."""
+    return f"int(pmod(xxhash64({literal(feature)}, string({identifier(feature)})), {n_weights}))"
 
-def _category(feature: str) -> str:
-    """SQL for `feature=value`, or for the feature's bare name where it is null."""
-    return f"concat_ws('=', {literal(feature)}, string({identifier(feature)}))"
 
-
-def _weight_of(feature: str, weights: Mapping[str, float]) -> str:
-    """SQL for the weight of a row's category of one feature."""
-    value, prefix = f"string({identifier(feature)})", f"{feature}="
-    cases = " ".join(
-        f"WHEN {value} = {literal(category.removeprefix(prefix))} THEN {weight}D"
-        for category, weight in weights.items()
-        if category.startswith(prefix)
-    )
-    return f"CASE WHEN {value} IS NULL THEN {weights.get(feature, 0)}D {cases} ELSE 0 END"
-
-
-def fit_logistic(examples: DataFrame, features: Sequence[str], penalty: float = 1.0) -> Column:
+def fit_logistic(
+    examples: DataFrame, features: Sequence[str], penalty: float = 1.0, n_weights: int = 1 << 13
+) -> Column:
     """Learn the boolean `label` of the examples, and return its probability as an expression.
 
-    Every value of a feature, null included, is a category. Equal examples are counted first, so the
+    Every value of a feature, null included, is a category, and is hashed to one of `n_weights`
+    weights, so none is dropped however many there are. Equal examples are counted first, so the
     many passes of the fit read one weighted row per combination of values. The ridge `penalty`
     counts for less as examples grow. Without both labels, the result is the smoothed base rate.
     """
-    categories = F.expr(f"array({', '.join(map(_category, features))}) AS categories")
+    slots = F.array(*(F.expr(_slot(feature, n_weights)) for feature in features))
+    categories = slots.cast("array<string>").alias("categories")
     counted, seen = materialize_observed(
         examples.groupBy(categories, F.expr("int(label) AS label")).count(),
         {
@@ -50,13 +41,11 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], penalty: float =
     if seen["positive"] in (0, seen["all"]):
         return F.lit((seen["positive"] + 1) / (seen["all"] + 2))
 
-    frequencies = counted.select(F.explode("categories"), "count").groupBy("col").sum()
-    frequent = frequencies.orderBy(F.desc("sum(count)"), "col").take(_MAX_WEIGHTS)
-    vocabulary = [category for category, _ in frequent]
+    vocabulary = list(map(str, range(n_weights)))
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "categories", "features")
     learner = LogisticRegression(weightCol="count", regParam=penalty / seen["all"], tol=1e-5)
     model = learner.fit(encoder.transform(counted))
 
-    weights = dict(zip(vocabulary, model.coefficients.toArray()))
-    terms = [f"{model.intercept}D", *(_weight_of(feature, weights) for feature in features)]
-    return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    margin = sum((F.get(weights, slots[n]) for n in range(len(features))), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-margin))

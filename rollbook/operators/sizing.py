@@ -25,6 +25,12 @@ def is_small(rows: DataFrame) -> bool:
     return _size(rows) <= _size_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
 
 
+def coalesce_by_size(rows: DataFrame, task_bytes: int) -> DataFrame:
+    """Give each task about so many bytes of small files, where Spark would give it a few dozen."""
+    n_tasks = max(_size(rows) // task_bytes, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.coalesce(n_tasks) if n_tasks < 1 << 31 else rows
+
+
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Share a modest input among all cores before costly work on each row.
 

@@ -1,13 +1,13 @@
-"""Totals that are reported even when there is nothing to count."""
+"""Totals over whole frames, which have a value even when there is nothing to count."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.sql import constant_rows
+from rollbook.functions.sql import constant_rows, identifier
 from rollbook.operators.columns import union_all
 
 
@@ -20,3 +20,13 @@ def with_grand_total(groups: DataFrame, counts: Sequence[str], **labels: int) ->
     padded = union_all([groups, constant_rows(groups.sparkSession, list(zeros), [zeros.values()])])
     keys = [name for name in groups.columns if name not in counts]
     return padded.groupBy(keys).agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def fingerprint(frames: Iterable[DataFrame]) -> str:
+    """A digest of all values in some frames that ignores the order of their rows; one scan each."""
+    hashed = []
+    for number, rows in enumerate(frames):
+        values = ", ".join(f"{name} IS NULL, {name}" for name in map(identifier, rows.columns))
+        hashed.append(rows.selectExpr(f"xxhash64({number}, {values})::decimal(28, 0) AS hash"))
+    n_rows, total = union_all(hashed).selectExpr("count(*)", "coalesce(sum(hash), 0)").first()
+    return f"{n_rows}-{int(total) % 2**64:016x}"

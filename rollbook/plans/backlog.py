@@ -6,6 +6,7 @@ decided for all deliveries in one pass.
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,14 +17,15 @@ from rollbook.operators.columns import clean_cells, project_entity, union_all
 from rollbook.operators.constraints import ACCEPTED, check_unique, has_outcome, quarantine_rows
 from rollbook.operators.dedup import dedup_last, distinct_values
 from rollbook.operators.joins import lookup
+from rollbook.operators.totals import fingerprint
 from rollbook.plans.imports import LOAD_REPORT, REJECTS
 from rollbook.plans.outcomes import (
     checked_rows,
     load_report,
-    merged_table,
     reject_log,
     screen_first_rows,
     screen_last_rows,
+    stage_accepted,
 )
 from rollbook.session import in_parallel
 from rollbook.sources.scratch import materialize
@@ -52,13 +54,9 @@ def load_students_file_by_file(sheet: DataFrame, target: Warehouse) -> DataFrame
     cells = project_entity(sheet, STUDENTS).drop(STUDENTS.key)
     deciding = union_all([latest, rejected]).join(cells, list(POSITION))
     deciding = materialize(clean_cells(deciding, STUDENTS.names[1:]))
-    target.write_tables(
-        {
-            STUDENTS.name: merged_table(STUDENTS, target[STUDENTS.name], deciding),
-            REJECTS: reject_log({STUDENTS: deciding}),
-            LOAD_REPORT: load_report({STUDENTS: outcomes}),
-        }
-    )
+    rejects = reject_log({STUDENTS: deciding}, uuid.uuid4().hex)
+    staged = target.stage_all({REJECTS: rejects, LOAD_REPORT: load_report({STUDENTS: outcomes})})
+    target.commit(staged | {STUDENTS.name: stage_accepted(STUDENTS, deciding, target)})
     winners, _ = quarantine_rows(deciding)
     origins = winners.selectExpr(STUDENTS.key, "src_file AS loaded_from", "n_others + 1 AS n_loads")
     return target[STUDENTS.name].join(origins, STUDENTS.key, "left").fillna(0, ["n_loads"])
@@ -86,18 +84,35 @@ def _screen_by_year(sheet: DataFrame, target: Warehouse) -> dict[TableSpec, Data
     return screened | {ENROLMENTS: materialize(enrolments, partition_by=[_YEAR])}
 
 
-def _load_year(year: int, screened: dict[TableSpec, DataFrame], target: Warehouse) -> None:
-    outcomes = {table: rows.where(F.col(_YEAR) == year) for table, rows in screened.items()}
+def _stage_enrolments(
+    outcomes: dict[TableSpec, DataFrame], delivery: str, target: Warehouse
+) -> dict[str, Version]:
+    seated = check_unique(outcomes[ENROLMENTS], target[ENROLMENTS.name], ENROLMENTS.key, SEAT)
+    decided = target.stage(BACKFILL_OUTCOMES, seated, notes={"delivery": delivery})
+    rejects = reject_log(outcomes | {ENROLMENTS: target.read(decided)}, f"{_JOB} {delivery}")
+    enrolments, rejects = in_parallel(
+        target.spark,
+        partial(stage_accepted, ENROLMENTS, target.read(decided), target),
+        partial(target.stage, REJECTS, rejects),
+    )
+    return {BACKFILL_OUTCOMES: decided, ENROLMENTS.name: enrolments, REJECTS: rejects}
 
-    def merged(table: TableSpec) -> DataFrame:
-        return merged_table(table, target[table.name], outcomes[table])
 
-    seated = check_unique(outcomes[ENROLMENTS], target[ENROLMENTS.name], ENROLMENTS.key, SEAT)
-    first = {YEARS.name: merged(YEARS), STUDENTS.name: merged(STUDENTS), BACKFILL_OUTCOMES: seated}
-    staged = target.stage_all(first)
-    outcomes[ENROLMENTS] = target.read(staged[BACKFILL_OUTCOMES])
-    staged |= target.stage_all({ENROLMENTS.name: merged(ENROLMENTS), REJECTS: reject_log(outcomes)})
-    logs = (BACKFILL_OUTCOMES, REJECTS) if BACKFILL_OUTCOMES in target else ()
+def _is_begun(delivery: str, target: Warehouse) -> bool:
+    return target.notes(BACKFILL_OUTCOMES).get("delivery") == delivery
+
+
+def _load_year(
+    year: int, screened: dict[TableSpec, DataFrame], delivery: str, target: Warehouse
+) -> None:
+    outcomes = {table: rows.where(F.col(_YEAR) == year) for table, rows in screened.items()}
+    staged, years, students = in_parallel(
+        target.spark,
+        partial(_stage_enrolments, outcomes, delivery, target),
+        *(partial(stage_accepted, table, outcomes[table], target) for table in (YEARS, STUDENTS)),
+    )
+    staged |= {YEARS.name: years, STUDENTS.name: students}
+    logs = (BACKFILL_OUTCOMES, REJECTS) if _is_begun(delivery, target) else ()
     additions = {name: staged.pop(name) for name in logs}
     target.commit(staged, append=additions, progress={_JOB: year})
 
@@ -105,17 +120,18 @@ def _load_year(year: int, screened: dict[TableSpec, DataFrame], target: Warehous
 def backfill_by_arrival_year(sheet: DataFrame, target: Warehouse) -> DataFrame:
     """Import the rows of each calendar year of `received_at` in turn, one commit per year.
 
-    A restart goes on after the last committed year. `rejects` gathers those of all years. Returns
-    each code that was loaded with `loaded_year`, the last year that accepted a row with it.
+    A restart with the same rows goes on after the last committed year; any other sheet is loaded
+    from its first year. `rejects` gathers those of all its years. Returns each code that it loaded
+    with `loaded_year`, the last year that accepted a row with it.
     """
-    pending = sheet.withColumn(_YEAR, F.year("received_at"))
-    if (finished := target.progress(_JOB)) is not None:
-        pending = pending.where(F.col(_YEAR) > finished)
+    delivery, pending = fingerprint([sheet]), sheet.withColumn(_YEAR, F.year("received_at"))
+    if _is_begun(delivery, target):
+        pending = pending.where(F.col(_YEAR) > target.progress(_JOB))
     screened = _screen_by_year(pending, target)
     for year in sorted(row[0] for row in distinct_values(screened[YEARS], _YEAR).collect()):
-        _load_year(year, screened, target)
+        _load_year(year, screened, delivery, target)
         target.discard_own_history()
 
-    history = target[BACKFILL_OUTCOMES] if BACKFILL_OUTCOMES in target else screened[ENROLMENTS]
+    history = target[BACKFILL_OUTCOMES] if _is_begun(delivery, target) else screened[ENROLMENTS]
     loads = history.where(has_outcome(ACCEPTED)).groupBy(ENROLMENTS.key)
     return loads.agg(F.max(_YEAR).alias("loaded_year"))

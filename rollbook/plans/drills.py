@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from contextlib import suppress
 
@@ -36,6 +35,21 @@ def row_history(states: Mapping[str, Tables]) -> DataFrame:
     return digests.groupBy("record_key", "entity").agg(*columns)
 
 
+def table_changes(before: Tables, after: Tables) -> DataFrame:
+    """Per table, its rows `after`, and how many of them are new or differ from those `before`."""
+    history = row_history({"before": before, "after": after})
+    entities = constant_rows(history.sparkSession, ["entity"], ([name] for name in TABLES))
+    return (
+        union_all([history, entities])
+        .groupBy("entity")
+        .agg(
+            F.count("after").alias("n_rows"),
+            F.expr("count_if(before IS NULL AND after IS NOT NULL) AS n_inserted"),
+            F.expr("count_if(before != after) AS n_updated"),
+        )
+    )
+
+
 def rerun_drill(spark: SparkSession, sheets: Sheets, root: str) -> DataFrame:
     """Import the same sheets twice, and count each table's rows and changes after each run."""
     states = {"stored": Warehouse(spark, root)}
@@ -77,9 +91,10 @@ class InterruptedWarehouse(Warehouse):
 def restart_drill(spark: SparkSession, sheets: Sheets, root: str) -> DataFrame:
     """Stop an import before its enrolments are committed, then start it again.
 
-    Returns every row that was inserted or updated, and the attempt in which readers first saw it.
+    The restart recognises its finished steps by the fingerprint of the sheets. Returns every row
+    that was inserted or updated, and the attempt in which readers first saw it.
     """
-    stored, run_id = Warehouse(spark, root), uuid.uuid4().hex
+    stored, run_id = Warehouse(spark, root), "restart drill"
     create_tables(stored)
     with suppress(Interrupted):
         load_all(sheets, InterruptedWarehouse(spark, root, ENROLMENTS.name), run_id)

@@ -1,22 +1,24 @@
 """The import: validate sheets, upsert them into a warehouse, and account for every row.
 
 Besides the eight tables, an import leaves `rejects` (one record per refused row), `load_report`
-(rows per entity and outcome) and, for each table it loads, `outcomes_<table>`.
+(rows per entity and outcome) and, for each table it loads, `outcomes_<table>`. These describe the
+last run; `reject_history` keeps the rejects of all runs.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.model import (
     ENROLMENTS,
     INSTITUTIONS,
+    POSITION,
     SHEETS,
     STRUCTURE_SHEET,
     STUDENTS,
@@ -25,10 +27,12 @@ from rollbook.model import (
     TableSpec,
 )
 from rollbook.operators.constraints import ERRORS, has_outcome, withhold
-from rollbook.plans.outcomes import Parents, assess, load_report, merged_table, reject_log
+from rollbook.operators.totals import fingerprint
+from rollbook.plans.outcomes import Parents, assess, load_report, reject_log, stage_accepted
 from rollbook.plans.tables import create_tables
 from rollbook.session import in_parallel
 from rollbook.sources.drop_folder import read_drop_folder
+from rollbook.sources.revisions import merge_small_files
 from rollbook.sources.scratch import materialize
 from rollbook.sources.sheets import read_sheets
 from rollbook.sources.warehouse import Version, Warehouse
@@ -40,6 +44,7 @@ Sheets = Mapping[str, DataFrame]
 Rule = Callable[[DataFrame, DataFrame, Parents], DataFrame]
 
 REJECTS = "rejects"
+REJECT_HISTORY = "reject_history"
 LOAD_REPORT = "load_report"
 REFUSED_WORKBOOKS = "refused_workbooks"
 
@@ -51,38 +56,54 @@ def outcomes_table(table: TableSpec) -> str:
     return f"outcomes_{table.name}"
 
 
-def log_tables(outcomes: Mapping[TableSpec, DataFrame]) -> dict[str, DataFrame]:
-    """The reject log and the load report of some outcomes, by table name."""
-    return {REJECTS: reject_log(outcomes), LOAD_REPORT: load_report(outcomes)}
+def _outcomes_of(delivery: str | None, target: Warehouse) -> dict[TableSpec, Version]:
+    return {
+        table: target.version(outcomes_table(table))
+        for table in TABLES.values()
+        if delivery and target.notes(outcomes_table(table)).get("delivery") == delivery
+    }
+
+
+def last_outcomes(target: Warehouse) -> dict[TableSpec, DataFrame]:
+    """The outcomes of each table that the last finished import got to."""
+    versions = _outcomes_of(target.notes(REJECT_HISTORY).get("delivery"), target)
+    return {table: target.read(version) for table, version in versions.items()}
+
+
+def reject_history(target: Warehouse) -> DataFrame:
+    """All runs' rejects, with the `first_run` that had each and whether it `is_open` in the last."""
+    runs = Window.partitionBy("entity", *POSITION)
+    last_run = target.notes(REJECT_HISTORY)["run_number"]
+    first, latest = F.min("run_number").over(runs), F.max("run_number").over(runs)
+    return target[REJECT_HISTORY].withColumns({"first_run": first, "is_open": latest == last_run})
 
 
 class _Run:
     """One import, as a series of steps that each load a unit of tables.
 
-    A step commits its tables together with their outcomes, which carry the run's id. A run that is
-    started again under the same id finds its finished steps there and skips them.
+    A step commits its tables together with their outcomes, which name the *delivery*: the run's id
+    and a fingerprint of its sheets. A run that is started again with the same of both finds its
+    finished steps there and skips them. Changed sheets are a new delivery, whatever their id.
     """
 
     def __init__(self, sheets: Sheets, target: Warehouse, run_id: str | None):
         self.sheets = sheets
         self.target = target
-        self.run_id = run_id or uuid.uuid4().hex
+        self.run_id = self.delivery = run_id or uuid.uuid4().hex
+        if run_id:
+            self.delivery += " " + fingerprint(sheets[kind] for kind in sorted(sheets))
         self.rules: dict[TableSpec, Rule] = {t: partial(assess, t) for t in TABLES.values()}
 
     def finished(self) -> dict[TableSpec, Version]:
         """The outcomes that this run has committed so far."""
-        return {
-            table: self.target.version(outcomes_table(table))
-            for table in TABLES.values()
-            if self.target.notes(outcomes_table(table)).get("run_id") == self.run_id
-        }
+        return _outcomes_of(self.delivery, self.target)
 
     def _stage_outcomes(self, table: TableSpec, outcomes: DataFrame) -> Version:
         return self.target.stage(
             outcomes_table(table),
             outcomes,
             metrics={"rejected": F.count_if(has_outcome(*ERRORS))},
-            notes={"run_id": self.run_id},
+            notes={"delivery": self.delivery},
         )
 
     def _assess(self, table: TableSpec, unit: Sequence[TableSpec]) -> Version:
@@ -92,10 +113,20 @@ class _Run:
         sheet, stored = self.sheets[table.sheet.kind], self.target[table.name]
         return self._stage_outcomes(table, self.rules[table](sheet, stored, parents))
 
-    def log(self, staged: Mapping[TableSpec, Version]) -> dict[str, DataFrame]:
-        """The rejects and report of the finished steps and of a staged one."""
-        versions = self.finished() | dict(staged)
-        return log_tables({table: self.target.read(v) for table, v in versions.items()})
+    def _log_writes(self, staged: Mapping[TableSpec, Version]) -> dict[str, Callable[[], Version]]:
+        """Calls that stage the rejects and report of the finished steps and of a staged one."""
+        target = self.target
+        outcomes = {table: target.read(v) for table, v in (self.finished() | dict(staged)).items()}
+        number = target.notes(REJECT_HISTORY).get("run_number", 0) + 1
+        rejects = reject_log(outcomes, self.run_id).withColumn("run_number", F.lit(number))
+        notes = {"run_number": number, "delivery": self.delivery}
+        return {
+            REJECTS: partial(target.stage, REJECTS, rejects, notes=notes),
+            LOAD_REPORT: partial(target.stage, LOAD_REPORT, load_report(outcomes)),
+        }
+
+    def _written(self, writes: Mapping[str, Callable[[], Version]]) -> dict[str, Version]:
+        return dict(zip(writes, in_parallel(self.target.spark, *writes.values())))
 
     def stage(
         self, unit: Sequence[TableSpec], *, all_or_nothing: bool = False, is_last: bool = False
@@ -109,29 +140,34 @@ class _Run:
         rows = {table: target.read(version) for table, version in outcomes.items()}
         if all_or_nothing and any(version.notes["rejected"] for version in outcomes.values()):
             outcomes = {table: self._stage_outcomes(table, withhold(rows[table])) for table in unit}
-            tables = {}
+            writes = {}
         else:
-            tables = {t.name: merged_table(t, target[t.name], rows[t]) for t in unit}
+            writes = {t.name: partial(stage_accepted, t, rows[t], target) for t in unit}
         if is_last:
-            tables |= self.log(outcomes)
-        return target.stage_all(tables) | {outcomes_table(t): v for t, v in outcomes.items()}
+            writes |= self._log_writes(outcomes)
+        return self._written(writes) | {outcomes_table(t): v for t, v in outcomes.items()}
+
+    def commit(self, staged: Mapping[str, Version]) -> None:
+        """Commit a step. The files of a new reject log are added to the history as they are."""
+        history = {REJECT_HISTORY: staged[REJECTS]} if REJECTS in staged else {}
+        self.target.commit(staged, append=history)
+        merge_small_files(self.target, [*staged, *history])
 
     def load_structure(self, *, is_last: bool) -> None:
         """Load the institutions and, unless one is rejected, the four tables below them."""
-        target = self.target
-        target.commit(self.stage([INSTITUTIONS], all_or_nothing=True))
+        self.commit(self.stage([INSTITUTIONS], all_or_nothing=True))
         if not self.finished()[INSTITUTIONS].notes["rejected"]:
-            target.commit(self.stage(STRUCTURE_SHEET.tables, all_or_nothing=True, is_last=is_last))
-        elif is_last:
-            target.write_tables(self.log({}))
+            self.commit(self.stage(STRUCTURE_SHEET.tables, all_or_nothing=True, is_last=is_last))
+        elif is_last and self.target.notes(REJECTS).get("delivery") != self.delivery:
+            self.commit(self._written(self._log_writes({})))
 
     def load_enrolments(self, *meanwhile: Callable[[], None]) -> None:
         """Load years, students and enrolments; `meanwhile` is done before any is committed."""
         parents = partial(self.stage, [YEARS]), partial(self.stage, [STUDENTS])
         years, students, *_ = in_parallel(self.target.spark, *parents, *meanwhile)
-        self.target.commit(years)
-        self.target.commit(students)
-        self.target.commit(self.stage([ENROLMENTS], is_last=True))
+        self.commit(years)
+        self.commit(students)
+        self.commit(self.stage([ENROLMENTS], is_last=True))
 
 
 def load_table(table: TableSpec, sheet: DataFrame, target: Warehouse) -> None:
@@ -140,7 +176,7 @@ def load_table(table: TableSpec, sheet: DataFrame, target: Warehouse) -> None:
     A bad row holds back no other, except among institutions, which load all or not at all.
     """
     run = _Run({table.sheet.kind: sheet}, target, run_id=None)
-    target.commit(run.stage([table], all_or_nothing=table == INSTITUTIONS, is_last=True))
+    run.commit(run.stage([table], all_or_nothing=table == INSTITUTIONS, is_last=True))
 
 
 def load_structure(sheets: Sheets, target: Warehouse, run_id: str | None = None) -> None:
@@ -167,7 +203,7 @@ def load_enrolments(
 def load_all(sheets: Sheets, target: Warehouse, run_id: str | None = None) -> None:
     """Load all three sheets into existing tables; enrolments load even if the structure fails.
 
-    Give a `run_id` that names the delivery to let a restart skip the steps that were finished.
+    Give a `run_id` to let a restart with the same sheets skip the steps that were finished.
     """
     run = _Run(sheets, target, run_id)
     run.load_enrolments(partial(run.load_structure, is_last=False))
@@ -194,13 +230,19 @@ def decode_and_set_aside(files: DataFrame, target: Warehouse) -> DataFrame:
     return parts
 
 
+def decode_sheets(files: DataFrame, kinds: Collection[str], target: Warehouse) -> Sheets:
+    """The usable workbooks of each kind as one sheet; the others are set aside."""
+    parts = decode_and_set_aside(files, target)
+    writes = (partial(materialize, sheet_rows(parts, SHEETS[kind])) for kind in kinds)
+    return dict(zip(kinds, in_parallel(target.spark, *writes)))
+
+
 def import_workbooks(
     spark: SparkSession, drop_folder: str, target_root: str, run_id: str | None = None
 ) -> Warehouse:
     """The whole job for a drop folder of workbooks of all three kinds: decode, set up, and load."""
     target = Warehouse(spark, target_root)
-    parts = decode_and_set_aside(read_drop_folder(spark, drop_folder), target)
-    writes = (partial(materialize, sheet_rows(parts, sheet)) for sheet in SHEETS.values())
+    sheets = decode_sheets(read_drop_folder(spark, drop_folder), SHEETS, target)
     create_tables(target)
-    load_all(dict(zip(SHEETS, in_parallel(spark, *writes))), target, run_id)
+    load_all(sheets, target, run_id)
     return target

@@ -48,10 +48,15 @@ from rollbook.operators.constraints import (
 from rollbook.operators.dedup import dedup_first, dedup_last
 from rollbook.operators.joins import upsert
 from rollbook.session import in_parallel
+from rollbook.sources.revisions import stage_upsert
 from rollbook.sources.scratch import materialize
+from rollbook.sources.warehouse import Version, Warehouse
 
 Parents = Mapping[str, DataFrame]
 
+# The columns of a stored reject that tell which run recorded it, and when.
+STAMP = ("run_id", "logged_at", "run_number")
+
 _PRECEDENCE = {
     MISSING_KEY: "absent_keys",
     DATA: "unfit_columns",
@@ -142,6 +147,11 @@ def merged_table(table: TableSpec, stored: DataFrame, outcomes: DataFrame) -> Da
     return upsert(stored, accepted_rows(table, outcomes), table.key)
 
 
+def stage_accepted(table: TableSpec, outcomes: DataFrame, target: Warehouse) -> Version:
+    """Stage `merged_table`, leaving the files without a changed row in place."""
+    return stage_upsert(target, table.name, table.key, accepted_rows(table, outcomes))
+
+
 def merged_keys(table: TableSpec, stored: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Just the keys of `merged_table`."""
     accepted, _ = quarantine_rows(outcomes)
@@ -197,6 +207,22 @@ def load_report(outcomes: Mapping[TableSpec, DataFrame], by: Sequence[str] = ())
     return rows.groupBy(*by, "entity", "outcome").agg(F.sum("n").alias("n"))
 
 
+def rows_per_file(table: TableSpec, sheet: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Counts `n` that add up to each file's rows per entity and outcome.
+
+    Every sheet row is first counted as one that lost, and the deciding rows then move to their own
+    outcome, so the sheet need not be joined with them.
+    """
+    every_row = _losing_outcome(table, null_if_missing(table.columns[0].cell)).alias("outcome")
+    lost = _losing_outcome(table, F.col(table.key)).alias("outcome")
+    counts = [
+        sheet.select("src_file", every_row, F.lit(1).alias("n")),
+        outcomes.select("src_file", lost, F.lit(-1).alias("n")),
+        outcomes.select("src_file", "outcome", F.lit(1).alias("n")),
+    ]
+    return union_all(counts).withColumn("entity", F.lit(table.name))
+
+
 def _fault_messages(table: TableSpec, column: ColumnSpec) -> dict[str, str]:
     name, messages = column.name, {}
     if column.limit:
@@ -236,6 +262,7 @@ def rejects_of(table: TableSpec, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def reject_log(outcomes: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """The rejects of several tables as one log."""
-    return union_all(rejects_of(table, rows) for table, rows in outcomes.items())
+def reject_log(outcomes: Mapping[TableSpec, DataFrame], run_id: str) -> DataFrame:
+    """The rejects of several tables as one log, with the run that writes it and the time."""
+    log = union_all(rejects_of(table, rows) for table, rows in outcomes.items())
+    return log.withColumns({"run_id": F.lit(run_id), "logged_at": F.current_timestamp()})

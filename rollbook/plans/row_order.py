@@ -5,10 +5,11 @@ if another code holds the seat at that moment, which depends on earlier claims i
 decide this exactly:
 
 1. Claims on a seat that only one code ever names all apply. That is nearly all of them.
-2. A pass over the rest decides those whose seat is surely free or surely taken. It works on groups
-   of any size, so it takes apart the tangles that form around placeholder codes.
-3. What passes are slow to decide are long chains. These are split into independent groups, and each
-   group that fits in a task is played through there.
+2. Passes over the rest decide those whose seat is surely free or surely taken. They work on groups
+   of any size, so they take apart the tangles that form around placeholder codes. They go on only
+   while they halve what is open, which makes their number logarithmic.
+3. What is left are chains, in which each claim waits for another. Each connected group of them is
+   streamed once, in order, past the holders of its seats.
 
 An open claim knows `release`, when its code surely moves on, and `held_until`, when it first might.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import sys
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -36,35 +38,30 @@ from rollbook.sources.warehouse import Warehouse
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# So few open claims are played through at once, and no group of more than the maximum ever is.
-FEW_CLAIMS = 20_000
-MAX_CLAIMS_PER_TASK = 1_000_000
-
 _CODE = ENROLMENTS.key
 _NEVER = (1 << 63) - 1
 
 
-def _play_through(claims: pa.Table) -> pa.Table:
-    """The `seq` of the refused claims of one independent group."""
-    ordered = claims.sort_by("seq")
-    columns = (ordered[name].to_pylist() for name in ("seq", _CODE, "applied", "release", *SEAT))
+def _play_through(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `seq` of the refused claims, from claims in order of `component` and `seq`."""
     holders: dict[tuple, dict[str, int]] = defaultdict(dict)
-    seat_of, refused = {}, []
-    for seq, code, applied, release, *values in zip(*columns):
-        seat = tuple(values)
-        if not applied:
-            if any(other != code and until > seq for other, until in holders[seat].items()):
-                refused.append(seq)
-                continue
-            holders[seat].clear()
-        if code in seat_of:
-            holders[seat_of[code]].pop(code, None)
-        seat_of[code], holders[seat][code] = seat, release
-    return pa.table({"seq": pa.array(refused, pa.int64())})
-
-
-def _refused_by_playing(claims: DataFrame) -> DataFrame:
-    return claims.groupBy("component").applyInArrow(_play_through, "seq bigint")
+    seat_of, current = {}, None
+    for batch in batches:
+        names, refused = ("component", "seq", _CODE, "applied", "release", *SEAT), []
+        claims = zip(*(batch[name].to_pylist() for name in names))
+        for component, seq, code, applied, release, *values in claims:
+            if component != current:
+                holders, seat_of, current = defaultdict(dict), {}, component
+            seat = tuple(values)
+            if not applied:
+                if any(other != code and until > seq for other, until in holders[seat].items()):
+                    refused.append(seq)
+                    continue
+                holders[seat].clear()
+            if code in seat_of:
+                holders[seat_of[code]].pop(code, None)
+            seat_of[code], holders[seat][code] = seat, release
+        yield pa.record_batch({"seq": pa.array(refused, pa.int64())})
 
 
 def _narrowed(claims: DataFrame, open_seats: DataFrame) -> tuple[DataFrame, int]:
@@ -120,31 +117,25 @@ def _decide_the_certain(claims: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     return decided.where("refused").select("seq"), *_narrowed(remaining, open_seats)
 
 
-def _play_groups(claims: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Play through the independent groups that fit in a task; return as `_decide_the_certain`."""
+def _refused_in_chains(claims: DataFrame) -> DataFrame:
     # Should two hashes collide, two groups are merely played through together.
     nodes = {"node": F.xxhash64(_CODE), "seat_node": F.xxhash64(*SEAT)}
     linked = claims.withColumns(nodes)
     components = connected_components(linked.select(*nodes).distinct().toDF("a", "b"))
-    grouped = materialize(lookup(linked, components, "node").drop(*nodes))
-    sizes = grouped.groupBy("component").count()
-    too_large = materialize(sizes.where(F.col("count") > MAX_CLAIMS_PER_TASK))
-    refused = _refused_by_playing(lookup(grouped, too_large, "component", "anti"))
-    remaining = lookup(grouped, too_large, "component", "semi").drop("component")
-    return refused, *materialize_counted(remaining)
+    grouped = lookup(linked, components, "node").drop(*nodes).repartition("component")
+    return grouped.sortWithinPartitions("component", "seq").mapInArrow(_play_through, "seq bigint")
 
 
 def _refused_claims(all_claims: DataFrame) -> DataFrame:
     claims, n_open = _contested(all_claims)
-    refusals = []
-    while n_open > FEW_CLAIMS:
+    refusals, n_before = [], 2 * n_open
+    while 0 < 2 * n_open <= n_before:
         n_before = n_open
         # The first pass mostly finds holders, and the second refuses their rivals.
-        for step in (_decide_the_certain, _decide_the_certain, _play_groups):
-            if n_open > max(FEW_CLAIMS, n_before / 2):
-                refused, claims, n_open = step(claims)
-                refusals.append(refused)
-    return union_all([*refusals, _refused_by_playing(claims.withColumn("component", F.lit(0)))])
+        for _ in range(2):
+            refused, claims, n_open = _decide_the_certain(claims)
+            refusals.append(refused)
+    return union_all([*refusals, _refused_in_chains(claims)])
 
 
 def _outcomes_in_row_order(sheet: DataFrame, stored: DataFrame, parents: Parents) -> DataFrame:

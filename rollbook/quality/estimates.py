@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import constant_rows
@@ -49,26 +49,34 @@ def estimate_headcounts(sheet: DataFrame) -> DataFrame:
 
 
 def estimate_profile(sheet: DataFrame) -> DataFrame:
-    """Per column, its number of values, about how many are distinct, and quantiles of length."""
+    """Per column, its number of values, about how many are distinct, and quantiles of length.
+
+    Values are counted and sketched per length. A column has few lengths, so merging the sketches
+    is spread over tasks, and the quantiles follow exactly from the counts.
+    """
     spec, quantiles = ENROLMENT_SHEET, {"length_p50": 0.5, "length_p95": 0.95, "length_p99": 0.99}
-    # Quantile summaries cannot be merged in steps, so their number is kept to a few per core.
-    rows = spread(sheet, POSITION).coalesce(4 * sheet.sparkSession.sparkContext.defaultParallelism)
-    values = clean_cells(cell_values(rows, spec, spec.cells), ["cell_value"])
-    lengths = F.percentile_approx(F.length("cell_value"), list(quantiles.values()), 5000)
-    found = values.groupBy("column_name").agg(
-        F.count("cell_value").alias("n_values"),
-        _distinct_sketch("cell_value"),
-        lengths.alias("lengths"),
+    values = clean_cells(cell_values(spread(sheet, POSITION), spec, spec.cells), ["cell_value"])
+    of_tasks = values.groupBy("column_name", F.length("cell_value").alias("length"), _merge_group())
+    by_length = (
+        of_tasks.agg(F.count("cell_value").alias("n"), _distinct_sketch("cell_value"))
+        .groupBy("column_name", "length")
+        .agg(F.sum("n").alias("n"), F.hll_union_agg("distinct").alias("distinct"))
+        .where("n > 0")
+    )
+    column = Window.partitionBy("column_name")
+    share = F.sum("n").over(column.orderBy("length")) / F.sum("n").over(column)
+    found = (
+        by_length.withColumn("share", share)
+        .groupBy("column_name")
+        .agg(
+            F.sum("n").alias("n_values"),
+            F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("n_distinct"),
+            *(F.expr(f"min(if(share >= {q}, length, NULL)) AS {n}") for n, q in quantiles.items()),
+        )
     )
     names = ([spec.raw_name(cell)] for cell in spec.cells)
     columns = constant_rows(sheet.sparkSession, ["column_name"], names)
-    profile = columns.join(found, "column_name", "left").select(
-        "column_name",
-        "n_values",
-        F.hll_sketch_estimate("distinct").alias("n_distinct"),
-        *(F.col("lengths")[index].alias(name) for index, name in enumerate(quantiles)),
-    )
-    return profile.fillna(0, ["n_values", "n_distinct"])
+    return columns.join(found, "column_name", "left").fillna(0, ["n_values", "n_distinct"])
 
 
 def estimate_hot_keys(

@@ -24,7 +24,7 @@ def repeated_keys(sheets: Mapping[str, DataFrame]) -> DataFrame:
         cleaned_entity(sheets[table.sheet.kind], table).selectExpr(
             f"'{table.name}' AS entity",
             f"{table.key} AS record_key",
-            f"array({', '.join(table.fed_names[1:])})::array<string> AS version",
+            f"unhex(sha2(to_json(array({', '.join(table.fed_names)})), 256)) AS version",
             "src_file",
         )
         for table in TABLES.values()

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +16,21 @@ from rollbook.model import (
     INSTITUTION_SHEET,
     INSTITUTIONS,
     POSITION,
+    SHEETS,
     STRUCTURE_SHEET,
     STUDENTS,
+    TABLES,
 )
+from rollbook.operators.columns import union_all
 from rollbook.operators.constraints import quarantine_rows
-from rollbook.plans import drills, imports, tables
+from rollbook.operators.joins import lookup, with_change
+from rollbook.plans import drills, imports, named_workbooks, tables
+from rollbook.plans.outcomes import STAMP
 from rollbook.reports.listings import structure_listing, with_details
+from rollbook.session import in_parallel
 from rollbook.sources.database import Database, embedded_database
 from rollbook.sources.dataset import Dataset
+from rollbook.sources.drop_folder import unpack_archive
 from rollbook.sources.scratch import materialize, scratch_folder
 
 
@@ -44,7 +53,18 @@ def write_reject_log(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole import, and return its log of rejected rows with their file, row and fault."""
     data = Dataset(spark, folder)
     target = imports.import_sheets(spark, data.sheet_paths(), data.trial_warehouse().root)
-    return target[imports.REJECTS]
+    return target[imports.REJECTS].drop(*STAMP)
+
+
+def reject_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Import enrolments before their structure and then everything, and list both runs' rejects."""
+    data = Dataset(spark, folder)
+    sheets, target = data.sheets(), data.trial_warehouse()
+    imports.load_enrolments(sheets[ENROLMENT_SHEET.kind], target)
+    imports.load_all(sheets, target)
+    run, reject = ("run_number", "run_id", "logged_at"), ("record_key", "error_class")
+    history = imports.reject_history(target)
+    return history.select(*run, "entity", *POSITION, *reject, "first_run", "is_open")
 
 
 def import_all_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +105,53 @@ def import_enrolments(spark: SparkSession, folder: str) -> DataFrame:
     return with_details(target[ENROLMENTS.name], target, *details)
 
 
+def import_small_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Import only the newest enrolment file, and list all enrolments with what it changed."""
+    data = Dataset(spark, folder)
+    sheet, target = data.sheet(ENROLMENT_SHEET), data.trial_warehouse()
+    (newest,) = sheet.selectExpr("max((received_at, src_file)).src_file").first()
+    imports.load_enrolments(materialize(sheet.where(F.col("src_file") == newest)), target)
+    enrolments, students = (
+        with_change(data[table.name], target[table.name], table.key, into=column)
+        for table, column in ((ENROLMENTS, "enrolment_change"), (STUDENTS, "student_change"))
+    )
+    listed = ("nom", "adresse", "telephone", "enrolment_change", "student_change")
+    both = lookup(enrolments, students, STUDENTS.key, keys_from=target[ENROLMENTS.name])
+    return both.select(*ENROLMENTS.names, *listed)
+
+
+def import_named_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Run each phase on its own over a list of XLSX paths, and count what every file did."""
+    data = Dataset(spark, folder)
+    files = unpack_archive(data.workbooks(), scratch_folder(spark))
+    *structure, enrolments = (files.where(F.col("sheet_kind") == kind) for kind in SHEETS)
+    phases = (
+        partial(named_workbooks.import_structure_workbooks, *structure, data.trial_warehouse()),
+        partial(named_workbooks.import_enrolment_workbooks, enrolments, data.trial_warehouse()),
+    )
+    return union_all(in_parallel(spark, *phases))
+
+
+def import_into_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Import in two phases, and count what a SQL user sees in a new namespace after each."""
+    data, namespace = Dataset(spark, folder), f"trial_{uuid.uuid4().hex}"
+    sheets, target = data.sheets(), data.trial_warehouse()
+
+    def seen_at(stage: str) -> DataFrame:
+        seen = {name: spark.sql(f"SELECT * FROM {namespace}.{name}") for name in TABLES}
+        return materialize(drills.table_changes(data, seen).select(F.lit(stage).alias("stage"), "*"))
+
+    try:
+        tables.register_in_catalog(target, namespace)
+        stored = seen_at("stored")
+        imports.load_structure(sheets, target)
+        structure = seen_at("structure")
+        imports.load_enrolments(sheets[ENROLMENT_SHEET.kind], target)
+        return union_all([stored, structure, seen_at("enrolments")])
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {namespace} CASCADE")
+
+
 def import_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Import the same sheets twice, and count each table's rows and changes after each run."""
     data = Dataset(spark, folder)

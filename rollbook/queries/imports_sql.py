@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of `imports`."""
 
-from rollbook.model import TABLES
+from rollbook.model import ENROLMENT_SHEET, TABLES
 from rollbook.queries.rules_sql import (
     ERRORS,
     after,
@@ -89,3 +89,46 @@ IMPORT_RESUME_AFTER_STOP = statement(
         for name, table in TABLES.items()
     ),
 )
+
+_NEWEST_FILE = "SELECT src_file FROM raw_enrolments ORDER BY received_at DESC, src_file DESC LIMIT 1"
+
+IMPORT_SMALL_DELIVERY = statement(
+    enrolment_import("new", where=f"src_file = ({_NEWEST_FILE})"),
+    *(
+        f"""marked_{name} AS (
+            SELECT n.*, CASE WHEN s.{key} IS NULL THEN 'inserted'
+                WHEN s IS DISTINCT FROM n THEN 'updated' ELSE 'unchanged' END AS change
+            FROM new_{name} n LEFT JOIN {name} s ON s.{key} = n.{key})"""
+        for name, key in (("etudiants", "code_etudiant"), ("inscriptions", "code_inscription"))
+    ),
+    """SELECT i.* EXCLUDE (change), e.nom, e.adresse, e.telephone, i.change AS enrolment_change,
+        e.change AS student_change
+    FROM marked_inscriptions i LEFT JOIN marked_etudiants e ON e.code_etudiant = i.code_etudiant""",
+)
+
+IMPORT_INTO_CATALOG = statement(
+    whole_import("new"),
+    union_all(
+        f"""SELECT '{stage}' AS stage, '{name}' AS entity, count(*) AS n_rows,
+            count(*) - count(s.{table.key}) AS n_inserted,
+            count(s.{table.key}) FILTER (s IS DISTINCT FROM n) AS n_updated
+        FROM {"new_" * (table.sheet.kind in loaded)}{name} n
+        LEFT JOIN {name} s ON s.{table.key} = n.{table.key}"""
+        for stage, loaded in (
+            ("stored", ()),
+            ("structure", ("institutions", "structure")),
+            ("enrolments", ("institutions", "structure", "enrolments")),
+        )
+        for name, table in TABLES.items()
+    ),
+)
+
+# The reject history without the ids and times of its runs.
+REJECTS_OF_TWO_RUNS = statement(
+    enrolment_import("one"),
+    whole_import("two", {table.name: f"one_{table.name}" for table in ENROLMENT_SHEET.tables}),
+    "logs AS (SELECT 1 AS run_number, * FROM one_enrolment_log UNION ALL SELECT 2, * FROM two_log)",
+    f"""SELECT run_number, entity, src_file, src_row, record_key, outcome AS error_class,
+        min(run_number) OVER runs AS first_run, max(run_number) OVER runs = 2 AS is_open
+    FROM logs WHERE outcome IN {ERRORS} WINDOW runs AS (PARTITION BY entity, src_file, src_row)""",
+)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.learning import fields, linkage, reenrolment
 from rollbook.matching import students, tracks
 from rollbook.model import ENROLMENT_SHEET
+from rollbook.plans.merges import merge_students
+from rollbook.reports.listings import with_details
 from rollbook.sources.dataset import Dataset
 
 
@@ -40,3 +42,11 @@ def predict_reenrolment(spark: SparkSession, folder: str, year: int = 2022) -> D
 def predict_missing_domaine(spark: SparkSession, folder: str) -> DataFrame:
     """Propose a field of study for every subject, learning from the other subjects."""
     return fields.predict_fields(Dataset(spark, folder)["mentions"])
+
+
+def merge_duplicate_students(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge each person's student codes, and tell what became of every enrolment."""
+    target = Dataset(spark, folder).trial_warehouse()
+    moved = merge_students(target).select("code_inscription", "old_code", "code_etudiant", "kept_as")
+    details = ("nom", "prenoms", "naissance_date", "telephone", "mail", "cin")
+    return with_details(moved, target, *details)

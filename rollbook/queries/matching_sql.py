@@ -61,3 +61,24 @@ reached AS (
     UNION SELECT code_etudiant, there FROM reached JOIN links ON here = other)
 SELECT code_etudiant, min(other) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY ALL
 """
+
+_MERGED_DETAILS = ", ".join(
+    f"any_value({name} ORDER BY code_etudiant) AS {name}"
+    for name in ("nom", "prenoms", "naissance_date", "telephone", "mail", "cin")
+)
+
+MERGE_DUPLICATE_STUDENTS = f"""
+WITH clusters AS ({STUDENT_IDENTITY_CLUSTERS}),
+merged AS (
+    SELECT cluster_id, {_MERGED_DETAILS}
+    FROM etudiants JOIN clusters USING (code_etudiant) GROUP BY cluster_id),
+moved AS (
+    SELECT *, coalesce(cluster_id, code_etudiant) AS new_code
+    FROM inscriptions LEFT JOIN clusters USING (code_etudiant))
+SELECT code_inscription, moved.code_etudiant AS old_code, new_code AS code_etudiant,
+    if(new_code || annee_universitaire || id_parcours || niveau IS NULL, code_inscription,
+        min(code_inscription) OVER (PARTITION BY new_code, annee_universitaire, id_parcours, niveau)
+    ) AS kept_as,
+    merged.* EXCLUDE (cluster_id)
+FROM moved LEFT JOIN merged USING (cluster_id)
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.model import ENROLMENT_SHEET, INSTITUTION_SHEET, STRUCTURE_SHEET
 from rollbook.plans.exports import export_enrolment_changes
-from rollbook.quality import conflicts, estimates, history, keys, preview, profile
+from rollbook.plans.imports import load_structure
+from rollbook.quality import conflicts, estimates, history, impact, keys, preview, profile, resent
 from rollbook.sources.dataset import Dataset
 
 
@@ -124,3 +125,16 @@ def enrolment_change_set(spark: SparkSession, folder: str) -> DataFrame:
     """Write the changes that an enrolment import makes, with before and after images."""
     data = Dataset(spark, folder)
     return export_enrolment_changes(data.sheet(ENROLMENT_SHEET), data, data.trial_warehouse([]))
+
+
+def find_resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Find enrolment files that repeat earlier ones, before they overwrite newer corrections."""
+    return resent.resent_files(Dataset(spark, folder).sheet(ENROLMENT_SHEET))
+
+
+def structure_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Try a structure import in scratch space, and count the enrolments that it would move."""
+    data = Dataset(spark, folder)
+    trial = data.trial_warehouse()
+    load_structure(data.sheets(INSTITUTION_SHEET, STRUCTURE_SHEET), trial)
+    return impact.structure_impact(data, trial)

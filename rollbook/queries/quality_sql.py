@@ -16,9 +16,11 @@ from rollbook.queries.rules_sql import (
     ERRORS,
     MARKERS,
     SEAT,
+    ancestors,
     enrolment_import,
     outcomes,
     statement,
+    structure_import,
     table_load,
     trimmed,
     typed,
@@ -294,3 +296,42 @@ ENROLMENT_CHANGE_SET = statement(
     FROM (FROM new_inscriptions EXCEPT FROM inscriptions)
     UNION ALL SELECT 'update_before', * FROM (FROM inscriptions EXCEPT FROM new_inscriptions)""",
 )
+
+FIND_RESENT_FILES = statement(
+    f"""contents AS (
+        SELECT src_file, [{", ".join(ENROLMENT_SHEET.cells)}] AS content,
+            (min(received_at) OVER (PARTITION BY src_file), src_file) AS arrival
+        FROM enrolments_sheet)""",
+    """marked AS (
+        SELECT src_file, arrival, dense_rank() OVER (ORDER BY content) AS number,
+            arrival > min(arrival) OVER (PARTITION BY content) AS is_seen
+        FROM contents)""",
+    """files AS (
+        SELECT src_file, arrival, count(*) AS n_rows, count(DISTINCT number) AS n_distinct,
+            count(DISTINCT number) FILTER (is_seen) AS n_seen,
+            list_sort(list(DISTINCT number)) AS numbers
+        FROM marked GROUP BY ALL)""",
+    """SELECT src_file, n_rows, n_distinct, n_seen,
+        nullif(first(src_file) OVER (PARTITION BY numbers ORDER BY arrival), src_file) AS copy_of
+    FROM files""",
+)
+
+STRUCTURE_CHANGE_IMPACT = statement(
+    structure_import("new"),
+    "new_inscriptions AS (FROM inscriptions), new_etudiants AS (FROM etudiants)",
+    "new_annees_universitaires AS (FROM annees_universitaires)",
+    *(
+        f"""{side}_links AS (
+            SELECT i.code_inscription, i.code_etudiant, i.annee_universitaire,
+                unnest(['id_mention', 'domaine_code', 'composante_code', 'id_institution'])
+                    AS column_name,
+                unnest([p.mention_id, m.domaine_code, m.composante_code, c.id_institution])
+                    AS {side}_key
+            FROM {ancestors(prefix)})"""
+        for side, prefix in (("old", ""), ("new", "new_"))
+    ),
+    """SELECT o.annee_universitaire, column_name, old_key, new_key, count(*) AS enrolments,
+        count(DISTINCT o.code_etudiant) AS students
+    FROM old_links o JOIN new_links USING (code_inscription, column_name)
+    WHERE old_key IS DISTINCT FROM new_key GROUP BY ALL""",
+)

@@ -35,6 +35,11 @@ def structure_children(spark: SparkSession, folder: str) -> DataFrame:
     return listings.structure_children(Dataset(spark, folder))
 
 
+def structure_children_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """List those children in ordered pages of a hundred, since a few fields hold all subjects."""
+    return listings.structure_children_pages(Dataset(spark, folder))
+
+
 def track_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Export the stored structure as a structure sheet that can be edited and imported again."""
     data = Dataset(spark, folder)

@@ -31,6 +31,12 @@ STRUCTURE_CHILDREN = union_all(
     )
 )
 
+STRUCTURE_CHILDREN_PAGES = f"""
+SELECT parent_table, parent_key, (skipped // 100 + 1)::INTEGER AS page,
+    children[skipped + 1 : skipped + 100] AS children, n_children
+FROM ({STRUCTURE_CHILDREN}), unnest(range(0, greatest(n_children, 1), 100)) AS pages(skipped)
+"""
+
 TRACK_CATALOGUE = """
 SELECT c.id_institution AS institution_id, m.composante_code AS composante,
     c.label AS label_composante, m.domaine_code AS domaine, d.label AS label_domaine,

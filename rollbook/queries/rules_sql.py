@@ -186,11 +186,13 @@ def _has_errors(run: str, tables: Iterable[TableSpec]) -> str:
     return " OR ".join(f"EXISTS ({check})" for check in checks)
 
 
-def table_load(run: str, table: TableSpec, state: Mapping[str, str] | None = None) -> str:
+def table_load(
+    run: str, table: TableSpec, state: Mapping[str, str] | None = None, rows: str | None = None
+) -> str:
     """`outcomes`, the resulting table `<run>_<table>` and its log `<run>_<table>_log`."""
     stored = (state or {}).get(table.name, table.name)
     withheld = _has_errors(run, [table]) if table == INSTITUTIONS else "false"
-    return f"{outcomes(run, table, state)},{_merged(run, table, stored, withheld)}"
+    return f"{outcomes(run, table, state, rows)},{_merged(run, table, stored, withheld)}"
 
 
 def structure_import(run: str, state: Mapping[str, str] | None = None) -> str:
@@ -207,11 +209,11 @@ def structure_import(run: str, state: Mapping[str, str] | None = None) -> str:
     return ",".join([*parts, f"\n{run}_structure_log AS ({log})"])
 
 
-def enrolment_import(run: str, state: Mapping[str, str] | None = None) -> str:
+def enrolment_import(run: str, state: Mapping[str, str] | None = None, where: str = "true") -> str:
     """`table_load` for years, students and enrolments, and their log `<run>_enrolment_log`."""
     state, parts = dict(state or {}), []
     for table in ENROLMENT_SHEET.tables:
-        parts.append(table_load(run, table, state))
+        parts.append(table_load(run, table, state, f"(FROM {table.name}_rows WHERE {where})"))
         state[table.name] = f"{run}_{table.name}"
     log = union_all(f"FROM {run}_{table.name}_log" for table in ENROLMENT_SHEET.tables)
     return ",".join([*parts, f"\n{run}_enrolment_log AS ({log})"])

@@ -265,7 +265,7 @@ def load_enrolments(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Load the enrolment sheet alone, and return its log of rejected rows."""
-    return _after_enrolments(spark, folder)[imports.REJECTS]
+    return _after_enrolments(spark, folder)[imports.REJECTS].drop(*outcomes.STAMP)
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:

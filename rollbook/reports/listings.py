@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.model import ENROLMENTS, STRUCTURE_SHEET, STUDENTS, TABLES, Tables
 from rollbook.operators.columns import union_all
 from rollbook.operators.navigation import collect_children, lookup_parents, paged_children
+from rollbook.operators.ordered import with_place
 
 # Everything that can be shown next to an enrolment, and the stored column that it comes from.
 ENROLMENT_DETAILS = {
@@ -86,3 +87,21 @@ def structure_children(stored: Tables) -> DataFrame:
             family = collect_children(parents, "parent_key", children, link.name, F.col(table.key))
             families.append(family.selectExpr(f"'{parent.name}' AS parent_table", "*"))
     return union_all(families).withColumn("n_children", F.size("children").cast("bigint"))
+
+
+def structure_children_pages(stored: Tables, page_size: int = 100) -> DataFrame:
+    """`structure_children` cut into consecutive pages, for which no task gathers a whole family."""
+    key, parents, children = ["parent_table", "parent_key"], [], []
+    for table in STRUCTURE_SHEET.tables:
+        for link in table.links:
+            label = F.lit(link.parent)
+            parents.append(stored[link.parent].select(label, TABLES[link.parent].key).toDF(*key))
+            children.append(stored[table.name].select(label, link.name, table.key).toDF(*key, "child"))
+    pages = (
+        with_place(union_all(children).dropna(), key, ["child"])
+        .groupBy(*key, F.expr(f"int(place DIV {page_size}) + 1 AS page"), "n_rows")
+        .agg(F.sort_array(F.collect_list("child")).alias("children"))
+    )
+    filled = ("coalesce(page, 1)", "coalesce(children, array())", "coalesce(n_rows, 0)")
+    families = union_all(parents).join(pages, key, "left")
+    return families.selectExpr(*key, *filled).toDF(*key, "page", "children", "n_children")

@@ -16,19 +16,22 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.session import shuffle_partitions
-from rollbook.sources.files import Folder
+from rollbook.operators.sizing import coalesce_by_size
+from rollbook.sources.files import ANY_FILE_AGE, Folder, listed_files
+from rollbook.sources.remote import file_system
+from rollbook.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
 _STAMP = r"@(\d{8}T\d{12})\.xlsx\z"
+# So much XLSX keeps a task busy for some seconds, which pays for starting its Python decoder.
+BYTES_PER_TASK = 4 << 20
 
 
 def _labelled(files: DataFrame, root: str) -> DataFrame:
@@ -38,8 +41,7 @@ def _labelled(files: DataFrame, root: str) -> DataFrame:
     digits, iso = r"(....)(..)(..)T(..)(..)(..)", "$1-$2-$3 $4:$5:$6."
     stated = F.regexp_replace(F.regexp_extract("path", _STAMP, 1), digits, iso)
     modified = F.col("modificationTime").cast("timestamp_ntz")
-    # Spark would start a task, and with it a Python decoder, for every few dozen small files.
-    return files.coalesce(shuffle_partitions(files.sparkSession)).select(
+    return files.select(
         F.coalesce(decoded, path).alias("src_file"),
         F.when(F.size(kind_and_path) > 1, F.try_url_decode(kind_and_path[0])).alias("sheet_kind"),
         F.coalesce(stated.try_cast("timestamp_ntz"), modified).alias("received_at"),
@@ -47,33 +49,28 @@ def _labelled(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", root), safe=":/@"))
+def _scan(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.format("binaryFile").options(**_OPTIONS).load(root).where("length > 0")
 
 
-def _list_empty_files(_: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    system, base = _open(root)
-    for file in system.get_file_info(fs.FileSelector(base, recursive=True)):
-        name = file.path.removeprefix(base)
-        if file.size == 0 and name.lower().endswith(".xlsx") and not re.search("/[._]", name):
-            modified = pa.array([file.mtime], pa.timestamp("us", "UTC"))
-            yield pa.record_batch({"path": [root + name], "modificationTime": modified})
+def _empty_files(scan: DataFrame, root: str) -> DataFrame:
+    """Spark's parallel listing has all files and its scan only those with bytes; none is opened."""
+    empty = listed_files(scan).join(scan.select("path"), "path", "anti")
+    return _labelled(empty.selectExpr("path", "now() AS modificationTime", "X'' AS content"), root)
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The XLSX files of no bytes, which Spark's scan passes over but which must be reported."""
     root = Folder(spark, folder).path
-    listed = spark.range(1, numPartitions=1).mapInArrow(
-        partial(_list_empty_files, root=root), "path string, modificationTime timestamp"
-    )
-    return _labelled(listed.withColumn("content", F.lit(b"")), root)
+    return _empty_files(_scan(spark, root), root)
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per XLSX file under a folder: `src_file`, `sheet_kind`, `received_at`, `content`."""
     root = Folder(spark, folder).path
-    files = spark.read.format("binaryFile").options(**_OPTIONS).load(root)
-    return _labelled(files.where("length > 0"), root).unionByName(empty_files(spark, root))
+    scan = _scan(spark, root)
+    files = _labelled(coalesce_by_size(scan, BYTES_PER_TASK), root)
+    return files.unionByName(_empty_files(scan, root).hint("rebalance"))
 
 
 def watch_drop_folder(
@@ -81,7 +78,8 @@ def watch_drop_folder(
 ) -> DataFrame:
     """`read_drop_folder` as a stream, without the `empty_files`; files must appear whole."""
     root = Folder(spark, folder).path
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_OPTIONS)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    reader = reader.options(**_OPTIONS, maxFileAge=ANY_FILE_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return _labelled(reader.load(root), root)
@@ -95,20 +93,22 @@ def _file_name(file: dict) -> str:
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    system, base = _open(root)
+    system, base = file_system(root)
     for batch in batches:
+        names = []
         for file in batch.to_pylist():
-            path = f"{base}/{_file_name(file)}"
-            parent = posixpath.dirname(path)
+            names.append(_file_name(file))
+            parent = posixpath.dirname(f"{base}/{names[-1]}")
             system.create_dir(parent)
             draft = f"{parent}/.{uuid.uuid4().hex}"
             with system.open_output_stream(draft) as stream:
                 stream.write(file["content"])
-            system.move(draft, path)
-        yield batch.select(["src_file"])
+            system.move(draft, f"{base}/{names[-1]}")
+        paths = pa.array([f"{root}/{name}" for name in names], batch["src_file"].type)
+        yield batch.select(["src_file", "sheet_kind"]).append_column("path", paths)
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Write a table of archived workbooks into a drop folder; each file appears whole."""
+def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
+    """Write archived workbooks into a drop folder, each whole or not at all, and list their `path`."""
     write = partial(_write_files, root=Folder(archive.sparkSession, folder).path)
-    archive.mapInArrow(write, "src_file string").write.format("noop").mode("append").save()
+    return materialize(archive.mapInArrow(write, "src_file string, sheet_kind string, path string"))

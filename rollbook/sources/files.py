@@ -5,7 +5,10 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# By default a stream skips files a week older than its newest, and moved files keep their time.
+ANY_FILE_AGE = "3650000d"
 
 
 class Folder:
@@ -68,3 +71,12 @@ class Folder:
             raise FileExistsError(self.path_of(new_name))
         if not self._fs.rename(self._location(name), destination):
             raise OSError(f"cannot rename {self.path_of(name)} to {self.path_of(new_name)}")
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `path` of every file that Spark has listed for a scan, empty ones included."""
+    spark = scan.sparkSession
+    urls = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(urls, spark._jvm.Encoders.STRING())
+    path = "regexp_replace(url_decode(replace(value, '+', '%2B')), '^([^/]+):///', '$1:/') AS path"
+    return DataFrame(table.toDF(), spark).selectExpr(path)

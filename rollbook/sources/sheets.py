@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from functools import partial
+from functools import partial, reduce
+from itertools import chain
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from rollbook.functions.cells import cell_text
+from rollbook.functions.sql import identifier, literal
 from rollbook.model import ENROLMENT_SHEET, POSITION, SHEETS, SheetSpec
 from rollbook.operators.columns import (
     HeaderError,
     apply_aliases,
     conform_columns,
     normalize_headers,
+    union_all,
 )
 from rollbook.session import in_parallel
+from rollbook.sources import remote
+from rollbook.sources.files import ANY_FILE_AGE, listed_files
+
+_FILES_NAMED = 10
+# What a stream reads for a column that a file lacks, as opposed to a null cell.
+_ABSENT = "\uffff no such column"
 
 
 def _schema(cells: Iterable[str], has_arrival: bool) -> StructType:
@@ -56,29 +67,90 @@ def conform_sheet(rows: DataFrame, sheet: SheetSpec) -> DataFrame:
     return rows.withColumns(typed).to(_schema(sheet.cells, "received_at" in rows.columns))
 
 
+def _files_by_layout(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under a path, in groups of equal columns. Executors read the footers."""
+    scan = spark.read.schema("src_row bigint").parquet(path)
+    if len(scan._jdf.inputFiles()) < 2:
+        return [[path]]
+    read = partial(remote.read_each, read=remote.column_layout, into="layout")
+    groups = defaultdict(list)
+    for file, layout in listed_files(scan).mapInArrow(read, "path string, layout binary").collect():
+        groups[bytes(layout)].append(file)
+    return sorted(map(sorted, groups.values())) if len(groups) > 1 else [[path]]
+
+
+def _read_layouts(spark: SparkSession, kind: str, path: str) -> tuple[list[DataFrame], list[str]]:
+    """The rows of each group of files whose header is good, and the faults of the others."""
+    parts, faults = [], []
+    for files in _files_by_layout(spark, path):
+        reader = spark.read if files == [path] else spark.read.option("basePath", path)
+        try:
+            parts.append(conform_sheet(with_source_order(reader.parquet(*files)), SHEETS[kind]))
+        except HeaderError as error:
+            more = f" and {len(files) - _FILES_NAMED} more" if len(files) > _FILES_NAMED else ""
+            faults.append(f"{kind} sheet {', '.join(files[:_FILES_NAMED])}{more}: {error}")
+    return parts, faults
+
+
 def read_sheets(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     """Read Parquet sheets by kind; one `HeaderError` lists the header faults of all of them.
 
-    The headers of all files count, so an optional column that only some of them have is not lost.
+    Each file is judged by its own header, so the files of one folder may differ in their aliases,
+    optional columns and cell types.
     """
-    reads = (partial(spark.read.parquet, path, mergeSchema=True) for path in paths.values())
-    scans = in_parallel(spark, *reads)
-    sheets, faults = {}, []
-    for kind, scan in zip(paths, scans):
-        try:
-            sheets[kind] = conform_sheet(with_source_order(scan), SHEETS[kind])
-        except HeaderError as error:
-            faults.append(f"{kind} sheet {paths[kind]}: {error}")
-    if faults:
+    read = in_parallel(spark, *(partial(_read_layouts, spark, *sheet) for sheet in paths.items()))
+    if faults := [fault for _, of_sheet in read for fault in of_sheet]:
         raise HeaderError("\n".join(faults))
-    return sheets
+    return {kind: union_all(parts) for kind, (parts, _) in zip(paths, read)}
+
+
+def _spellings(sheet: SheetSpec, cell: str) -> list[str]:
+    """The headers that a streamed cell may have, its alias first; Spark ignores their case."""
+    names = sheet.raw_name(cell), cell
+    return list(dict.fromkeys(name.replace("_", gap) for name in names for gap in "_ "))
+
+
+def _is_absent(header: str) -> Column:
+    return F.col(identifier(header)).eqNullSafe(_ABSENT)
+
+
+def _first_present(headers: list[str]) -> Column:
+    if not headers:
+        return F.lit(None).cast("string")
+    first, *others = headers
+    return F.when(_is_absent(first), _first_present(others)).otherwise(F.col(identifier(first)))
+
+
+def _has_required(headers: Mapping[str, list[str]], sheet: SheetSpec) -> Column:
+    """True, or an error that names the row's file and all that it lacks."""
+    lacking = (
+        F.when(reduce(and_, map(_is_absent, headers[cell])), cell) for cell in sorted(sheet.required)
+    )
+    missing = F.concat_ws(", ", *lacking)
+    message = F.concat("_metadata.file_path", F.lit(": missing columns "), missing)
+    return F.when(missing == "", True).otherwise(F.raise_error(message))
 
 
 def stream_sheet(
     spark: SparkSession, inbox: str, sheet: SheetSpec, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive under a folder, read with the declared schema."""
-    reader = spark.readStream.schema(raw_schema(sheet)).option("recursiveFileLookup", True)
+    """The rows of the Parquet files that arrive under a folder, however old their time is.
+
+    Cells must be text. Each file is read by its own header. One that lacks a required column fails
+    its batch before anything is committed; put a mended file in its place and start again.
+    """
+    headers = {cell: _spellings(sheet, cell) for cell in sheet.cells}
+    labels = _schema([], has_arrival=sheet == ENROLMENT_SHEET)
+    default = {"EXISTS_DEFAULT": literal(_ABSENT)}
+    cells = [StructField(h, StringType(), metadata=default) for h in chain(*headers.values())]
+    reader = spark.readStream.schema(StructType([*labels, *cells]))
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return conform_sheet(reader.parquet(inbox), sheet)
+    rows = reader.parquet(inbox).where(_has_required(headers, sheet))
+    return rows.select(
+        F.coalesce("src_file", "_metadata.file_path").alias("src_file"),
+        F.coalesce("src_row", "_metadata.row_index").alias("src_row"),
+        *labels.names[len(POSITION) :],
+        *(_first_present(spellings).alias(cell) for cell, spellings in headers.items()),
+    )

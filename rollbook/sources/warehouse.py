@@ -2,14 +2,15 @@
 
 Parquet alone cannot replace a table that is being read, nor change four tables together. So a job
 writes each new version to a folder of its own, and then adds one small file under `_commits` that
-names the current folders. Readers follow the newest such file and never see unfinished work.
+names the current data. Readers follow the newest such file and never see unfinished work.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
@@ -18,13 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.session import in_parallel
+from rollbook.sources.catalog import point_table
 from rollbook.sources.files import Folder
+from rollbook.sources.remote import plain_path
 from rollbook.sources.scratch import write_observed
 
 
 @dataclass(frozen=True)
 class Version:
-    """Written rows of a table: their folders, their schema, and what the writer noted on them."""
+    """Written rows of a table: their folders, their schema, and what the writer noted on them.
+
+    Where only some files of a folder belong to the version, they are listed in its place.
+    """
 
     folders: list[str]
     schema: dict[str, Any]
@@ -46,6 +52,8 @@ class Warehouse:
         self._number: int = head.get("number", 0)
         self._tables = {name: Version(**v) for name, v in head.get("tables", {}).items()}
         self._progress: dict[str, int] = head.get("progress", {})
+        self._namespaces: dict[str, str] = head.get("namespaces", {})
+        self._in_catalog: dict[str, tuple[str, Version]] = {}
 
     @property
     def root(self) -> str:
@@ -80,6 +88,17 @@ class Warehouse:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
         return reader.parquet(*self.paths(version))
 
+    def _name_of(self, url: str) -> str:
+        return plain_path(url).removeprefix(f"{self.root}/")
+
+    def split(self, version: Version, files: Collection[str]) -> tuple[Version, Version]:
+        """The part of an unpartitioned version in the files with these URLs, and all the rest."""
+        chosen = set(map(self._name_of, files))
+        opened = {posixpath.dirname(name) for name in chosen} & set(version.folders)
+        inside = self.read(Version(sorted(opened), version.schema)).inputFiles() if opened else []
+        others = {*version.folders, *map(self._name_of, inside)} - opened - chosen
+        return Version(sorted(chosen), version.schema), Version(sorted(others), version.schema)
+
     def stage(
         self,
         name: str,
@@ -100,8 +119,18 @@ class Warehouse:
         return dict(zip(tables, in_parallel(self.spark, *writes)))
 
     def stage_existing(self, path: str, schema: StructType) -> Version:
-        """A version made of Parquet data that lies elsewhere; it is never copied or changed."""
-        return Version([Folder(self.spark, path).path], schema.jsonValue())
+        """A version made of Parquet data that lies elsewhere and is never changed.
+
+        It is copied only if it is partitioned, since its files then lack some of their columns.
+        """
+        source = Folder(self.spark, path)
+        version = Version([source.path], schema.jsonValue())
+        return self.stage("adopted", self.read(version)) if source.names("*=*") else version
+
+    def discard(self, version: Version) -> None:
+        """Free the space of a version that this object has staged and will not commit."""
+        for folder in set(version.folders) - _folders(self._tables):
+            self._root.remove_if_made_here(folder)
 
     def commit(
         self,
@@ -109,22 +138,39 @@ class Warehouse:
         *,
         append: Mapping[str, Version] | None = None,
         progress: Mapping[str, int] | None = None,
+        namespaces: Mapping[str, str] | None = None,
     ) -> None:
-        """In one step, replace some tables, add rows to others and record how far a job has got."""
+        """In one step, replace some tables, add rows to others and record how far a job has got.
+
+        A table that is given a namespace is kept current in the catalog by every later commit.
+        """
         with self._lock:
             tables = {**self._tables, **(replace or {})}
             for name, added in (append or {}).items():
                 earlier = tables[name].folders if name in tables else []
                 tables[name] = Version(earlier + added.folders, added.schema, added.notes)
             progress = {**self._progress, **(progress or {})}
-            if (tables, progress) == (self._tables, self._progress):
-                return
-            number = self._number + 1
-            versions = {name: asdict(version) for name, version in tables.items()}
-            head = {"number": number, "tables": versions, "progress": progress}
-            self._root.write_new(f"_commits/{number:012d}.json", json.dumps(head))
-            self._replaced_in |= dict.fromkeys(_folders(self._tables) - _folders(tables), number)
-            self._number, self._tables, self._progress = number, tables, progress
+            namespaces = {**self._namespaces, **(namespaces or {})}
+            if (tables, progress, namespaces) != (self._tables, self._progress, self._namespaces):
+                self._write_head(tables, progress, namespaces)
+            self._update_catalog()
+
+    def _write_head(self, tables: dict[str, Version], progress: dict, namespaces: dict) -> None:
+        number = self._number + 1
+        versions = {name: asdict(version) for name, version in tables.items()}
+        head = {"number": number, "tables": versions, "progress": progress, "namespaces": namespaces}
+        self._root.write_new(f"_commits/{number:012d}.json", json.dumps(head))
+        self._replaced_in |= dict.fromkeys(_folders(self._tables) - _folders(tables), number)
+        self._number, self._tables = number, tables
+        self._progress, self._namespaces = progress, namespaces
+
+    def _update_catalog(self) -> None:
+        for name, namespace in self._namespaces.items():
+            version = self._tables[name]
+            if self._in_catalog.get(name) != (namespace, version):
+                schema = StructType.fromJson(version.schema)
+                point_table(self.spark, namespace, name, schema, self.root, version.folders)
+                self._in_catalog[name] = namespace, version
 
     def create_if_absent(self, schemas: Mapping[str, StructType]) -> None:
         """Create, without rows, those of the named tables that do not exist yet."""
@@ -159,4 +205,6 @@ class Warehouse:
 
 
 def _folders(tables: Mapping[str, Version]) -> set[str]:
-    return {folder for version in tables.values() for folder in version.folders}
+    """The folders of which some table uses at least one file."""
+    names = (name for version in tables.values() for name in version.folders)
+    return {posixpath.dirname(name) if name.endswith(".parquet") else name for name in names}

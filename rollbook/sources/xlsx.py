@@ -6,6 +6,7 @@ The module imports nothing from the package, so that it can travel with the task
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -20,10 +21,13 @@ import pyarrow as pa
 ROWS_PER_PART = 1000
 _ROWS_PER_BATCH = 10_000
 
-# What a damaged archive, damaged XML or an impossible cell value raises.
+# What a damaged archive, damaged XML or an impossible cell value raises. The bytes are already in
+# memory, so an `OSError` is never a fault of the storage.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
+    OSError,
     EOFError,
     ParseError,
     LookupError,

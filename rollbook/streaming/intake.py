@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.model import ENROLMENT_SHEET
+from rollbook.operators.sizing import coalesce_by_size
 from rollbook.plans.imports import REFUSED_WORKBOOKS
 from rollbook.plans.staging import prepare_sheet
-from rollbook.sources.drop_folder import empty_files, watch_drop_folder
+from rollbook.sources.drop_folder import BYTES_PER_TASK, empty_files, watch_drop_folder
 from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Version, Warehouse
 from rollbook.sources.workbooks import decode_workbooks, refused_workbooks, sheet_rows
@@ -17,6 +20,8 @@ from rollbook.streaming.runner import start_job
 
 LANDED_ENROLMENTS = "landed_enrolments"
 
+_BATCHES_PER_SWEEP = 100
+
 
 def _landed_and_refused(parts: DataFrame) -> dict[str, DataFrame]:
     rows = prepare_sheet(sheet_rows(parts, ENROLMENT_SHEET, ["received_at"]), ENROLMENT_SHEET)
@@ -34,14 +39,19 @@ def stream_intake(
 ) -> StreamingQuery:
     """Append each enrolment workbook's cleaned, typed rows to `landed_enrolments`, exactly once.
 
-    Unreadable files and files with a bad header go to `refused_workbooks` with the reason.
+    Unreadable files and files with a bad header go to `refused_workbooks` with the reason. Files of
+    no bytes are in no batch; they are looked for after each start and then every hundredth batch.
     """
     is_enrolments = F.col("sheet_kind") == ENROLMENT_SHEET.kind
+    batch_numbers = count()
 
     def stage_batch(batch: DataFrame) -> dict[str, Version]:
-        empty = empty_files(target.spark, drop_folder).where(is_enrolments)
-        unreported = empty.join(target[REFUSED_WORKBOOKS], "src_file", "anti")
-        parts = materialize(decode_workbooks(batch.unionByName(unreported)))
+        batch = coalesce_by_size(batch, BYTES_PER_TASK)
+        if next(batch_numbers) % _BATCHES_PER_SWEEP == 0:
+            empty = empty_files(target.spark, drop_folder).where(is_enrolments)
+            unreported = empty.join(target[REFUSED_WORKBOOKS], "src_file", "anti")
+            batch = batch.unionByName(materialize(unreported))
+        parts = materialize(decode_workbooks(batch))
         return target.stage_all(_landed_and_refused(parts))
 
     files = watch_drop_folder(target.spark, drop_folder, max_files_per_batch).where(is_enrolments)

@@ -1,6 +1,7 @@
 """Build XLSX files for the tests."""
 
 import io
+import re
 import zipfile
 from collections.abc import Sequence
 from xml.sax.saxutils import escape, quoteattr
@@ -72,3 +73,8 @@ def xlsx_of_texts(rows: Sequence[Sequence[str | None]], inline: bool = False) ->
         return f'<c t="s"><v>{len(shared) - 1}</v></c>'
 
     return xlsx_of_xml("".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows), shared)
+
+
+def with_compression_method(content: bytes, method: int) -> bytes:
+    """A deliberately corrupted copy, whose directory states another method for every member."""
+    return re.sub(rb"(?s)(PK\x01\x02.{6}).", lambda entry: entry[1] + bytes([method]), content)

@@ -6,11 +6,12 @@ from rollbook.model import ENROLMENT_SHEET, STRUCTURE_SHEET, TABLES
 from rollbook.plans import exports, imports, quarantine
 from rollbook.plans.drills import Interrupted, InterruptedWarehouse
 from rollbook.plans.imports import LOAD_REPORT, REJECTS
+from rollbook.plans.outcomes import STAMP
 from rollbook.plans.tables import create_tables
 from rollbook.sources.dataset import Dataset
 from rollbook.sources.sheets import read_sheets
 from rollbook.sources.warehouse import Warehouse
-from tests.support.tables import bag, rows, sheet, write_dataset
+from tests.support.tables import bag, rows, seated, sheet, write_dataset
 
 INSTITUTION_CELLS = "institution_id institution_nom institution_type"
 INSTITUTIONS = sheet(
@@ -69,7 +70,7 @@ def report(target, entity):
 
 
 def contents(target):
-    return {name: bag(target[name]) for name in (*TABLES, REJECTS, LOAD_REPORT)}
+    return {name: bag(target[name].drop(*STAMP)) for name in (*TABLES, REJECTS, LOAD_REPORT)}
 
 
 @pytest.fixture(scope="module")
@@ -176,6 +177,15 @@ def test_a_restart_skips_finished_steps_and_ends_like_an_unbroken_run(spark, dat
     assert contents(target) == contents(loaded)
 
 
+def test_other_sheets_load_under_an_old_run_id_and_the_same_ones_are_skipped(spark, make_data):
+    first, second = (Dataset(spark, make_data(**seated([], [(code, code)]))) for code in "AB")
+    target = first.trial_warehouse()
+    for data in (first, second, second):
+        imports.load_enrolments(data.sheet(ENROLMENT_SHEET), target, "autumn")
+    assert keys(target, "inscriptions") == {"A", "B"}
+    assert target.notes(imports.REJECT_HISTORY)["run_number"] == 2
+
+
 def test_loading_without_set_up_needs_the_tables(data):
     with pytest.raises(KeyError, match="has no table"):
         imports.load_all(data.sheets(), data.trial_warehouse([]))

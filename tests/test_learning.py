@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.learning import linkage
 from rollbook.learning.fields import predict_fields
+from rollbook.learning.logistic import fit_logistic
 from rollbook.learning.reenrolment import predict_reenrolment
 from rollbook.queries import matching
 from rollbook.sources.dataset import Dataset
@@ -57,9 +58,7 @@ def test_a_subject_does_not_see_its_own_field(spark):
     assert predict_fields(subjects.where("id_mention = 'c'")).collect() == [("c", None, None)]
 
 
-@pytest.mark.parametrize("block_size", [linkage.BLOCK_SIZE, 6])
-def test_matches_on_held_out_cards(spark, large_data, monkeypatch, block_size):
-    monkeypatch.setattr(linkage, "BLOCK_SIZE", block_size)
+def test_matches_on_held_out_cards(spark, large_data):
     students = read_rows(large_data, "etudiants")
     cards = {row["code_etudiant"]: re.sub("[^0-9]", "", row["cin"] or "") for row in students}
     n_holders, holders = Counter(cards.values()), defaultdict(list)
@@ -75,13 +74,31 @@ def test_matches_on_held_out_cards(spark, large_data, monkeypatch, block_size):
     assert all(a < b and 0 <= score <= 1 for a, b, score in matches)
 
 
-def test_a_crowd_of_identical_records_is_linked_without_listing_all_its_pairs(spark, medium_data):
+def test_every_pair_in_a_crowd_of_identical_records_matches(spark, medium_data):
     students = Dataset(spark, medium_data)["etudiants"]
-    codes = F.expr("explode(transform(sequence(100, 599), n -> 'COPY' || n))")
-    copies = students.dropna().limit(1).withColumn("code_etudiant", codes)
-    matches = linkage.learn_matches(students.unionByName(copies.withColumn("nom", F.lit("ALIKE"))))
-    linked = matches.where("code_a LIKE 'COPY%' AND code_b LIKE 'COPY%'").collect()
-    assert {row[:2] for row in linked} == {("COPY100", f"COPY{n}") for n in range(101, 600)}
+    crowds = {name: [f"COPY {name} {n:03}" for n in range(size)] for name, size in zip("AZ", (11, 90))}
+    members = [(code, name * 9) for name, codes in crowds.items() for code in codes]
+    model = students.dropna().first().asDict()
+    distinct = ("nom", "prenoms", "mail", "naissance_lieu")
+    copies = [model | {"code_etudiant": code} | dict.fromkeys(distinct, own) for code, own in members]
+    matches = linkage.learn_matches(students.union(spark.createDataFrame(copies, students.schema)))
+    linked = matches.where("code_a LIKE 'COPY%' AND code_b LIKE 'COPY%'").drop("score")
+    assert bag(linked) == bag(pair for codes in crowds.values() for pair in combinations(codes, 2))
+
+
+def test_more_students_never_take_a_candidate_pair_away(spark, small_data):
+    def candidates(students):
+        return bag(linkage._candidates(linkage._described(students))).keys()
+
+    students = Dataset(spark, small_data)["etudiants"]
+    crowd = students.withColumn("adresse", F.expr("explode(sequence(1, 12)::array<string>)"))
+    assert set() < candidates(students) < candidates(students.union(crowd))
+
+
+def test_thousands_of_categories_all_get_a_weight(spark):
+    examples = spark.range(30_000).selectExpr("id % 1500 AS category", "id % 2 = 0 AS label")
+    probability = fit_logistic(examples, ["category"], n_weights=1 << 16)
+    assert examples.where((probability > 0.5) == F.col("label")).count() >= 0.99 * 30_000
 
 
 @pytest.mark.parametrize("data", ["tangled_data", "empty_data"])

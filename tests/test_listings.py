@@ -1,9 +1,11 @@
-"""Paged dossiers hold exactly what whole dossiers hold."""
+"""Paged lists hold exactly what whole lists hold."""
+
+from itertools import batched
 
 import pytest
 
-from rollbook.queries.reports_sql import STUDENT_DOSSIERS
-from rollbook.reports.listings import student_dossier_pages
+from rollbook.queries.reports_sql import STRUCTURE_CHILDREN, STUDENT_DOSSIERS
+from rollbook.reports.listings import structure_children_pages, student_dossier_pages
 from rollbook.sources.dataset import Dataset
 from tests.support.tables import bag, run_sql
 
@@ -19,3 +21,12 @@ def test_pages_add_up_to_the_dossiers(spark, tangled_data, page_size):
     assert bag((*student, sorted(found)) for student, found in gathered.items()) == bag(dossiers)
     assert all(page.n_enrolments == len(gathered[page[:3]]) for page in pages)
     assert (len(pages) > len(dossiers)) == (page_size == 2)
+
+
+def test_ordered_pages_are_the_lists_of_children_cut_in_turn(spark, medium_data):
+    expected = [
+        (table, key, number, page, n_children)
+        for table, key, children, n_children in run_sql(medium_data, STRUCTURE_CHILDREN)[1]
+        for number, page in enumerate(list(batched(children, 3)) or [()], start=1)
+    ]
+    assert bag(structure_children_pages(Dataset(spark, medium_data), page_size=3)) == bag(expected)

@@ -7,9 +7,10 @@ import pytest
 from rollbook.model import ENROLMENT_SHEET, ENROLMENTS, POSITION, STUDENTS, YEARS
 from rollbook.plans import outcomes
 from rollbook.plans.staging import prepare_sheet
+from rollbook.quality.estimates import estimate_profile
 from rollbook.reports.listings import with_details
 from rollbook.sources.dataset import Dataset
-from tests.support.spark import settings
+from tests.support.spark import NO_BROADCAST, settings
 
 # The JVM never compiles a method of more bytes than this.
 HUGE_METHOD = 8000
@@ -66,3 +67,19 @@ def test_ancestors_are_read_only_as_far_as_they_are_wanted(data, explain):
     plan = explain(with_details(enrolments, data, "label_mention"))
     expected = [{"id_parcours"}, {"id_parcours", "mention_id"}, {"id_mention", "label"}]
     assert scanned_columns(plan) == expected
+
+
+def test_all_links_of_a_sheet_share_one_sample(spark, data, monkeypatch):
+    frame, samples = type(spark.range(0)), []
+    sample = frame.sample
+    monkeypatch.setattr(frame, "sample", lambda *a, **k: samples.append(a) or sample(*a, **k))
+    with settings(spark, NO_BROADCAST):
+        core_steps(data)
+    assert len(samples) == 1
+
+
+def test_the_profile_scans_with_as_many_tasks_as_the_sheet_has_splits(spark, data, explain):
+    with settings(spark, NO_BROADCAST):
+        plan = explain(estimate_profile(data.sheet(ENROLMENT_SHEET)))
+    assert len(scanned_columns(plan)) == 1
+    assert not re.search("Coalesce|SinglePartition", plan)

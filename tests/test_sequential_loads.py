@@ -3,9 +3,10 @@
 import pytest
 
 from rollbook.model import ENROLMENT_SHEET
-from rollbook.plans import backlog, row_order, settle
+from rollbook.plans import backlog, settle
 from rollbook.plans.drills import Interrupted, InterruptedWarehouse
 from rollbook.plans.imports import REJECTS, load_enrolments
+from rollbook.plans.outcomes import STAMP
 from rollbook.queries import loads
 from rollbook.sources.dataset import Dataset
 from rollbook.sources.warehouse import Warehouse
@@ -46,16 +47,14 @@ def test_long_chains_circles_and_shared_seats(spark, make_data, query, model):
     assert bag(query(spark, folder)) == bag(model(folder))
 
 
-def test_row_order_when_no_group_is_small_enough_to_play_through(spark, tangled_data, monkeypatch):
-    monkeypatch.setattr(row_order, "FEW_CLAIMS", 0)
-    monkeypatch.setattr(row_order, "MAX_CLAIMS_PER_TASK", 0)
-    result = loads.load_inscriptions_in_row_order(spark, tangled_data)
-    assert bag(result) == bag(row_by_row.in_row_order(tangled_data))
-
-
-def test_row_order_plays_long_chains_through_group_by_group(spark, make_data, monkeypatch):
-    monkeypatch.setattr(row_order, "FEW_CLAIMS", 0)
-    folder = make_data(**_chains(40))
+def test_row_order_with_a_placeholder_code_and_a_seat_that_everyone_wants(spark, make_data):
+    stored = [(f"I{n}", f"S{n}") for n in range(300)]
+    offered = [
+        claim
+        for n in range(1, 300)
+        for claim in ((f"I{n}", "wanted"), (f"I{n}", f"S{n - 1}"), ("?", f"S{n * 7 % 300}"))
+    ]
+    folder = make_data(**seated(stored, offered))
     result = loads.load_inscriptions_in_row_order(spark, folder)
     assert bag(result) == bag(row_by_row.in_row_order(folder))
 
@@ -64,9 +63,9 @@ def test_one_more_import_changes_neither_a_stable_table_nor_its_rejects(spark, t
     data = Dataset(spark, tangled_data)
     sheet, target = data.sheet(ENROLMENT_SHEET), data.trial_warehouse()
     settle.reload_until_stable(sheet, target)
-    stable = bag(target["inscriptions"]), bag(target[REJECTS].drop("detail"))
+    stable = bag(target["inscriptions"]), bag(target[REJECTS].drop("detail", *STAMP))
     load_enrolments(sheet, target)
-    assert (bag(target["inscriptions"]), bag(target[REJECTS].drop("detail"))) == stable
+    assert (bag(target["inscriptions"]), bag(target[REJECTS].drop("detail", *STAMP))) == stable
 
 
 def test_backfill_goes_on_with_the_first_unfinished_year(spark, tangled_data):
@@ -82,4 +81,13 @@ def test_backfill_goes_on_with_the_first_unfinished_year(spark, tangled_data):
     assert resumed.progress("backfill") == 2023
     assert bag(backlog.backfill_by_arrival_year(sheet, resumed)) == expected
     for name in ("annees_universitaires", "etudiants", "inscriptions", REJECTS):
-        assert bag(resumed[name]) == bag(whole[name])
+        assert bag(resumed[name].drop("logged_at")) == bag(whole[name].drop("logged_at"))
+
+
+def test_a_second_backfill_loads_new_rows_of_a_finished_year(spark, make_data):
+    first, second = (Dataset(spark, make_data(**seated([], [(code, code)]))) for code in "AB")
+    target = first.trial_warehouse()
+    backlog.backfill_by_arrival_year(first.sheet(ENROLMENT_SHEET), target)
+    loaded = backlog.backfill_by_arrival_year(second.sheet(ENROLMENT_SHEET), target)
+    assert loaded.collect() == [("B", 2025)]
+    assert {row.code_inscription for row in target["inscriptions"].collect()} == {"A", "B"}

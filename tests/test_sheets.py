@@ -3,11 +3,12 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rollbook.model import ENROLMENT_SHEET, POSITION, TABLES
 from rollbook.operators.columns import HeaderError
 from rollbook.queries import steps
-from rollbook.sources.sheets import conform_sheet, read_sheets
+from rollbook.sources.sheets import conform_sheet, read_sheets, stream_sheet
 from tests.support.tables import bag, read_rows
 
 
@@ -53,6 +54,51 @@ def test_one_error_lists_the_missing_columns_of_all_sheets(spark, tmp_path):
     assert "niveau" in enrolments and "formation" not in enrolments
 
 
+def write_file(folder, name, **cells):
+    """One made-up row with all required columns, except those given as None."""
+    values = dict.fromkeys(ENROLMENT_SHEET.required, name) | cells
+    columns = {header: [value] for header, value in values.items() if value is not None}
+    pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+
+
+def in_batch(spark, folder):
+    return read_sheets(spark, {"enrolments": str(folder)})["enrolments"].collect()
+
+
+def in_stream(spark, folder):
+    rows = []
+    writer = stream_sheet(spark, str(folder), ENROLMENT_SHEET).writeStream.trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, _: rows.extend(batch.collect())).start().awaitTermination()
+    return rows
+
+
+@pytest.mark.parametrize("read", [in_batch, in_stream])
+def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path, read):
+    write_file(tmp_path, "plain", mail="m")
+    write_file(tmp_path, "alias 100%", id_parcours=None, id_parcours_caractere="P")
+    write_file(tmp_path, "both", id_parcours_caractere=pa.scalar(None, pa.string()))
+    write_file(tmp_path, "spaced", id_parcours=None, **{"ID Parcours": "Q", "MAIL": "n"})
+    rows = read(spark, tmp_path)
+    expected = [("plain", "plain", "m"), ("alias 100%", "P", None), ("both", None, None)]
+    assert bag((r.nom, r.id_parcours, r.mail) for r in rows) == bag([*expected, ("spaced", "Q", "n")])
+    assert len({row.src_file for row in rows}) == 4
+
+
+@pytest.mark.parametrize("read", [in_batch, in_stream])
+def test_a_file_without_a_required_column_is_named(spark, tmp_path, read):
+    write_file(tmp_path, "good")
+    write_file(tmp_path, "nameless", nom=None, sexe=None)
+    with pytest.raises((HeaderError, StreamingQueryException)) as error:
+        read(spark, tmp_path)
+    assert "nameless.parquet: missing columns nom, sexe" in str(error.value)
+
+
+def test_the_files_of_a_folder_may_differ_in_cell_types(spark, tmp_path):
+    for name, year in (("text", "2019"), ("whole", 2019), ("decimal", 2019.0)):
+        write_file(tmp_path, name, bacc_annee=year)
+    assert [row.bacc_annee for row in in_batch(spark, tmp_path)] == ["2019"] * 3
+
+
 def test_rows_without_a_position_get_that_of_their_file(spark, tmp_path):
     for name, ids in (("b", ["U3"]), ("a", ["U2", "U1"])):
         columns = {"Institution ID": ids, "institution_nom": ids, "institution_type": ids}

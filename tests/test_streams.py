@@ -1,6 +1,9 @@
 """Streams under late rows and crashes. All records are made up."""
 
+import os
+import time
 from functools import partial
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,14 +19,16 @@ from rollbook.plans.imports import (
     load_enrolments,
     load_table,
 )
+from rollbook.plans.outcomes import STAMP
 from rollbook.sources.dataset import Dataset
+from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.sheets import read_sheets, stream_sheet
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.intake import LANDED_ENROLMENTS, stream_intake
 from rollbook.streaming.loads import stream_import, stream_students
 from rollbook.streaming.monitor import DAILY_QUALITY, daily_quality, stream_quality
 from tests.support.tables import SCHEMAS, bag, rows, sheet
-from tests.support.xlsx_files import xlsx_of_texts
+from tests.support.xlsx_files import with_compression_method, xlsx_of_texts
 
 CELLS = "code_inscription code_etudiant niveau bacc_annee"
 SHARED = {"annee_universitaire": "2024-2025", "id_parcours_caractere": "P"}
@@ -71,10 +76,17 @@ def data(spark, make_data):
     return Dataset(spark, folder)
 
 
+def backdate(file, years):
+    """Files that are moved keep their time, so here each delivery is older than the one before."""
+    modified = time.time() - years * 365 * 24 * 3600
+    os.utime(file, (modified, modified))
+
+
 def deliver(inbox, number):
     delivered = [row | SHARED for row in DELIVERIES[number]]
     table = pa.Table.from_pylist(delivered, SCHEMAS["raw_enrolments"])
     pq.write_table(table, inbox / f"{number}.parquet")
+    backdate(inbox / f"{number}.parquet", years=5 * number)
 
 
 def catch_up(job, inbox, target):
@@ -93,7 +105,7 @@ def test_after_each_batch_the_tables_are_those_of_one_import(spark, data, tmp_pa
         at_once = data.trial_warehouse()
         load_enrolments(rows_so_far(spark, tmp_path), at_once)
         for name in ("annees_universitaires", "etudiants", "inscriptions", REJECTS, LOAD_REPORT):
-            assert bag(target[name]) == bag(at_once[name])
+            assert bag(target[name].drop(*STAMP)) == bag(at_once[name].drop(*STAMP))
         levels.append(dict(target["inscriptions"].select("code_inscription", "niveau").collect()))
     assert levels == [
         {"OLD": "L2", "I1": "L1", "I4": "M1"},
@@ -127,7 +139,21 @@ def test_late_rows_reject_and_admit_students_across_crashes(spark, data, tmp_pat
     assert years == {"KNOWN": 1999, "LATER": 2020}
     at_once = data.trial_warehouse()
     load_table(STUDENTS, rows_so_far(spark, tmp_path), at_once)
-    assert bag(target[REJECTS]) == bag(at_once[REJECTS])
+    assert bag(target[REJECTS].drop(*STAMP)) == bag(at_once[REJECTS].drop(*STAMP))
+
+
+def test_ten_batches_leave_no_scratch_tables(spark, data, tmp_path):
+    for number in range(10):
+        delivered = sheet("code_etudiant", (f"E{number}",), file=str(number))
+        table = pa.Table.from_pylist(delivered, SCHEMAS["raw_enrolments"])
+        pq.write_table(table, tmp_path / f"{number}.parquet")
+    target, scratch = data.trial_warehouse(), Path(scratch_folder(spark).removeprefix("file:")).parent
+    before, stored = set(scratch.iterdir()), target["etudiants"].inputFiles()
+    rows = stream_sheet(spark, str(tmp_path), ENROLMENT_SHEET, max_files_per_batch=1)
+    stream_students(rows, target).awaitTermination()
+    assert (target.progress("students"), target["etudiants"].count()) == (9, 11)
+    assert set(scratch.iterdir()) == before
+    assert set(stored) < set(target["etudiants"].inputFiles())
 
 
 def test_each_workbook_is_landed_or_refused_once_across_a_crash(spark, tmp_path):
@@ -135,9 +161,11 @@ def test_each_workbook_is_landed_or_refused_once_across_a_crash(spark, tmp_path)
     (drop / "enrolments").mkdir(parents=True)
     good = xlsx_of_texts([ENROLMENT_SHEET.required, ["I1"]])
     waves = [{"a": good, "empty": b"", "text": b"a;b"}, {"b": good}, {"also empty": b""}]
+    waves[1]["corrupt"] = with_compression_method(good, 12)
     for number, wave in enumerate(waves):
         for name, content in wave.items():
             (drop / "enrolments" / f"{name}.xlsx").write_bytes(content)
+            backdate(drop / "enrolments" / f"{name}.xlsx", years=5 * number)
         if number == 0:
             with pytest.raises(StreamingQueryException, match="Interrupted"):
                 stream_intake(str(drop), CrashingAfterCommit(spark, root)).awaitTermination()
@@ -146,4 +174,5 @@ def test_each_workbook_is_landed_or_refused_once_across_a_crash(spark, tmp_path)
     target = Warehouse(spark, root)
     landed, refused = (target[name].collect() for name in (LANDED_ENROLMENTS, REFUSED_WORKBOOKS))
     assert sorted(row.src_file for row in landed) == ["a.xlsx", "b.xlsx"]
-    assert sorted(row.src_file for row in refused) == ["also empty.xlsx", "empty.xlsx", "text.xlsx"]
+    names = ("also empty", "corrupt", "empty", "text")
+    assert sorted(row.src_file for row in refused) == [f"{name}.xlsx" for name in names]

@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from rollbook.model import TABLES
 from rollbook.plans.tables import create_tables, register_in_catalog
 from rollbook.queries import imports
+from rollbook.session import in_parallel
 from rollbook.sources.dataset import Dataset
-from rollbook.sources.scratch import materialize_counted, scratch_folder
+from rollbook.sources.scratch import materialize, materialize_alone, materialize_counted, scratch_folder
 from rollbook.sources.warehouse import Warehouse
 from tests.support.tables import bag, read_rows
 
@@ -86,12 +87,11 @@ def test_the_catalogue_shows_kept_and_created_tables(spark, small_data):
     assert sum(is_required for _, _, _, is_required, _, _ in catalogue.values()) == 10
 
 
-def test_catalog_tables_follow_the_warehouse_when_registered_again(spark, small_data):
+def test_catalog_tables_follow_every_commit(spark, small_data):
     target = Dataset(spark, small_data).trial_warehouse()
     register_in_catalog(target, "records")
     assert bag(spark.table("records.parcours")) == bag(target["parcours"])
     target.write_tables({"parcours": target["parcours"].where("date_fin IS NULL")})
-    register_in_catalog(target, "records")
     assert bag(spark.table("records.parcours")) == bag(target["parcours"])
 
 
@@ -101,3 +101,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert n_rows == 5
     assert all(local(file).is_relative_to(local(shared)) for file in rows.inputFiles())
     assert scratch_folder(spark) != scratch_folder(spark)
+
+
+def test_a_result_outlives_the_scratch_tables_of_all_its_threads(spark):
+    used = []
+
+    def build():
+        steps = in_parallel(spark, *[lambda: materialize(spark.range(3))] * 2)
+        used.extend(local(file) for step in steps for file in step.inputFiles())
+        return steps[0].union(steps[1])
+
+    assert materialize_alone(spark, build).count() == 6
+    assert used and not any(file.exists() for file in used)

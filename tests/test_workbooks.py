@@ -6,16 +6,25 @@ from datetime import datetime
 
 import pytest
 
-from rollbook.model import ENROLMENT_SHEET, POSITION, SHEETS
+from rollbook.model import ENROLMENT_SHEET, POSITION, SHEETS, TABLES
 from rollbook.plans.imports import REFUSED_WORKBOOKS, import_workbooks
 from rollbook.queries import imports, steps, steps_sql, streams, workbooks
-from rollbook.queries.rules_sql import ancestors, statement, whole_import
+from rollbook.queries.rules_sql import (
+    ancestors,
+    enrolment_import,
+    statement,
+    structure_import,
+    union_all,
+    whole_import,
+)
+from rollbook.sources import drop_folder
 from rollbook.sources.dataset import Dataset
 from rollbook.sources.drop_folder import read_drop_folder
 from rollbook.sources.xlsx import ROWS_PER_PART, first_sheet_rows
+from tests.support.spark import settings
 from tests.support.tables import ARRIVAL, bag, rows, run_sql, write_dataset
 from tests.support.tangled import tangled_tables
-from tests.support.xlsx_files import xlsx_of_texts, xlsx_of_xml
+from tests.support.xlsx_files import with_compression_method, xlsx_of_texts, xlsx_of_xml
 
 REQUIRED = list(ENROLMENT_SHEET.required)
 FORMATS = [0, 14, "dd/mm/yyyy", '"day "0', "[Red]0.00", "h:mm", "mmm", "[h]:mm", r"0\d"]
@@ -128,6 +137,7 @@ def test_files_dropped_by_hand_are_loaded_or_refused_with_a_reason(spark, tmp_pa
         "100% new.XLSX": xlsx_of_texts([header, ["U1", "Alpha", "Public"]]),
         "short.xlsx": xlsx_of_texts([header[:2], ["U2", "Beta"]]),
         "empty.xlsx": b"",
+        "corrupt.xlsx": with_compression_method(xlsx_of_texts([header]), 12),
         "notes.txt": b"not a workbook",
     }
     os.makedirs(tmp_path / "drop box" / "institutions")
@@ -140,9 +150,18 @@ def test_files_dropped_by_hand_are_loaded_or_refused_with_a_reason(spark, tmp_pa
     assert dict(target[REFUSED_WORKBOOKS].select("src_file", "reason").collect()) == {
         "short.xlsx": "missing columns institution_type",
         "empty.xlsx": "BadZipFile: File is not a zip file",
+        "corrupt.xlsx": "OSError: Invalid data stream",
     }
 
 
+def test_decoding_tasks_grow_with_the_bytes_of_the_drop_folder(spark, tmp_path, monkeypatch):
+    for number in range(100):
+        (tmp_path / f"{number}.xlsx").write_bytes(bytes(1000))
+    monkeypatch.setattr(drop_folder, "BYTES_PER_TASK", 2000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        assert 50 <= read_drop_folder(spark, str(tmp_path)).rdd.getNumPartitions() < 100
+
+
 @pytest.fixture(scope="module")
 def twin_data(tmp_path_factory):
     """A dataset whose workbooks hold exactly the rows of its raw sheets, in varying layouts."""
@@ -187,6 +206,23 @@ def test_importing_workbooks_equals_importing_their_rows(spark, twin_data):
     assert expected and bag(imports.import_all_from_workbooks(spark, folder)) == bag(expected)
 
 
+def test_each_phase_on_named_files_reports_what_their_rows_do(spark, twin_data):
+    folder, _ = twin_data
+    changed = union_all(
+        f"SELECT '{name}' AS entity, {table.key} AS record_key, 'accepted' AS outcome, 1 AS one "
+        f"FROM (FROM new_{name} EXCEPT FROM {name})"
+        for name, table in TABLES.items()
+    )
+    sql = statement(
+        structure_import("new"),
+        enrolment_import("new"),
+        f"""SELECT src_file, entity, outcome, count(*), count(one)
+        FROM (FROM new_structure_log UNION ALL FROM new_enrolment_log)
+        LEFT JOIN ({changed}) USING (entity, record_key, outcome) GROUP BY ALL""",
+    )
+    assert bag(imports.import_named_workbooks(spark, folder)) == bag(run_sql(folder, sql)[1])
+
+
 def test_the_intake_stream_lands_every_row_once(spark, twin_data):
     folder, _ = twin_data
     _, prepared = run_sql(folder, steps_sql.PREPARE_ENROLMENTS)
