@@ -15,8 +15,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.session import changed_settings
 from rollbook.sources.files import Folder
 
+# Spark would otherwise keep the shuffle files of a finished query until some garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -90,9 +93,9 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """`materialize` what `build` returns, and free all scratch tables that it took to get there."""
+    """`materialize` what `build` returns, and free the scratch tables and shuffles behind it."""
     folder = scratch_folder(spark)
-    with scratch_scope(spark):
+    with scratch_scope(spark), changed_settings(spark, _FREE_SHUFFLES):
         rows = build()
         write_observed(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
