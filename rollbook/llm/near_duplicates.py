@@ -1,126 +1,156 @@
 """Group near-duplicate documents: SuperMinHash, banding, exact verification and union-find.
 
-Exact copies are folded first. The other documents meet in the buckets of their signature's bands,
-and all buckets with the same least id, their *leader*, form one *circle*. Circles are cut into tiles
-of bounded size. A task verifies one tile and returns a spanning forest, never a list of pairs.
-
-In a circle of several tiles, a first round at linear cost unites most of its members. A second
-round has those that are left outside its largest group meet all the others, so no link within a
-bucket is lost however large it is.
+Exact copies are folded first. The other documents meet in the buckets of their signature's bands.
+Their texts are compared in tiles of bounded size, each of which returns a spanning forest and never
+a list of pairs.
+
+A first pass seats each text twice at most, and unites nearly all that belong together. A second one
+takes the buckets that still hold several groups. It sets aside the texts whose own wording rules out
+any link, which empties the buckets that boilerplate fills, and compares all the rest. So no link
+within a bucket is lost, however large the bucket is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm import arrays, superminhash
+from rollbook.llm import arrays, superminhash, tiling
 from rollbook.llm.corpus import id_and_text, per_text, select_ids
 from rollbook.llm.tile_links import spanning_links
 from rollbook.operators.graphs import connected_components
 from rollbook.operators.joins import lookup
-from rollbook.sources.scratch import materialize, materialize_counted
+from rollbook.sources.scratch import materialize, materialize_alone, materialize_counted
 
-# A text weighs its bytes and a fixed amount, which bounds the number of texts in a tile as well.
-_WEIGHT = "octet_length(text) + 2048L AS weight"
 
+class _Likeness(NamedTuple):
+    """Texts are linked if their `width`-word shingles have a Jaccard similarity of `percent`."""
 
-def _sketch(texts: pa.Array, width: int, n_bands: int) -> dict:
-    sets = arrays.shingle_sets(texts, width)
-    return {"n_shingles": sets.sizes, "buckets": superminhash.band_keys(sets, n_bands).to_arrow()}
+    width: int
+    percent: int
 
 
 def _sketches(docs: DataFrame, width: int, n_bands: int) -> DataFrame:
-    fields = "n_shingles bigint, buckets array<bigint>"
-    sketch = per_text(partial(_sketch, width=width, n_bands=n_bands), fields).alias("sketch")
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    return materialize(docs.select("doc_id", digest, sketch).select("doc_id", "digest", "sketch.*"))
+    def sketch(texts: pa.Array) -> dict:
+        sets = arrays.shingle_sets(texts, width)
+        buckets = superminhash.band_keys(sets, n_bands)
+        return {"n_shingles": sets.sizes, "buckets": buckets.to_arrow()}
+
+    sketched = docs.select(
+        "doc_id",
+        F.unhex(F.sha2("text", 256)).alias("digest"),
+        F.expr(tiling.WEIGHT),
+        per_text(sketch, "n_shingles bigint, buckets array<bigint>").alias("sketch"),
+    )
+    return materialize(sketched.select("doc_id", "digest", "weight", "sketch.*"))
 
 
 def _fold_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `(doc_id, bucket)` of the first document with each text, and links to its copies."""
+    """The first document with each text, and links `(a, b)` from it to its copies."""
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = materialize(
         linkable.groupBy("digest").agg(
-            F.min("doc_id").alias("a"), F.first("buckets").alias("buckets"), F.count("*").alias("n")
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("n_copies"),
+            *(F.first(name).alias(name) for name in ("weight", "buckets")),
         )
     )
-    copied = firsts.where("n > 1").select("digest", "a")
+    copied = firsts.where("n_copies > 1").selectExpr("digest", "doc_id AS a")
     copies = lookup(linkable.selectExpr("digest", "doc_id AS b"), copied, "digest", "inner")
-    cells = firsts.selectExpr("a AS doc_id", "explode(buckets) AS bucket")
-    return cells, copies.select("a", "b").where("a != b")
+    return firsts, copies.select("a", "b").where("a != b")
 
 
-def _circles(docs: DataFrame, cells: DataFrame) -> DataFrame:
-    """`leader`, `doc_id`, `text` and `weight` for each document in a bucket with others."""
-    ends = cells.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    leaders = materialize(ends.where("leader < last").drop("last"))
-    members = lookup(cells, leaders, "bucket", "inner").groupBy("doc_id")
-    members = materialize(members.agg(F.collect_set("leader").alias("leaders")))
-    texts = select_ids(docs, members).distinct().join(members, "doc_id")
-    return materialize(texts.selectExpr("explode(leaders) AS leader", "doc_id", "text", _WEIGHT))
+def _in_mixed_buckets(docs: DataFrame) -> DataFrame:
+    """A row per document and bucket with more than one `group`, the least of which is `circle`."""
+    cells = docs.selectExpr("doc_id", "group", "weight", "explode(buckets) AS bucket")
+    ends = F.min("group").alias("circle"), F.max("group").alias("last")
+    mixed = cells.groupBy("bucket").agg(*ends).where("circle < last").drop("last")
+    return lookup(cells, materialize(mixed), "bucket", "inner")
 
 
-def _tile_count(tile_bytes: int) -> str:
-    return f"int(least(ceil(sum(weight) / {tile_bytes}), count(*)))"
+def _candidates(firsts: DataFrame) -> DataFrame:
+    """The documents that share `buckets`, with the `circles` of two that they are not least in."""
+    drawn = (
+        f"min_by(circle, xxhash64({turn}, doc_id, bucket)) FILTER (WHERE circle < doc_id)"
+        for turn in range(2)
+    )
+    cells = _in_mixed_buckets(firsts.withColumn("group", F.col("doc_id")))
+    return cells.groupBy("doc_id").agg(
+        F.max("weight").alias("weight"),
+        F.collect_set("bucket").alias("buckets"),
+        F.expr(f"array_compact(array({', '.join(drawn)})) AS circles"),
+    )
 
 
-def _first_tiles(circles: DataFrame, large: DataFrame) -> DataFrame:
-    """The leader is in every tile. Any other member is in two, so that the tiles overlap."""
-    dealt = ", ".join(f"int(pmod(xxhash64({turn}, doc_id, text), n_tiles))" for turn in (1, 2))
-    tiles = f"if(doc_id = leader, sequence(0, n_tiles - 1), array_distinct(array({dealt})))"
-    sized = lookup(circles, large, "leader").fillna({"n_tiles": 1})
-    return sized.selectExpr("leader", f"explode({tiles}) AS tile", "doc_id", "text")
+def _able_to_link(texts: DataFrame, likeness: _Likeness) -> DataFrame:
+    """The ids of the texts that share enough of their shingles with all the others together."""
 
+    def shingle(batch: pa.Array) -> dict:
+        return {"shingles": arrays.shingle_sets(batch, likeness.width).to_arrow()}
 
-def _second_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
-    """Pair each block of strays with every other block; blocks of the largest group never meet.
+    sets = texts.select("number", per_text(shingle, "shingles array<bigint>").alias("set"))
+    held = sets.selectExpr("number", "size(set.shingles) AS size", "explode(set.shingles) AS key")
+    holder = (F.min(name).alias(name) for name in ("number", "size"))
+    unshared = held.groupBy("key").agg(F.count("*").alias("n"), *holder).where("n = 1")
+    too_original = f"100 * (size - count) < {likeness.percent}L * size"
+    hopeless = unshared.groupBy("number", "size").count().where(too_original)
+    return texts.join(hopeless, "number", "anti").select("doc_id")
 
-    `doc_id` is the group that the member is known to be in.
-    """
-    groups = members.groupBy("leader", "doc_id").agg(F.sum("weight").alias("weight"))
-    cores = groups.groupBy("leader").agg(F.expr("max_by(doc_id, (weight, doc_id)) AS core"))
-    members = lookup(members, materialize(cores), "leader")
-    members = members.withColumn("stray", F.expr("doc_id != core"))
-    blocks = (
-        members.groupBy("leader", "stray")
-        .agg(F.expr(f"{_tile_count(tile_bytes)} AS n"))
-        .groupBy("leader")
-        .agg(F.expr("sum(if(stray, n, 0)) AS n_stray"), F.expr("sum(n) AS n_blocks"))
-    )
-    sized = lookup(members, materialize(blocks.where("n_stray > 0")), "leader", "inner")
-    draw = "xxhash64(doc_id, text)"
-    own = f"if(stray, pmod({draw}, n_stray), n_stray + pmod({draw}, n_blocks - n_stray)) AS own"
-    others = "explode(sequence(0, if(stray, n_blocks, n_stray) - 1)) AS other"
-    met = sized.selectExpr("*", own).selectExpr("*", others).where("own != other")
-    tile = "least(own, other) * n_blocks + greatest(own, other) AS tile"
-    return met.selectExpr("leader", tile, "doc_id", "text")
 
+def _verified_links(seats: DataFrame, texts: DataFrame, likeness: _Likeness) -> DataFrame:
+    """Links `(a, b)` that connect the groups whose texts are similar and share a tile."""
+    seated = lookup(materialize(seats), texts.select("doc_id", "text"), "doc_id", "inner")
+    tiles = seated.drop("doc_id").groupBy("circle", "tile")
+    return tiles.applyInArrow(lambda tile: spanning_links(tile, *likeness), "a bigint, b bigint")
 
-def _renamed(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
-    """Replace the ids in `column` by their component in `groups`, where they have one."""
-    named = lookup(rows, groups.toDF(column, "new_name"), column)
-    return named.withColumn(column, F.coalesce("new_name", column)).select(rows.columns)
+
+def _unsettled(
+    candidates: DataFrame, groups: DataFrame, texts: DataFrame, likeness: _Likeness
+) -> DataFrame:
+    """`doc_id`, `group`, `weight` and `circle` of the documents that might join two groups."""
+    known = candidates.join(groups.toDF("doc_id", "group"), "doc_id", "left")
+    known = materialize(known.withColumn("group", F.coalesce("group", "doc_id")))
+    members = materialize(_in_mixed_buckets(known).drop("bucket").distinct())
+    return members.join(_able_to_link(select_ids(texts, members), likeness), "doc_id", "semi")
 
 
 def _components(
-    circles: DataFrame, copies: DataFrame, verify: Callable[[pa.Table], pa.Table], tile_bytes: int
+    docs: DataFrame, sketches: DataFrame, likeness: _Likeness, tile_bytes: int
 ) -> DataFrame:
-    def links(tiles: DataFrame) -> DataFrame:
-        return tiles.groupBy("leader", "tile").applyInArrow(verify, "a bigint, b bigint")
-
-    sizes = circles.groupBy("leader").agg(F.expr(f"{_tile_count(tile_bytes)} AS n_tiles"))
-    large, n_large = materialize_counted(sizes.where("n_tiles > 1"))
-    groups = connected_components(links(_first_tiles(circles, large)).union(copies))
-    if not n_large:
+    """`node` and `component` for every id that is linked with another."""
+    firsts, copies = _fold_copies(sketches)
+    candidates = materialize(_candidates(firsts))
+    texts = select_ids(docs, candidates).distinct()
+    texts = materialize(texts.withColumn("number", F.monotonically_increasing_id()))
+
+    seats = tiling.dealt_seats(candidates, tile_bytes)
+    groups = connected_components(_verified_links(seats, texts, likeness).union(copies))
+    unsettled, n_unsettled = materialize_counted(_unsettled(candidates, groups, texts, likeness))
+    if not n_unsettled:
         return groups
-    members = materialize(_renamed(lookup(circles, large, "leader", "semi"), "doc_id", groups))
-    merged = connected_components(links(_second_tiles(members, tile_bytes)))
-    return materialize(_renamed(groups, "component", merged).union(merged).distinct())
+
+    seats = tiling.exhaustive_seats(unsettled, tile_bytes)
+    merged = connected_components(_verified_links(seats, texts, likeness))
+    renamed = lookup(groups, merged.toDF("component", "merged"), "component")
+    renamed = renamed.selectExpr("node", "coalesce(merged, component) AS component")
+    return materialize(renamed.union(merged).distinct())
+
+
+def _groups(docs: DataFrame, likeness: _Likeness, miss_rate: float, tile_bytes: int) -> DataFrame:
+    n_bands = superminhash.bands_needed(likeness.percent / 100, miss_rate)
+    sketches = _sketches(docs, likeness.width, n_bands)
+    components = _components(docs, sketches, likeness, tile_bytes)
+    least = materialize(components.groupBy("component").agg(F.min("node").alias("least")))
+    labels = lookup(components, least, "component").selectExpr("node AS doc_id", "least")
+    return (
+        sketches.join(labels, "doc_id", "left")
+        .selectExpr("doc_id", "n_shingles", "coalesce(least, doc_id) AS component_id")
+        .withColumn("kept", F.expr("doc_id <=> component_id"))
+    )
 
 
 def near_duplicate_groups(
@@ -138,21 +168,13 @@ def near_duplicate_groups(
 
     A text of fewer words is one shingle. One without words, or null, is linked with nothing. Rows
     that share an id count as one document, and each of them comes back. A row with a null id is
-    linked with nothing, has a null component and is kept. No rows give no rows.
+    linked with nothing, has a null component and is kept. No rows give no rows, and other columns
+    are ignored.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("the width must be positive, and the percentage between 1 and 100")
-    docs = id_and_text(docs)
-    sketches = _sketches(docs, width, superminhash.bands_needed(percent / 100, miss_rate))
-    cells, copies = _fold_copies(sketches)
-    groups = _components(
-        _circles(docs, cells), copies, lambda tile: spanning_links(tile, width, percent), tile_bytes
-    )
-    least = materialize(groups.groupBy("component").agg(F.min("node").alias("least")))
-    labels = materialize(lookup(groups, least, "component").selectExpr("node AS doc_id", "least"))
-    labelled = lookup(sketches.select("doc_id", "n_shingles", "digest"), labels, "doc_id")
-    labelled = labelled.selectExpr("doc_id", "n_shingles", "coalesce(least, doc_id) AS component_id")
-    return labelled.withColumn("kept", F.expr("doc_id <=> component_id"))
+    build = partial(_groups, id_and_text(docs), _Likeness(width, percent), miss_rate, tile_bytes)
+    return materialize_alone(docs.sparkSession, build)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -44,8 +44,8 @@ def _roots(sets: Ragged, percent: int) -> np.ndarray:
 
 
 def spanning_links(tile: pa.Table, width: int, percent: int) -> pa.Table:
-    """Links `(a, b)` between values of `doc_id` that connect just what similar texts connect."""
-    tile = tile.sort_by("doc_id")
-    ids = tile["doc_id"].to_numpy()
+    """Links `(a, b)` between values of `group` that connect just what similar texts connect."""
+    tile = tile.sort_by("group")
+    ids = tile["group"].to_numpy()
     root_ids = ids[_roots(arrays.shingle_sets(tile["text"].combine_chunks(), width), percent)]
     return pa.table({"a": root_ids[root_ids != ids], "b": ids[root_ids != ids]})

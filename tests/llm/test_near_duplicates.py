@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rollbook.llm import arrays, queries, superminhash
+from rollbook.llm import arrays, queries, superminhash, tiling
 from rollbook.llm.arrays import Ragged
 from rollbook.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import (
@@ -19,6 +19,7 @@ from tests.llm.support import (
     shingles,
     words,
 )
+from tests.support.spark import NO_BROADCAST, settings
 from tests.support.tables import bag, read_rows
 
 
@@ -74,6 +75,25 @@ def test_families_that_straddle_the_threshold_whatever_the_tile_size(spark, tile
     assert bag(groups) == all_pairs_groups(rows, 3, 85)
 
 
+def test_a_large_family_and_a_crowd_around_boilerplate_need_few_seats(spark, monkeypatch):
+    n_seats, plan = [], tiling.exhaustive_seats
+
+    def counted(members, tile_bytes):
+        seats = plan(members, tile_bytes)
+        n_seats.append(seats.count())
+        return seats
+
+    monkeypatch.setattr(tiling, "exhaustive_seats", counted)
+    base, boilerplate = prose(1, 150), prose(2, 100)
+    texts = [edited(base, n % 150, tag=n) for n in range(300)]
+    texts += [f"{boilerplate} {prose(n, 30)}" for n in range(10, 310)]
+    rows = list(enumerate([*texts, edited(texts[-1], 115)]))
+    with settings(spark, NO_BROADCAST):
+        groups = near_duplicate_groups(documents(spark, rows), 3, 85, tile_bytes=60_000)
+    assert bag(groups) == all_pairs_groups(rows, 3, 85)
+    assert sum(n_seats) < 50
+
+
 def test_odd_rows_and_pairs_exactly_at_the_threshold(spark):
     twenty = prose(9, 24).split()
     rows = [(20, " ".join(twenty)), (21, " ".join(twenty[:20])), (22, " ".join(twenty[5:]))]
