@@ -4,19 +4,35 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from rollbook.llm import arrays
-from rollbook.llm.corpus import chunks
+from rollbook.llm.corpus import arrow_schema, chunks
 
-VERIFIED_FIELDS = """
+_PASSAGE_FIELDS = """
     doc_id bigint, start bigint, end bigint, n_words bigint,
-    source_doc_id bigint, source_start bigint, source_end bigint, similarity double
+    source_doc_id bigint, source_start bigint, source_end bigint,
+    similarity double, verbatim boolean
 """
 
 
+class Repeat(NamedTuple):
+    """What counts as one: `min_words` on both sides, and the `similarity` of their shingles."""
+
+    min_words: int
+    width: int
+    similarity: float
+
+    @property
+    def min_shingles(self) -> int:
+        """How many shingles of `width` words the shortest repeat has."""
+        return self.min_words - self.width + 1
+
+
 def _found_in(shingles: np.ndarray, others: np.ndarray) -> np.ndarray:
     others = np.sort(others)
     return others.take(others.searchsorted(shingles), mode="clip") == shingles
@@ -41,30 +57,39 @@ def _dense_spans(found: np.ndarray, size: int, needed: int) -> Iterator[slice]:
             yield slice(hits[0], hits[-1] + 1)
 
 
-def _best_span(found: np.ndarray) -> slice:
-    """The stretch in which set flags outnumber unset ones the most."""
-    balance = arrays.bounds_of(np.where(found, 1, -1))
+def _best_span(found: np.ndarray, gap_cost: int) -> slice:
+    """The stretch with the most set flags, after paying `gap_cost` for each unset one."""
+    balance = arrays.bounds_of(np.where(found, 1, -gap_cost))
     end = np.argmax(balance - np.minimum.accumulate(balance))
     return slice(end - np.argmin(balance[end::-1]), end)
 
 
+def _origin(passage: np.ndarray, source: np.ndarray, repeat: Repeat) -> tuple[slice, float] | None:
+    """A span of the source that the passage repeats, with gaps or else without, and how closely."""
+    found = _found_in(source, passage)
+    for gap_cost in (1, len(source)):
+        span = _best_span(found, gap_cost)
+        if span.stop - span.start >= repeat.min_shingles:
+            similarity = _jaccard(passage, source[span])
+            if similarity >= repeat.similarity:
+                return span, similarity
+    return None
+
+
 def _similar_spans(
-    passage: np.ndarray, source: np.ndarray, size: int, threshold: float
+    passage: np.ndarray, source: np.ndarray, repeat: Repeat
 ) -> Iterator[tuple[slice, slice, float]]:
-    """Pairs of spans of at least `size` shingles whose sets reach the Jaccard `threshold`."""
+    """The spans of shingles that repeat, each with its span of the source and their similarity."""
+    size = repeat.min_shingles
     if min(len(passage), len(source)) < size:
         return
-    needed = math.ceil(size * 2 * threshold / (1 + threshold))
+    needed = math.ceil(size * 2 * repeat.similarity / (1 + repeat.similarity))
     spans = list(_dense_spans(_found_in(passage, source), size, needed))
     while spans:
         span = spans.pop()
         length = span.stop - span.start
-        if length < size:
-            continue
-        origin = _best_span(_found_in(source, passage[span]))
-        long_enough = origin.stop - origin.start >= size
-        if long_enough and (similarity := _jaccard(passage[span], source[origin])) >= threshold:
-            yield span, origin, similarity
+        if length >= size and (origin := _origin(passage[span], source, repeat)):
+            yield span, *origin
         elif length > size:
             # Its parts lie apart in the source. Every window of `size` is in one of these halves.
             half = (length + size) // 2
@@ -88,19 +113,26 @@ class _Excerpts:
         return self._words.starts[first] + shift, self._words.ends[last] + shift, last - first + 1
 
 
-def verify_passages(
-    batches: Iterable[pa.RecordBatch], width: int, size: int, threshold: float, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """Turn candidates, each an `excerpt` and a `source_excerpt`, into rows of `VERIFIED_FIELDS`."""
-    for batch in batches:
-        for rows in chunks(batch["excerpt"], batch["source_excerpt"]):
-            part, verified = batch[rows], []
-            own = _Excerpts(part["excerpt"], part["start"], width)
-            source = _Excerpts(part["source_excerpt"], part["source_start"], width)
-            pairs = zip(part["doc_id"].to_pylist(), part["source_doc_id"].to_pylist())
-            for row, (doc_id, source_id) in enumerate(pairs):
-                shingles = own.shingles.row(row), source.shingles.row(row)
-                for span, origin, similarity in _similar_spans(*shingles, size, threshold):
-                    here, there = own.locate(row, span), source.locate(row, origin)[:2]
-                    verified.append((doc_id, *here, source_id, *there, similarity))
-            yield pa.RecordBatch.from_struct_array(pa.array(verified, pa.struct(schema)))
+def _verified(candidates: pa.RecordBatch, repeat: Repeat) -> Iterator[tuple]:
+    own = _Excerpts(candidates["excerpt"], candidates["start"], repeat.width)
+    other = _Excerpts(candidates["source_excerpt"], candidates["source_start"], repeat.width)
+    pairs = zip(candidates["doc_id"].to_pylist(), candidates["source_doc_id"].to_pylist())
+    for row, (doc_id, source_id) in enumerate(pairs):
+        passage, source = own.shingles.row(row), other.shingles.row(row)
+        for span, origin, similarity in _similar_spans(passage, source, repeat):
+            here, there = own.locate(row, span), other.locate(row, origin)[:2]
+            verbatim = np.array_equal(passage[span], source[origin])
+            yield doc_id, *here, source_id, *there, similarity, verbatim
+
+
+def verify_passages(candidates: DataFrame, repeat: Repeat) -> DataFrame:
+    """The true repeats in candidates that each have an `excerpt` and a `source_excerpt`."""
+    fields = pa.struct(arrow_schema(_PASSAGE_FIELDS))
+
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunks(batch["excerpt"], batch["source_excerpt"]):
+                passages = pa.array(list(_verified(batch[rows], repeat)), fields)
+                yield pa.RecordBatch.from_struct_array(passages)
+
+    return candidates.mapInArrow(verify, _PASSAGE_FIELDS)

@@ -4,12 +4,17 @@ Tokens are word shingles. Under each of a few hash functions, a text's passages
 compact windows by their min-hash. Every window is matched with the first window in the corpus that
 has the same one, so a passage in a million documents makes a million matches and not their square.
 Where the intervals of enough hash functions overlap for one source, the passage is verified.
+
+The first holder of a min-hash may share no more than that token, and so hide the true source. The
+stretches that are left in doubt are therefore searched again with longer tokens, and at last with
+tokens that are whole passages. Equal ones are then repeats, which nothing can hide.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,85 +25,151 @@ from rollbook.llm import arrays
 from rollbook.llm.arrays import Ragged
 from rollbook.llm.compact_windows import compact_windows
 from rollbook.llm.corpus import arrow_schema, chunks, id_and_text, select_ids
-from rollbook.llm.passage_checks import VERIFIED_FIELDS, verify_passages
+from rollbook.llm.passage_checks import Repeat, verify_passages
+from rollbook.operators.columns import union_all
 from rollbook.operators.joins import lookup
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, materialize_alone, materialize_counted
 
 # In bytes: the shortest passages with this min-hash begin from `start` to `last_start`, and the
 # last of them stops before `end`.
 _WINDOW_FIELDS = "min_hash bigint, doc_id bigint, start int, last_start int, end int"
 
 
-def _windows(
-    batches: Iterable[pa.RecordBatch], width: int, size: int, n_hashes: int, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in chunks(batch["text"]):
-            words = arrays.split_words(arrays.utf8(batch["text"][rows], lower=True))
-            tokens = arrays.shingles(words.hashes(), width)
-            for seed in range(n_hashes):
-                hashes = Ragged(arrays.rehash(tokens.values, seed), tokens.bounds)
-                owner, start, least, end = compact_windows(hashes, size)
-                to_word, origin = (words.bounds - tokens.bounds)[owner], words.text.bounds[owner]
-                first = np.maximum(start, least - size + 1) + to_word
-                last = np.minimum(least, end - size) + to_word
-                columns = {
-                    "min_hash": hashes.values[least].view(np.int64),
-                    "doc_id": batch["doc_id"][rows].take(owner),
-                    "start": words.starts[first] - origin,
-                    "last_start": words.starts[last] - origin,
-                    "end": words.ends[last + size + width - 2] - origin,
-                }
-                yield pa.RecordBatch.from_pydict(columns, schema)
-
-
-def _matches(windows: DataFrame) -> DataFrame:
-    """Each window whose min-hash an earlier document has, with that document's first such window.
-
-    The windows are computed twice, which costs less than storing them. Both sides of their join
-    come straight from a shuffle, so adaptive execution splits a frequent min-hash over tasks.
+class _Search(NamedTuple):
+    """Tokens of `width` words, of which `min_votes` out of `n_hashes` least ones must agree."""
+
+    width: int
+    n_hashes: int
+    min_votes: int
+
+
+def _window_columns(stretches: pa.RecordBatch, search: _Search, min_words: int) -> Iterator[dict]:
+    words = arrays.split_words(arrays.utf8(stretches["text"], lower=True))
+    tokens, size = arrays.shingles(words.hashes(), search.width), min_words - search.width + 1
+    shifts = stretches["offset"].to_numpy() - words.text.bounds[:-1]
+    for seed in range(search.n_hashes):
+        hashes = Ragged(arrays.rehash(tokens.values, seed), tokens.bounds)
+        owner, start, least, end = compact_windows(hashes, size)
+        to_word, shift = (words.bounds - tokens.bounds)[owner], shifts[owner]
+        first = np.maximum(start, least - size + 1) + to_word
+        last = np.minimum(least, end - size) + to_word
+        yield {
+            "min_hash": hashes.values[least].view(np.int64),
+            "doc_id": stretches["doc_id"].take(owner),
+            "start": words.starts[first] + shift,
+            "last_start": words.starts[last] + shift,
+            "end": words.ends[last + min_words - 1] + shift,
+        }
+
+
+def _shared_windows(stretches: DataFrame, search: _Search, min_words: int) -> DataFrame:
+    """The windows whose min-hash several documents have, with the least as `source_doc_id`.
+
+    A *stretch* is the `text` of a document from the byte at `offset`. The windows are computed
+    twice, which costs less than storing them. Both sides of their join come straight from a
+    shuffle, so adaptive execution splits a frequent min-hash over tasks.
     """
+    schema = arrow_schema(_WINDOW_FIELDS)
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunks(batch["text"]):
+                for columns in _window_columns(batch[rows], search, min_words):
+                    yield pa.RecordBatch.from_pydict(columns, schema)
+
+    windows = stretches.mapInArrow(cut, _WINDOW_FIELDS)
     holders = windows.groupBy("min_hash").agg(
         F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last_doc_id")
     )
     sources = materialize(holders.where("source_doc_id < last_doc_id").drop("last_doc_id"))
-    shared = materialize(windows.join(sources, "min_hash"))
+    return materialize(windows.join(sources, "min_hash"))
+
+
+def _matches(shared: DataFrame) -> DataFrame:
+    """Each window whose min-hash an earlier document has, with that one's first such window."""
     firsts = shared.where("doc_id = source_doc_id").groupBy("min_hash")
     firsts = firsts.agg(F.expr("min((start AS source_start, end AS source_end)) AS place"))
     firsts = materialize(firsts.select("min_hash", "place.*"))
     return lookup(shared.where("doc_id > source_doc_id"), firsts, "min_hash", "inner")
 
 
-def _regions(matches: DataFrame, min_votes: int) -> DataFrame:
-    """Runs of overlapping matches with one source, in which some passage has enough votes.
+def _runs(windows: DataFrame, sides: Sequence[str], min_votes: int) -> DataFrame:
+    """Runs of overlapping windows in which some passage has enough votes, with each side's extent.
 
     The interval join is a sweep over the ends of the intervals, each within one document.
     """
-    pair = ["doc_id", "source_doc_id"]
-    ends = "inline(array((start AS at, 1 AS change), (last_start + 1 AS at, -1 AS change)))"
-    in_order = Window.partitionBy(pair).orderBy("at", "change")
+    ids, starts, ends = ([side + name for side in sides] for name in ("doc_id", "start", "end"))
+    steps = "inline(array((start AS at, 1 AS change), (last_start + 1 AS at, -1 AS change)))"
+    in_order = Window.partitionBy(ids).orderBy("at", "change")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    swept = matches.selectExpr("*", ends).withColumns(
-        {"votes": F.sum("change").over(so_far), "after_gap": F.col("at") > reach}
+    return (
+        windows.repartition("doc_id")
+        .selectExpr("*", steps)
+        .withColumns({"votes": F.sum("change").over(so_far), "after_gap": F.col("at") > reach})
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy(*ids, "run")
+        .agg(*(F.min(n).alias(n) for n in starts), *(F.max(n).alias(n) for n in [*ends, "votes"]))
+        .where(F.col("votes") >= min_votes)
+        .select(*ids, *starts, *ends)
     )
-    regions = swept.withColumn("region", F.count_if("after_gap").over(in_order))
-    regions = regions.groupBy(*pair, "region").agg(
-        *(F.min(name).alias(name) for name in ("start", "source_start")),
-        *(F.max(name).alias(name) for name in ("end", "source_end", "votes")),
-    )
-    return regions.where(F.col("votes") >= min_votes).drop("region", "votes")
 
 
-def _with_excerpts(regions: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the text of both sides; only the documents that are involved are shuffled."""
-    involved = regions.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id").distinct()
-    texts = select_ids(docs, involved)
-    for side in ("source_", ""):
-        excerpt = f"string(substr(binary(text), {side}start + 1, {side}end - {side}start))"
-        regions = regions.join(texts.withColumnRenamed("doc_id", f"{side}doc_id"), f"{side}doc_id")
-        regions = regions.withColumn(f"{side}excerpt", F.expr(excerpt)).drop("text")
-    return regions
+def _with_excerpts(runs: DataFrame, sides: Sequence[str], stretches: DataFrame) -> DataFrame:
+    """Add each side's text as its `excerpt`; only the documents that are involved are shuffled."""
+    runs = materialize(runs)
+    involved = runs.select(F.explode(F.array(*(f"{side}doc_id" for side in sides))).alias("doc_id"))
+    stretches, found = select_ids(stretches, involved.distinct()), runs
+    for side in sides:
+        doc_id, start, end = (side + name for name in ("doc_id", "start", "end"))
+        texts = stretches.withColumnRenamed("doc_id", doc_id)
+        excerpt = f"string(substr(binary(text), {start} - offset + 1, {end} - {start}))"
+        found = (
+            lookup(found, texts, doc_id, "inner", keys_from=runs)
+            .where(f"{start} < offset + octet_length(text) AND {end} > offset")
+            .withColumn(start, F.greatest(start, "offset"))
+            .withColumn(f"{side}excerpt", F.expr(excerpt))
+            .drop("offset", "text")
+        )
+    return found
+
+
+def _in_doubt(shared: DataFrame, passages: DataFrame) -> DataFrame:
+    """The matched windows that no passage covers yet, and all windows that could be their source.
+
+    A window inside a verbatim repeat is no such source, since its own source stands for it.
+    """
+    covers = passages.groupBy("doc_id").agg(F.expr("collect_set((start, end, verbatim)) AS covers"))
+    around = "array_max(filter(covers, c -> c.start <= start AND end <= c.end).verbatim)"
+    marked = shared.join(covers, "doc_id", "left").withColumn("verbatim", F.expr(around))
+    marked = materialize(marked.where("verbatim IS NOT TRUE").drop("covers"))
+    wanted = marked.where("verbatim IS NULL AND doc_id > source_doc_id").select("min_hash")
+    return lookup(marked, materialize(wanted.distinct()), "min_hash", "semi")
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Drop the passages that lie within another; of equal ones, that of the least source stays."""
+    order = "start", F.desc("end"), "source_doc_id", "source_start", "source_end"
+    before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reaching = passages.withColumn("reach", F.max("end").over(before))
+    return reaching.where("reach IS NULL OR end > reach").drop("reach")
+
+
+def _passages(docs: DataFrame, repeat: Repeat, searches: Sequence[_Search]) -> DataFrame:
+    stretches, found = docs.withColumn("offset", F.lit(0)), []
+    both, own = ("source_", ""), ("",)
+    for search in searches:
+        shared = _shared_windows(stretches, search, repeat.min_words)
+        runs = _runs(_matches(shared), both, search.min_votes)
+        found.append(materialize(verify_passages(_with_excerpts(runs, both, stretches), repeat)))
+        if search == searches[-1]:
+            break
+        runs = _runs(_in_doubt(shared, union_all(found)), own, search.min_votes)
+        excerpts = _with_excerpts(runs, own, stretches).select("doc_id", "excerpt", "start")
+        stretches, n_stretches = materialize_counted(excerpts.toDF("doc_id", "text", "offset"))
+        if not n_stretches:
+            break
+    return _outermost(union_all(found))
 
 
 def find_repeated_passages(
@@ -112,26 +183,31 @@ def find_repeated_passages(
     """One row per passage of at least `min_words` that repeats one in a document of lower id.
 
     The columns are `doc_id`, `start`, `end`, `n_words`, `source_doc_id`, `source_start`,
-    `source_end` and `similarity`. Places count UTF-8 bytes from 0, without the end; passages may
-    overlap. The similarity is the exact Jaccard of their `width`-word shingles, A-Z lower-cased.
+    `source_end`, `similarity` and `verbatim`. Places count UTF-8 bytes from 0, without the end;
+    passages may overlap, but none lies within another. The similarity is the exact Jaccard of
+    their `width`-word shingles, with A-Z lower-cased, and `verbatim` means that all words agree.
 
-    A passage is verified if `min_votes` of the hash functions name the same source. With the
-    defaults that misses one in 150 of the shortest passages at the threshold, and longer or closer
-    ones less. A vote is lost to an even earlier document that holds just that shingle.
+    Every run of `min_words` that an earlier document holds word for word is covered, whatever else
+    is in the corpus. An edited passage needs `min_votes` equal min-hashes. With the defaults one in
+    150 of the shortest passages at the threshold lacks them, and longer or closer ones less often.
 
     Texts of any length are searched whole. Null, empty and short texts, rows with a null id, and
     empty tables give nothing. Rows that share an id count as one document, which cannot repeat
-    itself.
+    itself. Other columns are ignored.
     """
-    if not (0 < width <= min_words and 0 < min_votes <= n_hashes and 0 < similarity <= 1):
-        raise ValueError("need 0 < width <= min_words, 0 < min_votes <= n_hashes, 0 < similarity <= 1")
+    if not (0 < width <= min_words and 0 < min_votes <= n_hashes):
+        raise ValueError("need 0 < width <= min_words and 0 < min_votes <= n_hashes")
+    if not 0 < similarity <= 1:
+        raise ValueError("the similarity must be above 0 and at most 1")
+    searches = [
+        _Search(width, n_hashes, min_votes),
+        # Runs of so many words hardly ever agree by chance, even in a very large corpus.
+        _Search(max(width, min_words // 4), n_hashes, min_votes=1),
+        _Search(min_words, n_hashes=1, min_votes=1),
+    ]
     docs = id_and_text(docs).where("doc_id IS NOT NULL")
-    shape = {"width": width, "size": min_words - width + 1}
-    cut = partial(_windows, **shape, n_hashes=n_hashes, schema=arrow_schema(_WINDOW_FIELDS))
-    regions = materialize(_regions(_matches(docs.mapInArrow(cut, _WINDOW_FIELDS)), min_votes))
-    schema = arrow_schema(VERIFIED_FIELDS)
-    verify = partial(verify_passages, **shape, threshold=similarity, schema=schema)
-    return _with_excerpts(regions, docs).mapInArrow(verify, VERIFIED_FIELDS).distinct()
+    build = partial(_passages, docs, Repeat(min_words, width, similarity), searches)
+    return materialize_alone(docs.sparkSession, build)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

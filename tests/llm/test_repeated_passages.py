@@ -1,5 +1,8 @@
 """Compact windows against enumerating all passages, and repeats planted in made-up prose."""
 
+import re
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
@@ -31,6 +34,22 @@ def assert_all_are_true_repeats(passages, texts):
         first, second = set(shingles(own, 5)), set(shingles(source, 5))
         assert row.source_doc_id < row.doc_id and row.n_words == len(own) >= 50
         assert row.similarity == len(first & second) / len(first | second) >= 0.8
+        assert row.verbatim == (own == source)
+
+
+def assert_all_verbatim_runs_are_covered(passages, texts):
+    spans, seen, n_runs = defaultdict(list), set(), 0
+    for row in passages:
+        spans[row.doc_id].append(range(row.start, row.end))
+    for doc_id, text in sorted(texts.items()):
+        starts = [word.start() for word in re.finditer(rb"\S+", text.encode())]
+        runs = list(map(hash, shingles(words(text), 50)))
+        for first, last, run in zip(starts, starts[49:], runs):
+            if run in seen:
+                n_runs += 1
+                assert any(first in span and last in span for span in spans[doc_id])
+        seen.update(runs)
+    assert n_runs
 
 
 @pytest.mark.parametrize("n_values", [3, 10**6])
@@ -65,6 +84,23 @@ def test_exact_and_edited_passages_are_found_and_shorter_ones_are_not(spark):
     assert len(covered) >= 0.95 * len(texts[105].encode())
 
 
+def test_earlier_documents_that_quote_only_fragments_hide_no_repeat(spark):
+    def fragments(text, length):
+        runs = shingles(text.split(), length)
+        return [f"{prose(500 + n, 30)} {' '.join(run)} {prose(700 + n, 30)}" for n, run in enumerate(runs)]
+
+    copied, changed = prose(1, 55), prose(2, 120)
+    quotes = [*fragments(copied, 30), *fragments(changed, 7)]
+    texts = dict(enumerate(quotes))
+    texts |= {n: f"{prose(n, 70)} a{n} {copied} b{n} {prose(n + 10, 70)}" for n in (1000, 1001, 1002)}
+    texts |= {2000: f"{prose(2000, 60)} {changed}", 2001: edited(changed, 40, 80)}
+    passages = find_repeated_passages(documents(spark, list(texts.items()))).collect()
+    assert_all_are_true_repeats(passages, texts)
+    assert_all_verbatim_runs_are_covered(passages, texts)
+    late = {(row.doc_id, row.source_doc_id, row.n_words) for row in passages if row.doc_id >= 1000}
+    assert late == {(1001, 1000, 55), (1002, 1000, 55), (2001, 2000, 120)}
+
+
 def test_odd_rows_keep_their_text_and_lose_only_what_repeats(spark):
     tail, stutter = " ".join(LONG.split()[-60:]), " ".join(["ha"] * 3000)
     added = [(2**62 + 1, f"é {tail} ü"), (20, stutter), (21, stutter), (21, stutter)]
@@ -88,13 +124,8 @@ def test_an_empty_table_has_no_repeats(spark):
     assert find_repeated_passages(documents(spark, [])).count() == 0
 
 
-def test_the_job_finds_every_document_that_repeats_fifty_words(spark, medium_data):
+def test_the_job_covers_every_run_of_fifty_words_that_repeats(spark, medium_data):
     texts = {row["doc_id"]: row["text"] for row in read_rows(medium_data, "documents")}
-    seen, repeating = set(), set()
-    for doc_id, text in sorted(texts.items()):
-        runs = set(map(hash, shingles(words(text), 50)))
-        repeating |= {doc_id} if runs & seen else set()
-        seen |= runs
     passages = queries.repeated_passages(spark, medium_data).collect()
     assert_all_are_true_repeats(passages, texts)
-    assert repeating and repeating <= {row.doc_id for row in passages}
+    assert_all_verbatim_runs_are_covered(passages, texts)
