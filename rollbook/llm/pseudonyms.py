@@ -1,6 +1,6 @@
 """Replace personal numbers, dates and addresses by keyed pseudonyms of the same format.
 
-A value is replaced only if it is valid, and its pseudonym is valid too and just as long. Under one
+A value is validated before it is replaced, and its pseudonym is as valid and just as long. Under one
 key the mapping is one to one, so equal values stay linked across documents and runs with no table
 of values and no shuffle. Whoever holds the key can reverse it.
 """
@@ -22,7 +22,11 @@ from rollbook.llm.corpus import id_and_text, per_text
 from rollbook.llm.feistel import Feistel
 
 _FIELDS = "text string, spans array<struct<kind: string, start: int, length: int>>"
-_ALPHANUMERIC = re.compile("[0-9A-Za-z]")
+# A symbol is replaced by one of its own alphabet; the last is the accented letters of Latin-1.
+_ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+_ALPHABET_OF = {symbol: alphabet for alphabet in _ALPHABETS for symbol in alphabet}
+_ALPHANUMERIC = re.compile("[0-9A-Za-zÀ-ÖØ-Þà-öø-þ]")
+_USUAL_CARD_DIGITS = 16
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serial numbers that United States social security numbers can have.
@@ -40,13 +44,12 @@ def _in_layout_of(value: str, symbols: Iterable[str]) -> str:
 
 
 def _permuted(symbols: str, cipher: Feistel, tweak: str) -> str:
-    alphabets = [string.digits if s.isdigit() else string.ascii_lowercase for s in symbols]
-    return "".join(cipher.fields(symbols, alphabets, tweak))
+    return "".join(cipher.fields(symbols, [_ALPHABET_OF[symbol] for symbol in symbols], tweak))
 
 
-def _luhn_digit(digits: str) -> str:
+def _luhn_digit(digits: str) -> int:
     weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(digits)))
-    return str(-sum(sum(divmod(product, 10)) for product in weighted) % 10)
+    return -sum(sum(divmod(product, 10)) for product in weighted) % 10
 
 
 def _iban_digits(country: str, account: str) -> str:
@@ -55,11 +58,13 @@ def _iban_digits(country: str, account: str) -> str:
 
 
 def _card(value: str, cipher: Feistel) -> str | None:
+    """A mistyped card gives the real one away, so it is replaced too and stays just as wrong."""
     digits = _symbols(value)
-    if _luhn_digit(digits[:-1]) != digits[-1]:
+    error = int(digits[-1]) - _luhn_digit(digits[:-1])
+    if error and len(digits) != _USUAL_CARD_DIGITS:
         return None
     body = digits[0] + _permuted(digits[1:-1], cipher, f"card {digits[0]}")
-    return _in_layout_of(value, body + _luhn_digit(body))
+    return _in_layout_of(value, f"{body}{(_luhn_digit(body) + error) % 10}")
 
 
 def _iban(value: str, cipher: Feistel) -> str | None:
@@ -115,9 +120,9 @@ def _email(value: str, cipher: Feistel) -> str | None:
 
 # What each kind of value looks like, and the function that validates and replaces it.
 _KINDS = {
-    "email": (r"[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    "email": (r"[\wÀ-ÿ.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
-    "card": (r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    "card": (r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})|\d{16}", _card),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
     "ipv4": (r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ipv4),
     "date": (r"\d{4}[-./]\d\d[-./]\d\d|\d\d[-./]\d\d[-./]\d{4}", _date),
@@ -164,10 +169,12 @@ def _rewritten(cipher: Feistel) -> Column:
 def pseudonym_report(docs: DataFrame, key: bytes) -> DataFrame:
     """Per row: `doc_id`, the new `text`, the `spans` replaced (in code points) and `n_replaced`.
 
-    Replaced are payment cards (Luhn check), IBANs (modulo 97), social security numbers, telephone
-    numbers, IPv4 addresses, e-mail addresses, and real days from 1900 to 2099 written in eight
-    digits with the year or the day first. Texts of any length are searched whole; a null text
-    comes back empty. Rows are handled one by one, so repeated rows and null ids all come back.
+    Replaced are payment cards (Luhn check, which sixteen digits may also fail), IBANs (modulo 97),
+    social security numbers, telephone numbers, IPv4 addresses, e-mail addresses, and real days from
+    1900 to 2099 written in eight digits with the year or the day first.
+
+    Texts of any length are searched whole; a null text comes back empty. Rows are handled one by
+    one, so repeated rows and null ids all come back, and no rows give none. Other columns are ignored.
     """
     rewritten = id_and_text(docs).select("doc_id", _rewritten(Feistel(key)).alias("new"))
     return rewritten.selectExpr("doc_id", "new.*", "size(new.spans) AS n_replaced")

@@ -27,7 +27,7 @@ VALID = [
     ("email", "Jo.Doe+7@mail.example.org"),
 ]
 INVALID = [
-    "4111 1111 1111 1112",
+    "3782-822463-10006",
     "GB83 WEST 1234 5698 7654 32",
     "666-09-9999",
     "192.0.2.256",
@@ -79,6 +79,19 @@ def test_invalid_values_are_left_alone(spark):
     assert [(row.text, row.n_replaced) for row in report(spark, INVALID)] == [(t, 0) for t in INVALID]
 
 
+def test_a_mistyped_card_is_hidden_and_stays_one_digit_from_the_real_one(spark):
+    real, mistyped = (row.text for row in report(spark, ["4111111111111111", "4111111111111112"]))
+    assert mistyped[:-1] == real[:-1] != "411111111111111"
+    assert int(mistyped[-1]) == (int(real[-1]) + 1) % 10
+
+
+def test_accented_letters_of_an_address_are_replaced_and_restored(spark):
+    docs = documents(spark, [(1, "Ñúñé.Weiß@example.org")])
+    hidden = pseudonymise(docs, KEY)
+    assert re.fullmatch(r"(?!Ñúñé)[À-Þ][à-þ]{3}\.[A-Z][a-z]{2}ß@[a-z]{7}\.org", hidden.first().text)
+    assert restore(hidden, KEY).collect() == docs.collect()
+
+
 def test_odd_rows_come_back_and_the_key_restores_every_text(spark):
     personal = " ; ".join(value for _, value in VALID)
     rows = [*ODD_ROWS, (30, f"{LONG} {personal}"), (None, personal), (31, "12 " * 50_000)]
@@ -89,12 +102,13 @@ def test_odd_rows_come_back_and_the_key_restores_every_text(spark):
     assert pseudonymise(documents(spark, []), KEY).collect() == []
 
 
-def test_the_job_warns_of_its_trial_key_and_leaves_no_address_or_telephone(spark, medium_data):
+def test_the_job_warns_of_its_trial_key_and_leaves_no_address_telephone_or_card(spark, medium_data):
     with pytest.warns(UserWarning, match=queries.SECRET_SETTING):
         texts = dict(queries.pseudonymised_texts(spark, medium_data).select("doc_id", "text").collect())
+    personal = r"\S+@\S+|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|\b\d{16}\b"
     values = [
         (row["doc_id"], value)
         for row in read_rows(medium_data, "documents")
-        for value in re.findall(r"\S+@\S+|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+", row["text"])
+        for value in re.findall(personal, row["text"])
     ]
     assert values and not any(value in texts[doc_id] for doc_id, value in values)
