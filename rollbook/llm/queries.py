@@ -129,7 +129,6 @@ def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's main measures, and whether the weighted votes of the rules keep it."""
-    docs = read_table(spark, folder, "documents")
-    judged = weak_supervision.judge_quality(docs, weak_supervision.fit_label_model(docs))
+    judged = weak_supervision.judge_quality(read_table(spark, folder, "documents"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.selectExpr("doc_id", *measures, "unusable AS base_failed", "kept", "p_good")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import id_and_text
 from rollbook.llm.text_measures import text_measures
+from rollbook.sources.scratch import materialize
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
 
@@ -104,41 +105,51 @@ def estimate(rules: Sequence[Rule], patterns: np.ndarray, counts: np.ndarray) ->
 
 
 def _with_votes(docs: DataFrame, carried: Column, rules: Sequence[Rule]) -> DataFrame:
+    if not 0 < len(rules) <= _MAX_RULES:
+        raise ValueError(f"give between 1 and {_MAX_RULES} rules")
     measured = docs.select(carried.alias("carried"), text_measures().alias("measures"))
     votes = F.array(*(rule.vote() for rule in rules))
     return measured.select("carried", "measures.*").withColumn("votes", votes)
 
 
-def fit_label_model(docs: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
-    """Estimate the reliability of the rules from their votes on all documents, in one scan."""
-    if not 0 < len(rules) <= _MAX_RULES:
-        raise ValueError(f"give between 1 and {_MAX_RULES} rules")
-    voted = _with_votes(id_and_text(docs), F.col("doc_id"), rules)
+def _fitted(voted: DataFrame, rules: Sequence[Rule]) -> LabelModel:
     tally = sorted(voted.groupBy("votes").count().collect())
     patterns = np.array([votes for votes, _ in tally], int).reshape(-1, len(rules))
     return estimate(rules, patterns, np.array([count for _, count in tally], float))
 
 
-def _judged(docs: DataFrame, carried: Column, model: LabelModel, threshold: float) -> DataFrame:
+def _with_verdicts(voted: DataFrame, model: LabelModel, threshold: float) -> DataFrame:
     return (
-        _with_votes(docs, carried, model.rules)
-        .withColumn("p_good", model.probability_good(F.col("votes")))
+        voted.withColumn("p_good", model.probability_good(F.col("votes")))
         .withColumn("unusable", F.expr(UNUSABLE))
         .withColumn("kept", ~F.col("unusable") & (F.col("p_good") >= threshold))
     )
 
 
-def judge_quality(docs: DataFrame, model: LabelModel, threshold: float = 0.5) -> DataFrame:
+def fit_label_model(docs: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
+    """Estimate the reliability of the rules from their votes on all documents, in one scan."""
+    return _fitted(_with_votes(id_and_text(docs), F.col("doc_id"), rules), rules)
+
+
+def judge_quality(
+    docs: DataFrame, model: LabelModel | None = None, threshold: float = 0.5
+) -> DataFrame:
     """Per row: `doc_id`, its measures, the rules' `votes`, `p_good`, `unusable` and `kept`.
 
-    A document is kept if it is not `UNUSABLE` and `p_good` reaches the threshold, even if some
-    rules object. Texts of any length are measured whole; null and empty ones are unusable. Rows
-    are judged one by one, so repeated rows and null ids all come back, and no rows give none.
+    Without a `model`, one is fitted to the votes of `RULES` from the same scan. A document is kept
+    if it is not `UNUSABLE` and `p_good` reaches the threshold, even if some rules object.
+
+    Texts of any length are measured whole; null and empty ones are unusable. Rows are judged one by
+    one, so repeated rows and null ids all come back, and no rows give none. Other columns are ignored.
     """
-    judged = _judged(id_and_text(docs), F.col("doc_id"), model, threshold)
-    return judged.withColumnRenamed("carried", "doc_id")
+    voted = _with_votes(id_and_text(docs), F.col("doc_id"), model.rules if model else RULES)
+    if model is None:
+        voted = materialize(voted)
+        model = _fitted(voted, RULES)
+    return _with_verdicts(voted, model, threshold).withColumnRenamed("carried", "doc_id")
 
 
 def drop_low_quality(docs: DataFrame, model: LabelModel, threshold: float = 0.5) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns and without a shuffle."""
-    return _judged(docs, F.struct("*"), model, threshold).where("kept").select("carried.*")
+    voted = _with_votes(docs, F.struct("*"), model.rules)
+    return _with_verdicts(voted, model, threshold).where("kept").select("carried.*")
