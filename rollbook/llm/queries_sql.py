@@ -2,7 +2,7 @@
 
 from rollbook.llm.queries import URL_RULES
 
-# The verdicts of pages that declare no aliases.
+# The verdicts of the rules alone, before any block is carried over to an alias.
 URL_RULE_VERDICTS = f"""
 WITH rules(suffix, prefix, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),
 parsed AS (

@@ -1,7 +1,9 @@
 """Filter pages by URL rules, and carry each block over to the aliases of the blocked address.
 
 Addresses are aliases if redirects or canonical links join them, in either direction and over any
-number of steps. Everything here is built-in Spark expressions, aggregations and joins.
+number of steps. Mirrors seldom declare such a link, so pages with the very same article have an
+implied one, as they do for a search engine. Everything here is built-in Spark expressions,
+aggregations and joins.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.columns import union_all
 from rollbook.operators.graphs import connected_components
 from rollbook.operators.joins import lookup
 from rollbook.sources.scratch import materialize
@@ -18,6 +21,8 @@ from rollbook.sources.scratch import materialize
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A domain name has at most this many labels, so no rule can name a longer suffix.
 _MAX_LABELS = 127
+# A shorter article may be a stock phrase, such as an error message, that unrelated pages share.
+_MIRRORED_CHARACTERS = 256
 _TRACKING_PARAMETER = r"(?<=[?&])(?:utm_[a-z]+|gclid|fbclid)=[^&]*&?"
 _INERT_HTML = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z))"
 _CANONICAL = (
@@ -92,6 +97,23 @@ def _declared_targets(html: Column, url: Column) -> Column:
     )
 
 
+def _article_digest(html: Column) -> Column:
+    """A digest of all from the first `<article` to the last `</article`, if that is long enough."""
+    article = F.regexp_extract(html, r"(?is)\A(?>.*?<article\b)(.*)</article", 1)
+    return F.when(F.length(article) >= _MIRRORED_CHARACTERS, F.unhex(F.sha2(article, 256)))
+
+
+def _links(pages: DataFrame, redirects: DataFrame | None) -> DataFrame:
+    """`url` and `target` of all redirects and canonical links; mirrors point to their least URL."""
+    declared = pages.select("url", F.explode("targets").alias("target"))
+    articles = pages.where(F.isnotnull("article") & (url_host(F.col("url")) != ""))
+    ends = articles.groupBy("article").agg(F.min("url").alias("target"), F.max("url").alias("last"))
+    originals = materialize(ends.where("target < last").drop("last"))
+    implied = lookup(articles.select("page_id", "url", "article"), originals, "article", "inner")
+    sources = [declared, implied] if redirects is None else [declared, implied, redirects]
+    return materialize(union_all(links.select("url", "target") for links in sources))
+
+
 def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """`url`, `rule` and `allowed` for each distinct URL that a rule fits; allow wins a tie."""
     suffixes = (
@@ -128,13 +150,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     rule allows one; `inherited_rule` then names the least such rule. Any other page is allowed.
 
     A URL that is null or has no host fits no rule and has no aliases, and null HTML has no links.
-    Each row gets one result, also if it is repeated or has a null id; other columns are ignored.
+    Each row gets one result, also if it is repeated or has a null id, and no rows give none. HTML
+    of any length is read whole, and other columns are ignored.
     """
     targets = _declared_targets(F.col("html"), F.col("url")).alias("targets")
-    pages = materialize(pages.select("page_id", "url", targets))
-    links = pages.select("url", F.explode("targets").alias("target"))
-    if redirects is not None:
-        links = links.union(redirects.select("url", "target"))
+    article = _article_digest(F.col("html")).alias("article")
+    pages = materialize(pages.select("page_id", "url", targets, article))
+    links = _links(pages, redirects)
     edges = links.select(_address(F.col("url")).alias("a"), _address(F.col("target")).alias("b"))
     classes = connected_components(edges.where("a != b"))
 
@@ -146,7 +168,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         .agg(F.bool_or("allowed").alias("any_allowed"), F.min("rule").alias("class_rule"))
         .where("NOT any_allowed")
     )
-    placed = _with_alias_class(pages, classes)
+    placed = _with_alias_class(pages.select("page_id", "url"), classes)
     judged = lookup(lookup(placed, blocked_classes, "alias_class"), ruled, "url", keys_from=pages)
     return judged.select(
         "page_id",

@@ -1,15 +1,16 @@
 """URL rules and their spread to aliases. All addresses and pages are made up."""
 
 import re
+from collections import defaultdict
 
 import pytest
 
 from rollbook.llm import queries
 from rollbook.llm.queries_sql import URL_RULE_VERDICTS
 from rollbook.llm.url_filter import judge_urls
-from tests.llm.support import run_sql
+from tests.llm.support import prose, run_sql
 from tests.support.spark import NO_BROADCAST, settings
-from tests.support.tables import bag
+from tests.support.tables import bag, read_rows
 
 RULES = [
     ("bad.test", "/", "block"),
@@ -31,6 +32,10 @@ def refresh(target):
     return f"<meta content='0; URL={target}' http-equiv='Refresh'>"
 
 
+def mirror(title, article):
+    return f"<h1>{title}</h1><ARTICLE class=x>\n{article}</ARTICLE><footer>{title}</footer>"
+
+
 # The URL and HTML of a page, then its rule, verdict and inherited rule.
 CASES = [
     ("https://A.BAD.test/x?q#f", None, "bad.test/", "block", None),
@@ -57,6 +62,14 @@ CASES = [
     (None, canonical("https://bad.test/"), None, "allow", None),
     ("", None, None, "allow", None),
     ("https://" + "a." * 5000 + "bad.test/", None, "bad.test/", "block", None),
+    ("https://bad.test/story", mirror("A", prose(1, 60)), "bad.test/", "block", None),
+    ("https://copy.test/story", mirror("B", prose(1, 60)), None, "block", "bad.test/"),
+    ("https://short.test/s", refresh("https://copy.test/story"), None, "block", "bad.test/"),
+    ("https://copy.test/other", mirror("B", prose(1, 61)), None, "allow", None),
+    ("!", mirror("C", prose(1, 60)), None, "allow", None),
+    ("https://bad.test/gone", mirror("A", "Not found"), "bad.test/", "block", None),
+    ("https://copy.test/gone", mirror("B", "Not found"), None, "allow", None),
+    ("https://open.test/", "<article>" * 10**5, None, "allow", None),
 ]
 HOPS = [f"https://hop{n}.test/" for n in range(20)] + ["https://bad.test/end"]
 
@@ -86,8 +99,14 @@ def test_no_pages_and_no_rules(spark):
     assert {row[:5] for row in rows} == {(1, "É.a:1", "/B c", None, "allow"), (2, "", "", None, "allow")}
 
 
-def test_the_job_applies_the_longest_rule_without_python(spark, medium_data):
-    columns, expected = run_sql(medium_data, URL_RULE_VERDICTS)
+def test_the_job_applies_the_longest_rule_and_blocks_mirrors_without_python(spark, medium_data):
+    columns, by_rules = run_sql(medium_data, URL_RULE_VERDICTS)
+    article = {p["page_id"]: p["html"].split("article>")[1] for p in read_rows(medium_data, "pages")}
+    rulings = defaultdict(set)
+    for page_id, _, _, rule, verdict in by_rules:
+        if rule and len(article[page_id]) > 256:
+            rulings[article[page_id]].add(verdict)
+    expected = [(*r[:4], "block") if rulings[article[r[0]]] == {"block"} else r for r in by_rules]
     result = queries.url_verdicts(spark, medium_data)
-    assert bag(result.select(columns)) == bag(expected)
+    assert bag(result.select(columns)) == bag(expected) != bag(by_rules)
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().toString())
