@@ -22,27 +22,35 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+class Examples(NamedTuple):
+    """Sparse rows: the `features` that each example has, and for all of these their `amounts`."""
+
+    features: Ragged
+    amounts: np.ndarray
+
+
 class LinearClassifier(NamedTuple):
-    """One weight per feature and a bias; an example is the list of the features that it has."""
+    """One weight per feature, and a bias."""
 
     weights: np.ndarray
     bias: float
 
-    def scores(self, examples: Ragged) -> np.ndarray:
+    def scores(self, examples: Examples) -> np.ndarray:
         """A number from 0 to 1 for each example, at least a half for a positive."""
-        return _sigmoid(examples.sums(self.weights[examples.values]) + self.bias)
+        features, amounts = examples
+        return _sigmoid(features.sums(self.weights[features.values] * amounts) + self.bias)
 
 
-def _loss_as_negatives(model: LinearClassifier, examples: Ragged) -> tuple[float, np.ndarray]:
+def _loss_as_negatives(model: LinearClassifier, examples: Examples) -> tuple[float, np.ndarray]:
     """The mean sigmoid loss and its gradient, bias last. As positives, the loss is one less it."""
-    scores = model.scores(examples)
+    (features, amounts), scores = examples, model.scores(examples)
     slopes = scores * (1 - scores) / len(scores)
-    by_feature = np.bincount(examples.values, np.repeat(slopes, examples.sizes), len(model.weights))
+    by_feature = np.bincount(features.values, slopes[features.owners] * amounts, len(model.weights))
     return scores.mean(), np.append(by_feature, slopes.sum())
 
 
 def corrected_risks(
-    model: LinearClassifier, positives: Ragged, unlabelled: Ragged, prior: float
+    model: LinearClassifier, positives: Examples, unlabelled: Examples, prior: float
 ) -> tuple[float, float, np.ndarray]:
     """The estimated risks on positives and on negatives, and the gradient to descend."""
     on_positives, positive_slope = _loss_as_negatives(model, positives)
@@ -54,8 +62,8 @@ def corrected_risks(
 
 
 def fit_classifier(
-    positives: Ragged,
-    unlabelled: Ragged,
+    positives: Examples,
+    unlabelled: Examples,
     n_features: int,
     prior: float,
     steps: int = 300,
@@ -66,7 +74,8 @@ def fit_classifier(
         raise ValueError("the class prior must lie between 0 and 1")
     values = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
     momentum, variance = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, steps + 1 if len(positives.sizes) and len(unlabelled.sizes) else 0):
+    has_examples = len(positives.features.sizes) and len(unlabelled.features.sizes)
+    for step in range(1, steps + 1 if has_examples else 0):
         model = LinearClassifier(values[:-1], values[-1])
         slope = corrected_risks(model, positives, unlabelled, prior)[2]
         slope[:-1] += weight_decay * model.weights

@@ -1,9 +1,9 @@
 """Score toxicity from confirmed toxic examples and unlabelled text, with no clean examples.
 
 The terms of a text are its words and their beginnings. *Cues* are the terms that the confirmed
-examples hold significantly more often than the whole corpus does. A linear model over the presence
-of cues, so that a long text cannot dilute an insult, is trained on the non-negative
-positive-unlabelled risk.
+examples hold significantly more often than the whole corpus does. A linear model over the cues is
+trained on the non-negative positive-unlabelled risk. It sees that a cue is present, so a long text
+cannot dilute an insult, and how dense it is, so a word that is mostly harmless need not condemn it.
 """
 
 from __future__ import annotations
@@ -20,17 +20,18 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import arrays
 from rollbook.llm.arrays import Ragged
-from rollbook.llm.corpus import count_keys, frequent_keys, id_and_text, per_text, select_ids
-from rollbook.llm.positive_unlabelled import LinearClassifier, fit_classifier
+from rollbook.llm.corpus import count_keys, id_and_text, per_text, select_ids
+from rollbook.llm.positive_unlabelled import Examples, LinearClassifier, fit_classifier
 from rollbook.sources.scratch import materialize, materialize_counted
 
 _LETTERS = arrays.byte_set(string.ascii_letters.encode() + bytes(range(0x80, 0x100)))
 _STEM_BYTES = (4, 5, 6, 7)
-_CANDIDATES_PER_CUE = 256
+# Densities are per so many terms, about a hundred words, and smoothed by as many.
+_DENSITY_TERMS = 300
 
 
 class ToxicityModel(NamedTuple):
-    """The hashes of the cues, and a classifier with one weight for each."""
+    """The hashes of the cues, and a classifier with two weights for each."""
 
     cues: np.ndarray
     classifier: LinearClassifier
@@ -52,6 +53,19 @@ def _numbered_terms(texts: pa.Array, among: pd.Index) -> Ragged:
     return Ragged(places, terms.bounds).where(places >= 0).distinct()
 
 
+def _features(texts: pa.Array, cues: pd.Index) -> Examples:
+    """Feature `2 * n` is the presence of cue `n` in a text, and the next one is its density."""
+    terms, n_cues = _terms(texts), max(len(cues), 1)
+    places = cues.get_indexer(terms.values)
+    found = Ragged(places, terms.bounds).where(places >= 0)
+    pairs, counts = np.unique(found.owners * n_cues + found.values, return_counts=True)
+    text, cue = np.divmod(pairs, n_cues)
+    densities = counts * _DENSITY_TERMS / (terms.sizes[text] + _DENSITY_TERMS)
+    features = np.column_stack([2 * cue, 2 * cue + 1]).ravel()
+    amounts = np.column_stack([np.ones(len(cue)), densities]).ravel()
+    return Examples(Ragged(features, 2 * text.searchsorted(np.arange(len(texts) + 1))), amounts)
+
+
 def _sample(docs: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
     """At most `limit` documents with one of these ids, the same ones in every run."""
     draw = F.expr("pmod(xxhash64(doc_id), 1000000007) / 1000000007")
@@ -61,11 +75,10 @@ def _sample(docs: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
     return chosen.groupBy("doc_id").agg(F.max("text").alias("text"))
 
 
-def _cues(docs: DataFrame, positives: DataFrame, limit: int) -> np.ndarray:
-    """The terms whose excess among the distinct positives is too large for chance, best first."""
+def _cues(docs: DataFrame, positives: DataFrame) -> np.ndarray:
+    """All terms whose excess among the distinct positives is too large for chance."""
     distinct, n_positives = materialize_counted(positives.dropDuplicates(["text"]))
-    in_positives = count_keys(distinct, lambda texts: _terms(texts).distinct()).where("n > 1")
-    candidates = frequent_keys(materialize(in_positives), _CANDIDATES_PER_CUE * limit)
+    candidates = count_keys(distinct, lambda texts: _terms(texts).distinct()).where("n > 1")
     keys, observed = (column.to_numpy() for column in candidates.toArrow().sort_by("key").columns)
     terms = keys.view(np.uint64)
 
@@ -73,17 +86,23 @@ def _cues(docs: DataFrame, positives: DataFrame, limit: int) -> np.ndarray:
     n_holders = in_corpus.toArrow().sort_by("key")["n"].to_numpy()
     expected = n_holders * n_positives / max(docs.count(), 1)
     surprise = (observed * np.log(observed / expected) - observed + expected) * (observed > expected)
-    best = np.argsort(-surprise, kind="stable")[:limit]
     # Chance gives a term so much surprise with a probability of about a tenth of `exp(-surprise)`.
-    return terms[best[surprise[best] > np.log(len(terms) / 10 + 1)]]
+    return terms[surprise > np.log(len(terms) / 10 + 1)]
 
 
-def _examples(docs: DataFrame, cues: np.ndarray) -> Ragged:
+def _examples(sample: DataFrame, cues: np.ndarray) -> Examples:
     among = pd.Index(cues)
-    held = per_text(lambda texts: {"cues": _numbered_terms(texts, among).to_arrow()}, "cues array<int>")
-    rows = docs.select("doc_id", held["cues"].alias("cues")).toArrow().sort_by("doc_id")
-    lists = rows["cues"].combine_chunks()
-    return Ragged(lists.flatten().to_numpy(), arrays.bounds_of(lists.value_lengths().to_numpy()))
+
+    def describe(texts: pa.Array) -> dict[str, pa.Array]:
+        features, amounts = _features(texts, among)
+        amounts = Ragged(amounts, features.bounds)
+        return {"features": features.to_arrow(), "amounts": amounts.to_arrow()}
+
+    example = per_text(describe, "features array<int>, amounts array<double>").alias("example")
+    rows = sample.select("doc_id", example).select("doc_id", "example.*").toArrow()
+    _, features, amounts = (column.combine_chunks() for column in rows.sort_by("doc_id").columns)
+    bounds = arrays.bounds_of(features.value_lengths().to_numpy())
+    return Examples(Ragged(features.flatten().to_numpy(), bounds), amounts.flatten().to_numpy())
 
 
 def fit_toxicity(
@@ -92,20 +111,19 @@ def fit_toxicity(
     prior: float,
     max_positives: int = 20_000,
     max_unlabelled: int = 50_000,
-    n_cues: int = 2048,
 ) -> ToxicityModel:
     """Learn from `docs`, of which those with a `doc_id` in `confirmed` are known to be toxic.
 
     `prior` is the share of all documents that is toxic. Term frequencies come from all of `docs`.
-    The classifier has at most `n_cues` weights, and is fitted on the cues of random samples of at
-    most `max_positives` confirmed and `max_unlabelled` arbitrary documents. An id counts once in a
-    sample, and null not at all. Without confirmed documents every text scores the prior.
+    The classifier is fitted on the cues of random samples of at most `max_positives` confirmed and
+    `max_unlabelled` arbitrary documents. An id counts once in a sample, and null not at all.
+    Without confirmed documents every text scores the prior.
     """
     docs = id_and_text(docs)
     positives = materialize(_sample(docs, confirmed, max_positives))
-    cues = _cues(docs, positives, n_cues)
+    cues = _cues(docs, positives)
     unlabelled = _examples(_sample(docs, docs, max_unlabelled), cues)
-    classifier = fit_classifier(_examples(positives, cues), unlabelled, len(cues), prior)
+    classifier = fit_classifier(_examples(positives, cues), unlabelled, 2 * len(cues), prior)
     return ToxicityModel(cues, classifier)
 
 
@@ -113,11 +131,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: `doc_id` and a `score` from 0 to 1, which is at least a half for a toxic text.
 
     The score depends on the whole text alone. A null or empty text scores like any other without
-    cues. Rows are scored one by one, so repeated rows and null ids all come back.
+    cues. Rows are scored one by one, so repeated rows and null ids all come back, and no rows give
+    none. Other columns are ignored.
     """
     among, classifier = pd.Index(model.cues), model.classifier
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:
-        return {"score": classifier.scores(_numbered_terms(texts, among))}
+        return {"score": classifier.scores(_features(texts, among))}
 
     return id_and_text(docs).select("doc_id", per_text(score, "score double")["score"].alias("score"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import arrays, queries
 from rollbook.llm.arrays import Ragged
-from rollbook.llm.positive_unlabelled import corrected_risks, fit_classifier
+from rollbook.llm.positive_unlabelled import Examples, corrected_risks, fit_classifier
 from rollbook.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.support import LONG, ODD_ROWS, documents, prose
 from tests.support.tables import bag, read_rows
@@ -16,7 +16,8 @@ ROWS = [(n, f"{prose(n, 40)} {INSULTS[n % 3] * (n % 5 == 0)}!") for n in range(1
 
 
 def examples(present):
-    return Ragged(np.nonzero(present)[1], arrays.bounds_of(present.sum(axis=1)))
+    features = Ragged(np.nonzero(present)[1], arrays.bounds_of(present.sum(axis=1)))
+    return Examples(features, np.ones(present.sum()))
 
 
 def ids(spark, values):
@@ -51,8 +52,8 @@ def test_the_job_is_accurate_on_held_out_documents(spark, large_data):
     toxic = {row["doc_id"]: row["toxic"] for row in read_rows(large_data, "labels")}
     scored = queries.toxicity_scores(spark, large_data).where("held_out").collect()
     counts = bag((toxic[row.doc_id], row.predicted) for row in scored if row.doc_id in toxic)
-    assert counts[1, 1] >= 0.85 * (counts[1, 1] + counts[1, 0])
-    assert counts[1, 1] >= 0.85 * (counts[1, 1] + counts[0, 1])
+    assert counts[1, 1] >= 0.88 * (counts[1, 1] + counts[1, 0])
+    assert counts[1, 1] >= 0.97 * (counts[1, 1] + counts[0, 1])
 
 
 def test_held_out_labels_change_no_score(spark, medium_data, tmp_path):
