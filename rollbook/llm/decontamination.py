@@ -112,7 +112,8 @@ def find_leaks(
     is reported, by its number of words from the start.
 
     Texts of any length are searched whole. Null or empty texts, items of fewer than five words and
-    empty tables match nothing. Rows that share an id, null included, are reported as one.
+    empty tables match nothing. Rows that share an id, null included, are reported as one. Other
+    columns of either table are ignored.
     """
     items, n_items = materialize_counted(_items(benchmark))
     weights = _weighted_shingles(items, n_items)

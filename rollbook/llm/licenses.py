@@ -59,7 +59,8 @@ def scan_licenses(
 
     `sentence_ids` lists the legal sentences in order, and `unmatched` those that no rule took.
     Texts of any length are read whole. One without a licence, empty or null, has empty lists and
-    null terms. Rows are read one by one, so repeated rows and null ids all come back.
+    null terms. Rows are read one by one, so repeated rows and null ids all come back, and no rows
+    give none. Other columns are ignored.
     """
     text = F.col("text")
     legal = F.transform(F.filter(F.split(text, _SENTENCE_END), _is_legal), _normalised)

@@ -94,8 +94,9 @@ def score_texts(
     """Per row: `doc_id`, and `<name>_n_events`, `_n_known` and `_log10_prob` for each named model.
 
     Texts of any length are scored whole. A null text is empty, and its only event is its end.
-    Each row is scored on its own, also if it is repeated or has a null id. A model trained on
-    nothing still gives finite scores. `broadcast_keys` changes the speed, never the result.
+    Each row is scored on its own, also if it is repeated or has a null id; no rows give none, and
+    other columns are ignored. A model trained on nothing still gives finite scores.
+    `broadcast_keys` changes the speed, never the result.
     """
     scores = _partial_scores(docs, models, broadcast_keys)
     calls = (partial(_score_terms, scores, name, model) for name, model in models.items())

@@ -9,6 +9,7 @@ import pytest
 from rollbook.llm import arrays, queries, superminhash, tiling
 from rollbook.llm.arrays import Ragged
 from rollbook.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from rollbook.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from tests.llm.support import (
     LONG,
     ODD_ROWS,
@@ -16,11 +17,12 @@ from tests.llm.support import (
     edited,
     ids_and_texts,
     prose,
+    run_sql,
     shingles,
     words,
 )
 from tests.support.spark import NO_BROADCAST, settings
-from tests.support.tables import bag, read_rows
+from tests.support.tables import bag
 
 
 def ragged(sets):
@@ -116,6 +118,7 @@ def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_the_job_agrees_with_all_pairs(spark, small_data):
-    rows = [(row["doc_id"], row["text"]) for row in read_rows(small_data, "documents")]
-    assert bag(queries.near_duplicates(spark, small_data)) == all_pairs_groups(rows, 3, 85)
+def test_the_job_agrees_with_all_pairs(spark, medium_data):
+    columns, expected = run_sql(medium_data, NEAR_DUPLICATE_GROUPS)
+    groups = queries.near_duplicates(spark, medium_data)
+    assert (groups.columns, bag(groups)) == (columns, bag(expected))
