@@ -12,21 +12,27 @@ from rollbook.reports.listings import with_details
 
 
 def headcount_rollup(stored: Tables) -> DataFrame:
-    """Enrolments and exact distinct students per year and at each `depth` of the structure."""
-    ancestors = ["id_institution", "composante_code", "id_mention"]
+    """Enrolments and exact distinct students per year and at each `depth` of the structure.
+
+    Each student's distinct paths are brought together first. They are then cut to every depth and
+    counted where they lie, so the copies for the subtotals are never shuffled.
+    """
+    ancestors, student = ["id_institution", "composante_code", "id_mention"], STUDENTS.key
     path = ["annee_universitaire", *ancestors, "id_parcours"]
-    enrolments = stored[ENROLMENTS.name].drop("niveau", "formation")
+    cut = {name: F.when(F.col("depth") > step, F.col(name)) for step, name in enumerate(path)}
     counts = (
-        with_details(enrolments, stored, *ancestors)
-        .rollup(*path)
-        .agg(
-            (len(path) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("enrolments"),
-            F.count_distinct(STUDENTS.key).alias("students"),
-        )
+        with_details(stored[ENROLMENTS.name].drop("niveau", "formation"), stored, *ancestors)
+        .groupBy(student, *path)
+        .count()
+        .repartition(student)
+        .selectExpr("*", f"explode(sequence(0, {len(path)})) AS depth")
+        .withColumns(cut)
+        .groupBy(student, "depth", *path)
+        .agg(F.sum("count").alias("count"))
+        .groupBy("depth", *path)
+        .agg(F.sum("count").alias("enrolments"), F.count(student).alias("students"))
     )
-    measures = ["enrolments", "students"]
-    return with_grand_total(counts.select("depth", *path, *measures), measures, depth=0)
+    return with_grand_total(counts, ["enrolments", "students"], depth=0)
 
 
 def student_mix_by_field(stored: Tables) -> DataFrame:
