@@ -1,6 +1,6 @@
 """Learn to recognise one person under two student codes, without looking at the identity card.
 
-Shared cards only supply the training labels. Students whose details are all equal share a *profile*,
+Shared cards only supply the training labels. Students equal in all details share a *profile*,
 which is compared and scored once. Candidates are profiles that agree on one of several selective
 combinations of details, so that faults in a few details do not hide a pair; whether two are
 compared depends on those two alone. A logistic regression then weighs which details agree, nearly

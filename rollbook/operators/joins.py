@@ -27,7 +27,7 @@ def _key_hash(keys: Sequence[str]) -> str:
 
 
 def hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys]:
-    """The keys that are too frequent for one task, for several joins from one sample of the rows."""
+    """The keys that are too frequent for one task, for several joins from one sample."""
     found: list[dict] = [{} for _ in key_sets]
     if not key_sets or is_small(rows):
         return found

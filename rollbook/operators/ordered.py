@@ -58,7 +58,8 @@ def running_extremes(
 def with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's `place`, from 0, among the `n_rows` of its key, which must not be null."""
     numbered = with_sequence(rows, [*keys, *order])
-    slices = numbered.groupBy(*keys, "slice").agg(F.count("*").alias("n"), F.min("seq").alias("first"))
+    totals = F.count("*").alias("n"), F.min("seq").alias("first")
+    slices = numbered.groupBy(*keys, "slice").agg(*totals)
     of_key = Window.partitionBy(*keys)
     before = F.sum("n").over(of_key.orderBy("slice")) - F.col("n")
     totals = F.sum("n").over(of_key).alias("n_rows"), (before - F.col("first")).alias("shift")

@@ -71,7 +71,7 @@ def last_outcomes(target: Warehouse) -> dict[TableSpec, DataFrame]:
 
 
 def reject_history(target: Warehouse) -> DataFrame:
-    """All runs' rejects, with the `first_run` that had each and whether it `is_open` in the last."""
+    """All runs' rejects, with the `first_run` that had each and whether it still `is_open`."""
     runs = Window.partitionBy("entity", *POSITION)
     last_run = target.notes(REJECT_HISTORY)["run_number"]
     first, latest = F.min("run_number").over(runs), F.max("run_number").over(runs)

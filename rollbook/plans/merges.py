@@ -35,7 +35,8 @@ def _moved_enrolments(enrolments: DataFrame, members: DataFrame) -> DataFrame:
     holders = drop_null_keys(moved, SEAT).groupBy(*SEAT)
     seats = holders.agg(F.min(_CODE).alias("kept_as"), F.count("*").alias("n"))
     shared = materialize(seats.where("n > 1").drop("n"))
-    return materialize(lookup(moved, shared, SEAT).withColumn("kept_as", F.coalesce("kept_as", _CODE)))
+    seated = lookup(moved, shared, SEAT)
+    return materialize(seated.withColumn("kept_as", F.coalesce("kept_as", _CODE)))
 
 
 def merge_students(target: Warehouse) -> DataFrame:

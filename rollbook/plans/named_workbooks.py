@@ -59,5 +59,7 @@ def import_enrolment_workbooks(
     """Load years, students and enrolments, with the report of `import_structure_workbooks`."""
     kind = ENROLMENT_SHEET.kind
     return _run_phase(
-        {kind: enrolments}, target, lambda sheets: imports.load_enrolments(sheets[kind], target, run_id)
+        {kind: enrolments},
+        target,
+        lambda sheets: imports.load_enrolments(sheets[kind], target, run_id),
     )

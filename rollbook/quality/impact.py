@@ -19,7 +19,8 @@ def _moved_tracks(before: Tables, after: Tables) -> DataFrame:
     old, new = (with_details(tracks, tables, *_ANCESTORS) for tables in (before, after))
     steps = ", ".join(f"('{name}', old.{name} AS old, new.{name} AS new)" for name in _ANCESTORS)
     both = old.alias("old").join(new.alias("new"), TRACKS.key)
-    links = both.selectExpr(TRACKS.key, f"inline(array({steps})) AS (column_name, old_key, new_key)")
+    as_rows = f"inline(array({steps})) AS (column_name, old_key, new_key)"
+    links = both.selectExpr(TRACKS.key, as_rows)
     return links.where("old_key IS DISTINCT FROM new_key")
 
 

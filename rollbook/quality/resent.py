@@ -35,7 +35,8 @@ def resent_files(sheet: DataFrame) -> DataFrame:
             F.expr("array(bit_xor(xxhash64(1, content)), bit_xor(xxhash64(2, content))) AS rows"),
         )
     )
-    arrived = lookup(contents.select("src_file", "content"), files.select("src_file", "arrival"), "src_file")
+    arrivals = files.select("src_file", "arrival")
+    arrived = lookup(contents.select("src_file", "content"), arrivals, "src_file")
     firsts = arrived.groupBy("content").agg(F.expr("min(arrival).src_file AS src_file"))
     novelties = firsts.groupBy("src_file").agg(F.count("*").alias("n_new"))
     originals = files.groupBy("rows").agg(F.expr("min(arrival).src_file AS original"))

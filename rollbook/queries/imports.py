@@ -139,7 +139,8 @@ def import_into_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
     def seen_at(stage: str) -> DataFrame:
         seen = {name: spark.sql(f"SELECT * FROM {namespace}.{name}") for name in TABLES}
-        return materialize(drills.table_changes(data, seen).select(F.lit(stage).alias("stage"), "*"))
+        changes = drills.table_changes(data, seen)
+        return materialize(changes.select(F.lit(stage).alias("stage"), "*"))
 
     try:
         tables.register_in_catalog(target, namespace)

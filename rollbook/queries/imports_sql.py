@@ -90,7 +90,7 @@ IMPORT_RESUME_AFTER_STOP = statement(
     ),
 )
 
-_NEWEST_FILE = "SELECT src_file FROM raw_enrolments ORDER BY received_at DESC, src_file DESC LIMIT 1"
+_NEWEST_FILE = "SELECT arg_max(src_file, (received_at, src_file)) FROM raw_enrolments"
 
 IMPORT_SMALL_DELIVERY = statement(
     enrolment_import("new", where=f"src_file = ({_NEWEST_FILE})"),

@@ -47,6 +47,7 @@ def predict_missing_domaine(spark: SparkSession, folder: str) -> DataFrame:
 def merge_duplicate_students(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each person's student codes, and tell what became of every enrolment."""
     target = Dataset(spark, folder).trial_warehouse()
-    moved = merge_students(target).select("code_inscription", "old_code", "code_etudiant", "kept_as")
+    codes = ("code_inscription", "old_code", "code_etudiant", "kept_as")
+    moved = merge_students(target).select(*codes)
     details = ("nom", "prenoms", "naissance_date", "telephone", "mail", "cin")
     return with_details(moved, target, *details)

@@ -96,7 +96,8 @@ def structure_children_pages(stored: Tables, page_size: int = 100) -> DataFrame:
         for link in table.links:
             label = F.lit(link.parent)
             parents.append(stored[link.parent].select(label, TABLES[link.parent].key).toDF(*key))
-            children.append(stored[table.name].select(label, link.name, table.key).toDF(*key, "child"))
+            linked = stored[table.name].select(label, link.name, table.key)
+            children.append(linked.toDF(*key, "child"))
     pages = (
         with_place(union_all(children).dropna(), key, ["child"])
         .groupBy(*key, F.expr(f"int(place DIV {page_size}) + 1 AS page"), "n_rows")

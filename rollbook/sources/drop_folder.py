@@ -109,6 +109,6 @@ def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.Re
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
-    """Write archived workbooks into a drop folder, each whole or not at all, and list their `path`."""
+    """Write archived workbooks into a drop folder, each whole or not at all; list their `path`."""
     write = partial(_write_files, root=Folder(archive.sparkSession, folder).path)
     return materialize(archive.mapInArrow(write, "src_file string, sheet_kind string, path string"))

@@ -26,10 +26,11 @@ def _listed(spark: SparkSession, kind: str, paths: Paths) -> DataFrame:
 
 
 def read_named_workbooks(spark: SparkSession, paths: Mapping[str, Paths]) -> DataFrame:
-    """`src_file`, `sheet_kind` and `content` of the files given by kind; an absent one is an error."""
+    """`src_file`, `sheet_kind` and `content` of the files given by kind; each must exist."""
     files = union_all(_listed(spark, kind, named) for kind, named in paths.items())
     n_files = files.count()
-    n_tasks = max(n_files // _FILES_PER_TASK, min(n_files, spark.sparkContext.defaultParallelism), 1)
+    n_cores = spark.sparkContext.defaultParallelism
+    n_tasks = max(n_files // _FILES_PER_TASK, min(n_files, n_cores), 1)
     read = partial(remote.read_each, read=remote.whole_content, into="content")
     fields = "path string, src_file string, sheet_kind string, content binary"
     return files.repartition(n_tasks, "path").mapInArrow(read, fields).drop("path")

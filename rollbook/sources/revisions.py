@@ -61,7 +61,8 @@ def stage_upsert(
     gone = target.read(added).select(key)
     if scope is not None:
         gone = gone.union(scope.join(incoming, key, "anti"))
-    kept = _stage_rewrite(target, name, seen.get["files"], lambda rows: rows.join(gone, key, "anti"))
+    files = seen.get["files"]
+    kept = _stage_rewrite(target, name, files, lambda rows: rows.join(gone, key, "anti"))
     return Version(kept + added.folders, current.schema)
 
 

@@ -124,7 +124,8 @@ def _first_present(headers: list[str]) -> Column:
 def _has_required(headers: Mapping[str, list[str]], sheet: SheetSpec) -> Column:
     """True, or an error that names the row's file and all that it lacks."""
     lacking = (
-        F.when(reduce(and_, map(_is_absent, headers[cell])), cell) for cell in sorted(sheet.required)
+        F.when(reduce(and_, map(_is_absent, headers[cell])), cell)
+        for cell in sorted(sheet.required)
     )
     missing = F.concat_ws(", ", *lacking)
     message = F.concat("_metadata.file_path", F.lit(": missing columns "), missing)

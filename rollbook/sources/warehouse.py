@@ -158,7 +158,7 @@ class Warehouse:
     def _write_head(self, tables: dict[str, Version], progress: dict, namespaces: dict) -> None:
         number = self._number + 1
         versions = {name: asdict(version) for name, version in tables.items()}
-        head = {"number": number, "tables": versions, "progress": progress, "namespaces": namespaces}
+        head = dict(number=number, tables=versions, progress=progress, namespaces=namespaces)
         self._root.write_new(f"_commits/{number:012d}.json", json.dumps(head))
         self._replaced_in |= dict.fromkeys(_folders(self._tables) - _folders(tables), number)
         self._number, self._tables = number, tables

@@ -13,7 +13,7 @@ from rollbook.learning.logistic import fit_logistic
 from rollbook.learning.reenrolment import predict_reenrolment
 from rollbook.queries import matching
 from rollbook.sources.dataset import Dataset
-from tests.support.tables import read_rows
+from tests.support.tables import bag, read_rows
 
 
 def test_reenrolment_ranks_those_who_return_above_those_who_leave(spark, large_data):
@@ -76,11 +76,12 @@ def test_matches_on_held_out_cards(spark, large_data):
 
 def test_every_pair_in_a_crowd_of_identical_records_matches(spark, medium_data):
     students = Dataset(spark, medium_data)["etudiants"]
-    crowds = {name: [f"COPY {name} {n:03}" for n in range(size)] for name, size in zip("AZ", (11, 90))}
+    sizes = {"A": 11, "Z": 90}
+    crowds = {name: [f"COPY {name} {n:03}" for n in range(size)] for name, size in sizes.items()}
     members = [(code, name * 9) for name, codes in crowds.items() for code in codes]
     model = students.dropna().first().asDict()
     distinct = ("nom", "prenoms", "mail", "naissance_lieu")
-    copies = [model | {"code_etudiant": code} | dict.fromkeys(distinct, own) for code, own in members]
+    copies = [model | dict.fromkeys(distinct, own) | {"code_etudiant": c} for c, own in members]
     matches = linkage.learn_matches(students.union(spark.createDataFrame(copies, students.schema)))
     linked = matches.where("code_a LIKE 'COPY%' AND code_b LIKE 'COPY%'").drop("score")
     assert bag(linked) == bag(pair for codes in crowds.values() for pair in combinations(codes, 2))

@@ -17,7 +17,8 @@ from tests.support.tables import bag, seated
 def target(spark, tmp_path):
     """A table of the keys 0 to 39 in four files."""
     warehouse = Warehouse(spark, str(tmp_path / "a 100% warehouse"))
-    rows = spark.range(40, numPartitions=4).selectExpr("id", "nullif(id % 3, 0) AS n", "'own' AS note")
+    columns = "id", "nullif(id % 3, 0) AS n", "'own' AS note"
+    rows = spark.range(40, numPartitions=4).selectExpr(*columns)
     warehouse.write_tables({"t": rows})
     return warehouse
 
@@ -64,7 +65,8 @@ def test_small_files_are_merged_once_there_are_many(spark, target, monkeypatch):
 
 
 def test_a_delivery_of_one_row_leaves_other_files_in_place_and_sql_current(spark, make_data):
-    data = Dataset(spark, make_data(**seated([(f"I{n}", f"L{n}") for n in range(40)], [("I7", "M")])))
+    stored = [(f"I{n}", f"L{n}") for n in range(40)]
+    data = Dataset(spark, make_data(**seated(stored, [("I7", "M")])))
     target = data.trial_warehouse()
     target.write_tables({"inscriptions": target["inscriptions"].repartition(5)})
     register_in_catalog(target, "nightly")

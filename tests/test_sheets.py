@@ -67,7 +67,8 @@ def in_batch(spark, folder):
 
 def in_stream(spark, folder):
     rows = []
-    writer = stream_sheet(spark, str(folder), ENROLMENT_SHEET).writeStream.trigger(availableNow=True)
+    arriving = stream_sheet(spark, str(folder), ENROLMENT_SHEET)
+    writer = arriving.writeStream.trigger(availableNow=True)
     writer.foreachBatch(lambda batch, _: rows.extend(batch.collect())).start().awaitTermination()
     return rows
 
@@ -80,7 +81,8 @@ def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path, read):
     write_file(tmp_path, "spaced", id_parcours=None, **{"ID Parcours": "Q", "MAIL": "n"})
     rows = read(spark, tmp_path)
     expected = [("plain", "plain", "m"), ("alias 100%", "P", None), ("both", None, None)]
-    assert bag((r.nom, r.id_parcours, r.mail) for r in rows) == bag([*expected, ("spaced", "Q", "n")])
+    cells = bag((row.nom, row.id_parcours, row.mail) for row in rows)
+    assert cells == bag([*expected, ("spaced", "Q", "n")])
     assert len({row.src_file for row in rows}) == 4
 
 

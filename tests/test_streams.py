@@ -3,7 +3,6 @@
 import os
 import time
 from functools import partial
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -20,8 +19,8 @@ from rollbook.plans.imports import (
     load_table,
 )
 from rollbook.plans.outcomes import STAMP
+from rollbook.sources import scratch
 from rollbook.sources.dataset import Dataset
-from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.sheets import read_sheets, stream_sheet
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.intake import LANDED_ENROLMENTS, stream_intake
@@ -142,17 +141,18 @@ def test_late_rows_reject_and_admit_students_across_crashes(spark, data, tmp_pat
     assert bag(target[REJECTS].drop(*STAMP)) == bag(at_once[REJECTS].drop(*STAMP))
 
 
-def test_ten_batches_leave_no_scratch_tables(spark, data, tmp_path):
+def test_ten_batches_leave_no_scratch_tables(spark, data, tmp_path, tmp_path_factory, monkeypatch):
     for number in range(10):
         delivered = sheet("code_etudiant", (f"E{number}",), file=str(number))
         table = pa.Table.from_pylist(delivered, SCHEMAS["raw_enrolments"])
         pq.write_table(table, tmp_path / f"{number}.parquet")
-    target, scratch = data.trial_warehouse(), Path(scratch_folder(spark).removeprefix("file:")).parent
-    before, stored = set(scratch.iterdir()), target["etudiants"].inputFiles()
+    target, scratch_root = data.trial_warehouse(), tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr(scratch, "_checkpoint_root", lambda _: str(scratch_root))
+    stored = target["etudiants"].inputFiles()
     rows = stream_sheet(spark, str(tmp_path), ENROLMENT_SHEET, max_files_per_batch=1)
     stream_students(rows, target).awaitTermination()
     assert (target.progress("students"), target["etudiants"].count()) == (9, 11)
-    assert set(scratch.iterdir()) == before
+    assert not list(scratch_root.iterdir())
     assert set(stored) < set(target["etudiants"].inputFiles())
 
 

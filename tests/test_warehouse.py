@@ -11,7 +11,12 @@ from rollbook.plans.tables import create_tables, register_in_catalog
 from rollbook.queries import imports
 from rollbook.session import in_parallel
 from rollbook.sources.dataset import Dataset
-from rollbook.sources.scratch import materialize, materialize_alone, materialize_counted, scratch_folder
+from rollbook.sources.scratch import (
+    materialize,
+    materialize_alone,
+    materialize_counted,
+    scratch_folder,
+)
 from rollbook.sources.warehouse import Warehouse
 from tests.support.tables import bag, read_rows
 
