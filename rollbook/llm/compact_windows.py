@@ -23,7 +23,7 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 class Windows(NamedTuple):
-    """Tokens `start` to `end - 1` of the batch belong to text `owner`, and `least` is their least."""
+    """Tokens `start` to `end - 1` of the batch are in text `owner`, and `least` is their least."""
 
     owner: np.ndarray
     start: np.ndarray
@@ -38,7 +38,8 @@ def compact_windows(hashes: Ragged, min_tokens: int) -> Windows:
     ranks = np.append(ranks, _LOW_HALF)
 
     levels = [np.zeros((4, 0), np.int64)]
-    stretches = np.column_stack([np.arange(len(hashes.sizes)), hashes.bounds[:-1], hashes.bounds[1:]])
+    texts = np.arange(len(hashes.sizes))
+    stretches = np.column_stack([texts, hashes.bounds[:-1], hashes.bounds[1:]])
     while len(stretches := stretches[stretches[:, 2] - stretches[:, 1] >= min_tokens]):
         owner, start, end = stretches.T
         lowest = np.minimum.reduceat(ranks[: end[-1] + 1], stretches[:, 1:].ravel())[::2]

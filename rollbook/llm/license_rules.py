@@ -31,7 +31,8 @@ KEYWORDS = (
 TERMS = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "reserved")
 
 _UNDER = (
-    "(?:(?<!not )(?<!never )(?:licensed|released|distributed|available|published|provided|modify it)"
+    "(?:(?<!not )(?<!never )"
+    "(?:licensed|released|distributed|available|published|provided|modify it)"
     " under|subject to|governed by|spdx license identifier)(?: the terms of)?(?: the| a| an)?"
 )
 _GPL = "(?:general public license|gpl)"
@@ -51,7 +52,9 @@ SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice .{0,40}shall be included",
     "isc_named": rf"{_UNDER} isc\b",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "isc_grant": (
+        "permission to use copy modify and(?: or)? distribute this software for any purpose"
+    ),
     "as_is": "(?:the|this) software is provided .{0,80}as is",
     "bsd_2_named": f"{_UNDER} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd_3_named": f"{_UNDER} (?:bsd 3 clause|3 clause bsd|new bsd)",
@@ -99,7 +102,9 @@ RULES = (
         "permissive",
         "bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement as_is",
     ),
-    LicenseRule("BSD-3-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_endorsement as_is"),
+    LicenseRule(
+        "BSD-3-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_endorsement as_is"
+    ),
     LicenseRule("BSD-2-Clause", "permissive", "bsd_grant bsd_source bsd_binary as_is"),
     LicenseRule("BSD-3-Clause", "permissive", "bsd_3_named"),
     LicenseRule("BSD-2-Clause", "permissive", "bsd_2_named"),

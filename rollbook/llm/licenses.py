@@ -36,8 +36,8 @@ def _normalised(sentence: Column) -> Column:
 def _identifiers(sentence: Column, known: Mapping[str, str]) -> Column:
     """The known sentences in this one, in order; there are several where full stops are missing."""
     places = (
-        F.struct(F.regexp_instr(sentence, F.lit(rf"\b{pattern}")).alias("at"), F.lit(name).alias("id"))
-        for name, pattern in known.items()
+        F.struct(F.regexp_instr(sentence, F.lit(rf"\b{pattern}")).alias("at"), name.alias("id"))
+        for name, pattern in zip(map(F.lit, known), known.values())
     )
     found = F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))
     return F.regexp_replace(F.array_join(found["id"], " "), "^$", UNKNOWN)

@@ -24,7 +24,7 @@ from rollbook.operators.joins import lookup
 from rollbook.session import in_parallel
 from rollbook.sources.scratch import materialize
 
-_PARTIAL_SCORE = "struct<n_events: bigint, n_known: bigint, log10_prob: double, rare: array<bigint>>"
+_PARTIAL_SCORE = "struct<n_events bigint, n_known bigint, log10_prob double, rare array<bigint>>"
 
 
 class LanguageModel(Protocol):

@@ -5,7 +5,7 @@ Their texts are compared in tiles of bounded size, each of which returns a spann
 a list of pairs.
 
 A first pass seats each text twice at most, and unites nearly all that belong together. A second one
-takes the buckets that still hold several groups. It sets aside the texts whose own wording rules out
+takes the buckets that still hold several groups. It sets aside texts whose own wording rules out
 any link, which empties the buckets that boilerplate fills, and compares all the rest. So no link
 within a bucket is lost, however large the bucket is.
 """

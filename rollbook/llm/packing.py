@@ -130,7 +130,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 4096) -> Dat
 
     group = F.pmod(F.xxhash64("number"), F.lit(n_pieces // group_size + 1))
     fields = [numbered.schema["row"], *StructType.fromDDL("sequence_id bigint, offset bigint")]
-    packed = numbered.withColumn("group", group).groupBy("group").applyInArrow(pack, StructType(fields))
+    groups = numbered.withColumn("group", group).groupBy("group")
+    packed = groups.applyInArrow(pack, StructType(fields))
     return packed.select("row.*", "sequence_id", "offset")
 
 

@@ -1,6 +1,6 @@
 """Replace personal numbers, dates and addresses by keyed pseudonyms of the same format.
 
-A value is validated before it is replaced, and its pseudonym is as valid and just as long. Under one
+A value is validated first, and its pseudonym is just as valid and just as long. Under one
 key the mapping is one to one, so equal values stay linked across documents and runs with no table
 of values and no shuffle. Whoever holds the key can reverse it.
 """
@@ -40,7 +40,7 @@ def _symbols(value: str) -> str:
 def _in_layout_of(value: str, symbols: Iterable[str]) -> str:
     """Put new letters and digits in place of the old ones, keeping separators and capitals."""
     new = iter(symbols)
-    return _ALPHANUMERIC.sub(lambda old: next(new).upper() if old[0].isupper() else next(new), value)
+    return _ALPHANUMERIC.sub(lambda m: next(new).upper() if m[0].isupper() else next(new), value)
 
 
 def _permuted(symbols: str, cipher: Feistel, tweak: str) -> str:
@@ -174,7 +174,8 @@ def pseudonym_report(docs: DataFrame, key: bytes) -> DataFrame:
     1900 to 2099 written in eight digits with the year or the day first.
 
     Texts of any length are searched whole; a null text comes back empty. Rows are handled one by
-    one, so repeated rows and null ids all come back, and no rows give none. Other columns are ignored.
+    one, so repeated rows and null ids all come back, and no rows give none. Other columns are
+    ignored.
     """
     rewritten = id_and_text(docs).select("doc_id", _rewritten(Feistel(key)).alias("new"))
     return rewritten.selectExpr("doc_id", "new.*", "size(new.spans) AS n_replaced")

@@ -47,7 +47,8 @@ def pseudonym_key(spark: SparkSession) -> bytes:
     """The session's secret for pseudonyms, or with a warning a public one for trial runs."""
     secret = spark.conf.get(SECRET_SETTING, None)
     if not secret:
-        warnings.warn(f"{SECRET_SETTING} is not set: anyone can reverse the pseudonyms", stacklevel=2)
+        message = f"{SECRET_SETTING} is not set: anyone can reverse the pseudonyms"
+        warnings.warn(message, stacklevel=2)
     return (secret or _TRIAL_SECRET).encode()
 
 
@@ -87,7 +88,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and its place."""
-    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,4 +92,5 @@ def with_block_keys(windows: DataFrame, radius: int) -> DataFrame:
     blocks = np.array_split(np.int64(1) << np.arange(64), radius + 1)
     masks = ", ".join(f"{np.bitwise_or.reduce(bits)}L" for bits in blocks)
     masked = windows.selectExpr("*", f"explode(array({masks})) AS mask")
-    return masked.selectExpr(*windows.columns, "xxhash64(mask ^ size, fingerprint & mask) AS block_key")
+    block_key = "xxhash64(mask ^ size, fingerprint & mask) AS block_key"
+    return masked.selectExpr(*windows.columns, block_key)

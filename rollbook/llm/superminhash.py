@@ -51,7 +51,8 @@ def signatures(sets: Ragged, n_slots: int) -> np.ndarray:
             rows = rows[going_on]
         else:
             rows = np.arange(len(elements))
-            shuffles = np.tile(np.arange(n_slots, dtype=np.min_scalar_type(n_slots)), (len(rows), 1))
+            in_order = np.arange(n_slots, dtype=np.min_scalar_type(n_slots))
+            shuffles = np.tile(in_order, (len(rows), 1))
         shuffles[rows, picks] = shuffles[rows, rank]
     return least
 

@@ -91,7 +91,7 @@ def _line_counts(words: Words) -> dict[str, np.ndarray]:
     words_before_end = np.searchsorted(words.starts, ends)
     worded = np.diff(words_before_end, prepend=0) > 0
     starts, ends, last = starts[worded], ends[worded], words.ends[words_before_end[worded] - 1] - 1
-    lines = Ragged(arrays.hash_spans(data, starts, ends), np.searchsorted(starts, words.text.bounds))
+    lines = Ragged(arrays.hash_spans(data, starts, ends), starts.searchsorted(words.text.bounds))
     return {
         "n_lines": lines.sizes,
         "n_sentence_lines": lines.sums(_SENTENCE_END[data[last]] & (data[last] != data[last - 1])),

@@ -85,7 +85,8 @@ def _cues(docs: DataFrame, positives: DataFrame) -> np.ndarray:
     in_corpus = count_keys(docs, partial(_numbered_terms, among=pd.Index(terms)))
     n_holders = in_corpus.toArrow().sort_by("key")["n"].to_numpy()
     expected = n_holders * n_positives / max(docs.count(), 1)
-    surprise = (observed * np.log(observed / expected) - observed + expected) * (observed > expected)
+    excess = observed - expected
+    surprise = (observed * np.log(observed / expected) - excess) * (excess > 0)
     # Chance gives a term so much surprise with a probability of about a tenth of `exp(-surprise)`.
     return terms[surprise > np.log(len(terms) / 10 + 1)]
 
@@ -139,4 +140,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pa.Array) -> dict[str, np.ndarray]:
         return {"score": classifier.scores(_features(texts, among))}
 
-    return id_and_text(docs).select("doc_id", per_text(score, "score double")["score"].alias("score"))
+    scores = per_text(score, "score double")["score"]
+    return id_and_text(docs).select("doc_id", scores.alias("score"))

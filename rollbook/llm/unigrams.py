@@ -20,7 +20,8 @@ _END = 0
 def _tokens(texts: pa.Array) -> Ragged:
     """The hash of each word, with A-Z lower-cased, and then one end token per text."""
     words = arrays.split_words(arrays.utf8(texts, lower=True)).hashes()
-    return Ragged(np.insert(words.values, words.bounds[1:], _END), arrays.bounds_of(words.sizes + 1))
+    tokens = np.insert(words.values, words.bounds[1:], _END)
+    return Ragged(tokens, arrays.bounds_of(words.sizes + 1))
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class UnigramModel:
         """For distinct tokens: `key`, `log10_prob`, and whether it is `known` from training."""
         log10_prob = F.log10(F.expr("coalesce(n, 0) + 1") / (self.n_tokens + self.n_distinct + 1))
         counted = keys.select("key").join(self.counts, "key", "left")
-        return counted.select("key", log10_prob.alias("log10_prob"), F.isnotnull("n").alias("known"))
+        return counted.withColumns({"log10_prob": log10_prob, "known": F.isnotnull("n")}).drop("n")
 
 
 def train_unigrams(docs: DataFrame) -> UnigramModel:

@@ -79,7 +79,8 @@ def _absolute(link: Column, base: Column) -> Column:
         .when(path == "", url_path(base))
         .otherwise(F.concat(folder, F.lit("/"), path))
     )
-    on_same_host = F.concat(F.lit("https://"), url_host(base), _without_dot_segments(from_root), rest)
+    origin = F.concat(F.lit("https://"), url_host(base))
+    on_same_host = F.concat(origin, _without_dot_segments(from_root), rest)
     return (
         F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
         .when(link.startswith("//"), F.concat(F.lit("https:"), link))

@@ -1,4 +1,4 @@
-"""Judge quality by rules that vote or abstain, weighted by how reliable the corpus shows them to be.
+"""Judge quality by rules that vote or abstain, each weighted by its reliability on the corpus.
 
 No labels are needed. The label model is that of Dawid and Skene (1979): a document is good or bad,
 and given that, each rule votes independently. Expectation-maximisation fits it to the counts of
@@ -140,7 +140,8 @@ def judge_quality(
     if it is not `UNUSABLE` and `p_good` reaches the threshold, even if some rules object.
 
     Texts of any length are measured whole; null and empty ones are unusable. Rows are judged one by
-    one, so repeated rows and null ids all come back, and no rows give none. Other columns are ignored.
+    one, so repeated rows and null ids all come back, and no rows give none. Other columns are
+    ignored.
     """
     voted = _with_votes(id_and_text(docs), F.col("doc_id"), model.rules if model else RULES)
     if model is None:

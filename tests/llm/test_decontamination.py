@@ -30,7 +30,8 @@ def test_fingerprints_are_the_majority_of_each_bit(spark):
     features = [draw.getrandbits(64) for _ in range(140)] + [2**64 - 1] * 130
 
     def majority(window):
-        return sum((2 * sum(f >> bit & 1 for f in window) > len(window)) << bit for bit in range(64))
+        ones = (sum(feature >> bit & 1 for feature in window) for bit in range(64))
+        return sum((2 * n > len(window)) << bit for bit, n in enumerate(ones))
 
     rows = spark.createDataFrame([(list(map(signed, features)),), ([],)], "features array<bigint>")
     assert bag(window_fingerprints(rows, sizes, stride=3)) == bag(
@@ -46,8 +47,8 @@ def test_fingerprints_within_the_radius_share_a_block(spark, radius):
     centre = draw.getrandbits(64)
     flips = [0] + [sum(1 << bit for bit in draw.sample(range(64), radius)) for _ in range(300)]
     rows = [(n, 7, signed(centre ^ flip)) for n, flip in enumerate(flips)]
-    keyed = with_block_keys(spark.createDataFrame(rows, "n int, size int, fingerprint long"), radius)
-    keyed = keyed.collect()
+    windows = spark.createDataFrame(rows, "n int, size int, fingerprint long")
+    keyed = with_block_keys(windows, radius).collect()
     own = {row.block_key for row in keyed if row.n == 0}
     assert {row.n for row in keyed if row.block_key in own} == set(range(len(flips)))
 
@@ -91,7 +92,8 @@ def test_odd_rows_and_odd_items(spark):
     leaking = [(None, item), (6, f"{item} {item}"), (6, f"{item} {item}"), (30, f"{LONG} {item}")]
     docs = documents(spark, ODD_ROWS + leaking)
     places = [(None, 0), (6, 0), (30, len(LONG.split()))]
-    assert bag(find_leaks(docs, items)) == bag((d, i, at, 1.0) for d, at in places for i in (None, 1))
+    expected = ((doc_id, item_id, at, 1.0) for doc_id, at in places for item_id in (None, 1))
+    assert bag(find_leaks(docs, items)) == bag(expected)
     assert bag(ids_and_texts(drop_contaminated(docs, items), docs)) == bag(ODD_ROWS)
 
 

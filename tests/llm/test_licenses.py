@@ -35,7 +35,11 @@ CASES = [
     ("// SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0-or-later"], "copyleft"),
     ("Released under the AGPLv3.", ["AGPL-3.0-only"], "copyleft"),
     ("It is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
-    ("RELEASED!! UNDER!! THE!! MIT!! LICENCE.!! Released under the MIT License.", ["MIT"], "permissive"),
+    (
+        "RELEASED!! UNDER!! THE!! MIT!! LICENCE.!! Released under the MIT License.",
+        ["MIT"],
+        "permissive",
+    ),
     ("Text: CC BY-SA 4.0. Photos: CC BY-NC-ND 4.0.", ["CC-BY-NC-ND", "CC-BY-SA"], "non_commercial"),
     ("This is not licensed under the MIT License.", [], None),
     ("She studied at MIT and lost her driving licence.", [], None),
@@ -71,8 +75,9 @@ def test_the_job_finds_the_notices_that_stand_in_the_texts(spark, medium_data):
         "licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
         "Released under the MIT License.": "MIT",
     }
-    found = dict(queries.document_licenses(spark, medium_data).select("doc_id", "licenses").collect())
+    found = {r.doc_id: r.licenses for r in queries.document_licenses(spark, medium_data).collect()}
     for row in read_rows(medium_data, "documents"):
         stated = {name for notice, name in notices.items() if notice in row["text"]}
         assert stated <= set(found[row["doc_id"]]) <= set(notices.values())
-        assert not found[row["doc_id"]] or any(w in row["text"].lower() for w in ("under", "rights"))
+        is_legal = any(word in row["text"].lower() for word in ("under", "rights"))
+        assert is_legal or not found[row["doc_id"]]

@@ -56,8 +56,10 @@ def test_stopping_early_gives_the_signature_of_whole_shuffles():
 
 
 def test_the_estimate_is_unbiased_and_varies_less_than_that_of_minhash():
-    n_slots, unions = 128, np.random.default_rng(1).integers(2**64, size=(2000, 40), dtype=np.uint64)
-    first, second = (superminhash.signatures(ragged(s), n_slots) for s in (unions[:, :30], unions[:, 10:]))
+    n_slots, draw = 128, np.random.default_rng(1)
+    unions = draw.integers(2**64, size=(2000, 40), dtype=np.uint64)
+    halves = unions[:, :30], unions[:, 10:]
+    first, second = (superminhash.signatures(ragged(sets), n_slots) for sets in halves)
     estimates = (first == second).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.6 * 0.5 * 0.5 / n_slots

@@ -56,7 +56,8 @@ def test_the_search_keeps_all_pieces_and_stops_only_at_an_optimum(lengths):
 def test_odd_rows_survive_the_round_trip_through_sequences(spark, name, by_word):
     rows = [*ODD_ROWS, (30, "It's <|endoftext|>ΟΔΟΣ \u0301a \u00a0 'll"), (31, "a " * 63)]
     rows += [(32, "a " * 64), *[(33, "tie")] * 200]
-    pieces = tokens.token_pieces(documents(spark, rows), tokenizer_file(name), 64, 7, by_word=by_word)
+    docs = documents(spark, rows)
+    pieces = tokens.token_pieces(docs, tokenizer_file(name), 64, 7, by_word=by_word)
     clashing = pieces.selectExpr("*", "1 AS row", "2 AS number", "3 AS group", "4 AS offset")
     packed = pack_pieces(clashing, 64, group_size=1000)
     placed = packed.collect()

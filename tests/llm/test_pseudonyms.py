@@ -51,7 +51,8 @@ def report(spark, texts, key=KEY):
 def test_the_network_permutes_any_range_and_can_be_reversed(bound):
     images = [Feistel(KEY).number(n, bound, "tweak") for n in range(bound)]
     assert sorted(images) == list(range(bound))
-    assert [Feistel(KEY, backwards=True).number(n, bound, "tweak") for n in images] == sorted(images)
+    inverse = Feistel(KEY, backwards=True)
+    assert [inverse.number(n, bound, "tweak") for n in images] == sorted(images)
     assert bound < 10 or images != [Feistel(KEY).number(n, bound, "other") for n in range(bound)]
 
 
@@ -76,7 +77,8 @@ def test_one_value_stays_linked_across_formats_but_not_across_keys(spark):
 
 
 def test_invalid_values_are_left_alone(spark):
-    assert [(row.text, row.n_replaced) for row in report(spark, INVALID)] == [(t, 0) for t in INVALID]
+    replaced = [(row.text, row.n_replaced) for row in report(spark, INVALID)]
+    assert replaced == [(text, 0) for text in INVALID]
 
 
 def test_a_mistyped_card_is_hidden_and_stays_one_digit_from_the_real_one(spark):
@@ -104,7 +106,7 @@ def test_odd_rows_come_back_and_the_key_restores_every_text(spark):
 
 def test_the_job_warns_of_its_trial_key_and_leaves_no_address_telephone_or_card(spark, medium_data):
     with pytest.warns(UserWarning, match=queries.SECRET_SETTING):
-        texts = dict(queries.pseudonymised_texts(spark, medium_data).select("doc_id", "text").collect())
+        texts = dict(row[:2] for row in queries.pseudonymised_texts(spark, medium_data).collect())
     personal = r"\S+@\S+|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|\b\d{16}\b"
     values = [
         (row["doc_id"], value)

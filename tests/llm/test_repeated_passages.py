@@ -87,12 +87,13 @@ def test_exact_and_edited_passages_are_found_and_shorter_ones_are_not(spark):
 def test_earlier_documents_that_quote_only_fragments_hide_no_repeat(spark):
     def fragments(text, length):
         runs = shingles(text.split(), length)
-        return [f"{prose(500 + n, 30)} {' '.join(run)} {prose(700 + n, 30)}" for n, run in enumerate(runs)]
+        return [" ".join([prose(500 + n, 30), *r, prose(700 + n, 30)]) for n, r in enumerate(runs)]
 
     copied, changed = prose(1, 55), prose(2, 120)
     quotes = [*fragments(copied, 30), *fragments(changed, 7)]
     texts = dict(enumerate(quotes))
-    texts |= {n: f"{prose(n, 70)} a{n} {copied} b{n} {prose(n + 10, 70)}" for n in (1000, 1001, 1002)}
+    for n in (1000, 1001, 1002):
+        texts[n] = f"{prose(n, 70)} a{n} {copied} b{n} {prose(n + 10, 70)}"
     texts |= {2000: f"{prose(2000, 60)} {changed}", 2001: edited(changed, 40, 80)}
     passages = find_repeated_passages(documents(spark, list(texts.items()))).collect()
     assert_all_are_true_repeats(passages, texts)

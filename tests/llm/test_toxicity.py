@@ -57,7 +57,7 @@ def test_the_job_is_accurate_on_held_out_documents(spark, large_data):
 
 
 def test_held_out_labels_change_no_score(spark, medium_data, tmp_path):
-    docs, labels = (queries.read_table(spark, medium_data, name) for name in ("documents", "labels"))
+    docs, labels = (queries.read_table(spark, medium_data, t) for t in ("documents", "labels"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
     labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")

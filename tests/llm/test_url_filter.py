@@ -76,8 +76,9 @@ HOPS = [f"https://hop{n}.test/" for n in range(20)] + ["https://bad.test/end"]
 
 def judged(spark, pages, rules=RULES, redirects=()):
     pages = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    clashing = "host rule node targets article verdict".split()
     return judge_urls(
-        pages.selectExpr("*", "1 AS host", "2 AS rule", "3 AS node", "4 AS targets", "5 AS verdict"),
+        pages.selectExpr("*", *(f"1 AS {name}" for name in clashing)),
         spark.createDataFrame(rules, "host string, path string, verdict string"),
         spark.createDataFrame(redirects, "url string, target string"),
     )
@@ -96,12 +97,14 @@ def test_rules_decide_and_blocks_reach_aliases_unless_one_is_allowed(spark, join
 def test_no_pages_and_no_rules(spark):
     assert judged(spark, []).count() == 0
     rows = judged(spark, [(1, "x://É.A:1/B c?d", None), (2, None, None)], rules=[]).collect()
-    assert {row[:5] for row in rows} == {(1, "É.a:1", "/B c", None, "allow"), (2, "", "", None, "allow")}
+    expected = {(1, "É.a:1", "/B c", None, "allow"), (2, "", "", None, "allow")}
+    assert {row[:5] for row in rows} == expected
 
 
 def test_the_job_applies_the_longest_rule_and_blocks_mirrors_without_python(spark, medium_data):
     columns, by_rules = run_sql(medium_data, URL_RULE_VERDICTS)
-    article = {p["page_id"]: p["html"].split("article>")[1] for p in read_rows(medium_data, "pages")}
+    pages = read_rows(medium_data, "pages")
+    article = {page["page_id"]: page["html"].split("article>")[1] for page in pages}
     rulings = defaultdict(set)
     for page_id, _, _, rule, verdict in by_rules:
         if rule and len(article[page_id]) > 256:

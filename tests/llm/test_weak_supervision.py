@@ -78,5 +78,6 @@ def test_the_job_agrees_with_labels_that_it_never_saw(spark, medium_data):
     judged = queries.quality_verdicts(spark, medium_data).collect()
     assert bag(row[:7] for row in judged) == bag((n, *plain_counts(t)) for n, t in texts.items())
     assert not any(row.kept and row.base_failed for row in judged)
-    right = [r.kept == quality[r.doc_id] for r in judged if r.doc_id in quality and not r.base_failed]
+    voted_on = [row for row in judged if row.doc_id in quality and not row.base_failed]
+    right = [row.kept == quality[row.doc_id] for row in voted_on]
     assert np.mean(right) >= 0.98
