@@ -15,6 +15,8 @@ from rollbook.sources.scratch import materialize
 
 # A text weighs its bytes and a fixed amount, which bounds the number of texts in a tile as well.
 WEIGHT = "octet_length(text) + 2048L AS weight"
+# A tile costs the square of its texts, and a family hangs together just as well in small ones.
+_DEALT_TEXTS = 48
 
 
 def _n_parts(part_bytes: int) -> Column:
@@ -27,7 +29,8 @@ def dealt_seats(members: DataFrame, tile_bytes: int) -> DataFrame:
     Members with two seats make the tiles overlap, so that a large family hangs together.
     """
     following = members.selectExpr("doc_id", "weight", "posexplode(circles) AS (turn, circle)")
-    sizes = materialize(following.groupBy("circle").agg(_n_parts(tile_bytes).alias("n_tiles")))
+    n_tiles = F.greatest(_n_parts(tile_bytes), F.ceil(F.count("*") / _DEALT_TEXTS))
+    sizes = materialize(following.groupBy("circle").agg(n_tiles.alias("n_tiles")))
     drawn = "pmod(xxhash64(turn, doc_id), n_tiles) AS tile"
     dealt = lookup(following, sizes, "circle").selectExpr("doc_id", "circle", drawn)
     leading = sizes.selectExpr("circle AS doc_id", "circle", "explode(sequence(0, n_tiles - 1))")
