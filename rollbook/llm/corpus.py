@@ -70,8 +70,12 @@ def per_text(compute: Callable[[pa.Array], Mapping[str, Any]], fields: str) -> C
 
 
 def _added_up(tallies: list[pa.Table]) -> pa.Table:
-    totals = pa.concat_tables(tallies).group_by("key", use_threads=False).aggregate([("n", "sum")])
-    return totals.rename_columns({"n_sum": "n"})
+    """Merge tallies that are each sorted by key, which takes far less memory than hashing them."""
+    keys, counts = (column.to_numpy() for column in pa.concat_tables(tallies).columns)
+    order = keys.argsort(kind="stable")
+    keys = keys[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return pa.table({"key": keys[firsts], "n": np.add.reduceat(counts[order], firsts)})
 
 
 def count_keys(docs: DataFrame, keys_of: Callable[[pa.Array], Ragged]) -> DataFrame:
