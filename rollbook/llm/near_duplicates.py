@@ -177,14 +177,24 @@ def near_duplicate_groups(
     return materialize_alone(docs.sparkSession, build)
 
 
+def _one_row_per_text(docs: DataFrame) -> DataFrame:
+    rows = docs.select("doc_id", F.sha2("text", 256).alias("digest"), F.struct("*").alias("row"))
+    any_one = F.expr("min_by(row, xxhash64(to_json(row))) AS row")
+    chosen = rows.groupBy("doc_id", "digest").agg(any_one)
+    with_text = chosen.where("digest IS NOT NULL")
+    without = chosen.join(with_text.select("doc_id").distinct(), "doc_id", "anti")
+    return with_text.union(without).select("row.*")
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row of each group, with all its columns: of the least id, the one with the least text."""
+    """The document of least id in each of the `near_duplicate_groups`, with all its columns.
+
+    If that id is on several rows, one stays for each different text, and one with a null text only
+    if there is no other. Rows with a null id all stay.
+    """
     groups = near_duplicate_groups(docs, width, percent)
     not_alone = materialize(groups.groupBy("doc_id", "kept").count().where("count > 1 OR NOT kept"))
-    survivors = select_ids(docs, not_alone, "anti")
-    repeated = not_alone.where("kept")
+    survivors, repeated = select_ids(docs, not_alone, "anti"), not_alone.where("kept")
     if repeated.isEmpty():
         return survivors
-    rows = select_ids(docs, repeated).select("doc_id", "text", F.struct("*").alias("row"))
-    chosen = rows.groupBy("doc_id").agg(F.expr("min_by(row, (text IS NULL, text)) AS row"))
-    return survivors.union(chosen.select("row.*"))
+    return survivors.union(_one_row_per_text(select_ids(docs, repeated)))
