@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -33,24 +34,26 @@ class Repeat(NamedTuple):
         return self.min_words - self.width + 1
 
 
-def _found_in(shingles: np.ndarray, others: np.ndarray) -> np.ndarray:
-    others = np.sort(others)
-    return others.take(others.searchsorted(shingles), mode="clip") == shingles
+class _Match(NamedTuple):
+    """Shingles `start` to `stop - 1` of a passage, and the span of the source that they repeat."""
 
+    start: int
+    stop: int
+    origin: slice
+    similarity: float
 
-def _n_distinct(shingles: np.ndarray) -> int:
-    return np.count_nonzero(np.diff(np.sort(shingles))) + 1
+    def shifted(self, by: int) -> _Match:
+        return _Match(self.start + by, self.stop + by, self.origin, self.similarity)
 
 
-def _jaccard(first: np.ndarray, second: np.ndarray) -> float:
-    union = _n_distinct(np.concatenate([first, second]))
-    return (_n_distinct(first) + _n_distinct(second) - union) / union
+def _window_sums(found: np.ndarray, size: int) -> np.ndarray:
+    before = arrays.bounds_of(found)
+    return before[size:] - before[:-size]
 
 
 def _dense_spans(found: np.ndarray, size: int, needed: int) -> Iterator[slice]:
     """Join the windows of `size` flags that hold `needed` set ones, and trim their unset ends."""
-    before = arrays.bounds_of(found)
-    starts = np.flatnonzero(before[size:] - before[:-size] >= needed)
+    starts = np.flatnonzero(_window_sums(found, size) >= needed)
     if len(starts):
         for run in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1):
             hits = run[0] + np.flatnonzero(found[run[0] : run[-1] + size])
@@ -64,36 +67,52 @@ def _best_span(found: np.ndarray, gap_cost: int) -> slice:
     return slice(end - np.argmin(balance[end::-1]), end)
 
 
-def _origin(passage: np.ndarray, source: np.ndarray, repeat: Repeat) -> tuple[slice, float] | None:
-    """A span of the source that the passage repeats, with gaps or else without, and how closely."""
-    found = _found_in(source, passage)
-    for gap_cost in (1, len(source)):
-        span = _best_span(found, gap_cost)
-        if span.stop - span.start >= repeat.min_shingles:
-            similarity = _jaccard(passage, source[span])
-            if similarity >= repeat.similarity:
-                return span, similarity
-    return None
-
-
-def _similar_spans(
-    passage: np.ndarray, source: np.ndarray, repeat: Repeat
-) -> Iterator[tuple[slice, slice, float]]:
-    """The spans of shingles that repeat, each with its span of the source and their similarity."""
-    size = repeat.min_shingles
-    if min(len(passage), len(source)) < size:
-        return
-    needed = math.ceil(size * 2 * repeat.similarity / (1 + repeat.similarity))
-    spans = list(_dense_spans(_found_in(passage, source), size, needed))
-    while spans:
-        span = spans.pop()
-        length = span.stop - span.start
-        if length >= size and (origin := _origin(passage[span], source, repeat)):
-            yield span, *origin
-        elif length > size:
-            # Its parts lie apart in the source. Every window of `size` is in one of these halves.
-            half = (length + size) // 2
-            spans += slice(span.start, span.start + half), slice(span.stop - half, span.stop)
+class _Comparison:
+    """A passage and its candidate source, with their shingles numbered so that sets are tables."""
+
+    def __init__(self, passage: np.ndarray, source: np.ndarray, repeat: Repeat):
+        numbers, distinct = pd.factorize(np.concatenate([passage, source]))
+        self._passage, self._source = numbers[: len(passage)], numbers[len(passage) :]
+        self._n_distinct = len(distinct)
+        self._size, self._threshold = repeat.min_shingles, repeat.similarity
+        # A repetitive text has the same part in very many places.
+        self._known: dict[bytes, list[_Match]] = {}
+
+    def _set_of(self, shingles: np.ndarray) -> np.ndarray:
+        held = np.zeros(self._n_distinct, bool)
+        held[shingles] = True
+        return held
+
+    def _search(self, part: np.ndarray) -> list[_Match]:
+        """Try the part against a span of the source with gaps and without, then try its halves."""
+        own, size = self._set_of(part), self._size
+        found = own[self._source]
+        for gap_cost in (1, len(found)):
+            origin = _best_span(found, gap_cost)
+            if origin.stop - origin.start < size:
+                break
+            other = self._set_of(self._source[origin])
+            similarity = np.count_nonzero(own & other) / np.count_nonzero(own | other)
+            if similarity >= self._threshold:
+                return [_Match(0, len(part), origin, similarity)]
+        if len(part) == size or _window_sums(found, size).max() < size * self._threshold:
+            return []
+        # The halves overlap so far that every window of `size` is in one of them.
+        half = (len(part) + size) // 2
+        return self._matches_in(part, 0, half) + self._matches_in(part, len(part) - half, len(part))
+
+    def _matches_in(self, shingles: np.ndarray, start: int, stop: int) -> list[_Match]:
+        part = shingles[start:stop]
+        if (key := part.tobytes()) not in self._known:
+            self._known[key] = self._search(part)
+        return [match.shifted(start) for match in self._known[key]]
+
+    def matches(self) -> Iterator[_Match]:
+        """All parts of the passage that repeat the source."""
+        needed = math.ceil(self._size * 2 * self._threshold / (1 + self._threshold))
+        for span in _dense_spans(self._set_of(self._source)[self._passage], self._size, needed):
+            if span.stop - span.start >= self._size:
+                yield from self._matches_in(self._passage, span.start, span.stop)
 
 
 class _Excerpts:
@@ -119,9 +138,9 @@ def _verified(candidates: pa.RecordBatch, repeat: Repeat) -> Iterator[tuple]:
     pairs = zip(candidates["doc_id"].to_pylist(), candidates["source_doc_id"].to_pylist())
     for row, (doc_id, source_id) in enumerate(pairs):
         passage, source = own.shingles.row(row), other.shingles.row(row)
-        for span, origin, similarity in _similar_spans(passage, source, repeat):
-            here, there = own.locate(row, span), other.locate(row, origin)[:2]
-            verbatim = np.array_equal(passage[span], source[origin])
+        for start, stop, origin, similarity in _Comparison(passage, source, repeat).matches():
+            here, there = own.locate(row, slice(start, stop)), other.locate(row, origin)[:2]
+            verbatim = np.array_equal(passage[start:stop], source[origin])
             yield doc_id, *here, source_id, *there, similarity, verbatim
 
 

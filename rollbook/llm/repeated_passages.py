@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.llm import arrays
@@ -33,14 +33,21 @@ from rollbook.sources.scratch import materialize, materialize_alone, materialize
 # In bytes: the shortest passages with this min-hash begin from `start` to `last_start`, and the
 # last of them stops before `end`.
 _WINDOW_FIELDS = "min_hash bigint, doc_id bigint, start int, last_start int, end int"
+# The prefixes of the columns that place a passage, and of those that place its source.
+_OWN_SIDE, _BOTH_SIDES = ("",), ("source_", "")
 
 
 class _Search(NamedTuple):
-    """Tokens of `width` words, of which `min_votes` out of `n_hashes` least ones must agree."""
+    """One search, with tokens of `width` words under `n_hashes` hash functions.
+
+    A passage is verified if `min_votes` of its min-hashes name one source. It goes on to the next
+    search if `votes_to_go_on` of them are shared with any documents at all.
+    """
 
     width: int
     n_hashes: int
     min_votes: int
+    votes_to_go_on: int | None
 
 
 def _window_columns(stretches: pa.RecordBatch, search: _Search, min_words: int) -> Iterator[dict]:
@@ -93,21 +100,25 @@ def _matches(shared: DataFrame) -> DataFrame:
     return lookup(shared.where("doc_id > source_doc_id"), firsts, "min_hash", "inner")
 
 
-def _runs(windows: DataFrame, sides: Sequence[str], min_votes: int) -> DataFrame:
-    """Runs of overlapping windows in which some passage has enough votes, with each side's extent.
+def _in_order(sides: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy([f"{side}doc_id" for side in sides]).orderBy("at", "change")
 
-    The interval join is a sweep over the ends of the intervals, each within one document.
-    """
-    ids, starts, ends = ([side + name for side in sides] for name in ("doc_id", "start", "end"))
+
+def _swept(windows: DataFrame, sides: Sequence[str]) -> DataFrame:
+    """The interval join, as a sweep over each document: the `votes` after each interval's ends."""
     steps = "inline(array((start AS at, 1 AS change), (last_start + 1 AS at, -1 AS change)))"
-    in_order = Window.partitionBy(ids).orderBy("at", "change")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    so_far = _in_order(sides).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = windows.repartition("doc_id").selectExpr("*", steps)
+    return ends.withColumn("votes", F.sum("change").over(so_far))
+
+
+def _runs(swept: DataFrame, sides: Sequence[str], min_votes: int) -> DataFrame:
+    """Each side's extent of the runs of overlapping windows that have enough votes somewhere."""
+    ids, starts, ends = ([side + name for side in sides] for name in ("doc_id", "start", "end"))
+    reach = F.max("end").over(_in_order(sides).rowsBetween(Window.unboundedPreceding, -1))
     return (
-        windows.repartition("doc_id")
-        .selectExpr("*", steps)
-        .withColumns({"votes": F.sum("change").over(so_far), "after_gap": F.col("at") > reach})
-        .withColumn("run", F.count_if("after_gap").over(in_order))
+        swept.withColumn("after_gap", F.col("start") > reach)
+        .withColumn("run", F.count_if("after_gap").over(_in_order(sides)))
         .groupBy(*ids, "run")
         .agg(*(F.min(n).alias(n) for n in starts), *(F.max(n).alias(n) for n in [*ends, "votes"]))
         .where(F.col("votes") >= min_votes)
@@ -134,17 +145,28 @@ def _with_excerpts(runs: DataFrame, sides: Sequence[str], stretches: DataFrame)
     return found
 
 
-def _in_doubt(shared: DataFrame, passages: DataFrame) -> DataFrame:
+def _unexplained(shared: DataFrame, passages: DataFrame) -> DataFrame:
     """The matched windows that no passage covers yet, and all windows that could be their source.
 
     A window inside a verbatim repeat is no such source, since its own source stands for it.
     """
-    covers = passages.groupBy("doc_id").agg(F.expr("collect_set((start, end, verbatim)) AS covers"))
-    around = "array_max(filter(covers, c -> c.start <= start AND end <= c.end).verbatim)"
-    marked = shared.join(covers, "doc_id", "left").withColumn("verbatim", F.expr(around))
-    marked = materialize(marked.where("verbatim IS NOT TRUE").drop("covers"))
-    wanted = marked.where("verbatim IS NULL AND doc_id > source_doc_id").select("min_hash")
-    return lookup(marked, materialize(wanted.distinct()), "min_hash", "semi")
+    covers = passages.selectExpr("doc_id AS covered", "start AS low", "end AS high", "verbatim")
+    inside = F.expr("doc_id = covered AND low <= start AND end <= high")
+    marked = shared.join(covers, inside, "left")
+    is_open = "covered IS NULL AND doc_id > source_doc_id AS is_open"
+    window = shared.drop("source_doc_id").columns
+    marked = materialize(marked.where("verbatim IS NOT TRUE").selectExpr(*window, is_open))
+    wanted = materialize(marked.where("is_open").select("min_hash").distinct())
+    return lookup(marked.select(window), wanted, "min_hash", "semi")
+
+
+def _in_doubt(shared: DataFrame, passages: DataFrame, min_votes: int) -> DataFrame:
+    """The extents of the passages that are in so many unexplained windows."""
+    swept = _swept(_unexplained(shared, passages), _OWN_SIDE)
+    crossings = swept.where(f"greatest(votes, votes - change) = {min_votes}").withColumns(
+        {"start": F.expr("if(change > 0, start, NULL)"), "end": F.expr("if(change < 0, end, NULL)")}
+    )
+    return _runs(crossings, _OWN_SIDE, min_votes)
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
@@ -157,15 +179,15 @@ def _outermost(passages: DataFrame) -> DataFrame:
 
 def _passages(docs: DataFrame, repeat: Repeat, searches: Sequence[_Search]) -> DataFrame:
     stretches, found = docs.withColumn("offset", F.lit(0)), []
-    both, own = ("source_", ""), ("",)
     for search in searches:
         shared = _shared_windows(stretches, search, repeat.min_words)
-        runs = _runs(_matches(shared), both, search.min_votes)
-        found.append(materialize(verify_passages(_with_excerpts(runs, both, stretches), repeat)))
-        if search == searches[-1]:
+        runs = _runs(_swept(_matches(shared), _BOTH_SIDES), _BOTH_SIDES, search.min_votes)
+        candidates = _with_excerpts(runs, _BOTH_SIDES, stretches)
+        found.append(materialize(verify_passages(candidates, repeat)))
+        if not search.votes_to_go_on:
             break
-        runs = _runs(_in_doubt(shared, union_all(found)), own, search.min_votes)
-        excerpts = _with_excerpts(runs, own, stretches).select("doc_id", "excerpt", "start")
+        runs = _in_doubt(shared, union_all(found), search.votes_to_go_on)
+        excerpts = _with_excerpts(runs, _OWN_SIDE, stretches).select("doc_id", "excerpt", "start")
         stretches, n_stretches = materialize_counted(excerpts.toDF("doc_id", "text", "offset"))
         if not n_stretches:
             break
@@ -200,10 +222,11 @@ def find_repeated_passages(
     if not 0 < similarity <= 1:
         raise ValueError("the similarity must be above 0 and at most 1")
     searches = [
-        _Search(width, n_hashes, min_votes),
-        # Runs of so many words hardly ever agree by chance, even in a very large corpus.
-        _Search(max(width, min_words // 4), n_hashes, min_votes=1),
-        _Search(min_words, n_hashes=1, min_votes=1),
+        _Search(width, n_hashes, min_votes, votes_to_go_on=min_votes),
+        # Runs of so many words hardly ever agree by chance, even in a very large corpus. The last
+        # search can only add verbatim repeats, and these share all their min-hashes.
+        _Search(max(width, min_words // 4), n_hashes, min_votes=1, votes_to_go_on=n_hashes),
+        _Search(min_words, n_hashes=1, min_votes=1, votes_to_go_on=None),
     ]
     docs = id_and_text(docs).where("doc_id IS NOT NULL")
     build = partial(_passages, docs, Repeat(min_words, width, similarity), searches)
