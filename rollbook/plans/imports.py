@@ -36,7 +36,7 @@ from rollbook.sources.revisions import merge_small_files
 from rollbook.sources.scratch import materialize
 from rollbook.sources.sheets import read_sheets
 from rollbook.sources.warehouse import Version, Warehouse
-from rollbook.sources.workbooks import decode_workbooks, refused_workbooks, sheet_rows
+from rollbook.sources.workbooks import columns_of, decode_workbooks, refused_workbooks, sheet_rows
 
 Sheets = Mapping[str, DataFrame]
 
@@ -220,9 +220,11 @@ def import_sheets(
     return target
 
 
-def decode_and_set_aside(files: DataFrame, target: Warehouse) -> DataFrame:
+def decode_and_set_aside(
+    files: DataFrame, target: Warehouse, columns: Collection[str] | None = None
+) -> DataFrame:
     """Decode workbooks once, record the unusable in `refused_workbooks`, and return all parts."""
-    parts = materialize(decode_workbooks(files))
+    parts = materialize(decode_workbooks(files, columns), partition_by=["usable_as"])
     refused = target.stage(REFUSED_WORKBOOKS, refused_workbooks(parts), metrics={"n": F.count("*")})
     target.commit({REFUSED_WORKBOOKS: refused})
     if n_refused := refused.notes["n"]:
@@ -232,9 +234,8 @@ def decode_and_set_aside(files: DataFrame, target: Warehouse) -> DataFrame:
 
 def decode_sheets(files: DataFrame, kinds: Collection[str], target: Warehouse) -> Sheets:
     """The usable workbooks of each kind as one sheet; the others are set aside."""
-    parts = decode_and_set_aside(files, target)
-    writes = (partial(materialize, sheet_rows(parts, SHEETS[kind])) for kind in kinds)
-    return dict(zip(kinds, in_parallel(target.spark, *writes)))
+    parts = decode_and_set_aside(files, target, columns_of(SHEETS[kind] for kind in kinds))
+    return {kind: sheet_rows(parts, SHEETS[kind]) for kind in kinds}
 
 
 def import_workbooks(

@@ -43,10 +43,9 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Read a drop folder of all three kinds, and list each filled cell under its column's name."""
     data = Dataset(spark, folder)
     files = read_drop_folder(spark, data.drop_folder())
-    parts = imports.decode_and_set_aside(files, data.trial_warehouse([]))
+    decoded = imports.decode_sheets(files, SHEETS, data.trial_warehouse([]))
     return columns.union_all(
-        cell_values(workbooks.sheet_rows(parts, sheet), sheet, sheet.cells, POSITION)
-        for sheet in SHEETS.values()
+        cell_values(decoded[kind], sheet, sheet.cells, POSITION) for kind, sheet in SHEETS.items()
     ).dropna()
 
 

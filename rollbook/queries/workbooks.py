@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.model import ENROLMENT_SHEET
-from rollbook.plans.imports import decode_and_set_aside
+from rollbook.plans.imports import decode_and_set_aside, decode_sheets
 from rollbook.sources.dataset import Dataset
 from rollbook.sources.drop_folder import read_drop_folder
-from rollbook.sources.workbooks import decode_workbooks, header_report, sheet_rows, workbook_cells
+from rollbook.sources.workbooks import decode_workbooks, header_report, workbook_cells
 
 
 def check_workbook_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +25,6 @@ def read_workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_enrolment_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of enrolment workbooks into one sheet, setting unusable files aside."""
-    data = Dataset(spark, folder)
-    files = read_drop_folder(spark, data.drop_folder())
-    files = files.where(F.col("sheet_kind") == ENROLMENT_SHEET.kind)
-    return sheet_rows(decode_and_set_aside(files, data.trial_warehouse([])), ENROLMENT_SHEET)
+    data, kind = Dataset(spark, folder), ENROLMENT_SHEET.kind
+    files = read_drop_folder(spark, data.drop_folder()).where(F.col("sheet_kind") == kind)
+    return decode_sheets(files, [kind], data.trial_warehouse([]))[kind]

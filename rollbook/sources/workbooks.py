@@ -7,7 +7,7 @@ so a header is worked out once per part and rows never have to be joined back to
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 
 from pyspark import cloudpickle
@@ -52,24 +52,32 @@ def _with_header_checks(parts: DataFrame) -> DataFrame:
         "CASE WHEN error IS NOT NULL THEN 'unreadable' "
         "WHEN size(missing) + size(repeated) > 0 THEN 'bad_header' ELSE 'ok' END"
     )
+    is_usable = F.col("sheet_kind").isin(*SHEETS) & (F.col("status") == "ok")
     return (
         parts.withColumn("names", F.transform(F.map_values("header"), lambda h: header_name(h)))
         .withColumns({name: F.sort_array(names) for name, names in lists.items()})
         .withColumn("status", status)
+        .withColumn("usable_as", F.when(is_usable, F.col("sheet_kind")))
     )
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
+def columns_of(sheets: Iterable[SheetSpec]) -> set[str]:
+    """All names that the cells of these sheets may have in a workbook."""
+    return {name for s in sheets for cell in s.cells for name in (cell, s.raw_name(cell))}
+
+
+def decode_workbooks(files: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """Replace each file's `content` by one or more parts, with the `status` of its header.
 
-    Write the parts down before filtering on that status or reading them more than once.
+    Only the cells of the named `columns` are kept, by default all. Write the parts down, by the
+    kind that they are `usable_as`, before filtering on them or reading them more than once.
     """
     labels = files.drop("content").schema.toNullable()
     schema = StructType([*labels, *StructType.fromDDL(_PART_FIELDS)])
     large_types = files.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes")
     arrow_schema = to_arrow_schema(schema, prefers_large_types=large_types == "true")
-    parts = files.mapInArrow(partial(xlsx.decode_files, schema=arrow_schema), schema)
-    return _with_header_checks(parts)
+    decode = partial(xlsx.decode_files, schema=arrow_schema, wanted=columns)
+    return _with_header_checks(files.mapInArrow(decode, schema))
 
 
 def workbook_cells(parts: DataFrame) -> DataFrame:
@@ -92,7 +100,7 @@ def refused_workbooks(parts: DataFrame) -> DataFrame:
         for kind in ("missing", "repeated")
     )
     reason = f"concat_ws('; ', error, {', '.join(faults)}) AS reason"
-    refused = parts.where("part = 0 AND status != 'ok'")
+    refused = parts.where("usable_as IS NULL AND part = 0 AND status != 'ok'")
     return refused.selectExpr("src_file", "sheet_kind", "status", reason)
 
 
@@ -103,7 +111,7 @@ def sheet_rows(parts: DataFrame, sheet: SheetSpec, keep: Sequence[str] = ()) ->
         headers = dict.fromkeys([sheet.raw_name(cell), cell])
         return f"coalesce({', '.join(f'columns[{literal(name)}]' for name in headers)})"
 
-    usable = parts.where(f"sheet_kind = {literal(sheet.kind)} AND status = 'ok'")
+    usable = parts.where(F.col("usable_as") == sheet.kind)
     labels = ["src_file", *keep]
     layout = f"array({', '.join(map(column_of, sheet.cells))}) AS layout"
     cells = (f"cells[layout[{index}]] AS {cell}" for index, cell in enumerate(sheet.cells))

@@ -11,7 +11,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import date, timedelta
 from decimal import Decimal
 from xml.etree.ElementTree import Element, ParseError, iterparse
@@ -153,12 +153,18 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
             yield number, texts
 
 
-def _parts(content: bytes, rows_type: pa.DataType) -> tuple[dict[int, str], list[pa.Array]]:
-    header, parts, rows = {}, [], []
+def _parts(
+    content: bytes, rows_type: pa.DataType, wanted: Collection[str] | None
+) -> tuple[dict[int, str], list[pa.Array]]:
+    header, unwanted, parts, rows = {}, [], [], []
     for number, texts in first_sheet_rows(content):
         if number == 1:
             header = texts
+            names = {column: text.lower().replace(" ", "_") for column, text in header.items()}
+            unwanted = [column for column, name in names.items() if wanted and name not in wanted]
         else:
+            for column in unwanted:
+                texts.pop(column, None)
             rows.append((number, texts))
         if len(rows) == ROWS_PER_PART:
             parts.append(pa.array([rows], rows_type))
@@ -166,11 +172,13 @@ def _parts(content: bytes, rows_type: pa.DataType) -> tuple[dict[int, str], list
     return header, [*parts, pa.array([rows], rows_type)]
 
 
-def _decoded(file: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _decoded(
+    file: dict, schema: pa.Schema, wanted: Collection[str] | None
+) -> Iterator[pa.RecordBatch]:
     # A sheet is read to its end before any part is given out, so a damaged one gives no rows.
     rows_field = schema.field("rows")
     try:
-        header, parts = _parts(file.pop("content") or b"", rows_field.type)
+        header, parts = _parts(file.pop("content") or b"", rows_field.type, wanted)
         file |= {"header": header, "data_rows": sum(len(part.values) for part in parts)}
     except _DAMAGE as damage:
         parts = [pa.array([[]], rows_field.type)]
@@ -181,12 +189,17 @@ def _decoded(file: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         yield record.append_column(rows_field, part)
 
 
-def decode_files(files: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Turn batches of files into batches of parts; `rows` is the last field of `schema`."""
+def decode_files(
+    files: Iterator[pa.RecordBatch], schema: pa.Schema, wanted: Collection[str] | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Turn batches of files into batches of parts; `rows` is the last field of `schema`.
+
+    If columns are `wanted` by name, the cells under all other headers are left out.
+    """
     ready, size = [], 0
     for batch in files:
         for index in range(batch.num_rows):
-            for record in _decoded(batch.slice(index, 1).to_pylist()[0], schema):
+            for record in _decoded(batch.slice(index, 1).to_pylist()[0], schema, wanted):
                 ready.append(record)
                 size += len(record["rows"].values) + 1
                 if size >= _ROWS_PER_BATCH:

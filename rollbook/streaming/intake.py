@@ -15,7 +15,7 @@ from rollbook.plans.staging import prepare_sheet
 from rollbook.sources.drop_folder import BYTES_PER_TASK, empty_files, watch_drop_folder
 from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Version, Warehouse
-from rollbook.sources.workbooks import decode_workbooks, refused_workbooks, sheet_rows
+from rollbook.sources.workbooks import columns_of, decode_workbooks, refused_workbooks, sheet_rows
 from rollbook.streaming.runner import start_job
 
 LANDED_ENROLMENTS = "landed_enrolments"
@@ -51,7 +51,7 @@ def stream_intake(
             empty = empty_files(target.spark, drop_folder).where(is_enrolments)
             unreported = empty.join(target[REFUSED_WORKBOOKS], "src_file", "anti")
             batch = batch.unionByName(materialize(unreported))
-        parts = materialize(decode_workbooks(batch))
+        parts = materialize(decode_workbooks(batch, columns_of([ENROLMENT_SHEET])))
         return target.stage_all(_landed_and_refused(parts))
 
     files = watch_drop_folder(target.spark, drop_folder, max_files_per_batch).where(is_enrolments)
