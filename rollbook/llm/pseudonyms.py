@@ -1,8 +1,8 @@
 """Replace personal numbers, dates and addresses by keyed pseudonyms of the same format.
 
-A value is validated first, and its pseudonym is just as valid and just as long. Under one
-key the mapping is one to one, so equal values stay linked across documents and runs with no table
-of values and no shuffle. Whoever holds the key can reverse it.
+A value is validated first, and its pseudonym is just as valid and just as long. Under one key the
+mapping is one to one, so equal values stay linked across documents and runs with no table of values
+and no shuffle. Whoever holds the key can reverse it.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ _ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëì
 _ALPHABET_OF = {symbol: alphabet for alphabet in _ALPHABETS for symbol in alphabet}
 _ALPHANUMERIC = re.compile("[0-9A-Za-zÀ-ÖØ-Þà-öø-þ]")
 _USUAL_CARD_DIGITS = 16
+_MONTHS = 12
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serial numbers that United States social security numbers can have.
@@ -101,16 +102,19 @@ def _ipv4(value: str, cipher: Feistel) -> str | None:
 
 
 def _date(value: str, cipher: Feistel) -> str | None:
-    year_first = value[:4].isdigit()
-    fields = [int(field) for field in re.split("[-./]", value)]
+    """The month is first only if the second field is none, so that must hold for the pseudonym."""
+    fields = re.split("[-./]", value)
+    order = "Ymd" if len(fields[0]) == 4 else "mdY" if int(fields[1]) > _MONTHS else "dmY"
     try:
-        day = date(*(fields if year_first else reversed(fields))).toordinal()
+        day = date(*(int(fields[order.index(part)]) for part in "Ymd"))
     except ValueError:
         return None
-    if day not in _DAYS:
+    if day.toordinal() not in _DAYS:
         return None
-    image = date.fromordinal(*cipher.fields([day], [_DAYS], "date"))
-    return _in_layout_of(value, image.strftime("%Y%m%d" if year_first else "%d%m%Y"))
+    while True:
+        day = date.fromordinal(*cipher.fields([day.toordinal()], [_DAYS], "date"))
+        if order != "mdY" or day.day > _MONTHS:
+            return _in_layout_of(value, day.strftime("%" + "%".join(order)))
 
 
 def _email(value: str, cipher: Feistel) -> str | None:
@@ -171,7 +175,7 @@ def pseudonym_report(docs: DataFrame, key: bytes) -> DataFrame:
 
     Replaced are payment cards (Luhn check, which sixteen digits may also fail), IBANs (modulo 97),
     social security numbers, telephone numbers, IPv4 addresses, e-mail addresses, and real days from
-    1900 to 2099 written in eight digits with the year or the day first.
+    1900 to 2099 written in eight digits with the year, the day or else the month first.
 
     Texts of any length are searched whole; a null text comes back empty. Rows are handled one by
     one, so repeated rows and null ids all come back, and no rows give none. Other columns are

@@ -24,6 +24,7 @@ VALID = [
     ("ipv4", "192.0.2.17"),
     ("date", "2000-02-29"),
     ("date", "29/02/2000"),
+    ("date", "12/25/1990"),
     ("email", "Jo.Doe+7@mail.example.org"),
 ]
 INVALID = [
@@ -34,6 +35,7 @@ INVALID = [
     "1.2.3.4.5",
     "2001-02-29",
     "1850-01-01",
+    "13/13/2000",
     "a4111111111111111",
     "version 2.0, 12 345 pages @ 3.50",
 ]
