@@ -1,6 +1,6 @@
 """Licence recognition. The notices name made-up holders, and some are deliberately altered."""
 
-from rollbook.llm import queries
+from rollbook.llm.__main__ import main
 from rollbook.llm.license_rules import RULES, SENTENCES, TERMS
 from rollbook.llm.licenses import scan_licenses
 from tests.llm.support import LONG, ODD_ROWS, documents
@@ -67,7 +67,7 @@ def test_odd_rows_and_no_rows_have_no_licence(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 
 
-def test_the_job_finds_the_notices_that_stand_in_the_texts(spark, medium_data):
+def test_the_command_finds_the_notices_that_stand_in_the_texts(spark, medium_data, tmp_path):
     notices = {
         "All rights reserved.": "All-Rights-Reserved",
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -75,7 +75,8 @@ def test_the_job_finds_the_notices_that_stand_in_the_texts(spark, medium_data):
         "licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
         "Released under the MIT License.": "MIT",
     }
-    found = {r.doc_id: r.licenses for r in queries.document_licenses(spark, medium_data).collect()}
+    main(["document_licenses", medium_data, f"{tmp_path}/found"])
+    found = {row.doc_id: row.licenses for row in spark.read.parquet(f"{tmp_path}/found").collect()}
     for row in read_rows(medium_data, "documents"):
         stated = {name for notice, name in notices.items() if notice in row["text"]}
         assert stated <= set(found[row["doc_id"]]) <= set(notices.values())
