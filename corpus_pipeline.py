@@ -1,12 +1,13 @@
 """Turn raw documents into packed training sequences: filter, de-duplicate, clean and pack.
 
 Each stage reads all that the one before it kept, from a Parquet table in the shared checkpoint
-folder. All but the last return the columns of the documents. What becomes of null, empty and
-repeated rows is stated by the operator that each stage calls.
+folder. All but the last hand back every column of the documents, whatever its name and whether or
+not it is null. Every stage reads texts of any length whole, and turns no rows into no rows.
 """
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,31 +18,47 @@ from rollbook.llm.packing import pack_pieces
 from rollbook.llm.pseudonyms import pseudonymise
 from rollbook.llm.queries import SEQUENCE_TOKENS, pseudonym_key, read_table, training_pieces
 from rollbook.llm.weak_supervision import drop_low_quality, fit_label_model
+from rollbook.session import build_session
 from rollbook.sources.scratch import materialize_alone
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the weighted quality rules reject, null, empty and very short texts included."""
+    """Drop what the weighted quality rules reject, null, empty and very short texts included.
+
+    Each row is judged by its own text, also if it is repeated or has a null id.
+    """
     return drop_low_quality(docs, fit_label_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that share 80% of their five-word shingles, keep one row of the least id."""
+    """Of texts that share 80% of their five-word shingles, keep the one with the least id.
+
+    A repeated row stays once. Null or empty texts and rows with a null id are in no group and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds a benchmark item; an empty benchmark drops nothing."""
+    """Drop every row whose text holds a benchmark item, whatever its id and however often it comes.
+
+    Null and empty texts stay, and an empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms of the same length in place of personal values; every row stays."""
+    """Put pseudonyms of the same length in place of personal values, so `n_chars` stays right.
+
+    Every row stays, repeated or not, and null and empty texts are left as they are.
+    """
     return pseudonymise(docs, pseudonym_key(spark))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row's text, with its token ids, its sequence and its offset."""
+    """One row per piece of each row's text, with its token ids, its sequence and its offset.
+
+    A null or empty text is one end token. Repeated rows and null ids are packed like all others.
+    """
     return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
 
@@ -60,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("corpus", help="the folder with the documents and the benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
