@@ -27,7 +27,9 @@ NOT_SPACE = ~byte_set(b" \t\n\v\f\r")
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where lists of the given sizes begin if laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    bounds = np.zeros(len(sizes) + 1, np.int64)
+    bounds[1:] = sizes
+    return np.add.accumulate(bounds)
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ two for every `n` tokens, and these few stand for a quadratic number of passages
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,21 +30,30 @@ class Windows(NamedTuple):
     start: np.ndarray
     least: np.ndarray
     end: np.ndarray
+    min_hash: np.ndarray
 
 
-def compact_windows(hashes: Ragged, min_tokens: int) -> Windows:
+def _tree_nodes(ranks: np.ndarray, bounds: np.ndarray, min_tokens: int) -> np.ndarray:
     """Build the trees of all texts from the top, a level at a time, down to `min_tokens`."""
-    positions = arrays.ranges(np.zeros_like(hashes.sizes), hashes.sizes).view(np.uint64)
-    ranks = hashes.values & ~_LOW_HALF | positions * np.uint64(_SCRAMBLE) & _LOW_HALF
-    ranks = np.append(ranks, _LOW_HALF)
-
     levels = [np.zeros((4, 0), np.int64)]
-    texts = np.arange(len(hashes.sizes))
-    stretches = np.column_stack([texts, hashes.bounds[:-1], hashes.bounds[1:]])
+    stretches = np.column_stack([np.arange(len(bounds) - 1), bounds[:-1], bounds[1:]])
     while len(stretches := stretches[stretches[:, 2] - stretches[:, 1] >= min_tokens]):
         owner, start, end = stretches.T
         lowest = np.minimum.reduceat(ranks[: end[-1] + 1], stretches[:, 1:].ravel())[::2]
-        least = hashes.bounds[owner] + (lowest * np.uint64(_UNSCRAMBLE) & _LOW_HALF).view(np.int64)
+        least = bounds[owner] + (lowest * np.uint64(_UNSCRAMBLE) & _LOW_HALF).view(np.int64)
         levels.append(np.array([owner, start, least, end]))
         stretches = np.array([owner, start, least, owner, least + 1, end]).T.reshape(-1, 3)
-    return Windows(*np.concatenate(levels, axis=1))
+    return np.concatenate(levels, axis=1)
+
+
+def compact_windows(tokens: Ragged, multipliers: np.ndarray, min_tokens: int) -> Iterator[Windows]:
+    """The windows under each hash function, which multiplies the scrambled `tokens` by a number."""
+    positions = arrays.ranges(np.zeros_like(tokens.sizes), tokens.sizes).view(np.uint64)
+    ties = positions * np.uint64(_SCRAMBLE) & _LOW_HALF
+    padded = np.zeros(len(ties) + 1, np.uint64)
+    for multiplier in multipliers:
+        ranks = np.multiply(tokens.values, multiplier, out=padded[:-1])
+        ranks &= ~_LOW_HALF
+        ranks |= ties
+        owner, start, least, end = _tree_nodes(padded, tokens.bounds, min_tokens)
+        yield Windows(owner, start, least, end, tokens.values[least] * multiplier)

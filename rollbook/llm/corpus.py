@@ -69,6 +69,31 @@ def per_text(compute: Callable[[pa.Array], Mapping[str, Any]], fields: str) -> C
     return F.arrow_udf(run, fields).asNondeterministic()(F.col("text").cast("string"))
 
 
+def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        ids = batch["doc_id"].to_numpy()
+        if n_finished := ids.searchsorted(ids[-1]):
+            yield pa.concat_batches([*held, batch[:n_finished]])
+            held = []
+        held.append(batch[n_finished:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def per_document(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Mapping[str, Any]], fields: str
+) -> DataFrame:
+    """Rows of `fields`, from a function of batches that hold all `rows` of each of their ids."""
+    schema = arrow_schema(fields)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_documents(batches):
+            yield pa.RecordBatch.from_pydict(compute(batch), schema)
+
+    return rows.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, fields)
+
+
 def _added_up(tallies: list[pa.Table]) -> pa.Table:
     """Merge tallies that are each sorted by key, which takes far less memory than hashing them."""
     keys, counts = (column.to_numpy() for column in pa.concat_tables(tallies).columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -53,18 +54,20 @@ def _window_sums(found: np.ndarray, size: int) -> np.ndarray:
 
 def _dense_spans(found: np.ndarray, size: int, needed: int) -> Iterator[slice]:
     """Join the windows of `size` flags that hold `needed` set ones, and trim their unset ends."""
-    starts = np.flatnonzero(_window_sums(found, size) >= needed)
+    (starts,) = (_window_sums(found, size) >= needed).nonzero()
     if len(starts):
-        for run in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1):
-            hits = run[0] + np.flatnonzero(found[run[0] : run[-1] + size])
-            yield slice(hits[0], hits[-1] + 1)
+        (gaps,) = (starts[1:] - starts[:-1] > size).nonzero()
+        for before, last in pairwise([-1, *gaps.tolist(), len(starts) - 1]):
+            first = starts[before + 1]
+            (hits,) = found[first : starts[last] + size].nonzero()
+            yield slice(first + hits[0], first + hits[-1] + 1)
 
 
 def _best_span(found: np.ndarray, gap_cost: int) -> slice:
     """The stretch with the most set flags, after paying `gap_cost` for each unset one."""
     balance = arrays.bounds_of(np.where(found, 1, -gap_cost))
-    end = np.argmax(balance - np.minimum.accumulate(balance))
-    return slice(end - np.argmin(balance[end::-1]), end)
+    end = (balance - np.minimum.accumulate(balance)).argmax()
+    return slice(end - balance[end::-1].argmin(), end)
 
 
 class _Comparison:
@@ -115,6 +118,12 @@ class _Comparison:
                 yield from self._matches_in(self._passage, span.start, span.stop)
 
 
+def _matches(passage: np.ndarray, source: np.ndarray, repeat: Repeat) -> Iterable[_Match]:
+    if len(passage) >= repeat.min_shingles and np.array_equal(passage, source):
+        return [_Match(0, len(passage), slice(0, len(source)), 1.0)]
+    return _Comparison(passage, source, repeat).matches()
+
+
 class _Excerpts:
     """A column of excerpts, with their shingles and where those lie in their documents."""
 
@@ -138,7 +147,7 @@ def _verified(candidates: pa.RecordBatch, repeat: Repeat) -> Iterator[tuple]:
     pairs = zip(candidates["doc_id"].to_pylist(), candidates["source_doc_id"].to_pylist())
     for row, (doc_id, source_id) in enumerate(pairs):
         passage, source = own.shingles.row(row), other.shingles.row(row)
-        for start, stop, origin, similarity in _Comparison(passage, source, repeat).matches():
+        for start, stop, origin, similarity in _matches(passage, source, repeat):
             here, there = own.locate(row, slice(start, stop)), other.locate(row, origin)[:2]
             verbatim = np.array_equal(passage[start:stop], source[origin])
             yield doc_id, *here, source_id, *there, similarity, verbatim

@@ -18,13 +18,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm import arrays
-from rollbook.llm.arrays import Ragged
 from rollbook.llm.compact_windows import compact_windows
 from rollbook.llm.corpus import arrow_schema, chunks, id_and_text, select_ids
+from rollbook.llm.interval_joins import agreed_extents, candidate_runs
 from rollbook.llm.passage_checks import Repeat, verify_passages
 from rollbook.operators.columns import union_all
 from rollbook.operators.joins import lookup
@@ -54,15 +54,14 @@ def _window_columns(stretches: pa.RecordBatch, search: _Search, min_words: int)
     words = arrays.split_words(arrays.utf8(stretches["text"], lower=True))
     tokens, size = arrays.shingles(words.hashes(), search.width), min_words - search.width + 1
     shifts = stretches["offset"].to_numpy() - words.text.bounds[:-1]
-    for seed in range(search.n_hashes):
-        hashes = Ragged(arrays.rehash(tokens.values, seed), tokens.bounds)
-        owner, start, least, end = compact_windows(hashes, size)
+    multipliers = arrays.rehash(np.arange(search.n_hashes, dtype=np.uint64), 0) | 1
+    for owner, start, least, end, min_hash in compact_windows(tokens, multipliers, size):
         to_word, shift = (words.bounds - tokens.bounds)[owner], shifts[owner]
         first = np.maximum(start, least - size + 1) + to_word
         last = np.minimum(least, end - size) + to_word
         yield {
-            "min_hash": hashes.values[least].view(np.int64),
-            "doc_id": stretches["doc_id"].take(owner),
+            "min_hash": min_hash.view(np.int64),
+            "doc_id": stretches["doc_id"].to_numpy()[owner],
             "start": words.starts[first] + shift,
             "last_start": words.starts[last] + shift,
             "end": words.ends[last + min_words - 1] + shift,
@@ -97,33 +96,8 @@ def _matches(shared: DataFrame) -> DataFrame:
     firsts = shared.where("doc_id = source_doc_id").groupBy("min_hash")
     firsts = firsts.agg(F.expr("min((start AS source_start, end AS source_end)) AS place"))
     firsts = materialize(firsts.select("min_hash", "place.*"))
-    return lookup(shared.where("doc_id > source_doc_id"), firsts, "min_hash", "inner")
-
-
-def _in_order(sides: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy([f"{side}doc_id" for side in sides]).orderBy("at", "change")
-
-
-def _swept(windows: DataFrame, sides: Sequence[str]) -> DataFrame:
-    """The interval join, as a sweep over each document: the `votes` after each interval's ends."""
-    steps = "inline(array((start AS at, 1 AS change), (last_start + 1 AS at, -1 AS change)))"
-    so_far = _in_order(sides).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ends = windows.repartition("doc_id").selectExpr("*", steps)
-    return ends.withColumn("votes", F.sum("change").over(so_far))
-
-
-def _runs(swept: DataFrame, sides: Sequence[str], min_votes: int) -> DataFrame:
-    """Each side's extent of the runs of overlapping windows that have enough votes somewhere."""
-    ids, starts, ends = ([side + name for side in sides] for name in ("doc_id", "start", "end"))
-    reach = F.max("end").over(_in_order(sides).rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        swept.withColumn("after_gap", F.col("start") > reach)
-        .withColumn("run", F.count_if("after_gap").over(_in_order(sides)))
-        .groupBy(*ids, "run")
-        .agg(*(F.min(n).alias(n) for n in starts), *(F.max(n).alias(n) for n in [*ends, "votes"]))
-        .where(F.col("votes") >= min_votes)
-        .select(*ids, *starts, *ends)
-    )
+    later = shared.where("doc_id > source_doc_id")
+    return lookup(later, firsts, "min_hash", "inner").drop("min_hash")
 
 
 def _with_excerpts(runs: DataFrame, sides: Sequence[str], stretches: DataFrame) -> DataFrame:
@@ -157,16 +131,7 @@ def _unexplained(shared: DataFrame, passages: DataFrame) -> DataFrame:
     window = shared.drop("source_doc_id").columns
     marked = materialize(marked.where("verbatim IS NOT TRUE").selectExpr(*window, is_open))
     wanted = materialize(marked.where("is_open").select("min_hash").distinct())
-    return lookup(marked.select(window), wanted, "min_hash", "semi")
-
-
-def _in_doubt(shared: DataFrame, passages: DataFrame, min_votes: int) -> DataFrame:
-    """The extents of the passages that are in so many unexplained windows."""
-    swept = _swept(_unexplained(shared, passages), _OWN_SIDE)
-    crossings = swept.where(f"greatest(votes, votes - change) = {min_votes}").withColumns(
-        {"start": F.expr("if(change > 0, start, NULL)"), "end": F.expr("if(change < 0, end, NULL)")}
-    )
-    return _runs(crossings, _OWN_SIDE, min_votes)
+    return lookup(marked.select(window), wanted, "min_hash", "semi").drop("min_hash")
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
@@ -181,17 +146,18 @@ def _passages(docs: DataFrame, repeat: Repeat, searches: Sequence[_Search]) -> D
     stretches, found = docs.withColumn("offset", F.lit(0)), []
     for search in searches:
         shared = _shared_windows(stretches, search, repeat.min_words)
-        runs = _runs(_swept(_matches(shared), _BOTH_SIDES), _BOTH_SIDES, search.min_votes)
+        runs = candidate_runs(_matches(shared), search.min_votes)
         candidates = _with_excerpts(runs, _BOTH_SIDES, stretches)
         found.append(materialize(verify_passages(candidates, repeat)))
+        passages = _outermost(union_all(found))
         if not search.votes_to_go_on:
             break
-        runs = _in_doubt(shared, union_all(found), search.votes_to_go_on)
+        runs = agreed_extents(_unexplained(shared, passages), search.votes_to_go_on)
         excerpts = _with_excerpts(runs, _OWN_SIDE, stretches).select("doc_id", "excerpt", "start")
         stretches, n_stretches = materialize_counted(excerpts.toDF("doc_id", "text", "offset"))
         if not n_stretches:
             break
-    return _outermost(union_all(found))
+    return passages
 
 
 def find_repeated_passages(

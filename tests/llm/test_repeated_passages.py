@@ -9,6 +9,7 @@ import pytest
 from rollbook.llm import arrays, queries
 from rollbook.llm.arrays import Ragged
 from rollbook.llm.compact_windows import compact_windows
+from rollbook.llm.interval_joins import agreed_extents
 from rollbook.llm.repeated_passages import find_repeated_passages, remove_passages
 from tests.llm.support import (
     LONG,
@@ -20,6 +21,7 @@ from tests.llm.support import (
     shingles,
     words,
 )
+from tests.support.spark import settings
 from tests.support.tables import bag, read_rows
 
 
@@ -56,15 +58,28 @@ def assert_all_verbatim_runs_are_covered(passages, texts):
 def test_every_long_passage_is_in_one_window_that_has_its_min_hash(n_values):
     sizes, draw = np.array([0, 9, 10, 80, 3, 41]), np.random.default_rng(n_values)
     values = arrays.rehash(draw.integers(n_values, size=sizes.sum(), dtype=np.uint64), 0)
-    hashes = Ragged(values, arrays.bounds_of(sizes))
-    owner, start, least, end = compact_windows(hashes, 10)
-    for text, (low, high) in enumerate(zip(hashes.bounds, hashes.bounds[1:])):
+    tokens, hashes = Ragged(values, arrays.bounds_of(sizes)), values * arrays.GOLDEN
+    _, (owner, start, least, end, min_hash) = compact_windows(tokens, [1, arrays.GOLDEN], 10)
+    for text, (low, high) in enumerate(zip(tokens.bounds, tokens.bounds[1:])):
         for first in range(low, high):
             for after in range(first + 10, high + 1):
                 (window,) = np.flatnonzero(
                     (start <= first) & (first <= least) & (least < after) & (after <= end)
                 )
-                assert (owner[window], values[least[window]]) == (text, values[first:after].min())
+                assert (owner[window], min_hash[window]) == (text, hashes[first:after].min())
+
+
+@pytest.mark.parametrize("min_votes", [1, 3])
+def test_the_sweep_finds_the_places_that_enough_intervals_cover(spark, min_votes):
+    draws = np.random.default_rng(0).integers([-2, 0, 0], [3, 600, 15], (300, 3)).tolist()
+    rows = [(doc_id, start, start + n, start + n + 5) for doc_id, start, n in draws]
+    votes = bag((doc_id, at) for doc_id, start, last, _ in rows for at in range(start, last + 1))
+    agreed = [place for place, n in votes.items() if n >= min_votes]
+    windows = spark.createDataFrame(rows, "doc_id bigint, start int, last_start int, end int")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        extents = agreed_extents(windows, min_votes).collect()
+    covered = bag((doc_id, at) for doc_id, start, end in extents for at in range(start, end))
+    assert covered == bag({(doc_id, at + step) for doc_id, at in agreed for step in range(5)})
 
 
 def test_exact_and_edited_passages_are_found_and_shorter_ones_are_not(spark):
