@@ -22,12 +22,20 @@ from rollbook.sources.scratch import materialize_counted
 # Working arrays are many times the size of their text; at this size they stay near the CPU.
 _CHUNK_BYTES = 1 << 19
 _CHUNK_BYTES_PER_ROW = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 _KEYS_PER_TASK = 1 << 21
 _BROADCAST_IDS = 2_000_000
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, with a null text as the empty one."""
+    """Only `doc_id` and `text`, with a null text as the empty one.
+
+    A session that has no size set for its Arrow batches is given a small one. With texts, Spark's
+    default batches and their copies would take over a hundred megabytes a core outside the heap.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
     return spread(rows, ["doc_id"])
 

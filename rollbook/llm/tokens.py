@@ -17,7 +17,7 @@ from rollbook.llm.corpus import arrow_schema, chunks, id_and_text
 
 _PIECE_FIELDS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID = np.dtype("<u4")
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 3 << 20
 _REMEMBERED_IDS = 1 << 23
 _WORDS_PER_SEQUENCE = 256
 
