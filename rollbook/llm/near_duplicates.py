@@ -16,7 +16,7 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import arrays, superminhash, tiling
@@ -64,12 +64,13 @@ def _fold_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return firsts, copies.select("a", "b").where("a != b")
 
 
-def _in_mixed_buckets(docs: DataFrame) -> DataFrame:
-    """A row per document and bucket with more than one `group`, the least of which is `circle`."""
-    cells = docs.selectExpr("doc_id", "group", "weight", "explode(buckets) AS bucket")
-    ends = F.min("group").alias("circle"), F.max("group").alias("last")
-    mixed = cells.groupBy("bucket").agg(*ends).where("circle < last").drop("last")
-    return lookup(cells, materialize(mixed), "bucket", "inner")
+def _in_mixed_buckets(docs: DataFrame, circle: Column) -> DataFrame:
+    """A row per document and bucket with more than one `group`, with the bucket's `circle`."""
+    cells = docs.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    is_mixed = F.expr("min(group) < max(group) AS mixed")
+    mixed = cells.groupBy("bucket").agg(circle.alias("circle"), is_mixed).where("mixed")
+    members = cells.select("doc_id", "group", "weight", "bucket")
+    return lookup(members, materialize(mixed.drop("mixed")), "bucket", "inner")
 
 
 def _candidates(firsts: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def _candidates(firsts: DataFrame) -> DataFrame:
         f"min_by(circle, xxhash64({turn}, doc_id, bucket)) FILTER (WHERE circle < doc_id)"
         for turn in range(2)
     )
-    cells = _in_mixed_buckets(firsts.withColumn("group", F.col("doc_id")))
+    cells = _in_mixed_buckets(firsts.withColumn("group", F.col("doc_id")), F.min("group"))
     return cells.groupBy("doc_id").agg(
         F.max("weight").alias("weight"),
         F.collect_set("bucket").alias("buckets"),
@@ -112,9 +113,12 @@ def _unsettled(
     candidates: DataFrame, groups: DataFrame, texts: DataFrame, likeness: _Likeness
 ) -> DataFrame:
     """`doc_id`, `group`, `weight` and `circle` of the documents that might join two groups."""
-    known = candidates.join(groups.toDF("doc_id", "group"), "doc_id", "left")
-    known = materialize(known.withColumn("group", F.coalesce("group", "doc_id")))
-    members = materialize(_in_mixed_buckets(known).drop("bucket").distinct())
+    known = candidates.join(groups.toDF("doc_id", "component"), "doc_id", "left")
+    known = materialize(known.withColumn("group", F.coalesce("component", "doc_id")))
+    # Named after their first linked document, the many buckets of one family make one circle.
+    family = F.expr("min_by(component, doc_id) FILTER (WHERE component IS NOT NULL)")
+    cells = _in_mixed_buckets(known, F.coalesce(family, F.min("group")))
+    members = materialize(cells.drop("bucket").distinct())
     return members.join(_able_to_link(select_ids(texts, members), likeness), "doc_id", "semi")
 
 

@@ -1,6 +1,6 @@
 """Plan which texts meet in which *tile*, a set of texts small enough for one task to compare.
 
-A *circle* is the documents of all buckets that have the same least member, and is named after it.
+A *circle* is the documents of some buckets with a member or a group in common, which names it.
 The plans read only ids and weights, and return *seats*: `doc_id`, the `group` that the document is
 known to be in, `circle` and `tile`.
 """
