@@ -1,9 +1,9 @@
 """Score toxicity from confirmed toxic examples and unlabelled text, with no clean examples.
 
 The terms of a text are its words and their beginnings. *Cues* are the terms that the confirmed
-examples hold significantly more often than the whole corpus does. A linear model over the cues is
-trained on the non-negative positive-unlabelled risk. It sees that a cue is present, so a long text
-cannot dilute an insult, and how dense it is, so a word that is mostly harmless need not condemn it.
+examples hold much more often than the whole corpus does. A linear model over the cues is trained on
+the non-negative positive-unlabelled risk. It sees that a cue is present, so a long text cannot
+dilute an insult, and how dense it is, so a word that is mostly harmless need not condemn the text.
 """
 
 from __future__ import annotations
@@ -75,8 +75,8 @@ def _sample(docs: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
     return chosen.groupBy("doc_id").agg(F.max("text").alias("text"))
 
 
-def _cues(docs: DataFrame, positives: DataFrame) -> np.ndarray:
-    """All terms whose excess among the distinct positives is too large for chance."""
+def _cues(docs: DataFrame, positives: DataFrame, prior: float) -> np.ndarray:
+    """All terms whose excess among the distinct positives is marked, and too large for chance."""
     distinct, n_positives = materialize_counted(positives.dropDuplicates(["text"]))
     candidates = count_keys(distinct, lambda texts: _terms(texts).distinct()).where("n > 1")
     keys, observed = (column.to_numpy() for column in candidates.toArrow().sort_by("key").columns)
@@ -88,7 +88,9 @@ def _cues(docs: DataFrame, positives: DataFrame) -> np.ndarray:
     excess = observed - expected
     surprise = (observed * np.log(observed / expected) - excess) * (excess > 0)
     # Chance gives a term so much surprise with a probability of about a tenth of `exp(-surprise)`.
-    return terms[surprise > np.log(len(terms) / 10 + 1)]
+    significant = surprise > np.log(len(terms) / 10 + 1)
+    # A purely toxic term is `1 / prior` times as frequent there, and a cue at least its root.
+    return terms[significant & (observed * np.sqrt(prior) > expected)]
 
 
 def _examples(sample: DataFrame, cues: np.ndarray) -> Examples:
@@ -96,10 +98,10 @@ def _examples(sample: DataFrame, cues: np.ndarray) -> Examples:
 
     def describe(texts: pa.Array) -> dict[str, pa.Array]:
         features, amounts = _features(texts, among)
-        amounts = Ragged(amounts, features.bounds)
+        amounts = Ragged(amounts.astype(np.float32), features.bounds)
         return {"features": features.to_arrow(), "amounts": amounts.to_arrow()}
 
-    example = per_text(describe, "features array<int>, amounts array<double>").alias("example")
+    example = per_text(describe, "features array<int>, amounts array<float>").alias("example")
     rows = sample.select("doc_id", example).select("doc_id", "example.*").toArrow()
     _, features, amounts = (column.combine_chunks() for column in rows.sort_by("doc_id").columns)
     bounds = arrays.bounds_of(features.value_lengths().to_numpy())
@@ -122,7 +124,7 @@ def fit_toxicity(
     """
     docs = id_and_text(docs)
     positives = materialize(_sample(docs, confirmed, max_positives))
-    cues = _cues(docs, positives)
+    cues = _cues(docs, positives, prior)
     unlabelled = _examples(_sample(docs, docs, max_unlabelled), cues)
     classifier = fit_classifier(_examples(positives, cues), unlabelled, 2 * len(cues), prior)
     return ToxicityModel(cues, classifier)
