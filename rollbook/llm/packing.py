@@ -14,6 +14,7 @@ from itertools import accumulate, chain, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -98,13 +99,13 @@ def improve_by_swaps(bins: Sequence[Bin], capacity: int) -> list[Bin]:
     return bins
 
 
-def _places(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bin of each piece, and its offset there."""
+def _places(lengths: np.ndarray, ties: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bin of each piece and its offset there, whatever the order in which the pieces come."""
     bins = improve_by_swaps(best_fit_decreasing(lengths.tolist(), capacity), capacity)
     numbers = np.repeat(np.arange(len(bins)), [len(contents) for contents in bins])
     offsets = np.fromiter(chain(*(accumulate(b[:-1], initial=0) for b in bins)), np.int64)
     slot = np.empty(len(lengths), int)
-    slot[np.argsort(lengths, kind="stable")] = np.argsort(list(chain(*bins)), kind="stable")
+    slot[np.lexsort([ties, lengths])] = np.argsort(list(chain(*bins)), kind="stable")
     return numbers[slot], offsets[slot]
 
 
@@ -120,13 +121,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 4096) -> Dat
     numbered, n_pieces = materialize_counted(numbered.toDF("row", "number"))
 
     def pack(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("number")["row"].combine_chunks()
-        lengths = rows.field("length").fill_null(0).to_numpy()
+        lengths = pc.struct_field(rows["row"], "length").fill_null(0).to_numpy()
         if lengths.min() < 1 or lengths.max() > capacity:
             raise ValueError(f"every length must be between 1 and {capacity}")
-        numbers, offsets = _places(lengths, capacity)
+        numbers, offsets = _places(lengths, rows["number"].to_numpy(), capacity)
         sequence_ids = (key[0].as_py() << 32) + numbers
-        return pa.table({"row": rows, "sequence_id": sequence_ids, "offset": offsets})
+        return pa.table({"row": rows["row"], "sequence_id": sequence_ids, "offset": offsets})
 
     group = F.pmod(F.xxhash64("number"), F.lit(n_pieces // group_size + 1))
     fields = [numbered.schema["row"], *StructType.fromDDL("sequence_id bigint, offset bigint")]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import batched, chain
 from pathlib import Path
 
@@ -17,16 +18,27 @@ from rollbook.llm.corpus import arrow_schema, chunks, id_and_text
 
 _PIECE_FIELDS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID = np.dtype("<u4")
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = 1_200_000
 _REMEMBERED_IDS = 1 << 23
 _WORDS_PER_SEQUENCE = 256
 
 
 class _WordMemory:
-    """The ids of the words met so far, in flat arrays of bounded size kept in `state`."""
+    """The ids of the words met so far, in flat arrays of bounded size.
 
-    def __init__(self, tokenizer: Tokenizer, state: dict):
-        self._tokenizer, self._state = tokenizer, state
+    The words' hashes are kept sorted, beside where their ids start in one buffer and how many they
+    are. The buffer is set aside once, since growing it would leave holes in the worker's heap.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._narrow_id = np.min_scalar_type(max(tokenizer.get_vocab().values()))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes = np.zeros(0, np.uint64)
+        self._starts = self._sizes = np.zeros(0, np.int32)
+        self._ids, self._n_ids = np.empty(2 * _REMEMBERED_IDS, self._narrow_id), 0
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = [np.zeros(0, _ID)], [np.zeros(0, np.int64)]
@@ -36,34 +48,36 @@ class _WordMemory:
             sizes.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(run)))
         return np.concatenate(ids), np.concatenate(sizes)
 
-    def _recall(self) -> tuple[np.ndarray, np.ndarray, Ragged]:
-        """Sorted word hashes, the entry of each, and the ids of each entry."""
-        if "words" in self._state and len(self._state["words"][2].values) <= _REMEMBERED_IDS:
-            return self._state["words"]
-        return np.zeros(0, np.uint64), np.zeros(0, int), Ragged(np.zeros(0, _ID), np.zeros(1, int))
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        ids, sizes = self._encode(words)
+        place, bounds = self._hashes.searchsorted(hashes), self._n_ids + arrays.bounds_of(sizes)
+        if bounds[-1] > len(self._ids):
+            self._ids = np.resize(self._ids, bounds[-1])
+        self._ids[bounds[0] : bounds[-1]] = ids
+        self._n_ids = bounds[-1]
+        self._hashes = np.insert(self._hashes, place, hashes)
+        self._starts = np.insert(self._starts, place, bounds[:-1])
+        self._sizes = np.insert(self._sizes, place, sizes)
 
     def ids(self, texts: pa.Array) -> Ragged:
-        hashes, entries, known = self._recall()
+        """The ids of each text, as those of its words end to end."""
+        if self._n_ids > _REMEMBERED_IDS:
+            self._forget()
         words = arrays.split_words(arrays.utf8(texts))
         distinct, which = np.unique(words.hashes().values, return_inverse=True)
         example = np.empty(len(distinct), int)
         example[which] = np.arange(len(which))
-        place = np.searchsorted(hashes, distinct)
-        new = place == np.searchsorted(hashes, distinct, "right")
+        place = self._hashes.searchsorted(distinct)
+        new = place == self._hashes.searchsorted(distinct, "right")
 
         data = words.text.values.tobytes()
         spans = zip(words.starts[example[new]].tolist(), words.ends[example[new]].tolist())
-        ids, sizes = self._encode([data[a:b].decode(errors="replace") for a, b in spans])
-        hashes = np.insert(hashes, place[new], distinct[new])
-        entries = np.insert(entries, place[new], len(entries) + np.arange(len(sizes)))
-        ends = known.bounds[-1] + np.cumsum(sizes)
-        known = Ragged(np.append(known.values, ids), np.append(known.bounds, ends))
-        self._state["words"] = hashes, entries, known
+        self._learn(distinct[new], [data[a:b].decode(errors="replace") for a, b in spans])
 
-        entry = entries[place + arrays.bounds_of(new)[:-1]]
-        starts, sizes = known.bounds[entry], known.bounds[entry + 1] - known.bounds[entry]
-        ids = known.values[arrays.ranges(starts[which], sizes[which])]
-        return Ragged(ids, arrays.bounds_of(sizes[which])[words.bounds])
+        entry = place + arrays.bounds_of(new)[:-1]
+        starts, sizes = self._starts[entry][which], self._sizes[entry][which]
+        ids = self._ids[arrays.ranges(starts, sizes)].astype(_ID)
+        return Ragged(ids, arrays.bounds_of(sizes)[words.bounds])
 
 
 def _whole_text_ids(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
@@ -71,6 +85,13 @@ def _whole_text_ids(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
     return Ragged(np.fromiter(chain(*ids), _ID), arrays.bounds_of(np.array(list(map(len, ids)))))
 
 
+def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], Ragged]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return _WordMemory(tokenizer).ids if by_word else partial(_whole_text_ids, tokenizer)
+
+
 def _pieces(doc_ids: pa.Array, tokens: Ragged, capacity: int, end_id: int) -> dict:
     ids, sizes = np.insert(tokens.values, tokens.bounds[1:], end_id), tokens.sizes + 1
     n_pieces = -(-sizes // capacity)
@@ -106,15 +127,11 @@ def token_pieces(
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps its copy of a broadcast between tasks, and with it what is stored there.
         state = shared.value
-        if "tokenizer" not in state:
-            state["tokenizer"] = Tokenizer.from_str(state["definition"])
-            state["tokenizer"].no_truncation()
-            state["tokenizer"].no_padding()
-        memory = _WordMemory(state["tokenizer"], state)
+        if "encode" not in state:
+            state["encode"] = _encoder(state["definition"], by_word)
         for batch in batches:
             for rows in chunks(batch["text"], n_bytes=_CHUNK_BYTES):
-                texts = batch["text"][rows]
-                ids = memory.ids(texts) if by_word else _whole_text_ids(state["tokenizer"], texts)
+                ids = state["encode"](batch["text"][rows])
                 pieces = _pieces(batch["doc_id"][rows], ids, capacity, end_id)
                 yield pa.RecordBatch.from_pydict(pieces, schema)
 
