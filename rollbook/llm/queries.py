@@ -19,7 +19,7 @@ from rollbook.llm.packing import pack_pieces
 from rollbook.llm.ppm import train_ppm
 from rollbook.llm.repeated_passages import find_repeated_passages
 from rollbook.llm.tokens import token_pieces
-from rollbook.llm.toxicity import fit_toxicity, score_toxicity
+from rollbook.llm.toxicity import copy_families, fit_toxicity, score_toxicity, toxic_share
 from rollbook.llm.unigrams import train_unigrams
 from rollbook.session import in_parallel
 
@@ -101,8 +101,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every text's toxicity, with a fifth held out; clean labels only serve to give the prior."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, 5)
     labels = read_table(spark, folder, "labels").where(~held_out)
-    (prior,) = labels.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 3)").first()
-    model = fit_toxicity(docs.where(~held_out), labels.where("toxic = 1"), prior)
+    training = docs.where(~held_out)
+    families = copy_families(training)
+    prior = toxic_share(labels, families)
+    model = fit_toxicity(training, labels.where("toxic = 1"), prior, families=families)
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
     )

@@ -1,9 +1,12 @@
 """Score toxicity from confirmed toxic examples and unlabelled text, with no clean examples.
 
 The terms of a text are its words and their beginnings. *Cues* are the terms that the confirmed
-examples hold much more often than the whole corpus does. A linear model over the cues is trained on
-the non-negative positive-unlabelled risk. It sees that a cue is present, so a long text cannot
-dilute an insult, and how dense it is, so a word that is mostly harmless need not condemn the text.
+examples hold significantly more often than the whole corpus does. A linear model over the cues is
+trained on the non-negative positive-unlabelled risk. It sees that a cue is present, so a long text
+cannot dilute an insult, and how dense it is, so a word that is mostly harmless need not condemn it.
+
+A text with its exact and near copies is a *family*, and counts once in all that is learnt. An
+insult that is posted very often would otherwise pass for ordinary wording.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from rollbook.llm import arrays
 from rollbook.llm.arrays import Ragged
 from rollbook.llm.corpus import count_keys, id_and_text, per_text, select_ids
+from rollbook.llm.near_duplicates import near_duplicate_groups
 from rollbook.llm.positive_unlabelled import Examples, LinearClassifier, fit_classifier
 from rollbook.sources.scratch import materialize, materialize_counted
 
@@ -66,6 +70,40 @@ def _features(texts: pa.Array, cues: pd.Index) -> Examples:
     return Examples(Ragged(features, 2 * text.searchsorted(np.arange(len(texts) + 1))), amounts)
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `text`, with the hash of the text in place of a null id."""
+    return id_and_text(docs).withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
+
+
+def copy_families(docs: DataFrame) -> DataFrame:
+    """Per `doc_id`: `n_rows`, and its `family` of texts that share 70% of their word triples."""
+    # A copy has as many chances to be linked as its family has members.
+    groups = near_duplicate_groups(_identified(docs), width=3, percent=70, miss_rate=0.01)
+    members = groups.groupBy("doc_id", F.col("component_id").alias("family"))
+    return materialize(members.agg(F.count("*").alias("n_rows")))
+
+
+def toxic_share(labels: DataFrame, families: DataFrame) -> float:
+    """The smoothed share of the labelled families that have a member with `toxic` equal to 1."""
+    verdicts = labels.select("doc_id", "toxic").join(families, "doc_id").groupBy("family")
+    verdicts = verdicts.agg(F.max("toxic").alias("toxic"))
+    return verdicts.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 3)").first()[0]
+
+
+def _one_per_family(
+    docs: DataFrame, families: DataFrame, confirmed: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The texts that stand for the families, and their ids, each `confirmed` if any member is."""
+    known = confirmed.selectExpr("bigint(doc_id) AS doc_id", "true AS confirmed").distinct()
+    first = "min_by((doc_id, n_rows, confirmed), (confirmed IS NULL, doc_id)) AS member"
+    members = families.join(known, "doc_id", "left")
+    ids = materialize(members.groupBy("family").agg(F.expr(first)).select("member.*"))
+    texts, repeated = select_ids(docs, ids.where("n_rows = 1")), ids.where("n_rows > 1")
+    if not repeated.isEmpty():
+        texts = texts.union(select_ids(docs, repeated).distinct())
+    return texts, ids
+
+
 def _sample(docs: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
     """At most `limit` documents with one of these ids, the same ones in every run."""
     draw = F.expr("pmod(xxhash64(doc_id), 1000000007) / 1000000007")
@@ -75,8 +113,8 @@ def _sample(docs: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
     return chosen.groupBy("doc_id").agg(F.max("text").alias("text"))
 
 
-def _cues(docs: DataFrame, positives: DataFrame, prior: float) -> np.ndarray:
-    """All terms whose excess among the distinct positives is marked, and too large for chance."""
+def _cues(docs: DataFrame, positives: DataFrame) -> np.ndarray:
+    """All terms whose excess among the distinct positives is too large for chance."""
     distinct, n_positives = materialize_counted(positives.dropDuplicates(["text"]))
     candidates = count_keys(distinct, lambda texts: _terms(texts).distinct()).where("n > 1")
     keys, observed = (column.to_numpy() for column in candidates.toArrow().sort_by("key").columns)
@@ -88,9 +126,7 @@ def _cues(docs: DataFrame, positives: DataFrame, prior: float) -> np.ndarray:
     excess = observed - expected
     surprise = (observed * np.log(observed / expected) - excess) * (excess > 0)
     # Chance gives a term so much surprise with a probability of about a tenth of `exp(-surprise)`.
-    significant = surprise > np.log(len(terms) / 10 + 1)
-    # A purely toxic term is `1 / prior` times as frequent there, and a cue at least its root.
-    return terms[significant & (observed * np.sqrt(prior) > expected)]
+    return terms[surprise > np.log(len(terms) / 10 + 1)]
 
 
 def _examples(sample: DataFrame, cues: np.ndarray) -> Examples:
@@ -114,18 +150,22 @@ def fit_toxicity(
     prior: float,
     max_positives: int = 20_000,
     max_unlabelled: int = 50_000,
+    families: DataFrame | None = None,
 ) -> ToxicityModel:
     """Learn from `docs`, of which those with a `doc_id` in `confirmed` are known to be toxic.
 
-    `prior` is the share of all documents that is toxic. Term frequencies come from all of `docs`.
-    The classifier is fitted on the cues of random samples of at most `max_positives` confirmed and
-    `max_unlabelled` arbitrary documents. An id counts once in a sample, and null not at all.
-    Without confirmed documents every text scores the prior.
+    Each of the `copy_families` of `docs`, which may be passed as `families`, counts once, and
+    `prior` is the share of them that is toxic. Term frequencies come from all families. The
+    classifier is fitted on the cues of random samples of at most `max_positives` confirmed and
+    `max_unlabelled` arbitrary ones. A row with a null id is never confirmed. Without confirmed
+    documents every text scores the prior.
     """
-    docs = id_and_text(docs)
-    positives = materialize(_sample(docs, confirmed, max_positives))
-    cues = _cues(docs, positives, prior)
-    unlabelled = _examples(_sample(docs, docs, max_unlabelled), cues)
+    families = copy_families(docs) if families is None else families
+    docs = _identified(docs)
+    texts, ids = _one_per_family(docs, families, confirmed)
+    positives = materialize(_sample(docs, ids.where("confirmed"), max_positives))
+    cues = _cues(texts, positives)
+    unlabelled = _examples(_sample(docs, ids, max_unlabelled), cues)
     classifier = fit_classifier(_examples(positives, cues), unlabelled, 2 * len(cues), prior)
     return ToxicityModel(cues, classifier)
 

@@ -8,7 +8,7 @@ from rollbook.llm import arrays, queries
 from rollbook.llm.arrays import Ragged
 from rollbook.llm.positive_unlabelled import Examples, corrected_risks, fit_classifier
 from rollbook.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.support import LONG, ODD_ROWS, documents, prose
+from tests.llm.support import LONG, ODD_ROWS, documents, edited, prose
 from tests.support.tables import bag, read_rows
 
 INSULTS = ["grumblewort", "SNARK", "blÿghter"]
@@ -41,6 +41,19 @@ def test_unconfirmed_toxic_texts_are_found_and_odd_rows_are_scored(spark):
     assert all(0 <= score <= 1 for _, score in scores)
 
 
+@pytest.mark.parametrize("nearly", [False, True], ids=["exact copies", "near copies"])
+def test_a_toxic_text_that_fills_a_third_of_the_corpus_stays_toxic(spark, tmp_path, nearly):
+    text = dict(ROWS)[100]
+    copies = [(n, edited(text, n % 40, tag=n) if nearly else text) for n in range(1000, 1300)]
+    toxic = {n: int(n % 5 == 0 or n >= 1000) for n, _ in ROWS + copies}
+    labels = spark.createDataFrame(list(toxic.items())[::2], "doc_id bigint, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    documents(spark, ROWS + copies).write.parquet(f"{tmp_path}/documents.parquet")
+    scored = queries.toxicity_scores(spark, str(tmp_path)).collect()
+    assert len(scored) == len(toxic)
+    assert sum(row.predicted != toxic[row.doc_id] for row in scored) == 0
+
+
 @pytest.mark.parametrize("rows", [[], ROWS[:5]], ids=["no documents", "none confirmed"])
 def test_without_examples_every_text_scores_the_prior(spark, rows):
     model = fit_toxicity(documents(spark, rows), ids(spark, []), prior=0.1)
