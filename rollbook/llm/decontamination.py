@@ -1,17 +1,18 @@
 """Find benchmark items inside documents, with built-in Spark functions only.
 
-Each item is indexed by the SimHash of windows of about its own length, and of about half of it.
-Documents are fingerprinted in windows of the same sizes and probe that index during their scan, so
-the corpus is never shuffled. Every pair of fingerprints within the Hamming radius is found. It
-tells where the item would begin, and that item-sized passage is then compared with it exactly.
-
-A verbatim copy is always found, and so is one that is edited in one place and still similar enough:
-either holds a whole window unchanged. The radius catches most copies with further edits.
+Each item is indexed by the SimHash of windows of about its own length, of about half of it, and of a
+size that fits between as many edits as the similarity allows. Documents are fingerprinted in
+windows of the same sizes and probe that index during their scan, so the corpus is never shuffled.
+Every pair of fingerprints within the Hamming radius is found. It tells where the item would begin,
+and that item-sized passage is then compared with it exactly.
+
+A copy that is similar enough holds a whole window unchanged, wherever its words are replaced, added
+or left out. It is always found, provided that added words stretch it by no more than a tenth.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import literals
@@ -44,17 +45,17 @@ def _shingles(words: str) -> str:
     return f"explode(array_distinct(transform({runs}, (last, i) -> {shingle}))) AS shingle"
 
 
-def _items(benchmark: DataFrame) -> DataFrame:
-    """The distinct items that have a shingle, each with a key `item` and its two window `sizes`."""
+def _fitting(limit: str) -> str:
+    return f"array_max(filter(array({literals(_WINDOW_SIZES)}), s -> s <= {limit}))"
 
-    def fitting(limit: str) -> str:
-        return f"array_max(filter(array({literals(_WINDOW_SIZES)}), s -> s <= {limit}))"
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    """The distinct items that have a shingle, each with a key `item` and its two window `sizes`."""
     whole = f"size(features) - {_STRIDE - 1}"
     half = f"greatest((size(features) - 1) div 2 - {_STRIDE - 1}, least({whole}, {_SHORTEST_HALF}))"
     items = _with_words(benchmark.select("item_id", "text").where("text IS NOT NULL"), "item_id")
     items = items.where(f"size(words) >= {_SHINGLE_WORDS}").distinct()
-    sizes = f"array({fitting(whole)}, {fitting(half)}) AS sizes"
+    sizes = f"array({_fitting(whole)}, {_fitting(half)}) AS sizes"
     return items.selectExpr("*", "xxhash64(item_id, words) AS item", sizes)
 
 
@@ -101,6 +102,24 @@ def _weighted_shingles(items: DataFrame, n_items: int) -> DataFrame:
     return materialize(lookup(shingles, shingles.groupBy("shingle").agg(weight), "shingle"))
 
 
+def _with_sure_size(items: DataFrame, weights: DataFrame, similarity: float) -> DataFrame:
+    """Add to each item's `sizes` that of a window which every similar enough copy holds unchanged.
+
+    Such a copy keeps at least as many shingles as it takes of the heaviest ones. A break between
+    them costs at least the shingles that span it, which bounds the number of unbroken runs.
+    """
+    of_item = Window.partitionBy("item")
+    heavier = of_item.orderBy(F.desc("weight")).rowsBetween(Window.unboundedPreceding, -1)
+    share = F.sum("weight").over(heavier) / F.sum("weight").over(of_item)
+    n_kept = (F.count_if(F.col("share") < similarity) + 1).alias("n_kept")
+    kept = weights.withColumn("share", share).groupBy("item").agg(n_kept)
+
+    n_breaks = f"(size(words) - {_SHINGLE_WORDS - 1} - n_kept) div {_SHINGLE_WORDS - 1}"
+    run_features = f"ceil(n_kept / ({n_breaks} + 1)) + {_SHINGLE_WORDS - 2}"
+    sizes = F.array_append("sizes", F.expr(_fitting(f"{run_features} - {_STRIDE - 1}")))
+    return materialize(items.join(kept, "item").withColumn("sizes", sizes).drop("n_kept"))
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = 3
 ) -> DataFrame:
@@ -120,7 +139,7 @@ def find_leaks(
     totals = materialize(weights.groupBy("item", "item_id").agg(F.sum("weight").alias("total")))
 
     place = ["doc_id", "item", "first_word", "distance"]
-    candidates = materialize(_candidates(docs, items, radius))
+    candidates = materialize(_candidates(docs, _with_sure_size(items, weights, similarity), radius))
     shingles = candidates.selectExpr(*place, "xxhash64(passage) AS wording", "passage")
     shingles = shingles.selectExpr(*place, "wording", _shingles("passage"))
     held = lookup(shingles, weights.drop("item_id"), ["item", "shingle"], "inner")

@@ -78,6 +78,20 @@ def test_one_edit_is_found_exactly_if_enough_shingles_remain(spark):
     assert dict(leaks.select("doc_id", "similarity").collect()) == pytest.approx(expected)
 
 
+def test_copies_with_as_many_spread_edits_as_the_similarity_allows_are_found(spark):
+    items, rows = [(n, prose(n, (57, 90, 150)[n % 3])) for n in range(30)], []
+    for item_id, text in items:
+        tokens = text.split()
+        for cost, change in ((5, "other"), (4, "added {}")):
+            n_edits = (len(tokens) - 4) // 5 // cost
+            places = {len(tokens) * (n + 1) // (n_edits + 1) for n in range(n_edits)}
+            copy = " ".join(change.format(w) if n in places else w for n, w in enumerate(tokens))
+            rows += [(100 * item_id + 10 * cost + lead, "pad " * lead + copy) for lead in range(3)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items)).collect()
+    assert len(leaks) == len(rows)
+    assert {row[:2] for row in leaks} == {(n, n // 100) for n, _ in rows}
+
+
 def test_wording_that_all_items_share_does_not_make_a_leak(spark):
     template = prose(1, 45)
     items = [(n, f"{template} {prose(n, 8)}") for n in range(10, 30)]
