@@ -1,7 +1,8 @@
 """Pack pieces into as few training sequences as possible, by local search from a best fit.
 
-Pieces are dealt at random into groups of a few thousand, which are packed independently. Every
-group sees the same mix of lengths, so the split wastes about one sequence per group.
+Pieces are dealt at random into groups of a few thousand, which are packed independently. That
+wastes up to about a sequence per group, so the underfull sequences of all groups are dealt into new
+groups for further exchanges, until they have all met or a pass saves none. Only lengths take part.
 """
 
 from __future__ import annotations
@@ -14,15 +15,16 @@ from itertools import accumulate, chain, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rollbook.sources.scratch import materialize_counted
+from rollbook.operators.columns import union_all
+from rollbook.sources.scratch import materialize_counted, materialize_observed
 
 Bin = list[int]
 
+_PLACE_FIELDS = "number bigint, length bigint, sequence_id bigint, offset bigint, underfull boolean"
+
 
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[Bin]:
     """Put each length, longest first, into the fullest bin that has room for it."""
@@ -99,14 +101,66 @@ def improve_by_swaps(bins: Sequence[Bin], capacity: int) -> list[Bin]:
     return bins
 
 
-def _places(lengths: np.ndarray, ties: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bin of each piece and its offset there, whatever the order in which the pieces come."""
-    bins = improve_by_swaps(best_fit_decreasing(lengths.tolist(), capacity), capacity)
+def _places(pieces: pa.Table, bins: Sequence[Bin], ids: np.ndarray, capacity: int) -> pa.Table:
+    """The id of each piece's bin and its offset there, whatever the order of the pieces."""
     numbers = np.repeat(np.arange(len(bins)), [len(contents) for contents in bins])
     offsets = np.fromiter(chain(*(accumulate(b[:-1], initial=0) for b in bins)), np.int64)
-    slot = np.empty(len(lengths), int)
-    slot[np.lexsort([ties, lengths])] = np.argsort(list(chain(*bins)), kind="stable")
-    return numbers[slot], offsets[slot]
+    underfull = np.array([sum(contents) < capacity for contents in bins])
+    slot = np.argsort(list(chain(*bins)), kind="stable")
+    pieces = pieces.sort_by([("length", "ascending"), ("number", "ascending")])
+    return pa.table(
+        {
+            "number": pieces["number"],
+            "length": pieces["length"],
+            "sequence_id": ids[numbers[slot]],
+            "offset": offsets[slot],
+            "underfull": underfull[numbers[slot]],
+        }
+    )
+
+
+def _pack(group: int, pieces: pa.Table, capacity: int) -> pa.Table:
+    lengths = pieces["length"].fill_null(0).to_numpy()
+    if lengths.min() < 1 or lengths.max() > capacity:
+        raise ValueError(f"every length must be between 1 and {capacity}")
+    bins = improve_by_swaps(best_fit_decreasing(lengths.tolist(), capacity), capacity)
+    return _places(pieces, bins, (group << 32) + np.arange(len(bins)), capacity)
+
+
+def _repack(pieces: pa.Table, capacity: int) -> pa.Table:
+    """Go on from whole sequences, whose number can only fall, so that their ids suffice."""
+    pieces = pieces.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+    ids, firsts = np.unique(pieces["sequence_id"].to_numpy(), return_index=True)
+    bins = [part.tolist() for part in np.split(pieces["length"].to_numpy(), firsts[1:])]
+    return _places(pieces, improve_by_swaps(bins, capacity), ids, capacity)
+
+
+def _plan(pieces: DataFrame, n_pieces: int, capacity: int, group_size: int) -> DataFrame:
+    """A `sequence_id` and an `offset` for each `number` and `length`."""
+
+    def place(key: tuple, rows: pa.Table) -> pa.Table:
+        if "sequence_id" in rows.column_names:
+            return _repack(rows, capacity)
+        return _pack(key[0].as_py(), rows, capacity)
+
+    metrics = {
+        "sequences": F.expr("count_if(offset = 0)"),
+        "open_sequences": F.expr("count_if(underfull AND offset = 0)"),
+        "open_pieces": F.count_if("underfull"),
+        "open_length": F.expr("coalesce(sum(if(underfull, length, 0)), 0)"),
+    }
+    finished, unit, n_before = [], "number", math.inf
+    while True:
+        n_groups = n_pieces // group_size + 1
+        group = F.pmod(F.xxhash64(unit, F.lit(len(finished))), F.lit(n_groups))
+        groups = pieces.withColumn("group", group).groupBy("group")
+        placed, seen = materialize_observed(groups.applyInArrow(place, _PLACE_FIELDS), metrics)
+        at_bound = seen["open_sequences"] == math.ceil(seen["open_length"] / capacity)
+        if n_groups == 1 or at_bound or seen["sequences"] == n_before:
+            return union_all([*finished, placed]).select("number", "sequence_id", "offset")
+        finished.append(placed.where("NOT underfull"))
+        pieces, n_pieces = placed.where("underfull"), seen["open_pieces"]
+        unit, n_before = "sequence_id", seen["open_sequences"]
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 4096) -> DataFrame:
@@ -119,20 +173,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 4096) -> Dat
     row = F.struct("*").alias("row")
     numbered = pieces.drop("sequence_id", "offset").select(row, F.monotonically_increasing_id())
     numbered, n_pieces = materialize_counted(numbered.toDF("row", "number"))
-
-    def pack(key: tuple, rows: pa.Table) -> pa.Table:
-        lengths = pc.struct_field(rows["row"], "length").fill_null(0).to_numpy()
-        if lengths.min() < 1 or lengths.max() > capacity:
-            raise ValueError(f"every length must be between 1 and {capacity}")
-        numbers, offsets = _places(lengths, rows["number"].to_numpy(), capacity)
-        sequence_ids = (key[0].as_py() << 32) + numbers
-        return pa.table({"row": rows["row"], "sequence_id": sequence_ids, "offset": offsets})
-
-    group = F.pmod(F.xxhash64("number"), F.lit(n_pieces // group_size + 1))
-    fields = [numbered.schema["row"], *StructType.fromDDL("sequence_id bigint, offset bigint")]
-    groups = numbered.withColumn("group", group).groupBy("group")
-    packed = groups.applyInArrow(pack, StructType(fields))
-    return packed.select("row.*", "sequence_id", "offset")
+    lengths = numbered.selectExpr("number", "bigint(row.length) AS length")
+    places = _plan(lengths, n_pieces, capacity, group_size)
+    return numbered.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -72,6 +72,20 @@ def test_odd_rows_survive_the_round_trip_through_sequences(spark, name, by_word)
     assert bag(read_back) == bag(plain_pieces(rows, name, 64, 7))
 
 
+def test_underfull_sequences_of_different_groups_are_merged(spark):
+    pieces = spark.range(6000, numPartitions=2).selectExpr("*", "pmod(hash(id), 60) + 1 AS length")
+    placed = pack_pieces(pieces, 128, group_size=100).collect()
+    assert bag(row[:2] for row in placed) == bag(pieces)
+    assert_gapless(placed, 128)
+    fewest = math.ceil(sum(row.length for row in placed) / 128)
+    assert len({row.sequence_id for row in placed}) <= fewest + 1
+
+
+def test_pieces_that_fit_with_no_other_end_the_search(spark):
+    packed = pack_pieces(spark.range(300).selectExpr("65 AS length"), 128, group_size=50)
+    assert packed.select("sequence_id").distinct().count() == 300
+
+
 def test_forgetting_words_changes_no_ids(spark, monkeypatch):
     monkeypatch.setattr(tokens, "_CHUNK_BYTES", 100)
     monkeypatch.setattr(tokens, "_REMEMBERED_IDS", 200)
