@@ -90,10 +90,11 @@ class _Comparison:
         """Try the part against a span of the source with gaps and without, then try its halves."""
         own, size = self._set_of(part), self._size
         found = own[self._source]
-        for gap_cost in (1, len(found)):
+        # With free gaps, the span also reaches the few shingles beyond an edit near either end.
+        for gap_cost in (1, len(found), 0):
             origin = _best_span(found, gap_cost)
             if origin.stop - origin.start < size:
-                break
+                continue
             other = self._set_of(self._source[origin])
             similarity = np.count_nonzero(own & other) / np.count_nonzero(own | other)
             if similarity >= self._threshold:

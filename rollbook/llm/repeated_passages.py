@@ -178,6 +178,7 @@ def find_repeated_passages(
     Every run of `min_words` that an earlier document holds word for word is covered, whatever else
     is in the corpus. An edited passage needs `min_votes` equal min-hashes. With the defaults one in
     150 of the shortest passages at the threshold lacks them, and longer or closer ones less often.
+    An earlier document that holds most of a short edited passage hides it about three times in ten.
 
     Texts of any length are searched whole. Null, empty and short texts, rows with a null id, and
     empty tables give nothing. Rows that share an id count as one document, which cannot repeat

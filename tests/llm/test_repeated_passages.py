@@ -99,6 +99,14 @@ def test_exact_and_edited_passages_are_found_and_shorter_ones_are_not(spark):
     assert len(covered) >= 0.95 * len(texts[105].encode())
 
 
+def test_a_short_passage_with_an_edit_near_its_end_is_found(spark):
+    texts = {n: prose(n, 55) for n in range(45, 50)}
+    texts |= {100 + n: edited(text, n) for n, text in texts.items()}
+    passages = find_repeated_passages(documents(spark, list(texts.items()))).collect()
+    assert_all_are_true_repeats(passages, texts)
+    assert {row.doc_id for row in passages} == set(range(145, 150))
+
+
 def test_earlier_documents_that_quote_only_fragments_hide_no_repeat(spark):
     def fragments(text, length):
         runs = shingles(text.split(), length)
