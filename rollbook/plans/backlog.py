@@ -28,7 +28,7 @@ from rollbook.plans.outcomes import (
     stage_accepted,
 )
 from rollbook.session import in_parallel
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, materialize_compact, scratch_scope
 from rollbook.sources.warehouse import Version, Warehouse
 
 BACKFILL_OUTCOMES = "backfill_outcomes"
@@ -73,7 +73,7 @@ def _screen_by_year(sheet: DataFrame, target: Warehouse) -> dict[TableSpec, Data
     """Outcomes for every year of arrival at once, stored by year; only seats are left to check."""
 
     def screen(table: TableSpec) -> DataFrame:
-        return materialize(screen_first_rows(table, sheet, scope=[_YEAR]), partition_by=[_YEAR])
+        return materialize_compact(screen_first_rows(table, sheet, scope=[_YEAR]), [_YEAR])
 
     tables = (YEARS, STUDENTS)
     screened = dict(zip(tables, in_parallel(target.spark, *(partial(screen, t) for t in tables))))
@@ -81,7 +81,7 @@ def _screen_by_year(sheet: DataFrame, target: Warehouse) -> dict[TableSpec, Data
     parents[TRACKS.name] = target[TRACKS.name]
     rows = checked_rows(ENROLMENTS, sheet, [_YEAR])
     enrolments = screen_last_rows(ENROLMENTS, rows, parents, [_YEAR], as_of=_YEAR)
-    return screened | {ENROLMENTS: materialize(enrolments, partition_by=[_YEAR])}
+    return screened | {ENROLMENTS: materialize_compact(enrolments, [_YEAR])}
 
 
 def _stage_enrolments(
@@ -129,7 +129,8 @@ def backfill_by_arrival_year(sheet: DataFrame, target: Warehouse) -> DataFrame:
         pending = pending.where(F.col(_YEAR) > target.progress(_JOB))
     screened = _screen_by_year(pending, target)
     for year in sorted(row[0] for row in distinct_values(screened[YEARS], _YEAR).collect()):
-        _load_year(year, screened, delivery, target)
+        with scratch_scope(target.spark):
+            _load_year(year, screened, delivery, target)
         target.discard_own_history()
 
     history = target[BACKFILL_OUTCOMES] if _is_begun(delivery, target) else screened[ENROLMENTS]
