@@ -33,7 +33,7 @@ from rollbook.plans.tables import create_tables
 from rollbook.session import in_parallel
 from rollbook.sources.drop_folder import read_drop_folder
 from rollbook.sources.revisions import merge_small_files
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.sheets import read_sheets
 from rollbook.sources.warehouse import Version, Warehouse
 from rollbook.sources.workbooks import columns_of, decode_workbooks, refused_workbooks, sheet_rows
@@ -134,6 +134,12 @@ class _Run:
         """Validate and write a step, with the log if it is the last; return what to commit."""
         if unit[0] in self.finished():
             return {}
+        with scratch_scope(self.target.spark):
+            return self._stage_unit(unit, all_or_nothing, is_last)
+
+    def _stage_unit(
+        self, unit: Sequence[TableSpec], all_or_nothing: bool, is_last: bool
+    ) -> dict[str, Version]:
         target = self.target
         assessments = (partial(self._assess, table, unit) for table in unit)
         outcomes = dict(zip(unit, in_parallel(target.spark, *assessments)))
