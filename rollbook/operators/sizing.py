@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 _WORTH_SPREADING = 1 << 20
 MIN_LARGE_BYTES = 1 << 20
+# More tasks than this come from a size that Spark could only guess.
+_MAX_TASKS = 1 << 16
 
 
 def _size(rows: DataFrame) -> int:
@@ -43,6 +45,14 @@ def coalesce_by_size(rows: DataFrame, task_bytes: int) -> DataFrame:
     return rows.coalesce(n_tasks) if n_tasks < 1 << 31 else rows
 
 
+def repartition_by_size(
+    rows: DataFrame, key: Sequence[str], task_bytes: int, size_from: DataFrame
+) -> DataFrame:
+    """Deal rows out by a key, to one task for about so many bytes of the files of `size_from`."""
+    n_tasks = tasks_for([size_from], task_bytes)
+    return rows.repartition(n_tasks, *key) if n_tasks <= _MAX_TASKS else rows.repartition(*key)
+
+
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Share a modest input among all cores before costly work on each row.
 

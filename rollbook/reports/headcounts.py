@@ -2,35 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import start_year
 from rollbook.model import ENROLMENTS, STUDENTS, Tables
+from rollbook.operators.sizing import repartition_by_size
 from rollbook.operators.totals import with_grand_total
 from rollbook.reports.listings import with_details
 
+# Enrolments take some twenty times their size in Parquet once they are rows with a path.
+TASK_BYTES = 4 << 20
+
 
 def headcount_rollup(stored: Tables) -> DataFrame:
     """Enrolments and exact distinct students per year and at each `depth` of the structure.
 
-    Each student's distinct paths are brought together first. They are then cut to every depth and
-    counted where they lie, so the copies for the subtotals are never shuffled.
+    Each student's distinct paths are sorted. A path counts its student at the depths where it
+    differs from the one before, so all subtotals are plain sums and no task holds sets of students.
     """
     ancestors, student = ["id_institution", "composante_code", "id_mention"], STUDENTS.key
     path = ["annee_universitaire", *ancestors, "id_parcours"]
     cut = {name: F.when(F.col("depth") > step, F.col(name)) for step, name in enumerate(path)}
+    in_order = Window.partitionBy(student).orderBy(*path)
+    is_new, differs = {}, F.lit(False)
+    for depth, name in enumerate([student, *path]):
+        differs |= ~F.lag(name).over(in_order).eqNullSafe(F.col(name))
+        is_new[f"new_{depth}"] = F.isnotnull(student) & differs
+    enrolments = stored[ENROLMENTS.name].drop("niveau", "formation")
+    paths = with_details(enrolments, stored, *ancestors).groupBy(student, *path).count()
     counts = (
-        with_details(stored[ENROLMENTS.name].drop("niveau", "formation"), stored, *ancestors)
-        .groupBy(student, *path)
-        .count()
-        .repartition(student)
-        .selectExpr("*", f"explode(sequence(0, {len(path)})) AS depth")
+        repartition_by_size(paths, [student], TASK_BYTES, size_from=enrolments)
+        .withColumns(is_new)
+        .groupBy(*path)
+        .agg(F.sum("count").alias("count"), F.array(*map(F.count_if, is_new)).alias("new"))
+        .selectExpr(*path, "count", "posexplode(new) AS (depth, students)")
         .withColumns(cut)
-        .groupBy(student, "depth", *path)
-        .agg(F.sum("count").alias("count"))
         .groupBy("depth", *path)
-        .agg(F.sum("count").alias("enrolments"), F.count(student).alias("students"))
+        .agg(F.sum("count").alias("enrolments"), F.sum("students").alias("students"))
     )
     return with_grand_total(counts, ["enrolments", "students"], depth=0)
 
