@@ -31,6 +31,13 @@ def bucketed(keys: Sequence[str], *frames: DataFrame) -> list[DataFrame]:
     return [rows.hint("merge") for rows in in_parallel(frames[0].sparkSession, *writes)]
 
 
+def bucketed_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """`left.join(right, on, how)` for frames that have few rows per key."""
+    if is_large(left) and is_large(right):
+        left, right = bucketed(on, left, right)
+    return left.join(right, list(on), how)
+
+
 def aggregate_by_key(
     rows: DataFrame,
     keys: Sequence[str],

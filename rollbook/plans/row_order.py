@@ -19,6 +19,7 @@ from __future__ import annotations
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,14 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.model import ENROLMENTS, POSITION, SEAT
+from rollbook.operators.buckets import aggregate_by_key, bucketed_join
 from rollbook.operators.columns import drop_null_keys, union_all
 from rollbook.operators.constraints import ACCEPTED, UQ, has_outcome
 from rollbook.operators.graphs import connected_components
 from rollbook.operators.joins import lookup
+from rollbook.operators.membership import lookup_exceptions, with_keys
 from rollbook.operators.ordered import running_extremes, with_sequence
 from rollbook.plans.imports import load_enrolments, outcomes_table
 from rollbook.plans.outcomes import Parents, checked_rows, classify_rows, keep_last_accepted
-from rollbook.sources.scratch import materialize, materialize_counted
+from rollbook.sources.scratch import materialize, materialize_compact, materialize_counted
 from rollbook.sources.warehouse import Warehouse
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,10 +82,11 @@ def _narrowed(claims: DataFrame, open_seats: DataFrame) -> tuple[DataFrame, int]
 def _contested(claims: DataFrame) -> tuple[DataFrame, int]:
     """The claims on seats that several codes name, at least one of them in the sheet."""
     rivalry = F.expr(f"min({_CODE}) != max({_CODE}) AND count(src_file) > 0").alias("contested")
-    seats = materialize(claims.groupBy(*SEAT).agg(rivalry).where("contested"))
-    marked = lookup(claims, seats, SEAT)
-    codes = lookup(claims, seats, SEAT, "semi").select(_CODE).distinct()
-    involved = lookup(marked, codes, _CODE, "semi", keys_from=claims).selectExpr(
+    named = claims.select(_CODE, *SEAT, "src_file")
+    judged = aggregate_by_key(named, SEAT, lambda rows: rows.groupBy(*SEAT).agg(rivalry))
+    seats = materialize(judged.where("contested"))
+    codes = materialize(with_keys(named, seats.select(*SEAT)).select(_CODE).distinct())
+    involved = lookup(with_keys(claims, codes), seats, SEAT).selectExpr(
         _CODE,
         *SEAT,
         "slice",
@@ -139,19 +143,18 @@ def _refused_claims(all_claims: DataFrame) -> DataFrame:
 
 
 def _outcomes_in_row_order(sheet: DataFrame, stored: DataFrame, parents: Parents) -> DataFrame:
-    rows = materialize(classify_rows(ENROLMENTS, checked_rows(ENROLMENTS, sheet), parents))
+    rows = materialize_compact(classify_rows(ENROLMENTS, checked_rows(ENROLMENTS, sheet), parents))
     # Stored enrolments have no position and so come first.
     holders = drop_null_keys(stored.select(_CODE, *SEAT), SEAT)
     claims = union_all([rows.where(has_outcome(ACCEPTED)), holders])
     claims = with_sequence(claims, [*POSITION, _CODE])
     refused = _refused_claims(claims.select(_CODE, *SEAT, "src_file", "slice", "seq"))
-    decided = (
-        claims.where("src_file IS NOT NULL")
-        .join(refused.withColumn("refusal", F.lit(UQ)), "seq", "left")
-        .withColumn("outcome", F.coalesce("refusal", "outcome"))
-    )
-    invalid = rows.where(~has_outcome(ACCEPTED))
-    return keep_last_accepted(ENROLMENTS, invalid.unionByName(decided.select(rows.columns)))
+    refusals = refused.withColumn("refusal", F.lit(UQ))
+    decided = lookup_exceptions(claims.where("src_file IS NOT NULL"), refusals, ["seq"])
+    decided = decided.withColumn("outcome", F.coalesce("refusal", "outcome"))
+    judged = rows.where(~has_outcome(ACCEPTED)).unionByName(decided.select(rows.columns))
+    keep_last = partial(keep_last_accepted, ENROLMENTS)
+    return aggregate_by_key(judged, [_CODE], keep_last, keys_from=rows)
 
 
 def load_in_row_order(sheet: DataFrame, target: Warehouse) -> DataFrame:
@@ -165,4 +168,5 @@ def load_in_row_order(sheet: DataFrame, target: Warehouse) -> DataFrame:
         F.sum(F.when(has_outcome(ACCEPTED), F.col("n_others") + 1)).alias("n_applied"),
         F.count_if(has_outcome(UQ)).alias("n_refused"),
     )
-    return target[ENROLMENTS.name].join(counts, _CODE, "left").fillna(0, ["n_applied", "n_refused"])
+    counted = bucketed_join(target[ENROLMENTS.name], counts, [_CODE], "left")
+    return counted.fillna(0, ["n_applied", "n_refused"])
