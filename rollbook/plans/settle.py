@@ -8,10 +8,13 @@ of waits, whose depths give the runs.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.model import ENROLMENTS, POSITION, SEAT
+from rollbook.operators.buckets import aggregate_by_key, bucketed_join
 from rollbook.operators.columns import drop_null_keys, union_all
 from rollbook.operators.constraints import ACCEPTED, UQ, has_outcome
 from rollbook.operators.dedup import dedup_first
@@ -19,7 +22,7 @@ from rollbook.operators.graphs import turns
 from rollbook.operators.joins import lookup
 from rollbook.plans.imports import load_enrolments, outcomes_table
 from rollbook.plans.outcomes import Parents, checked_rows, screen_last_rows
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, materialize_compact
 from rollbook.sources.warehouse import Warehouse
 
 _CODE = ENROLMENTS.key
@@ -28,10 +31,11 @@ _CODE = ENROLMENTS.key
 def _heirs(offers: DataFrame, holders: DataFrame) -> DataFrame:
     """Each seat that is asked for, with the only code that can ever get it."""
     seat = F.struct(*SEAT)
-    placed = offers.join(holders.select(_CODE, seat.alias("held")), _CODE, "left")
+    placed = bucketed_join(offers, holders.select(_CODE, seat.alias("held")), [_CODE], "left")
     moves = (~F.col("held").eqNullSafe(seat)).alias("moves")
     askers = placed.select(*SEAT, moves, *POSITION, F.col(_CODE).alias("heir"))
-    return dedup_first(askers, SEAT, order=["moves", *POSITION]).select(*SEAT, "heir")
+    keep_first = partial(dedup_first, keys=SEAT, order=["moves", *POSITION])
+    return aggregate_by_key(askers, SEAT, keep_first, keys_from=offers).select(*SEAT, "heir")
 
 
 def _accepting_runs(heirs: DataFrame, holders: DataFrame) -> DataFrame:
@@ -51,12 +55,14 @@ def _accepting_runs(heirs: DataFrame, holders: DataFrame) -> DataFrame:
 
 
 def _settled_outcomes(sheet: DataFrame, stored: DataFrame, parents: Parents) -> DataFrame:
-    screened = materialize(screen_last_rows(ENROLMENTS, checked_rows(ENROLMENTS, sheet), parents))
+    rows = checked_rows(ENROLMENTS, sheet)
+    screened = materialize_compact(screen_last_rows(ENROLMENTS, rows, parents))
     offers = screened.where(has_outcome(ACCEPTED))
     holders = drop_null_keys(stored.select(_CODE, *SEAT), SEAT)
-    runs = _accepting_runs(materialize(_heirs(offers, holders)), holders)
+    heirs = materialize_compact(_heirs(offers, holders))
+    runs = materialize_compact(_accepting_runs(heirs, holders))
     outcome = F.when(F.col("accepted_in").isNull(), UQ).otherwise(ACCEPTED)
-    settled = offers.join(runs, _CODE, "left").withColumn("outcome", outcome)
+    settled = bucketed_join(offers, runs, [_CODE], "left").withColumn("outcome", outcome)
     return union_all([settled, screened.where(~has_outcome(ACCEPTED))])
 
 
@@ -68,4 +74,5 @@ def reload_until_stable(sheet: DataFrame, target: Warehouse) -> DataFrame:
     """
     load_enrolments(sheet, target, enrolment_rule=_settled_outcomes)
     accepted = target[outcomes_table(ENROLMENTS)].where(has_outcome(ACCEPTED))
-    return target[ENROLMENTS.name].join(accepted.select(_CODE, "accepted_in"), _CODE, "left")
+    runs = accepted.select(_CODE, "accepted_in")
+    return bucketed_join(target[ENROLMENTS.name], runs, [_CODE], "left")
