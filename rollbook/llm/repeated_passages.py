@@ -92,12 +92,16 @@ def _shared_windows(stretches: DataFrame, search: _Search, min_words: int) -> Da
 
 
 def _matches(shared: DataFrame) -> DataFrame:
-    """Each window whose min-hash an earlier document has, with that one's first such window."""
+    """Each window whose min-hash an earlier document has, with that one's first such window.
+
+    The first windows are written before the join, so that here too adaptive execution can split a
+    frequent min-hash over tasks, and none of them has to be copied beforehand.
+    """
     firsts = shared.where("doc_id = source_doc_id").groupBy("min_hash")
     firsts = firsts.agg(F.expr("min((start AS source_start, end AS source_end)) AS place"))
     firsts = materialize(firsts.select("min_hash", "place.*"))
     later = shared.where("doc_id > source_doc_id")
-    return lookup(later, firsts, "min_hash", "inner").drop("min_hash")
+    return later.join(firsts, "min_hash").drop("min_hash")
 
 
 def _with_excerpts(runs: DataFrame, sides: Sequence[str], stretches: DataFrame) -> DataFrame:
@@ -131,7 +135,7 @@ def _unexplained(shared: DataFrame, passages: DataFrame) -> DataFrame:
     window = shared.drop("source_doc_id").columns
     marked = materialize(marked.where("verbatim IS NOT TRUE").selectExpr(*window, is_open))
     wanted = materialize(marked.where("is_open").select("min_hash").distinct())
-    return lookup(marked.select(window), wanted, "min_hash", "semi").drop("min_hash")
+    return marked.select(window).join(wanted, "min_hash", "semi").drop("min_hash")
 
 
 def _outermost(passages: DataFrame) -> DataFrame:

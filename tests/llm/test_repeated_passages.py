@@ -21,6 +21,7 @@ from tests.llm.support import (
     shingles,
     words,
 )
+from tests.support.bulk import in_bulk
 from tests.support.spark import settings
 from tests.support.tables import bag, read_rows
 
@@ -138,6 +139,16 @@ def test_odd_rows_keep_their_text_and_lose_only_what_repeats(spark):
     assert bag(ids_and_texts(remove_passages(docs, passages), docs)) == bag(ODD_ROWS + shortened)
 
 
+def test_a_frequent_passage_is_matched_without_copying_its_source_windows(spark):
+    text = prose(3, 60)
+    docs = documents(spark, [(n, text) for n in range(600)])
+    with in_bulk(spark) as shuffles:
+        passages = find_repeated_passages(docs).select("doc_id", "source_doc_id", "n_words")
+    assert bag(passages) == bag([(n, 0, 60) for n in range(1, 600)])
+    windows = [columns for columns in shuffles if "min_hash" in columns]
+    assert windows and not any("_salt" in columns for columns in windows)
+
+
 def test_overlapping_passages_are_cut_out_once(spark):
     cuts = [(1, 1, 4), (1, 2, 3), (1, 3, 6), (1, 8, 9)]
     passages = spark.createDataFrame(cuts, "doc_id bigint, start bigint, end bigint")
