@@ -8,31 +8,34 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.sql import constant_rows
-from rollbook.model import ENROLMENTS, TABLES, Tables
+from rollbook.functions.sql import constant_rows, identifier
+from rollbook.model import ENROLMENTS, TABLES, Tables, TableSpec
+from rollbook.operators.buckets import aggregate_by_key
 from rollbook.operators.columns import union_all
 from rollbook.plans.imports import Sheets, load_all
 from rollbook.plans.tables import create_tables
 from rollbook.sources.warehouse import Version, Warehouse
 
 
+def _table_history(table: TableSpec, states: Mapping[str, Tables]) -> DataFrame:
+    def digests(rows: DataFrame) -> DataFrame:
+        values = ", ".join(identifier(name) for name in rows.columns if name != "_state")
+        digest = f"unhex(sha2(to_json(struct({values})), 256))"
+        columns = (F.expr(f"max(if(_state = '{s}', {digest}, NULL)) AS {s}") for s in states)
+        return rows.groupBy(table.key).agg(*columns)
+
+    versions = union_all(states[s][table.name].withColumn("_state", F.lit(s)) for s in states)
+    history = aggregate_by_key(versions, [table.key], digests)
+    return history.selectExpr(f"{table.key} AS record_key", f"'{table.name}' AS entity", *states)
+
+
 def row_history(states: Mapping[str, Tables]) -> DataFrame:
     """One row per `entity` and `record_key`, with a digest of its row under each state's name.
 
-    The digest is null where a state lacks the key. Only keys and digests are shuffled.
+    The digest is null where a state lacks the key. The states of a large table meet in buckets
+    before their digests are taken, since like rows compress well and digests not at all.
     """
-    digests = union_all(
-        tables[table.name].selectExpr(
-            f"'{table.name}' AS entity",
-            f"{table.key} AS record_key",
-            f"'{state}' AS state",
-            "unhex(sha2(to_json(struct(*)), 256)) AS digest",
-        )
-        for table in TABLES.values()
-        for state, tables in states.items()
-    )
-    columns = (F.expr(f"max(if(state = '{state}', digest, NULL)) AS {state}") for state in states)
-    return digests.groupBy("record_key", "entity").agg(*columns)
+    return union_all(_table_history(table, states) for table in TABLES.values())
 
 
 def table_changes(before: Tables, after: Tables) -> DataFrame:
