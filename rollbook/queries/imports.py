@@ -31,7 +31,7 @@ from rollbook.session import in_parallel
 from rollbook.sources.database import Database, embedded_database
 from rollbook.sources.dataset import Dataset
 from rollbook.sources.drop_folder import unpack_archive
-from rollbook.sources.scratch import materialize, scratch_folder
+from rollbook.sources.scratch import materialize, materialize_alone, scratch_folder
 
 
 def create_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,8 +139,8 @@ def import_into_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
     def seen_at(stage: str) -> DataFrame:
         seen = {name: spark.sql(f"SELECT * FROM {namespace}.{name}") for name in TABLES}
-        changes = drills.table_changes(data, seen)
-        return materialize(changes.select(F.lit(stage).alias("stage"), "*"))
+        changes = materialize_alone(spark, partial(drills.table_changes, data, seen))
+        return changes.select(F.lit(stage).alias("stage"), "*")
 
     try:
         tables.register_in_catalog(target, namespace)

@@ -1,10 +1,14 @@
 """Comparing the states of large tables costs little space. All records are made up."""
 
+import os
+from urllib.parse import urlparse
+
 from rollbook.plans import drills
+from rollbook.queries import imports, imports_sql
 from rollbook.sources.dataset import Dataset
 from rollbook.sources.scratch import materialize
 from tests.support.bulk import in_bulk
-from tests.support.tables import bag, rows
+from tests.support.tables import bag, rows, run_sql, seated
 
 
 def test_large_states_are_compared_without_a_shuffle(spark, make_data):
@@ -25,3 +29,19 @@ def test_large_states_are_compared_without_a_shuffle(spark, make_data):
         ]
     )
     assert not shuffles
+
+
+def test_a_catalog_import_frees_each_comparison_of_large_states(spark, make_data, monkeypatch):
+    folder = make_data(**seated([("a", "L1"), ("b", "L2")], [("b", "L3"), ("c", "M1")]))
+    compare, scratch_files = drills.table_changes, []
+
+    def watched(before, after):
+        with in_bulk(spark):
+            changes = compare(before, after)
+        scratch_files.extend(urlparse(url).path for url in changes.inputFiles())
+        return changes
+
+    monkeypatch.setattr(drills, "table_changes", watched)
+    _, expected = run_sql(folder, imports_sql.IMPORT_INTO_CATALOG)
+    assert bag(imports.import_into_catalog(spark, folder)) == bag(expected)
+    assert scratch_files and not any(map(os.path.exists, scratch_files))
