@@ -15,6 +15,8 @@ from rollbook.operators.constraints import (
     quarantine_rows,
 )
 from rollbook.operators.joins import lookup
+from rollbook.operators.membership import sift
+from rollbook.operators.sizing import is_large
 from rollbook.plans.imports import outcomes_table
 from rollbook.plans.outcomes import checked_rows, merged_table, screen_last_rows
 from rollbook.sources.scratch import materialize
@@ -64,6 +66,10 @@ def _rejected_enrolments(outcomes: DataFrame) -> DataFrame:
     accepted, rejected = quarantine_rows(outcomes)
     position = F.struct(*POSITION)
     winners = accepted.select(ENROLMENTS.key, position.alias("accepted_at"))
+    if is_large(outcomes):
+        # Only the accepted rows whose code was also rejected have to move.
+        winners, _ = sift(winners, rejected, [ENROLMENTS.key])
+        winners = materialize(winners)
     is_stale = F.coalesce(F.col("accepted_at") > position, F.lit(False)).alias("is_stale")
     columns = [*POSITION, *ENROLMENTS.names, "outcome", "fault_columns"]
     return lookup(rejected.select(columns), winners, ENROLMENTS.key).select(*columns, is_stale)
