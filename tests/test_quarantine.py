@@ -44,3 +44,11 @@ def test_orphans_of_a_large_load_are_retried_without_joining_the_rest(spark, tar
     added = bag([("lost", "E", "2024-2025", "Q", "L", None)])
     assert bag(target[ENROLMENTS.name]) == stored + added
     assert max(joined_sizes) < 50
+
+
+def test_rejects_meet_only_the_accepted_rows_of_their_codes(spark, target, joined_sizes):
+    with in_bulk(spark):
+        quarantine.quarantine_enrolments(target)
+    set_aside = target[quarantine.ENROLMENT_QUARANTINE].select(ENROLMENTS.key, "is_stale")
+    assert bag(set_aside) == bag([("c7", True), ("lost", False)])
+    assert max(joined_sizes) < 50
